@@ -1,0 +1,67 @@
+"""What a stream remembers in tables, so that events may reach it in any order and any number of times."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow.operators.events import without_copies
+from clickflow.operators.runs import RunRule
+from clickflow.sinks.live import LatestTable, LiveTable, Span
+from clickflow.sinks.snapshots import Token
+
+
+class EventLog(LiveTable):
+    """Events, each stored once."""
+
+    def __init__(self, spark: SparkSession, path: str, time_column: str = "client_timestamp"):
+        super().__init__(spark, path, time_column)
+
+    def admit(self, batch: DataFrame, token: Token) -> DataFrame:
+        """Store and return the events of ``batch`` that the log has not seen.
+
+        A copy has the timestamps of its original, however much later it comes. Only the stretch of the log
+        that the batch covers is therefore searched.
+        """
+        if not self.has_applied(token):
+            if self.write_count():
+                batch.persist()
+                nearby = self.read_span(Span.of(batch, self.time_column)).select("event_id")
+                unseen = batch.join(nearby.join(batch, "event_id", "left_semi"), "event_id", "left_anti")
+            else:
+                unseen = batch
+            try:
+                self.append(without_copies(unseen), token)
+            finally:
+                batch.unpersist()
+        return self.written_by(token)
+
+    def around(self, token: Token, key: Sequence[str], reach_ms: int) -> DataFrame:
+        """The events just admitted, marked ``is_new``, with the earlier ones of their keys within reach."""
+        fresh = self.written_by(token)
+        context = fresh.withColumn("is_new", F.lit(True))
+        if self.write_count() <= 1:
+            return context
+        earlier = self.read_span(Span.of(fresh, self.time_column).widened(reach_ms), without=token)
+        return context.unionByName(earlier.join(fresh, list(key), "left_semi").withColumn("is_new", F.lit(False)))
+
+
+class RunTable(LatestTable):
+    """The runs of a ``RunRule``, keyed by the rule's key and the start of the run."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: RunRule):
+        super().__init__(spark, path, [rule.key, "first_ts", *rule.split_by], time_column="last_ts")
+        self.rule = rule
+
+    def absorb(self, pieces: DataFrame, token: Token) -> DataFrame:
+        """Let new pieces start, extend and bridge stored runs; returns the recent runs of their keys."""
+        if self.has_applied(token):
+            return self.written_by(token)
+        if self.write_count():
+            since = Span.of(pieces, "first_ts").widened(self.rule.gap_ms).first
+            stored = self.current(Span(first=since)).join(pieces, self.rule.key, "left_semi")
+            merged = self.rule.merge(stored.unionByName(pieces))
+            self.upsert(merged, token, deleted=stored.join(merged, [self.rule.key, "first_ts"], "left_anti"))
+        else:
+            self.upsert(self.rule.merge(pieces), token)
+        return self.written_by(token)

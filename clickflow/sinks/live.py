@@ -1,0 +1,181 @@
+"""Tables that a stream writes in every batch, at a cost that follows the batch and not the table.
+
+A batch only appends its own rows; readers combine the rows of a key. Small writes are merged in tiers as
+they pile up, so each row is rewritten a logarithmic number of times and a reader opens few files.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow.functions.clock import nearest_date, utc_date
+from clickflow.operators.ranking import top_per_group
+from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
+
+WRITES_PER_TIER = 8
+READER_GRACE_SECONDS = 3600
+
+_LONG_MAX = 2**63 - 1
+
+
+class Span(NamedTuple):
+    """Moments from ``first`` to ``last``, both included."""
+
+    first: int = -_LONG_MAX
+    last: int = _LONG_MAX
+
+    @classmethod
+    def of(cls, rows: DataFrame, first: str, last: str | None = None) -> Span:
+        """The span that two columns of ``rows`` cover; empty if there are no rows."""
+        least, greatest = rows.agg(F.min(first), F.max(last or first)).first()
+        return cls(_LONG_MAX, -_LONG_MAX) if least is None else cls(least, greatest)
+
+    def widened(self, reach_ms: int) -> Span:
+        return Span(max(self.first - reach_ms, -_LONG_MAX), min(self.last + reach_ms, _LONG_MAX))
+
+
+class LiveTable(SnapshotTable):
+    """An append-only table, dated by the epoch milliseconds in ``time_column`` if that is given."""
+
+    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
+        super().__init__(spark, path, utc_date(time_column) if time_column else None)
+        self.time_column = time_column
+        self._written_here: set[Folder] = set()
+        self._merged_away: list[tuple[float, Folder]] = []
+
+    def append(self, rows: DataFrame, token: Token | None = None) -> None:
+        # Merging comes first, so that the latest write stays apart for as long as its batch can be replayed.
+        if not self.has_applied(token):
+            self._merge_small_writes()
+            super().append(rows, token)
+
+    def stage(self, rows: DataFrame, part: Column | None = None, tier: int = 0) -> list[Folder]:
+        folders = super().stage(rows, part, tier)
+        self._written_here.update(folders)
+        return folders
+
+    def write_count(self) -> int:
+        return len({folder.write for folder in self.snapshot().folders})
+
+    def written_by(self, token: Token) -> DataFrame:
+        """The rows of the writer's latest write. A replayed batch gets back what its first attempt stored."""
+        head = self.snapshot()
+        return self.read_folders([it for it in head.folders if it.write == head.applied[token.writer][1]])
+
+    def read_span(self, span: Span, without: Token | None = None) -> DataFrame:
+        """Rows whose time lies in ``span``, leaving out the latest write of ``without``."""
+        head = self.snapshot()
+        skipped = head.applied[without.writer][1] if without else None
+        dates = nearest_date(span.first), nearest_date(span.last)
+        folders = [it for it in head.folders if it.write != skipped and (it.date == NO_DATE or it.lies_in(*dates))]
+        return self.read_folders(folders).where(F.col(self.time_column).between(*span))
+
+    def span_to_read(self, rows: DataFrame, first: str, last: str | None = None) -> Span:
+        """The span of ``rows``, unless the table holds too little for finding it to pay off."""
+        return Span.of(rows, first, last) if self.write_count() > 1 else Span()
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merge_small_writes(self) -> None:
+        groups: dict[tuple[int, str], list[Folder]] = {}
+        for folder in self.snapshot().folders:
+            groups.setdefault((folder.tier, folder.date), []).append(folder)
+        crowded = [folder for group in groups.values() if len(group) >= WRITES_PER_TIER for folder in group]
+        if not crowded:
+            return
+        tier = min(folder.tier for folder in crowded)
+        replaced = [folder for folder in crowded if folder.tier == tier]
+        rows = self._combine(self.read_folders(replaced))
+        self.commit(rows.schema, self.stage(rows, tier=tier + 1), replaced)
+        self._retire(replaced)
+
+    def _retire(self, folders: Sequence[Folder]) -> None:
+        """Remove merged folders once readers have moved on, but only those that this very run wrote."""
+        now = time.monotonic()
+        self._merged_away += [(now, folder) for folder in folders if folder in self._written_here]
+        self._written_here.difference_update(folders)
+        while self._merged_away and now - self._merged_away[0][0] >= READER_GRACE_SECONDS:
+            self._files.remove_own(self.folder_path(self._merged_away.pop(0)[1]))
+
+
+class KeyedTable(LiveTable):
+    """A live table that shows one row per ``key``. No single write may repeat a key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], time_column: str | None = None):
+        super().__init__(spark, path, time_column)
+        self.key = list(key)
+
+    def current(self, span: Span | None = None) -> DataFrame:
+        """The table's rows. Filters on the key reach the Parquet scan."""
+        rows = self.read() if span is None else self.read_span(span)
+        return self._combine(rows) if self._head.version > 1 else rows
+
+
+class TotalsTable(KeyedTable):
+    """Totals by key, where ``totals`` names the associative aggregate of each column.
+
+    Merging is free of order, so no row is ever too late to count and the stream needs no state of its own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        totals: Mapping[str, Callable[[str], Column]],
+        time_column: str | None = None,
+    ):
+        super().__init__(spark, path, key, time_column)
+        self.totals = totals
+
+    def merge(self, partial_totals: DataFrame, token: Token | None = None) -> None:
+        """Upsert: insert new keys and add to the totals of known ones."""
+        self.append(partial_totals.select(*self.key, *self.totals), token)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(add_up(name).alias(name) for name, add_up in self.totals.items()))
+
+
+class LatestTable(KeyedTable):
+    """The newest row of each key: the greatest by the columns ``newest_by``, then the one written last.
+
+    A key's ``time_column`` must never fall from one of its rows to the next.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        time_column: str | None = None,
+    ):
+        super().__init__(spark, path, key, time_column)
+        self.newest_by = newest_by
+
+    def upsert(self, rows: DataFrame, token: Token | None = None, deleted: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and take the stored rows ``deleted`` away, in one step."""
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if deleted is not None:
+            changes = changes.unionByName(deleted.withColumn("_deleted", F.lit(True)))
+        self.append(changes.withColumn("_version", F.lit(self.snapshot().version).cast("long")), token)
+
+    def current(self, span: Span | None = None) -> DataFrame:
+        return self._visible(super().current(span))
+
+    def written_by(self, token: Token) -> DataFrame:
+        return self._visible(super().written_by(token))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        newest_first = [F.desc(name) for name in (*self.newest_by, "_version")]
+        return top_per_group(rows, self.key, newest_first, 1, "_place").drop("_place")
+
+    @staticmethod
+    def _visible(changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).drop("_deleted", "_version")
