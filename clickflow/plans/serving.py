@@ -1,0 +1,182 @@
+"""The reads of the serving layer, answered in bulk: typed profiles, multi-gets, past features and paging."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickflow.catalog import query
+from clickflow.functions.clock import whole_units
+from clickflow.functions.fields import entry_count, is_type, sku, stamped
+from clickflow.operators.events import humans
+from clickflow.operators.ranking import top_per_group
+from clickflow.operators.timeline import Timeline, latest, position, running_count, running_max
+from clickflow.rules import ADD_TO_CART, CHECKOUT, PROFILE_TTL_MS
+from clickflow.session import cut_lineage
+from clickflow.sources.tables import read_events, read_table
+
+KEY_PREFIX = "session:"
+WRITE_ORDER = ("written_ms", "write_id")
+PAGE_SIZE = 50
+
+
+def last_writes(writes: DataFrame) -> DataFrame:
+    """The write that counts for each store key."""
+    return top_per_group(writes, ["store_key"], [F.desc(name) for name in WRITE_ORDER], 1).drop("place")
+
+
+def typed_profiles(writes: DataFrame, now_ms: Column | int) -> DataFrame:
+    """The stored text profiles as typed responses. An absent number is 0, and an unreadable one null."""
+
+    def number(field: str) -> Column:
+        text = _field(field)
+        return F.when(text.isNull(), 0).when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("long"))
+
+    event_count, last_active = number("event_count"), number("last_activity_timestamp")
+    profiles = last_writes(_session_writes(writes)).where(entry_count("hash_fields") > 0)
+    return profiles.select(
+        "session_id",
+        _user_id(),
+        event_count.alias("event_count"),
+        _is_purchased(),
+        last_active.alias("last_active"),
+        (event_count.isNotNull() & last_active.isNotNull()).alias("readable"),
+        (F.col("written_ms") >= F.lit(now_ms) - PROFILE_TTL_MS).alias("is_active"),
+    )
+
+
+def _session_writes(writes: DataFrame) -> DataFrame:
+    session_id = F.substr("store_key", F.lit(len(KEY_PREFIX) + 1))
+    return writes.where(F.col("store_key").startswith(KEY_PREFIX)).withColumn("session_id", session_id)
+
+
+def _field(name: str) -> Column:
+    return F.col("hash_fields")[name]
+
+
+def _user_id() -> Column:
+    return F.coalesce(_field("user_id"), F.lit("unknown")).alias("user_id")
+
+
+def _is_purchased() -> Column:
+    return F.lower(_field("is_purchased")).eqNullSafe("true").alias("is_purchased")
+
+
+def _with_lookups(history: DataFrame, requests: DataFrame, tiebreak: str) -> Timeline:
+    """A session's ``history`` and its lookups on one timeline, ordered by ``moment``.
+
+    An as-of join then is a single scan, and never pairs every lookup with every earlier row. History has a
+    null ``request_id``, which sorts first, so a lookup sees what happened in its own millisecond.
+    """
+    lookups = requests.select(
+        "request_id", F.col("requested_ms").alias("moment"), F.explode("session_ids").alias("session_id")
+    )
+    both = history.unionByName(lookups.where(F.col("session_id").isNotNull()), allowMissingColumns=True)
+    return Timeline.of(both, ["session_id"], ["moment", "request_id", tiebreak], drop_copies=True)
+
+
+def profiles_at_lookup(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """The hits of each lookup in the profile store as it stood at the time of the call."""
+    profile = F.struct(
+        "written_ms",
+        "write_id",
+        (entry_count("hash_fields") > 0).alias("exists"),
+        _user_id(),
+        _is_purchased(),
+        _field("affinity_category").alias("affinity_category"),
+    )
+    history = _session_writes(writes).select(
+        "session_id", F.col("written_ms").alias("moment"), "write_id", profile.alias("profile")
+    )
+    steps = _with_lookups(history, requests, "write_id").add(found=latest(F.col("profile"))).rows()
+    age_ms = F.col("moment") - F.col("found.written_ms")
+    return steps.where(F.col("request_id").isNotNull() & F.col("found.exists") & (age_ms <= PROFILE_TTL_MS)).select(
+        "request_id",
+        "session_id",
+        "found.write_id",
+        age_ms.alias("age_ms"),
+        "found.user_id",
+        "found.is_purchased",
+        "found.affinity_category",
+    )
+
+
+def features_at_lookup(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """What had arrived about each requested session by the time of the call; later arrivals never leak in."""
+    history = events.select(
+        "session_id",
+        F.col("server_timestamp").alias("moment"),
+        "event_id",
+        "event_type",
+        "client_timestamp",
+        sku().alias("sku"),
+    )
+    timeline = _with_lookups(history, requests, "event_id").add(
+        event_count=running_count(F.col("event_id").isNotNull()),
+        cart_adds=running_count(is_type(ADD_TO_CART)),
+        checkouts=running_count(is_type(CHECKOUT)),
+        last_activity_timestamp=running_max(F.col("client_timestamp")),
+        last_sku=running_max(stamped(F.col("sku"))),
+    )
+    lookups = timeline.rows().where(F.col("request_id").isNotNull())
+    return lookups.select(
+        "request_id",
+        "session_id",
+        "event_count",
+        "cart_adds",
+        (F.col("checkouts") > 0).alias("is_purchased"),
+        "last_activity_timestamp",
+        F.col("last_sku.value").alias("last_sku"),
+    )
+
+
+def session_activity(events: DataFrame) -> DataFrame:
+    return events.groupBy("session_id").agg(F.max("client_timestamp").alias("last_activity_timestamp"))
+
+
+def session_page(sessions: DataFrame, cursor: tuple[int, str] | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of sessions, most recently active first, after the ``cursor`` of activity and session id."""
+    activity = F.col("last_activity_timestamp")
+    if cursor:
+        activity_ts, session_id = cursor
+        sessions = sessions.where((activity < activity_ts) | (activity == activity_ts) & (F.col("session_id") > session_id))
+    return sessions.orderBy(activity.desc(), "session_id").limit(page_size)
+
+
+def page_index(sessions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every page of ``session_page``, with its first session and the cursor that leads to the next page."""
+    listed = cut_lineage(sessions.select("session_id", (-F.col("last_activity_timestamp")).alias("age")))
+    numbered = Timeline.of(listed, [], ["age", "session_id"]).add(row_no=position()).rows()
+    entry = F.struct("age", "session_id")
+    pages = numbered.groupBy((whole_units(F.col("row_no") - 1, page_size) + 1).alias("page_no"))
+    return pages.agg(
+        F.count("*").cast("int").alias("sessions"),
+        F.min(entry)["session_id"].alias("first_session_id"),
+        (-F.min(entry)["age"]).alias("first_activity_ts"),
+        F.max(entry)["session_id"].alias("cursor_session_id"),
+        (-F.max(entry)["age"]).alias("cursor_activity_ts"),
+    )
+
+
+@query
+def profile_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored text profiles as typed session responses."""
+    writes = read_table(spark, data_dir, "profile_writes")
+    return typed_profiles(writes, writes.agg(F.max("written_ms")).scalar())
+
+
+@query
+def session_multiget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every lookup, from the profile store as it stood at the time of the call."""
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return profiles_at_lookup(requests, read_table(spark, data_dir, "profile_writes"))
+
+
+@query
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about a session at the moment of each lookup."""
+    return features_at_lookup(read_table(spark, data_dir, "lookup_requests"), humans(read_events(spark, data_dir)))
+
+
+@query
+def sessions_paged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of the list of all human client sessions, with their cursors."""
+    return page_index(session_activity(humans(read_events(spark, data_dir))))
