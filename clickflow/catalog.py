@@ -1,45 +1,49 @@
-"""The named queries and streaming jobs that the command line offers."""
+"""The named functions that the command line offers, by kind."""
 
 import importlib
 import pkgutil
+from collections import defaultdict
 from collections.abc import Callable
 from importlib import resources
 
-_PACKAGES = ("clickflow.plans", "clickflow.streaming", "clickflow.models")
-_queries: dict[str, Callable] = {}
-_stream_jobs: dict[str, Callable] = {}
+_PACKAGES = ("clickflow.plans", "clickflow.streaming", "clickflow.serving", "clickflow.models")
+_listed: dict[str, dict[str, Callable]] = defaultdict(dict)
 
 
-def query(function: Callable) -> Callable:
-    """List a function of ``(spark, data_dir)`` under its own name."""
-    _queries[function.__name__] = function
-    return function
+def _lister(kind: str) -> Callable[[Callable], Callable]:
+    def list_function(function: Callable) -> Callable:
+        _listed[kind][function.__name__] = function
+        return function
 
+    return list_function
 
-def stream_job(function: Callable) -> Callable:
-    """List a function that starts the streaming queries of a ``StreamRun`` under its own name."""
-    _stream_jobs[function.__name__] = function
-    return function
 
+# Takes (spark, data_dir), runs over the whole tables in that folder and returns its result.
+query = _lister("query")
 
-def all_queries() -> dict[str, Callable]:
-    _import_jobs()
-    return dict(sorted(_queries.items()))
+# Takes a StreamRun and starts streaming queries through it.
+stream_job = _lister("stream")
 
+# Takes the session and locations, and changes stored tables.
+batch_job = _lister("batch")
 
-def all_stream_jobs() -> dict[str, Callable]:
-    _import_jobs()
-    return dict(sorted(_stream_jobs.items()))
+# Takes the session and a job's target, and answers a question from what the job has stored.
+lookup = _lister("lookup")
 
 
-def expected_sql(function: Callable) -> str | None:
-    """DuckDB SQL over the input tables that states what a query returns, where SQL can state it."""
-    package = function.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
-
-
-def _import_jobs() -> None:
+def listed(kind: str) -> dict[str, Callable]:
+    """All functions of one kind, by name."""
     for package in _PACKAGES:
         for module in pkgutil.iter_modules(importlib.import_module(package).__path__):
             importlib.import_module(f"{package}.{module.name}")
+    return dict(sorted(_listed[kind].items()))
+
+
+def expected_sql(function: Callable, name: str | None = None) -> str | None:
+    """DuckDB SQL over the input tables that states what a query returns, where SQL can state it.
+
+    ``name`` picks another statement beside the query, for one that covers only some of its columns.
+    """
+    package = function.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{name or function.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -42,8 +42,12 @@ def address_class(number: Column) -> Column:
     )
 
 
+def first_number() -> Column:
+    """The first of four dot-separated pieces as a number, else null. The other pieces are not checked."""
+    return F.regexp_extract("ip_address", _NUMBER_AND_THREE_PIECES, 1).try_cast("int")
+
+
 def octet_country() -> Column:
     """A stand-in country that needs no lookup table: it depends on the first number of the address alone."""
-    first = F.regexp_extract("ip_address", _NUMBER_AND_THREE_PIECES, 1).try_cast("int")
-    country = F.get(F.lit(list(OCTET_COUNTRIES)), first % len(OCTET_COUNTRIES))
+    country = F.get(F.lit(list(OCTET_COUNTRIES)), first_number() % len(OCTET_COUNTRIES))
     return F.coalesce(country, F.lit(UNKNOWN_COUNTRY))

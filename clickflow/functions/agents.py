@@ -26,37 +26,35 @@ BROWSERS = {
 }
 
 
-def declares_bot() -> Column:
-    return _mentions(*BOT_WORDS)
+def lowered_agent() -> Column:
+    """The text in which the other functions search; they take it as ``agent``."""
+    return F.lower(F.coalesce("user_agent", F.lit("")))
 
 
-def bot_flag() -> Column:
-    """The bot test as the text 'true' or 'false', which is how enriched messages carry it."""
-    return declares_bot().cast("string")
-
+def declares_bot(agent: Column | None = None) -> Column:
+    return _mentions(lowered_agent() if agent is None else agent, *BOT_WORDS)
 
-def operating_system() -> Column:
-    return _first_class(OPERATING_SYSTEMS)
 
-
-def browser() -> Column:
-    return _first_class(BROWSERS)
+def bot_flag(agent: Column | None = None) -> Column:
+    """The bot test as the text 'true' or 'false', which is how enriched messages carry it."""
+    return declares_bot(agent).cast("string")
 
 
-def device() -> Column:
-    return (
-        F.when(declares_bot(), "Bot")
-        .when(_mentions("ipad") | (_mentions("android") & ~_mentions("mobile")), "Tablet")
-        .when(_mentions("iphone", "mobile"), "Mobile")
+def agent_classes(agent: Column) -> dict[str, Column]:
+    """The columns ``device``, ``os`` and ``browser``."""
+    device = (
+        F.when(declares_bot(agent), "Bot")
+        .when(_mentions(agent, "ipad") | (_mentions(agent, "android") & ~_mentions(agent, "mobile")), "Tablet")
+        .when(_mentions(agent, "iphone", "mobile"), "Mobile")
         .otherwise("Desktop")
     )
+    return {"device": device, "os": _first_class(agent, OPERATING_SYSTEMS), "browser": _first_class(agent, BROWSERS)}
 
 
-def _mentions(*words: str) -> Column:
-    """Plain substring tests, which are more than twice as fast as one regular expression."""
-    agent = F.lower(F.coalesce("user_agent", F.lit("")))
+def _mentions(agent: Column, *words: str) -> Column:
+    """Plain substring tests, which are several times faster than one regular expression."""
     return reduce(or_, (agent.contains(word) for word in words))
 
 
-def _first_class(classes: Mapping[str, Sequence[str]]) -> Column:
-    return F.coalesce(*(F.when(_mentions(*words), name) for name, words in classes.items()), F.lit("Other"))
+def _first_class(agent: Column, classes: Mapping[str, Sequence[str]]) -> Column:
+    return F.coalesce(*(F.when(_mentions(agent, *words), name) for name, words in classes.items()), F.lit("Other"))

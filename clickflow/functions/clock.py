@@ -4,6 +4,7 @@ Everything here works on whole numbers, so results do not depend on the session'
 clock that is wildly off cannot overflow a timestamp.
 """
 
+import time
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -53,6 +54,14 @@ def nearest_date(moment_ms: int) -> date:
     return _EPOCH + timedelta(days=min(max(moment_ms, 0), LAST_DATED_MS) // DAY_MS)
 
 
+def wall_clock_ms() -> int:
+    return time.time_ns() // 1_000_000
+
+
+def or_now(moment_ms: int | None) -> int:
+    return wall_clock_ms() if moment_ms is None else moment_ms
+
+
 def arrival_delay() -> Column:
     """Milliseconds from the device to the collector; negative if the device's clock runs ahead."""
     return F.try_subtract("server_timestamp", "client_timestamp")

@@ -11,18 +11,26 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_record(text: Column, schema: StructType) -> Column:
-    """A JSON object as a struct, with null in each field of the wrong type; null for any other text."""
+def parse_records(text: Column, schema: StructType) -> Column:
+    """The costly first step towards ``only_record``. A field of the wrong type becomes null."""
     wrapper = StructType().add("values", ArrayType(schema)).add("whole", BooleanType())
-    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')), wrapper, _STANDARD_JSON)
-    return _using(parsed, lambda it: F.when(it["whole"] & (F.array_size(it["values"]) == 1), it["values"][0]))
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')), wrapper, _STANDARD_JSON)
 
 
-def parse_members(text: Column) -> Column:
-    """A JSON object as a map from names to variants, which keep their JSON types; null for any other text."""
+def only_record(records: Column) -> Column:
+    """The struct of a text that was exactly one JSON object; null for any other text."""
+    return F.when(records["whole"] & (F.array_size(records["values"]) == 1), records["values"][0])
+
+
+def parse_objects(text: Column) -> Column:
+    """The costly first step towards ``only_object``."""
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"whole":true}]')))
-    objects = F.try_variant_get(parsed, "$", "array<map<string,variant>>")
-    return _using(objects, lambda it: F.when((F.array_size(it) == 2) & F.map_contains_key(it[1], "whole"), it[0]))
+    return F.try_variant_get(parsed, "$", "array<map<string,variant>>")
+
+
+def only_object(objects: Column) -> Column:
+    """A JSON object as a map from names to variants, which keep their JSON types; null for any other text."""
+    return F.when((F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "whole"), objects[0])
 
 
 def is_string(member: Column) -> Column:
@@ -64,8 +72,3 @@ def json_type(member: Column, name: Column, text: Column) -> Column:
         .when(last_written["value"].rlike(r"\A-?[0-9]+\z"), "integer")
         .otherwise("float")
     )
-
-
-def _using(value: Column, body) -> Column:
-    """Evaluate a costly ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]

@@ -34,7 +34,9 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("count").alias("users"), F.coalesce(commonest("shown_in", "count"), F.lit("")).alias("category"))
     )
-    tastes = cut_lineage(seen.join(products, "product_id").groupBy("user_id", "category").agg(F.count("*").alias("known")))
+    tastes = cut_lineage(
+        seen.join(products, "product_id").groupBy("user_id", "category").agg(F.count("*").alias("known"))
+    )
     histories = tastes.groupBy("user_id").agg(F.sum("known").alias("known"))
     candidates = (
         _front_of_list(tastes, products, ["category"], count)

@@ -59,7 +59,8 @@ def _shared_groups(members: DataFrame, min_shared: int) -> DataFrame:
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _BLOCK_ITEMS))
-    blocks = members.join(sizes, "group").groupBy("group", block.alias("block")).agg(F.collect_list("item").alias("items"))
+    placed = members.join(sizes, "group").withColumn("block", block)
+    blocks = placed.groupBy("group", "block").agg(F.collect_list("item").alias("items"))
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         blocks.join(blocks.toDF("group", "other_block", "other_items"), "group")

@@ -5,15 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.agents import declares_bot
+from clickflow.functions.agents import declares_bot, lowered_agent
 from clickflow.functions.clock import is_late
 from clickflow.functions.fields import EVENT_ORDER
+from clickflow.operators.reuse import computed_once
 from clickflow.operators.timeline import Timeline
 
+AGENT = "_agent"
+
+
+def with_agent(events: DataFrame) -> DataFrame:
+    """Add the lower-cased user agent as ``AGENT``. Lower-casing it for every word would triple the cost of a scan."""
+    return computed_once(events, AGENT, lowered_agent())
+
 
 def humans(events: DataFrame) -> DataFrame:
-    """Events whose user agent declares no bot."""
-    return events.where(~declares_bot())
+    """Events whose user agent declares no bot. Where enrichment has set ``is_bot``, that flag decides."""
+    is_bot = declares_bot(F.col(AGENT))
+    if "is_bot" in events.columns:
+        is_bot = F.coalesce(F.col("is_bot") != "false", is_bot)
+    return with_agent(events).where(~is_bot).drop(AGENT)
 
 
 def on_time(events: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Country lookup in a table of IPv4 ranges that may nest, overlap and leave gaps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.addresses import UNKNOWN_COUNTRY, ip_number, is_private
+from clickflow.functions.addresses import OCTET_COUNTRIES, UNKNOWN_COUNTRY, first_number, ip_number, is_private
 from clickflow.operators.sizing import as_lookup
+from clickflow.sources.tables import local_rows
 
 _HOST_BITS = 16
 _LAST_ADDRESS = 2**32 - 1
@@ -43,7 +46,7 @@ def country_segments(blocks: DataFrame) -> DataFrame:
         .groupBy("network", "segment_start", "segment_stop")
         .agg(F.min("block").alias("block"))
     )
-    return as_lookup(segments.select("network", "segment_start", "segment_stop", "block.block_id", "block.country_code"))
+    return as_lookup(segments.select("*", "block.block_id", "block.country_code").drop("block"))
 
 
 def with_country(events: DataFrame, segments: DataFrame) -> DataFrame:
@@ -60,3 +63,10 @@ def with_country(events: DataFrame, segments: DataFrame) -> DataFrame:
         .join(segments, in_segment, "left")
         .select(*events.columns, "block_id", F.coalesce("country_code", F.lit(UNKNOWN_COUNTRY)).alias("country_code"))
     )
+
+
+def with_octet_country(events: DataFrame, countries: Sequence[str] = OCTET_COUNTRIES) -> DataFrame:
+    """Add ``country_code`` without a range table: an address's first number picks from ``countries`` in turn."""
+    mapping = local_rows(events.sparkSession, list(enumerate(countries)), "remainder int, country_code string")
+    located = events.join(F.broadcast(mapping), first_number() % len(countries) == F.col("remainder"), "left")
+    return located.drop("remainder").fillna({"country_code": UNKNOWN_COUNTRY})

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from clickflow.functions import json_text
 from clickflow.functions.fields import payload_or_empty
+from clickflow.operators.reuse import computed_once
 from clickflow.schemas import EVENT
 
 FieldRules = Mapping[str, Callable[[Column], Column]]
@@ -37,15 +38,17 @@ POST_RULES: FieldRules = {
 
 def decode(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Add the fields of ``message_value`` as columns, and ``is_object``. Whatever cannot be read is null."""
-    parsed = _parsed_once(messages, json_text.parse_record(F.col("message_value"), schema))
-    return parsed.select(*messages.columns, F.col("_parsed").isNotNull().alias("is_object"), "_parsed.*")
+    parsed = computed_once(messages, "_parsed", json_text.parse_records(F.col("message_value"), schema))
+    records = parsed.withColumn("_record", json_text.only_record(F.col("_parsed")))
+    return records.select(*messages.columns, F.col("_record").isNotNull().alias("is_object"), "_record.*")
 
 
 def with_members(rows: DataFrame, text: str) -> DataFrame:
     """Add ``members``, the JSON object in the column ``text`` as a map of variants, or null if it is none."""
     # By default Spark refuses an object that repeats a name; JSON readers commonly let the last one count.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _parsed_once(rows, json_text.parse_members(F.col(text))).withColumnRenamed("_parsed", "members")
+    parsed = computed_once(rows, "_parsed", json_text.parse_objects(F.col(text)))
+    return computed_once(parsed, "members", json_text.only_object(F.col("_parsed"))).drop("_parsed")
 
 
 def validate(rows: DataFrame, text: str, rules: FieldRules) -> DataFrame:
@@ -56,13 +59,13 @@ def validate(rows: DataFrame, text: str, rules: FieldRules) -> DataFrame:
     members = F.col("members")
     failing = (F.when(rule(members[name]), None).otherwise(name) for name, rule in rules.items())
     problems = F.when(members.isNull(), "malformed").otherwise(F.concat_ws(",", *failing))
-    checked = _parsed_once(with_members(rows, text), problems)
-    is_valid = F.col("_parsed") == ""
-    return checked.select(
+    is_valid = F.col("_problems") == ""
+    checked = computed_once(with_members(rows, text), "_problems", problems).select(
         *rows.columns,
-        F.when(~is_valid, F.col("_parsed")).alias("problems"),
+        F.when(~is_valid, F.col("_problems")).alias("problems"),
         *(F.when(is_valid, members[name].try_cast(EVENT[name].dataType)).alias(name) for name in rules),
-    ).withColumn("payload", F.when(F.col("problems").isNull(), payload_or_empty()))
+    )
+    return checked.withColumn("payload", F.when(F.col("problems").isNull(), payload_or_empty()))
 
 
 def has_fields(names: Sequence[str]) -> Column:
@@ -74,6 +77,6 @@ def encode(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*names), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
-def _parsed_once(rows: DataFrame, parsed: Column) -> DataFrame:
-    """Add ``_parsed`` through a one-row generator, so that later filters cannot copy the parse into themselves."""
-    return rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+def as_messages(rows: DataFrame, key: Column) -> DataFrame:
+    """Each row as a JSON message with the given key."""
+    return rows.select(key.alias("message_key"), encode(rows.columns).alias("message_value"))

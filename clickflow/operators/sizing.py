@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clickflow.session import cut_lineage
 
-BROADCAST_ROWS_SETTING = "spark.clickflow.broadcast.maxRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.clickflow.broadcast.maxBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -15,11 +15,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
-def as_lookup(narrow_rows: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join once, and broadcast it only if counting proves it small.
+def lookup_strategy(rows: DataFrame) -> str:
+    """The join hint for ``rows``: a broadcast only if measuring every row proves them small.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    limit = int(narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    stored = cut_lineage(narrow_rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored.hint("merge")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return "broadcast" if size <= limit else "merge"
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """The lookup side of a join, computed once and hinted by its measured size."""
+    stored = cut_lineage(rows)
+    return stored.hint(lookup_strategy(stored))

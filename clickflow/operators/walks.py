@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
+from clickflow.operators.sizing import lookup_strategy
 from clickflow.session import cut_lineage
 
 _STEPS_PER_CHECKPOINT = 5
@@ -15,35 +16,46 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after ``steps`` steps. A node without links spreads its score evenly.
 
     ``links`` has ``source``, ``target`` and ``weight``. Every node is the target of some row; a row with a
-    null source only declares its target.
+    null source only declares its target. A score is what the node receives over links plus a part that all
+    nodes get alike, and that part follows from the scores adding up to 1.
     """
+    nodes = cut_lineage(links.select(F.col("target").alias("node"), F.lit(0.0).alias("value")).distinct())
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.withColumnRenamed("value", "score")
+
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = links.join(outgoing, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+    shares = links.join(outgoing, "source").select("source", "target", F.col("weight") / F.col("outgoing"))
     # A weightless link to itself keeps every node in the vector without an outer join in each step.
-    nodes = cut_lineage(links.select(F.col("target").alias("node")).distinct())
-    node_count = nodes.count() or 1
-    received, everyone_gets = nodes.withColumn("value", F.lit(0.0)), 1 / node_count
-    with _resident(shares.union(nodes.select("node", "node", F.lit(0.0)))) as matrix:
+    shares = shares.union(nodes.select("node", "node", "value")).toDF("source", "target", "share")
+    received, everyone_gets, strategy = nodes, 1 / node_count, lookup_strategy(nodes)
+    with _resident(shares) as matrix:
         for _ in range(steps):
-            sent = matrix.join(received, F.col("source") == F.col("node"))
-            passed_on = damping * F.sum(F.col("share") * (F.col("value") + everyone_gets))
-            received = cut_lineage(sent.groupBy(F.col("target").alias("node")).agg(passed_on.alias("value")))
-            everyone_gets = (1 - (received.agg(F.sum("value")).first()[0] or 0.0)) / node_count
+            value = damping * (F.sum(F.col("share") * F.col("value")) + F.sum("share") * everyone_gets)
+            passed_on = Observation()
+            received = _by_target(matrix, received.hint(strategy)).agg(value.alias("value"))
+            received = cut_lineage(received.observe(passed_on, F.sum("value").alias("total")))
+            everyone_gets = (1 - passed_on.get["total"]) / node_count
     return received.select("node", (F.col("value") + everyone_gets).alias("score"))
 
 
-def propagate(matrix: DataFrame, start: DataFrame, steps: int) -> DataFrame:
+def propagate(shares: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """Multiply the vector (``node``, ``value``) by the matrix (``source``, ``target``, ``share``) ``steps`` times."""
-    vector = start
-    with _resident(matrix) as matrix:
+    vector, value = start, F.sum(F.col("share") * F.col("value")).alias("value")
+    with _resident(shares) as matrix:
+        strategy = lookup_strategy(matrix.groupBy("target").agg(F.max("share")))
         for step in range(1, steps + 1):
-            sent = matrix.join(vector, F.col("source") == F.col("node"))
-            vector = sent.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("value")).alias("value"))
+            vector = _by_target(matrix, vector).agg(value)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 vector = cut_lineage(vector)
+            vector = vector.hint(strategy)
     return vector
 
 
+def _by_target(matrix: DataFrame, vector: DataFrame) -> GroupedData:
+    return matrix.join(vector, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
+
+
 @contextmanager
 def _resident(matrix: DataFrame) -> Iterator[DataFrame]:
     cached = cut_lineage(matrix).persist()

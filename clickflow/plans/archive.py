@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query
+from clickflow.catalog import batch_job, query
 from clickflow.functions.agents import declares_bot
-from clickflow.functions.clock import day_of, hour_of, utc_date
-from clickflow.functions.fields import entry_count, sku
+from clickflow.functions.clock import day_of, utc_date
+from clickflow.functions.fields import sku
 from clickflow.operators.events import humans, without_copies
 from clickflow.operators.messages import decode, has_fields
 from clickflow.operators.ranking import top_per_group
@@ -18,8 +18,8 @@ from clickflow.plans.products import product_counts, product_counts_table
 from clickflow.schemas import ESSENTIAL_FIELDS, EVENT, MESSAGE
 from clickflow.session import cut_lineage, work_dir
 from clickflow.sinks.live import TotalsTable
-from clickflow.sinks.snapshots import Folder, SnapshotTable, Token
-from clickflow.sources.tables import local_rows, read_events, read_table
+from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
+from clickflow.sources.tables import local_rows, read_events, read_rows, read_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_FIRST_DATE, DEFAULT_LAST_DATE = date(2025, 3, 4), date(2025, 3, 5)
@@ -132,15 +132,15 @@ def merge_messages(messages: DataFrame, archive: SnapshotTable, unusable: Snapsh
     archive.append(dated(first_copies.select(*EVENT.names, F.lit("topic").alias("origin"))))
 
     rejects = decoded.where(~is_usable).select(*MESSAGE.names)
-    unusable.append(rejects.join(unusable.read(), _LOG_POSITION, "left_anti") if unusable.snapshot().version else rejects)
+    if unusable.snapshot().version:
+        rejects = rejects.join(unusable.read(), _LOG_POSITION, "left_anti")
+    unusable.append(rejects)
 
 
-def audit_dates(archive: SnapshotTable, first: date, last: date) -> DataFrame:
-    """Rows, bots, users and addresses per date and event type, reading no other date's files."""
-    visitors = (
-        archive.read_dates(first, last)
-        .groupBy("event_date", "event_type", "user_id", "ip_address")
-        .agg(F.count("*").alias("row_count"), F.count_if(declares_bot()).alias("bot_rows"))
+def audit_dates(archived: DataFrame) -> DataFrame:
+    """Rows, bots, users and addresses per date and event type."""
+    visitors = archived.groupBy("event_date", "event_type", "user_id", "ip_address").agg(
+        F.count("*").alias("row_count"), F.count_if(declares_bot()).alias("bot_rows")
     )
     return visitors.groupBy("event_date", "event_type").agg(
         F.sum("row_count").alias("row_count"),
@@ -159,31 +159,52 @@ def backfill_product_counts(archive: SnapshotTable, counts: TotalsTable, first:
     counts.replace_dates(product_counts(events, salted="salt_bucket" in counts.key), first, last)
 
 
-def _archived(spark: SparkSession, events: DataFrame) -> SnapshotTable:
-    archive = archive_table(spark, work_dir(spark, "archive"))
-    archive.append(dated(events))
-    return archive
+@batch_job
+def load_archive(spark: SparkSession, events: str, archive: str) -> None:
+    """Load each new arrival day of ``events`` as a snapshot. A day is loaded once, so it must be complete."""
+    load_daily(read_rows(spark, events, EVENT), archive_table(spark, archive))
 
 
-@query
-def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date of an archive that was written hour by hour, after compaction."""
+@batch_job
+def compact_archive(
+    spark: SparkSession,
+    archive: str,
+    first: date = date.min,
+    last: date = date.max,
+    file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Rewrite the small files of a range of dates, and those of undated events, as few large ones."""
+    table = archive_table(spark, archive)
+    folders = [it for it in table.snapshot().folders if it.date == NO_DATE or it.lies_in(first, last)]
+    return compact(table, folders, file_bytes)
+
+
+@batch_job
+def merge_into_archive(spark: SparkSession, messages: str, archive: str, unusable: str) -> None:
+    """Add the events of a replayed stretch of the raw topic that the archive lacks."""
+    merge_messages(read_rows(spark, messages, MESSAGE), archive_table(spark, archive), SnapshotTable(spark, unusable))
+
+
+@batch_job
+def replay_product_counts(
+    spark: SparkSession, archive: str, target: str, first: date, last: date, salted: bool = False
+) -> None:
+    """Recount a range of archived dates, as after a fix to the bot filter, and overwrite only those dates."""
+    backfill_product_counts(archive_table(spark, archive), product_counts_table(spark, target, salted), first, last)
+
+
+@batch_job
+def expire_dates(spark: SparkSession, table: str, before: date) -> DataFrame:
+    """Take the dates before ``before`` out of any table that a job keeps; lists the folders that are now unused."""
+    stored = SnapshotTable(spark, table)
+    return local_rows(spark, [[stored.folder_path(folder)] for folder in stored.expire(before)], "folder string")
+
+
+def new_archive(spark: SparkSession, events: DataFrame) -> SnapshotTable:
+    """An archive of ``events`` in the shared folder."""
     archive = archive_table(spark, work_dir(spark, "archive"))
-    events = dated(read_events(spark, data_dir))
-    archive.commit(events.schema, archive.stage(events, part=hour_of("server_timestamp")))
-    files = compact(archive, archive.snapshot().folders).withColumnRenamed("event_date", "day")
-    dates = (
-        archive.read()
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("event_ids"),
-            F.sum(entry_count("payload")).alias("payload_entries"),
-            F.min("client_timestamp").alias("first_ts"),
-            F.max("client_timestamp").alias("last_ts"),
-        )
-    )
-    return dates.join(files, F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
+    archive.append(dated(events))
+    return archive
 
 
 @query
@@ -191,32 +212,19 @@ def archive_range_read(
     spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRST_DATE, last: date = DEFAULT_LAST_DATE
 ) -> DataFrame:
     """An audit of a range of archived dates, bots included."""
-    return audit_dates(_archived(spark, read_events(spark, data_dir)), first, last)
+    return audit_dates(new_archive(spark, read_events(spark, data_dir)).read_dates(first, last))
 
 
 @query
 def archive_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after a replayed stretch of the raw topic has been merged into it."""
-    archive = _archived(spark, without_copies(read_events(spark, data_dir)))
+    archive = new_archive(spark, without_copies(read_events(spark, data_dir)))
     unusable = SnapshotTable(spark, work_dir(spark, "unusable_messages"))
     merge_messages(read_table(spark, data_dir, "topic_messages"), archive, unusable)
     origin = F.coalesce("origin", F.lit("archive")).alias("origin")
     return archive.read().select("event_id", origin, "user_id", "event_type", "client_timestamp", sku().alias("sku"))
 
 
-@query
-def archive_replay_backfill(
-    spark: SparkSession, data_dir: str, first: date = DEFAULT_FIRST_DATE, last: date = DEFAULT_LAST_DATE
-) -> DataFrame:
-    """Product counts that were made without a bot filter, after a range of dates has been replayed with it."""
-    events = read_events(spark, data_dir)
-    counts = product_counts_table(spark, work_dir(spark, "backfill"))
-    counts.merge(product_counts(events))
-    backfill_product_counts(_archived(spark, events), counts, first, last)
-    replayed = F.coalesce(utc_date("window_start").between(first, last), F.lit(False))
-    return counts.current().withColumn("replayed", replayed)
-
-
 @query
 def archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each archived date as it stood after every daily load."""

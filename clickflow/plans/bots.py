@@ -26,7 +26,9 @@ def fast_users(events: DataFrame, max_events_per_minute: int = MAX_HUMAN_EVENTS_
         minute_of("client_timestamp").alias("minute"),
         declares_bot().alias("declared"),
     )
-    minutes = actions.groupBy("user_id", "minute").agg(F.count("*").alias("events"), F.count_if("declared").alias("declared"))
+    minutes = actions.groupBy("user_id", "minute").agg(
+        F.count("*").alias("events"), F.count_if("declared").alias("declared")
+    )
     is_fast = F.col("events") > max_events_per_minute
     users = minutes.groupBy("user_id").agg(
         F.count_if(is_fast).alias("fast_minutes"),

@@ -1,16 +1,54 @@
 """Features of client sessions over the whole history, for personalization and for training."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.catalog import query
-from clickflow.functions.fields import MONEY, category, is_type, search_query, stamped, total
-from clickflow.operators.events import humans, once
+from clickflow.functions.fields import EVENT_ORDER, MONEY, category, is_type, search_query, stamped, total
+from clickflow.operators.events import humans, last_arrival, once
 from clickflow.operators.ranking import commonest
+from clickflow.operators.runs import Measure, RunRule
+from clickflow.plans.sessions import activity_measures
 from clickflow.plans.stock import cart_steps
-from clickflow.rules import PAGE_VIEW, SEARCH
+from clickflow.rules import PAGE_VIEW, PROFILE_TTL_MS, SEARCH
 from clickflow.sources.tables import read_events
 
+# A profile survives a pause of exactly its lifetime.
+EXPIRING_GAP_MS = PROFILE_TTL_MS + 1
+
+
+def profile_events(events: DataFrame) -> DataFrame:
+    """Events narrowed to what ``profile_rule`` needs."""
+    viewed_category = F.when(is_type(PAGE_VIEW), category()).alias("viewed_category")
+    return events.select("session_id", *EVENT_ORDER, "user_id", "event_type", viewed_category)
+
+
+def profile_rule() -> RunRule:
+    measures = {**activity_measures(), "last_user": Measure(stamped(F.col("user_id")), F.max)}
+    return RunRule("session_id", EXPIRING_GAP_MS, measures, split_by=["viewed_category"])
+
+
+def profiles_of(runs: DataFrame) -> DataFrame:
+    """Each session's profile, which describes the last of its runs by ``profile_rule``."""
+    sessions = last_run(runs).groupBy("session_id")
+    return sessions.agg(
+        F.max("last_user")["value"].alias("user_id"),
+        F.sum("event_count").alias("event_count"),
+        F.max("is_purchased").alias("is_purchased"),
+        F.max("last_ts").alias("last_activity_timestamp"),
+        commonest("viewed_category", "event_count").alias("affinity_category"),
+        expiry(F.max("last_ts")).alias("expires_at"),
+    )
+
+
+def last_run(runs: DataFrame) -> DataFrame:
+    recency = F.rank().over(Window.partitionBy("session_id").orderBy(F.desc("first_ts")))
+    return runs.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+
+def expiry(last_activity: Column) -> Column:
+    return F.try_add(last_activity, F.lit(PROFILE_TTL_MS))
+
 
 def category_affinity(events: DataFrame) -> DataFrame:
     """Each session's most viewed category, and its share of the session's category views."""
@@ -49,6 +87,15 @@ def cart_status(events: DataFrame) -> DataFrame:
     )
 
 
+@query
+def active_session_profiles(spark: SparkSession, data_dir: str, now_ms: int | None = None) -> DataFrame:
+    """The profiles that should be served at ``now_ms``, by default the last arrival, rebuilt from the history."""
+    events = read_events(spark, data_dir)
+    now = last_arrival(events) if now_ms is None else F.lit(now_ms)
+    known = profile_events(humans(events.where(F.col("server_timestamp") <= now))).distinct()
+    return profiles_of(profile_rule().runs(known)).where(F.col("expires_at") >= now)
+
+
 @query
 def session_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each client session is most interested in."""

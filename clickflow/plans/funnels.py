@@ -18,6 +18,8 @@ from clickflow.sources.tables import read_events, read_table
 # What one event of each type adds to a product's trending weight.
 TRENDING_WEIGHTS = {PAGE_VIEW: 1, ADD_TO_CART: 3, CHECKOUT: 5}
 
+_FUNNEL_STAGES = ("viewed", "carted", "purchased")
+
 
 def funnel_by_category(events: DataFrame) -> DataFrame:
     """Sessions per category that viewed, then added to the cart, then checked out."""
@@ -35,7 +37,7 @@ def funnel_by_category(events: DataFrame) -> DataFrame:
     carted = is_type(ADD_TO_CART) & F.col("after_view")
     stage = F.when(carted & F.col("before_checkout"), 3).when(carted, 2).when(is_type(PAGE_VIEW), 1)
     sessions = steps.groupBy("session_id", "category_id").agg(F.max(stage).alias("stage"))
-    reached = (F.count_if(F.col("stage") >= no).alias(name) for no, name in enumerate(("viewed", "carted", "purchased"), 1))
+    reached = (F.count_if(F.col("stage") >= no).alias(name) for no, name in enumerate(_FUNNEL_STAGES, 1))
     return (
         sessions.dropna()
         .groupBy("category_id")
@@ -70,7 +72,13 @@ def leaderboard(events: DataFrame, catalog: DataFrame, places: int = 3) -> DataF
         F.when(is_type(CHECKOUT), F.col("last_sku")).otherwise(F.col("sku")).alias("sku"),
         F.coalesce(*(F.when(is_type(kind), weight) for kind, weight in TRENDING_WEIGHTS.items())).alias("weight"),
     )
-    weights = earnings.dropna().groupBy("sku").agg(F.sum("weight").alias("weight")).join(catalog, "sku", "left")
+    return scored_leaders(earnings, catalog, places)
+
+
+def scored_leaders(earnings: DataFrame, catalog: DataFrame, places: int) -> DataFrame:
+    """The first products by summed ``weight``, from any number of rows per ``sku``."""
+    earned = earnings.where(F.col("sku").isNotNull() & (F.col("weight") > 0))
+    weights = earned.groupBy("sku").agg(F.sum("weight").alias("weight")).join(catalog, "sku", "left")
     greatest = F.first("weight").over(Window.orderBy("place"))
     # Half up to one decimal in whole numbers, where a tie is exact.
     tenths = whole_units(F.col("weight") * 2000 + greatest, greatest * 2)

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query
+from clickflow.catalog import batch_job, query
 from clickflow.functions.fields import sku, total
 from clickflow.operators.ranking import commonest
 from clickflow.operators.timeline import Timeline, position, running_max
 from clickflow.schemas import EVENT, extended
 from clickflow.session import cut_lineage, work_dir
-from clickflow.sources.tables import read_events, read_table
+from clickflow.sources.tables import read_events, read_rows, read_table, table_path
 
 SHARDS = 16
 
@@ -24,12 +24,13 @@ def shard_of(user_id: Column) -> Column:
     return F.pmod(F.xxhash64(user_id), F.lit(SHARDS)).cast("int")
 
 
-def write_user_log(events: DataFrame, target: str) -> None:
+@batch_job
+def write_user_log(spark: SparkSession, events: str, target: str) -> None:
     """Write each event once into its user's shard, numbered in arrival order.
 
     A shard is a folder that many tasks write, so neither the 16 shards nor a hot user limit parallelism.
     """
-    comparable = events.withColumn("payload", F.map_entries("payload"))
+    comparable = read_rows(spark, events, EVENT).withColumn("payload", F.map_entries("payload"))
     timeline = Timeline.of(comparable, ["user_id"], ["server_timestamp", "event_id"], drop_copies=True)
     numbered = timeline.add(user_seq=position(), reached=running_max(F.col("client_timestamp"))).rows()
     keyed = numbered.withColumns(
@@ -43,12 +44,8 @@ def write_user_log(events: DataFrame, target: str) -> None:
     in_order.write.partitionBy("shard_no").parquet(target)
 
 
-def read_user_log(spark: SparkSession, target: str, user_id: str | None = None) -> DataFrame:
-    """The whole log, or one user's events in arrival order, read from that user's shard alone."""
-    log = spark.read.schema(_KEYED_EVENT).parquet(target)
-    if user_id is None:
-        return log
-    return log.where((F.col("shard_no") == shard_of(F.lit(user_id))) & (F.col("user_id") == user_id)).orderBy("user_seq")
+def read_user_log(spark: SparkSession, target: str) -> DataFrame:
+    return read_rows(spark, target, _KEYED_EVENT)
 
 
 def partition_balance(messages: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def heavy_keys(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 def user_keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its user's shard and its place in that user's arrival order."""
     target = work_dir(spark, "user_log")
-    write_user_log(read_events(spark, data_dir), target)
+    write_user_log(spark, table_path(data_dir, "shop_events"), target)
     return read_user_log(spark, target).select("event_id", "user_id", "shard_no", "user_seq", "out_of_order")
 
 

@@ -137,7 +137,8 @@ def session_page(sessions: DataFrame, cursor: tuple[int, str] | None = None, pag
     activity = F.col("last_activity_timestamp")
     if cursor:
         activity_ts, session_id = cursor
-        sessions = sessions.where((activity < activity_ts) | (activity == activity_ts) & (F.col("session_id") > session_id))
+        follows_in_tie = (activity == activity_ts) & (F.col("session_id") > session_id)
+        sessions = sessions.where((activity < activity_ts) | follows_in_tie)
     return sessions.orderBy(activity.desc(), "session_id").limit(page_size)
 
 

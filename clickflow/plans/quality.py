@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query
+from clickflow.catalog import batch_job, query
 from clickflow.functions.agents import declares_bot
 from clickflow.functions.clock import is_late, minute_of
 from clickflow.functions.fields import entry_count, payload_or_empty, sku
@@ -12,9 +12,9 @@ from clickflow.operators import avro
 from clickflow.operators.events import without_copies
 from clickflow.operators.messages import decode, has_fields, with_members
 from clickflow.operators.timeline import Timeline, running_min
-from clickflow.schemas import EVENT, LEGACY_EVENT
+from clickflow.schemas import EVENT, LEGACY_EVENT, extended
 from clickflow.session import cut_lineage, work_dir
-from clickflow.sources.tables import read_events, read_table
+from clickflow.sources.tables import read_events, read_rows, read_table, table_path
 
 
 def avro_events(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -27,7 +27,14 @@ def unify_versions(events: DataFrame, legacy_events: DataFrame) -> DataFrame:
     """Each event once in the current shape, with ``field_count`` telling its version. The newer version wins."""
     current = events.withColumn("field_count", F.lit(len(EVENT)))
     legacy = legacy_events.join(events, "event_id", "left_anti").withColumn("field_count", F.lit(len(LEGACY_EVENT)))
-    return without_copies(current.unionByName(legacy, allowMissingColumns=True)).withColumn("payload", payload_or_empty())
+    both = current.unionByName(legacy, allowMissingColumns=True)
+    return without_copies(both).withColumn("payload", payload_or_empty())
+
+
+@batch_job
+def write_unified_events(spark: SparkSession, events: str, legacy_events: str, target: str) -> None:
+    """Write ten-field and older eight-field events as one new table of the current shape."""
+    unify_versions(read_rows(spark, events, EVENT), read_rows(spark, legacy_events, LEGACY_EVENT)).write.parquet(target)
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
@@ -105,10 +112,9 @@ def decode_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def schema_evolution_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-field and ten-field events, written as one table of the current shape."""
-    unified = unify_versions(read_events(spark, data_dir), read_table(spark, data_dir, "legacy_events"))
     target = work_dir(spark, "unified_events")
-    unified.write.parquet(target)
-    stored = spark.read.schema(unified.schema).parquet(target)
+    write_unified_events(spark, table_path(data_dir, "shop_events"), table_path(data_dir, "legacy_events"), target)
+    stored = read_rows(spark, target, extended(EVENT, field_count="integer"))
     unchanged = [name for name in EVENT.names if name not in ("event_id", "payload")]
     return stored.select(
         "event_id", "field_count", *unchanged, entry_count("payload").alias("payload_size"), sku().alias("sku")

@@ -155,6 +155,13 @@ def open_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+@query
+def inactivity_sessions(spark: SparkSession, data_dir: str, include_bots: bool = False) -> DataFrame:
+    """Every session of the whole history, late events included."""
+    events = read_events(spark, data_dir)
+    return user_sessions(events if include_bots else humans(events))
+
+
 @query
 def user_recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every human user's five latest sessions, newest first."""

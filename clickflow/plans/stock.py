@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clickflow.catalog import query
 from clickflow.functions.clock import minute_of
-from clickflow.functions.fields import MONEY, amount, is_type, quantity, sku, total
-from clickflow.operators.events import humans, once, session_timeline
+from clickflow.functions.fields import EVENT_ORDER, MONEY, amount, is_type, quantity, sku, total
+from clickflow.operators.events import humans, session_timeline
 from clickflow.operators.timeline import Timeline, running_sum, upcoming
 from clickflow.rules import ADD_TO_CART, CHECKOUT
 from clickflow.sources.tables import read_events, read_table
@@ -16,15 +16,18 @@ def _counted_additions(events: DataFrame) -> DataFrame:
     return events.where(is_type(ADD_TO_CART) & sku().isNotNull() & quantity().isNotNull())
 
 
-def stock_burn(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Units put into carts per product and minute, their running sum, and the stock that is left."""
-    additions = once(
-        _counted_additions(events),
-        sku().alias("sku"),
-        minute_of("client_timestamp").alias("window_start"),
-        quantity().alias("units"),
-    )
-    minutes = additions.groupBy("sku", "window_start").agg(F.sum("units").alias("units"))
+def added_units(events: DataFrame) -> DataFrame:
+    """The additions that name a product and a usable quantity, narrowed to these."""
+    return _counted_additions(events).select(*EVENT_ORDER, sku().alias("sku"), quantity().alias("units"))
+
+
+def units_per_minute(distinct_additions: DataFrame) -> DataFrame:
+    minutes = distinct_additions.groupBy("sku", minute_of("client_timestamp").alias("window_start"))
+    return minutes.agg(F.sum("units").alias("units"))
+
+
+def stock_burn(minutes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add to ``units_per_minute`` the running sum and the stock that is left. A product has one row per minute."""
     so_far = F.sum("units").over(Window.partitionBy("sku").orderBy("window_start"))
     return (
         minutes.withColumn("units_so_far", so_far)
@@ -89,7 +92,8 @@ def revenue_by_product(events: DataFrame) -> DataFrame:
 @query
 def inventory_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each product's stock goes into carts, minute by minute."""
-    return stock_burn(humans(read_events(spark, data_dir)), read_table(spark, data_dir, "product_catalog"))
+    additions = added_units(humans(read_events(spark, data_dir))).distinct()
+    return stock_burn(units_per_minute(additions), read_table(spark, data_dir, "product_catalog"))
 
 
 @query

@@ -1,26 +1,29 @@
 """Who the visitors are: devices, addresses, countries, and reach per category."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query
-from clickflow.functions import agents
-from clickflow.functions.addresses import address_class, ip_number
+from clickflow.catalog import batch_job, query
+from clickflow.functions.addresses import OCTET_COUNTRIES, address_class, ip_number
+from clickflow.functions.agents import agent_classes
 from clickflow.functions.clock import day_of
 from clickflow.functions.fields import category, is_type
 from clickflow.functions.sketches import distinct_sketch
-from clickflow.operators.events import humans, once
-from clickflow.operators.geo import country_segments, with_country
+from clickflow.operators.events import AGENT, humans, once, with_agent
+from clickflow.operators.geo import country_segments, with_country, with_octet_country
 from clickflow.rules import PAGE_VIEW
+from clickflow.schemas import EVENT
 from clickflow.session import work_dir
 from clickflow.sinks.live import TotalsTable
-from clickflow.sources.tables import read_events, read_table
+from clickflow.sources.tables import read_events, read_rows, read_table
 
 
-def agent_classes(events: DataFrame) -> DataFrame:
-    return once(
-        events, agents.device().alias("device"), agents.operating_system().alias("os"), agents.browser().alias("browser")
-    )
+def event_devices(events: DataFrame) -> DataFrame:
+    """Each event's device, operating system and browser; only these short classes are shuffled, not the agent."""
+    classes = agent_classes(F.col(AGENT))
+    return once(with_agent(events).withColumns(classes), *classes)
 
 
 def address_summary(events: DataFrame) -> DataFrame:
@@ -51,6 +54,12 @@ def store_audiences(events: DataFrame, table: TotalsTable) -> None:
     table.merge(days.agg(distinct_sketch("user_id").alias("audience")))
 
 
+@batch_job
+def summarize_audiences(spark: SparkSession, events: str, target: str) -> None:
+    """Add the human viewers among ``events`` to the daily audience summaries of each category."""
+    store_audiences(humans(read_rows(spark, events, EVENT)), audience_table(spark, target))
+
+
 def reach(audiences: DataFrame) -> DataFrame:
     """Estimated users of each category per day, and up to that day, from the stored summaries alone."""
     so_far = F.hll_union_agg("audience").over(Window.partitionBy("category_id").orderBy("day_start"))
@@ -65,7 +74,7 @@ def reach(audiences: DataFrame) -> DataFrame:
 @query
 def user_agent_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device, operating system and browser of every event."""
-    return agent_classes(read_events(spark, data_dir))
+    return event_devices(read_events(spark, data_dir))
 
 
 @query
@@ -80,6 +89,12 @@ def country_by_ip_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_countries(read_events(spark, data_dir), read_table(spark, data_dir, "geo_blocks"))
 
 
+@query
+def country_by_first_octet(spark: SparkSession, data_dir: str, countries: Sequence[str] = OCTET_COUNTRIES) -> DataFrame:
+    """A stand-in country for each event, for test environments that have no table of address ranges."""
+    return once(with_octet_country(read_events(spark, data_dir), countries), "country_code")
+
+
 @query
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and cumulative human audience of every category."""

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A long-running stream cuts lineage in many batches; Spark drops those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams run the same plans in every batch; a cache that holds them all saves compiling them again.

@@ -1 +1 @@
-"""Parquet tables that take every write exactly once, for jobs that merge or replace rows."""
+"""Kafka output, and Parquet tables that take every write exactly once, for jobs that merge or replace rows."""

@@ -18,8 +18,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def subfolders(self, path: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(path)) if entry.isDirectory()]
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder, without the hidden ones; none if the folder is missing."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
 
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):

@@ -7,7 +7,8 @@ they pile up, so each row is rewritten a logarithmic number of times and a reade
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
 WRITES_PER_TIER = 8
 READER_GRACE_SECONDS = 3600
 
+Totals = Mapping[str, Callable[[str], Column]]
+
 _LONG_MAX = 2**63 - 1
 
 
@@ -45,8 +48,8 @@ class LiveTable(SnapshotTable):
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
         super().__init__(spark, path, utc_date(time_column) if time_column else None)
         self.time_column = time_column
-        self._written_here: set[Folder] = set()
-        self._merged_away: list[tuple[float, Folder]] = []
+        self._made_here: set[str] = set()
+        self._outlived: deque[tuple[float, str]] = deque()
 
     def append(self, rows: DataFrame, token: Token | None = None) -> None:
         # Merging comes first, so that the latest write stays apart for as long as its batch can be replayed.
@@ -54,11 +57,6 @@ class LiveTable(SnapshotTable):
             self._merge_small_writes()
             super().append(rows, token)
 
-    def stage(self, rows: DataFrame, part: Column | None = None, tier: int = 0) -> list[Folder]:
-        folders = super().stage(rows, part, tier)
-        self._written_here.update(folders)
-        return folders
-
     def write_count(self) -> int:
         return len({folder.write for folder in self.snapshot().folders})
 
@@ -93,15 +91,16 @@ class LiveTable(SnapshotTable):
         replaced = [folder for folder in crowded if folder.tier == tier]
         rows = self._combine(self.read_folders(replaced))
         self.commit(rows.schema, self.stage(rows, tier=tier + 1), replaced)
-        self._retire(replaced)
 
-    def _retire(self, folders: Sequence[Folder]) -> None:
-        """Remove merged folders once readers have moved on, but only those that this very run wrote."""
-        now = time.monotonic()
-        self._merged_away += [(now, folder) for folder in folders if folder in self._written_here]
-        self._written_here.difference_update(folders)
-        while self._merged_away and now - self._merged_away[0][0] >= READER_GRACE_SECONDS:
-            self._files.remove_own(self.folder_path(self._merged_away.pop(0)[1]))
+    def _after_commit(self, added: Sequence[Folder], replaced: Iterable[Folder]) -> None:
+        """Remove replaced folders and snapshots once readers have moved on, but only those that this run made."""
+        now, version = time.monotonic(), self._head.version
+        self._made_here.update([self._snapshot_path(version), *map(self.folder_path, added)])
+        outlived = self._made_here & {self._snapshot_path(version - 1), *map(self.folder_path, replaced)}
+        self._made_here -= outlived
+        self._outlived.extend((now, path) for path in outlived)
+        while self._outlived and now - self._outlived[0][0] >= READER_GRACE_SECONDS:
+            self._files.remove_own(self._outlived.popleft()[1])
 
 
 class KeyedTable(LiveTable):
@@ -128,7 +127,7 @@ class TotalsTable(KeyedTable):
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        totals: Mapping[str, Callable[[str], Column]],
+        totals: Totals,
         time_column: str | None = None,
     ):
         super().__init__(spark, path, key, time_column)
@@ -145,7 +144,7 @@ class TotalsTable(KeyedTable):
 class LatestTable(KeyedTable):
     """The newest row of each key: the greatest by the columns ``newest_by``, then the one written last.
 
-    A key's ``time_column`` must never fall from one of its rows to the next.
+    The newest row of a key must also be its latest by ``time_column``.
     """
 
     def __init__(

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,9 +94,9 @@ class SnapshotTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.read_folders(self.snapshot(version).folders)
 
-    def read_dates(self, first: date, last: date) -> DataFrame:
+    def read_dates(self, first: date, last: date, version: int | None = None) -> DataFrame:
         """Rows of the dates from ``first`` to ``last``. The folders of other dates are not even listed."""
-        return self.read_folders([folder for folder in self.snapshot().folders if folder.lies_in(first, last)])
+        return self.read_folders([folder for folder in self.snapshot(version).folders if folder.lies_in(first, last)])
 
     def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         stored_schema = self.snapshot().schema
@@ -119,6 +119,14 @@ class SnapshotTable:
             raise ValueError(f"some rows lie outside the dates {first} to {last}")
         self.commit(rows.schema, added, replaced)
 
+    def expire(self, before: date) -> list[Folder]:
+        """Hide the dates before ``before``. Returns their folders, whose files are left for their owner to delete."""
+        head = self.snapshot()
+        expired = [folder for folder in head.folders if folder.lies_in(date.min, before - timedelta(days=1))]
+        if expired:
+            self.commit(StructType.fromJson(head.schema), [], expired)
+        return expired
+
     def stage(self, rows: DataFrame, part: Column | None = None, tier: int = 0) -> list[Folder]:
         """Write rows without making them visible. Each value of ``part``, a whole number, gets its own folders."""
         write = uuid.uuid4().hex
@@ -132,7 +140,7 @@ class SnapshotTable:
         name = F.concat_ws(".", day, F.lit(write), F.lit(part).cast("string"))
         rows.withColumn("folder", name).write.partitionBy("folder").parquet(staging)
         folders = []
-        for staged in self._files.subfolders(staging):
+        for staged in self._files.names(staging):
             folders.append(Folder(*staged.removeprefix("folder=").split(".", 1), tier))
             self._files.move(f"{staging}/{staged}", self.folder_path(folders[-1]))
         self._files.remove_own(staging)
@@ -154,22 +162,26 @@ class SnapshotTable:
             following = Snapshot(head.version + 1, _widened(head.schema, schema), folders, applied)
             if self._files.create_text(self._snapshot_path(following.version), json.dumps(vars(following))):
                 self._head = following
+                self._after_commit(added, replaced)
                 return
 
     def folder_path(self, folder: Folder) -> str:
         return f"{self.path}/{folder.name}"
 
+    def _after_commit(self, added: Sequence[Folder], replaced: Iterable[Folder]) -> None:
+        """A plain table keeps every snapshot readable, so it has nothing to clean up."""
+
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/_snapshots/{version}.json"
 
     def _newest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing them all."""
-        version, stride = self._head.version, 1
-        while stride:
-            if self._files.exists(self._snapshot_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
+        """The folder is listed only when the table is opened; after that, later versions are probed for."""
+        version = self._head.version
+        if not self._files.exists(self._snapshot_path(version)):
+            names = self._files.names(f"{self.path}/_snapshots")
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._files.exists(self._snapshot_path(version + 1)):
+            version += 1
         return version
 
 

@@ -1,19 +1,22 @@
-"""Streaming input. A location is a Parquet file or folder, or ``kafka://host:port/topic?option=value``."""
+"""Streaming input. A location is a file, a folder, or ``kafka://host:port/topic?option=value``."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from clickflow.schemas import extended
+from clickflow.schemas import MESSAGE, extended
 from clickflow.sinks.files import Files
 
 ROUTE = "route"
 
+_AVRO_HEADER_BYTES = 5
+
 
 class Topic(NamedTuple):
     """A Kafka topic with the options for Spark's Kafka connector."""
@@ -39,35 +42,60 @@ def route_location(target: str, route: str) -> str:
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, max_messages: int | None = None) -> DataFrame:
-    options = {"subscribe": topic.name, "startingOffsets": "latest", **topic.options}
+    """Kafka records. A hot partition is cut into offset ranges, so that it does not fall to one task."""
+    options = {"startingOffsets": "latest", "minPartitions": spark.sparkContext.defaultParallelism, **topic.options}
     if max_messages:
-        options["maxOffsetsPerTrigger"] = str(max_messages)
-    return messages_of_records(spark.readStream.format("kafka").options(**options).load())
+        options["maxOffsetsPerTrigger"] = max_messages
+    return spark.readStream.format("kafka").options(subscribe=topic.name, **options).load()
 
 
 def messages_of_records(records: DataFrame) -> DataFrame:
-    """Kafka records in the shape in which folders hold messages."""
+    """Kafka records in the shape in which folders hold JSON messages."""
+    texts = (F.col(part).cast("string").alias(f"message_{part}") for part in ("key", "value"))
+    return records.select(*_log_position(), *texts)
+
+
+def avro_messages_of_records(records: DataFrame) -> DataFrame:
+    """Kafka records in the shape in which folders hold Avro messages.
+
+    A schema registry's serializer puts a zero byte and the four-byte schema id before the record. A value
+    without that header stays whole and has no schema id.
+    """
+    value = F.col("value")
+    has_header = (F.length(value) >= _AVRO_HEADER_BYTES) & (F.hex(value.substr(1, 1)) == "00")
     return records.select(
-        F.col("offset").alias("message_offset"),
-        F.col("partition").alias("topic_partition"),
-        F.col("timestamp").alias("broker_time"),
-        F.col("key").cast("string").alias("message_key"),
-        F.col("value").cast("string").alias("message_value"),
+        *_log_position(),
+        F.when(has_header, F.conv(F.hex(value.substr(2, 4)), 16, 10).cast("long")).alias("schema_id"),
+        F.when(has_header, F.substr(value, F.lit(_AVRO_HEADER_BYTES + 1))).otherwise(value).alias("message_value"),
     )
 
 
+def _log_position() -> list[Column]:
+    names = {"offset": "message_offset", "partition": "topic_partition", "timestamp": "broker_time"}
+    return [F.col(name).alias(ours) for name, ours in names.items()]
+
+
 def read_file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files at ``path`` as a stream, oldest first."""
-    path = path.rstrip("/")
-    parent, _, name = path.rpartition("/")
-    files = Files(spark, path)
-    if name.startswith(f"{ROUTE}=") and files.exists(f"{parent}/_spark_metadata"):
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if name.startswith(f"{ROUTE}=") and Files(spark, path).exists(f"{parent}/_spark_metadata"):
         # One route of another job is read through that job's commit log, which hides failed attempts.
         routed = read_file_stream(spark, parent, extended(schema, route="string"), max_files)
         return routed.where(F.col(ROUTE) == name.partition("=")[2]).drop(ROUTE)
+    return _file_reader(spark, max_files).schema(schema).parquet(_pattern(spark, path))
+
+
+def read_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Text files with one JSON message per line. These have no key or offset, and the time of their file."""
+    lines = _file_reader(spark, max_files).text(_pattern(spark, path))
+    known = {"broker_time": F.col("_metadata.file_modification_time"), "message_value": F.col("value")}
+    return lines.select(*(known.get(it.name, F.lit(None)).cast(it.dataType).alias(it.name) for it in MESSAGE))
+
+
+def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+
 
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # Spark streams folders and patterns only, so a single file is named by a pattern that matches just it.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(path) else path)
+def _pattern(spark: SparkSession, path: str) -> str:
+    """Spark streams folders and patterns only, so a single file is named by a pattern that matches just it."""
+    return f"{path[:-1]}[{path[-1]}]" if Files(spark, path).is_file(path) else path

@@ -13,8 +13,13 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder. Of a stream's output folder, only the committed batches are read."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return read_rows(spark, table_path(data_dir, table), TABLES[table])
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def _category_changes(events: DataFrame) -> DataFrame:
 
 def _category_table(spark: SparkSession, target: str) -> TotalsTable:
     totals = {"page_views_count": F.sum, "purchases_count": F.sum}
-    return TotalsTable(spark, f"{target}/category_counts", ["category_id", "window_start"], totals)
+    return TotalsTable(spark, f"{target}/category_counts", ["category_id", "window_start"], totals, "window_start")
 
 
 def read_category_counts(spark: SparkSession, target: str) -> DataFrame:

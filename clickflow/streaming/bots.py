@@ -7,12 +7,14 @@ from clickflow.catalog import query, stream_job
 from clickflow.functions.agents import declares_bot
 from clickflow.functions.clock import minute_of
 from clickflow.functions.fields import is_shared_user
-from clickflow.operators.events import without_copies
+from clickflow.operators.events import AGENT, with_agent
+from clickflow.operators.sizing import as_lookup
 from clickflow.rules import MAX_HUMAN_EVENTS_PER_MINUTE, MINUTE_MS
 from clickflow.schemas import EVENT
-from clickflow.sinks.live import LiveTable
+from clickflow.sinks.history import EventLog
+from clickflow.sinks.live import LiveTable, Span
 from clickflow.sinks.snapshots import Token
-from clickflow.streaming.event_time import EVENT_TIME, closing_events, on_closed_windows
+from clickflow.sources.tables import local_rows
 from clickflow.streaming.runtime import StreamRun, run_over_events
 
 HUMAN, BY_AGENT, BY_RATE = "human", "agent", "rate"
@@ -22,29 +24,45 @@ HUMAN, BY_AGENT, BY_RATE = "human", "agent", "rate"
 def split_bots(run: StreamRun, max_events_per_minute: int = MAX_HUMAN_EVENTS_PER_MINUTE) -> None:
     """Send human events to the main output, and bots, found by user agent or by event rate, to a side output.
 
-    A fast minute condemns its first events too, so events are held until their arrival minute has closed.
+    Bots can fake the device's clock, so the rate is measured on the collector's. A fast minute condemns its
+    first events too, so events wait until their minute has closed. One that the source delivers after that
+    is routed at once, by the minute's count up to then.
     """
-    held = LiveTable(run.spark, f"{run.target}/held_events", "server_timestamp")
+    arrivals = EventLog(run.spark, f"{run.target}/arrivals", "server_timestamp")
+    closings = LiveTable(run.spark, f"{run.target}/closed_minutes")
     main, side = human_events_table(run.spark, run.target), bot_events_table(run.spark, run.target)
-    too_fast = (F.col("events") > max_events_per_minute) & ~is_shared_user()
-    route = F.when(declares_bot(), BY_AGENT).when(too_fast, BY_RATE).otherwise(HUMAN)
-
-    def release(closed: DataFrame, token: Token) -> None:
-        events = held.read_span(held.span_to_read(closed, "minute").widened(MINUTE_MS))
-        events = events.withColumn("minute", minute_of("server_timestamp")).join(closed, ["user_id", "minute"])
-        routed = events.select(*EVENT.names, route.alias("route"))
-        main.append(without_copies(routed.where(F.col("route") == HUMAN)), token)
-        side.append(without_copies(routed.where(F.col("route") != HUMAN)), token)
-
-    events = run.events()
-    # Bots can fake the device's clock, so the rate is measured on the collector's.
-    arrivals = closing_events(run, events.withColumn("client_timestamp", F.col("server_timestamp")))
-    rates = (
-        arrivals.groupBy("user_id", F.window(EVENT_TIME, "1 minute"))
-        .agg(F.count("*").alias("events"))
-        .select("user_id", F.unix_millis("window.start").alias("minute"), "events")
-    )
-    on_closed_windows(run, "split_bots", rates, events, held, release)
+
+    def release(batch: DataFrame, token: Token) -> None:
+        fresh = arrivals.admit(batch.where(F.col("event_id").isNotNull()), token)
+        closing = _close_minutes(closings, Span.of(batch, "server_timestamp").last - run.max_disorder_ms, token)
+        due = arrivals.read_span(closing).unionByName(fresh.where(F.col("server_timestamp") < closing.first))
+        neighbours = arrivals.read_span(arrivals.span_to_read(due, "server_timestamp").widened(MINUTE_MS))
+        routed = _with_route(due, neighbours, max_events_per_minute)
+        main.append(routed.where(F.col("route") == HUMAN), token)
+        side.append(routed.where(F.col("route") != HUMAN), token)
+
+    end_of_time = run.end_marks().select(F.lit(Span().last).alias("server_timestamp"))
+    run.each_batch("split_bots", run.events().unionByName(end_of_time, allowMissingColumns=True), release)
+
+
+def _close_minutes(closings: LiveTable, complete_before: int, token: Token) -> Span:
+    """Record and return the whole minutes before ``complete_before`` that no earlier batch has closed."""
+    if closings.has_applied(token):
+        return Span(*closings.written_by(token).first())
+    first = Span.of(closings.read(), "last").last + 1 if closings.write_count() else Span().first
+    closing = Span(first, max(first, complete_before - complete_before % MINUTE_MS) - 1)
+    closings.append(local_rows(closings.spark, [closing], "first long, last long"), token)
+    return closing
+
+
+def _with_route(events: DataFrame, neighbours: DataFrame, max_events_per_minute: int) -> DataFrame:
+    """``events`` with their ``route``; ``neighbours`` holds all distinct events of the same minutes."""
+    minute = minute_of("server_timestamp").alias("minute")
+    rates = neighbours.where(~is_shared_user()).groupBy("user_id", minute).count()
+    fast_minutes = as_lookup(rates.where(F.col("count") > max_events_per_minute))
+    route = F.when(declares_bot(F.col(AGENT)), BY_AGENT).when(F.col("count").isNotNull(), BY_RATE).otherwise(HUMAN)
+    rated = with_agent(events).select("*", minute).join(fast_minutes, ["user_id", "minute"], "left")
+    return rated.select(*EVENT.names, route.alias("route"))
 
 
 def human_events_table(spark: SparkSession, target: str) -> LiveTable:

@@ -1,4 +1,4 @@
-"""Shop-wide live figures: conversion, merchandise value, countries, visitors and lookup times.
+"""Shop-wide live figures: conversion, merchandise value, stock, countries, visitors, data quality, lookup times.
 
 Every job totals its batch with map-side combining and merges the result into a keyed table.
 """
@@ -12,16 +12,22 @@ from clickflow.functions.fields import FUNNEL_COUNTERS, MONEY, amount, is_finite
 from clickflow.functions.sketches import distinct_sketch, merged_quantile_sketch, quantile_sketch, sketch_quantile
 from clickflow.operators.geo import country_segments, with_country
 from clickflow.plans.products import count_by_type, with_window_end
+from clickflow.plans.quality import quality_counts
+from clickflow.plans.stock import added_units, stock_burn, units_per_minute
 from clickflow.rules import CHECKOUT, HOUR_MS, LATENCY_QUANTILES, LOOKUP_TARGET_MS, MINUTE_MS
 from clickflow.schemas import GEO_BLOCK, LOOKUP_REQUEST
 from clickflow.sinks.history import EventLog
-from clickflow.sinks.live import TotalsTable
+from clickflow.sinks.live import Totals, TotalsTable
 from clickflow.sinks.snapshots import Token
-from clickflow.sources.tables import table_path
+from clickflow.sources.tables import read_rows, read_table, table_path
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
 
 
+def _windows_table(spark: SparkSession, path: str, totals: Totals, *key: str) -> TotalsTable:
+    return TotalsTable(spark, path, [*key, "window_start"], totals, "window_start")
+
+
 @stream_job
 def track_conversion(run: StreamRun, slide_minutes: int = 5) -> None:
     """Keep views, cart additions and purchases over a sliding hour."""
@@ -41,7 +47,7 @@ def track_conversion(run: StreamRun, slide_minutes: int = 5) -> None:
 
 
 def _conversion_table(spark: SparkSession, target: str) -> TotalsTable:
-    return TotalsTable(spark, f"{target}/conversion", ["window_start"], dict.fromkeys(FUNNEL_COUNTERS, F.sum))
+    return _windows_table(spark, f"{target}/conversion", dict.fromkeys(FUNNEL_COUNTERS, F.sum))
 
 
 def read_conversion(spark: SparkSession, target: str) -> DataFrame:
@@ -71,17 +77,53 @@ def track_gmv(run: StreamRun) -> None:
 
 def _gmv_table(spark: SparkSession, target: str) -> TotalsTable:
     totals = {"checkouts": F.sum, "unpriced": F.sum, "gmv": lambda name: F.sum(name).cast(MONEY)}
-    return TotalsTable(spark, f"{target}/gmv", ["window_start"], totals)
+    return _windows_table(spark, f"{target}/gmv", totals)
 
 
 def read_gmv(spark: SparkSession, target: str) -> DataFrame:
     return _gmv_table(spark, target).current()
 
 
+@stream_job
+def track_stock(run: StreamRun) -> None:
+    """Keep the units that go into carts per product and minute, counting each addition once."""
+    seen = EventLog(run.spark, f"{run.target}/additions")
+    table = _units_table(run.spark, run.target)
+
+    def merge_batch(batch: DataFrame, token: Token) -> None:
+        table.merge(units_per_minute(seen.admit(batch, token)), token)
+
+    run.each_batch("track_stock", added_units(live_events(run)), merge_batch)
+
+
+def _units_table(spark: SparkSession, target: str) -> TotalsTable:
+    return _windows_table(spark, f"{target}/units_added", {"units": F.sum}, "sku")
+
+
+def read_stock_burn(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
+    return stock_burn(_units_table(spark, target).current(), catalog)
+
+
+@stream_job
+def track_quality(run: StreamRun) -> None:
+    """Keep the valid, malformed, incomplete, late and bot messages of the raw topic per minute."""
+    table = _quality_table(run.spark, run.target)
+    run.each_batch("track_quality", run.messages(), lambda batch, token: table.merge(quality_counts(batch), token))
+
+
+def _quality_table(spark: SparkSession, target: str) -> TotalsTable:
+    counters = ("messages", "malformed", "incomplete", "valid", "late", "bots")
+    return _windows_table(spark, f"{target}/quality", dict.fromkeys(counters, F.sum))
+
+
+def read_quality(spark: SparkSession, target: str) -> DataFrame:
+    return _quality_table(spark, target).current()
+
+
 @stream_job
 def track_countries(run: StreamRun, geo_blocks: str) -> None:
     """Keep hourly traffic per country, looking addresses up in the range table at ``geo_blocks``."""
-    segments = country_segments(run.spark.read.schema(GEO_BLOCK).parquet(geo_blocks))
+    segments = country_segments(read_rows(run.spark, geo_blocks, GEO_BLOCK))
     table = _country_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:
@@ -95,7 +137,7 @@ def track_countries(run: StreamRun, geo_blocks: str) -> None:
 
 def _country_table(spark: SparkSession, target: str) -> TotalsTable:
     totals = {"row_count": F.sum, "purchases_count": F.sum}
-    return TotalsTable(spark, f"{target}/country_traffic", ["country_code", "window_start"], totals)
+    return _windows_table(spark, f"{target}/country_traffic", totals, "country_code")
 
 
 def read_country_traffic(spark: SparkSession, target: str) -> DataFrame:
@@ -121,7 +163,7 @@ def track_visitors(run: StreamRun) -> None:
 
 def _visitors_table(spark: SparkSession, target: str) -> TotalsTable:
     totals = {"row_count": F.sum, "users": F.hll_union_agg, "sessions": F.hll_union_agg}
-    return TotalsTable(spark, f"{target}/visitors", ["window_start"], totals)
+    return _windows_table(spark, f"{target}/visitors", totals)
 
 
 def read_visitors(spark: SparkSession, target: str) -> DataFrame:
@@ -149,7 +191,7 @@ def track_lookup_latency(run: StreamRun) -> None:
 
 def _lookup_table(spark: SparkSession, target: str) -> TotalsTable:
     totals = {"requests": F.sum, "over_target": F.sum, "times": merged_quantile_sketch}
-    return TotalsTable(spark, f"{target}/lookup_latency", ["window_start"], totals)
+    return _windows_table(spark, f"{target}/lookup_latency", totals)
 
 
 def read_lookup_latency(spark: SparkSession, target: str) -> DataFrame:
@@ -169,6 +211,13 @@ def gmv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gmv(spark, run_over_events(track_gmv, spark, data_dir))
 
 
+@query
+def inventory_burn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each product's stock goes into carts and what is left, as the live dashboard shows it."""
+    target = run_over_events(track_stock, spark, data_dir)
+    return read_stock_burn(spark, target, read_table(spark, data_dir, "product_catalog"))
+
+
 @query
 def country_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic and purchases per country."""

@@ -2,19 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickflow.catalog import query, stream_job
 from clickflow.functions.addresses import octet_country
-from clickflow.functions.agents import bot_flag
+from clickflow.functions.agents import agent_classes, bot_flag
 from clickflow.functions.clock import arrival_delay, is_late, minute_of
 from clickflow.functions.fields import entry_count, sku
-from clickflow.operators.events import humans
+from clickflow.operators import avro
+from clickflow.operators.events import AGENT, humans, with_agent
+from clickflow.operators.geo import country_segments, with_country
 from clickflow.operators.messages import EVENT_RULES, POST_RULES, decode, encode, validate
-from clickflow.schemas import COLLECTOR_REQUEST, ENRICHED_EVENT, EVENT, MESSAGE, extended
+from clickflow.plans.quality import avro_events
+from clickflow.schemas import COLLECTOR_REQUEST, ENRICHED_EVENT, EVENT, GEO_BLOCK, MESSAGE, SCHEMA_VERSION, extended
 from clickflow.sinks.history import EventLog
 from clickflow.sources.streams import ROUTE
-from clickflow.sources.tables import table_path
-from clickflow.streaming.runtime import StreamRun, read_published, run_over, run_over_events
+from clickflow.sources.tables import read_rows, table_path
+from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 VALID, QUARANTINE = "valid", "quarantine"
@@ -58,17 +62,53 @@ def _request_uuid() -> Column:
 
 
 @stream_job
-def enrich_messages(run: StreamRun) -> None:
-    """Decode the raw topic, add bot flag, country and ingestion time, and publish it keyed by user."""
-    run.publish("enrich_messages", enriched(run.messages()))
+def enrich_messages(run: StreamRun, geo_blocks: str | None = None, classify_agents: bool = False) -> None:
+    """Decode the raw topic, add bot flag, country and ingestion time, and publish it keyed by user.
 
+    Countries come from the address-range table at ``geo_blocks``, or without one from a stand-in rule.
+    ``classify_agents`` adds the device, operating system and browser.
+    """
+    segments = country_segments(read_rows(run.spark, geo_blocks, GEO_BLOCK)) if geo_blocks else None
+    run.publish("enrich_messages", enriched(run.messages(), segments, classify_agents))
 
-def enriched(messages: DataFrame) -> DataFrame:
+
+def enriched(messages: DataFrame, segments: DataFrame | None = None, classify_agents: bool = False) -> DataFrame:
     """One enriched message for every raw one, at the same position of the log."""
-    additions = {"is_bot": bot_flag(), "country_code": octet_country(), "ingestion_timestamp": F.current_timestamp()}
-    events = decode(messages).withColumns(additions)
+    events = with_agent(decode(messages))
+    events = events.withColumn("country_code", octet_country()) if segments is None else with_country(events, segments)
+    additions = {
+        "is_bot": bot_flag(F.col(AGENT)),
+        "country_code": F.col("country_code"),
+        "ingestion_timestamp": F.current_timestamp(),
+        **(agent_classes(F.col(AGENT)) if classify_agents else {}),
+    }
     packed = {"message_key": F.col("user_id"), "message_value": encode([*EVENT.names, *additions])}
-    return events.withColumns(packed).select(*MESSAGE.names)
+    return events.withColumns(additions).withColumns(packed).select(*MESSAGE.names)
+
+
+@stream_job
+def convert_avro_messages(run: StreamRun, registry: str) -> None:
+    """Turn Avro messages into the JSON messages of the raw topic, so that every other job can read them.
+
+    Writer schemas come from the table at ``registry``. An undecodable message is quarantined in Base64.
+    """
+    schemas = read_rows(run.spark, registry, SCHEMA_VERSION)
+    run.publish("convert_avro_messages", converted(run.avro_messages(), schemas))
+
+
+def converted(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    originals = {"writer_schema_id": F.col("schema_id"), "original": F.col("message_value")}
+    is_ok = F.col("status") == avro.OK
+    return avro_events(messages.withColumns(originals), registry).select(
+        "message_offset",
+        "topic_partition",
+        "broker_time",
+        F.col("user_id").alias("message_key"),
+        F.when(is_ok, encode(EVENT.names)).otherwise(F.base64("original")).alias("message_value"),
+        "writer_schema_id",
+        F.when(~is_ok, F.col("status")).alias("problems"),
+        F.when(is_ok, VALID).otherwise(QUARANTINE).alias(ROUTE),
+    )
 
 
 @stream_job
@@ -110,7 +150,7 @@ def unique_events_table(spark: SparkSession, target: str) -> EventLog:
 def collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the collector published or rejected for each request."""
     target = run_over(collect_posts, spark, table_path(data_dir, "collector_requests"))
-    published = read_published(spark, target, extended(MESSAGE, request_id="long", problems="string", route="string"))
+    published = read_rows(spark, target, extended(MESSAGE, request_id="long", problems="string", route="string"))
     accepted = F.col(ROUTE) == ACCEPTED
     return decode(published.withColumn("message_value", F.when(accepted, F.col("message_value")))).select(
         "request_id",
@@ -130,7 +170,8 @@ def collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic, as a consumer decodes it."""
     target = run_over(enrich_messages, spark, table_path(data_dir, "topic_messages"))
-    return decode(read_published(spark, target, MESSAGE), extended(ENRICHED_EVENT, ingestion_timestamp="string")).select(
+    schema = extended(ENRICHED_EVENT, ingestion_timestamp="string")
+    return decode(read_rows(spark, target, MESSAGE), schema).select(
         "topic_partition",
         "message_offset",
         F.col("message_key").alias("out_key"),
@@ -144,11 +185,21 @@ def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def full_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched topic with countries from the address ranges, and with device, system and browser."""
+    source, geo_blocks = table_path(data_dir, "topic_messages"), table_path(data_dir, "geo_blocks")
+    target = run_over(enrich_messages, spark, source, geo_blocks=geo_blocks, classify_agents=True)
+    shown = dict.fromkeys(("event_id", "is_bot", "country_code", "device", "os", "browser"), "string")
+    events = decode(read_rows(spark, target, MESSAGE), extended(StructType(), **shown))
+    return events.select("topic_partition", "message_offset", *shown)
+
+
 @query
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that break the event schema, with their failing fields."""
     target = run_over(screen_messages, spark, table_path(data_dir, "topic_messages"))
-    routed = read_published(spark, target, extended(MESSAGE, problems="string", route="string"))
+    routed = read_rows(spark, target, extended(MESSAGE, problems="string", route="string"))
     return routed.where(F.col(ROUTE) == QUARANTINE).select(
         "topic_partition", "message_offset", "problems", "message_value"
     )
@@ -157,7 +208,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def late_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters, each with its delay and the minute that it missed."""
-    routed = read_published(spark, run_over_events(route_late_events, spark, data_dir), extended(EVENT, route="string"))
+    routed = read_rows(spark, run_over_events(route_late_events, spark, data_dir), extended(EVENT, route="string"))
     return routed.where(F.col(ROUTE) == DEAD_LETTER).select(
         "event_id",
         "user_id",

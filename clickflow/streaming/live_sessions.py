@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickflow.catalog import query, stream_job
-from clickflow.functions.fields import is_type
+from clickflow.functions.fields import EVENT_ORDER, is_type
 from clickflow.operators.events import humans, last_arrival, on_time
+from clickflow.operators.messages import encode
 from clickflow.operators.ranking import top_per_group
 from clickflow.rules import CHECKOUT, SESSION_GAP_MS
 from clickflow.sinks.live import LatestTable, LiveTable
@@ -19,9 +20,6 @@ from clickflow.streaming import session_state
 from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, closing_events
 from clickflow.streaming.runtime import StreamRun, run_over_events
 
-# The larger an Arrow batch, the fewer partial sessions a hot user leaves for the shuffle.
-_LARGE_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "200000"}
-
 
 @stream_job
 def follow_sessions(run: StreamRun) -> None:
@@ -35,25 +33,27 @@ def follow_sessions(run: StreamRun) -> None:
         latest.upsert(newest.drop("place", "batch_id"), token)
 
     events = closing_events(run, on_time(humans(run.events())))
-    run.each_batch("follow_sessions", _session_updates(events), publish, _LARGE_ARROW_BATCHES)
+    run.each_batch("follow_sessions", _session_updates(events), publish)
 
 
 def _session_updates(events: DataFrame) -> DataFrame:
-    narrow = events.select("user_id", "client_timestamp", "event_id", "page_url", is_type(CHECKOUT).alias("is_checkout"))
-    visits = narrow.mapInArrow(session_state.summarize_visits, session_state.VISIT_SCHEMA)
-    # Timeouts need an event-time column, and pandas needs it to lie before the year 2262.
-    end_of_visit = as_timestamp(F.least("last_ts", F.lit(9_000_000_000_000)))
-    updates = (
-        visits.select("*", end_of_visit.alias(EVENT_TIME, metadata=events.schema[EVENT_TIME].metadata))
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            session_state.advance_user,
-            session_state.UPDATE_SCHEMA,
-            session_state.STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    """Spark converts each column to and from pandas once per user, so visits travel as one JSON column."""
+    narrow = events.select("user_id", *EVENT_ORDER, "page_url", is_type(CHECKOUT).alias("is_checkout"))
+    # Timeouts need an event-time column. Plain microseconds convert eight times faster than a timestamp.
+    end_of_visit = F.unix_micros(as_timestamp("last_ts"))
+    visits = narrow.mapInArrow(session_state.summarize_visits, session_state.VISIT_SCHEMA).select(
+        "user_id",
+        encode(session_state.Visit._fields).alias("visit"),
+        end_of_visit.alias(EVENT_TIME, metadata=events.schema[EVENT_TIME].metadata),
+    )
+    packed = visits.groupBy("user_id").applyInPandasWithState(
+        session_state.advance_user,
+        "update string",
+        session_state.STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
+    updates = packed.select(F.inline(F.array(F.from_json("update", session_state.UPDATE_SCHEMA))))
     served_names = {"first_ts": "session_start_ts", "last_ts": "last_activity_ts", "page_url": "current_page"}
     return updates.drop("page_ts", "page_event_id").withColumnsRenamed(served_names)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query, stream_job
-from clickflow.functions.agents import bot_flag
+from clickflow.catalog import lookup, query, stream_job
 from clickflow.functions.clock import is_late, minute_of
 from clickflow.functions.fields import FUNNEL_COUNTERS, funnel_counts, is_product_view, sku
 from clickflow.operators.events import humans, late, on_time
+from clickflow.operators.messages import as_messages, encode
 from clickflow.operators.ranking import top_per_group
 from clickflow.plans.products import (
     PRODUCT_KEY,
@@ -20,10 +20,11 @@ from clickflow.schemas import ENRICHED_EVENT, EVENT
 from clickflow.session import work_dir
 from clickflow.sinks.live import LatestTable, LiveTable, TotalsTable
 from clickflow.sinks.snapshots import Token
-from clickflow.sources.tables import read_events, table_path
+from clickflow.sources.streams import Topic
+from clickflow.sources.tables import read_rows, table_path
 from clickflow.streaming.event_time import EVENT_TIME, closing_events, live_events, with_event_time
 from clickflow.streaming.ingest import enrich_messages
-from clickflow.streaming.runtime import BatchHandler, StreamRun, run_over, run_over_events
+from clickflow.streaming.runtime import CONSOLE, BatchHandler, StreamRun, run_over, run_over_events
 
 
 @stream_job
@@ -32,8 +33,7 @@ def count_products(run: StreamRun, salted: bool = False, dead_letters: str | Non
 
     ``salted`` spreads each product over 16 stored keys. Late events go to ``dead_letters`` if that is given.
     """
-    events = run.rows(ENRICHED_EVENT)
-    events = events.where(F.col("client_timestamp").isNotNull() & (F.coalesce("is_bot", bot_flag()) == "false"))
+    events = humans(run.rows(ENRICHED_EVENT)).where(F.col("client_timestamp").isNotNull())
     live = with_event_time(on_time(events), run.max_disorder_ms)
     run.each_batch("count_products", product_minutes(live, salted), merge_counts(run, salted))
     if dead_letters:
@@ -41,20 +41,42 @@ def count_products(run: StreamRun, salted: bool = False, dead_letters: str | Non
 
 
 @stream_job
-def publish_product_minutes(run: StreamRun) -> None:
-    """Publish each product's minute once, when the watermark has closed it, for consumers that take no updates.
+def follow_product_minutes(run: StreamRun) -> None:
+    """Give the running totals of each product's open minutes whenever they change, counting each event once.
 
-    Each event counts once, and a redelivery after the minute has closed is dropped.
+    A folder keeps the latest totals of every minute. A topic gets each change keyed by product and minute,
+    so that compacting it leaves the same.
     """
-    events = closing_events(run, on_time(humans(run.events())))
-    minutes = events.groupBy(sku().alias("product_id"), F.window(EVENT_TIME, "1 minute")).agg(*funnel_counts())
+    name, changes = "follow_product_minutes", _minute_windows(run)
+    if Topic.at(run.target):
+        run.publish(name, as_messages(changes, encode(PRODUCT_KEY)), output_mode="update")
+    elif run.target == CONSOLE:
+        run.publish(name, changes, output_mode="update")
+    else:
+        run.each_batch(name, changes, open_minutes_table(run.spark, run.target).upsert, "update")
+
+
+@stream_job
+def publish_product_minutes(run: StreamRun) -> None:
+    """Publish each product's minute once, when the watermark has closed it, for consumers that take no updates."""
+    table = closed_minutes_table(run.spark, run.target)
+    run.each_batch("publish_product_minutes", _minute_windows(run), table.append)
+
+
+def _minute_windows(run: StreamRun) -> DataFrame:
+    """Counts in Spark's state store. A redelivery is dropped, by its id or by the watermark."""
+    events = closing_events(run, on_time(humans(run.events())).withColumn("product_id", sku()))
+    minutes = events.groupBy("product_id", F.window(EVENT_TIME, "1 minute")).agg(*funnel_counts())
     bounds = (F.unix_millis(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-    closed = minutes.select("product_id", *bounds, *FUNNEL_COUNTERS)
-    run.each_batch("publish_product_minutes", closed, closed_minutes_table(run.spark, run.target).append)
+    return minutes.select("product_id", *bounds, *FUNNEL_COUNTERS)
+
+
+def open_minutes_table(spark: SparkSession, target: str) -> LatestTable:
+    return LatestTable(spark, f"{target}/product_minutes", PRODUCT_KEY, time_column="window_start")
 
 
 def closed_minutes_table(spark: SparkSession, target: str) -> LiveTable:
-    return LiveTable(spark, f"{target}/closed_product_minutes")
+    return LiveTable(spark, f"{target}/closed_product_minutes", "window_start")
 
 
 @stream_job
@@ -69,9 +91,11 @@ def merge_counts(run: StreamRun, salted: bool = False) -> BatchHandler:
     return lambda batch, token: table.merge(count_by_type(batch), token)
 
 
-def audited_counts(stored_counts: DataFrame, events: DataFrame) -> DataFrame:
+@lookup
+def audited_product_counts(spark: SparkSession, target: str, events: str) -> DataFrame:
     """The stored counts with what late events did to each. Reading fails if a recount of ``events`` differs."""
-    recount = events.groupBy(sku().alias("product_id"), minute_of("client_timestamp").alias("window_start")).agg(
+    counted, stored_counts = humans(read_rows(spark, events, EVENT)), product_counts_table(spark, target).current()
+    recount = counted.groupBy(sku().alias("product_id"), minute_of("client_timestamp").alias("window_start")).agg(
         F.struct(*funnel_counts()).alias("recount"),
         F.count_if(is_late()).alias("late_rows"),
         F.count("*").alias("all_rows"),
@@ -106,7 +130,7 @@ def rank_products(run: StreamRun, places: int = 3) -> None:
 
 def ranking_table(spark: SparkSession, target: str) -> LatestTable:
     """Keyed by minute and place, so a product that is overtaken is simply overwritten."""
-    return LatestTable(spark, f"{target}/product_ranking", ["window_start", "place"])
+    return LatestTable(spark, f"{target}/product_ranking", ["window_start", "place"], time_column="window_start")
 
 
 @query
@@ -115,6 +139,12 @@ def product_aggregation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_window_end(product_counts_table(spark, run_over_events(count_products, spark, data_dir)).current())
 
 
+@query
+def product_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last published running totals of every product minute, with redeliveries removed."""
+    return open_minutes_table(spark, run_over_events(follow_product_minutes, spark, data_dir)).current()
+
+
 @query
 def closed_product_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product minutes as published once each, with redeliveries removed."""
@@ -133,7 +163,7 @@ def raw_topic_to_product_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """The product counts after enrichment and counting have run as two chained streams."""
     enriched_topic = run_over(enrich_messages, spark, table_path(data_dir, "topic_messages"))
     folder = work_dir(spark, "count_products")
-    counting = StreamRun(spark, enriched_topic, f"{folder}/target", f"{folder}/checkpoint", json_source=True)
+    counting = StreamRun(spark, enriched_topic, f"{folder}/target", f"{folder}/checkpoint", source_format="messages")
     counting.execute(count_products, dead_letters=f"{folder}/dead_letters")
     return with_window_end(product_counts_table(spark, counting.target).current())
 
@@ -145,7 +175,7 @@ def late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters = f"{folder}/dead_letters"
     target = run_over_events(count_products, spark, data_dir, dead_letters=dead_letters)
     StreamRun(spark, dead_letters, target, f"{folder}/checkpoint").execute(reconcile_product_counts)
-    return audited_counts(product_counts_table(spark, target).current(), humans(read_events(spark, data_dir)))
+    return audited_product_counts(spark, target, table_path(data_dir, "shop_events"))
 
 
 @query

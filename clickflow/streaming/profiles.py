@@ -4,17 +4,16 @@ A profile describes the session's last run of activity. Earlier runs are kept be
 that arrives out of order can still bridge the pause between two of them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.catalog import query, stream_job
-from clickflow.functions.fields import EVENT_ORDER, category, entry_count, is_type, search_query, sku, stamped
+from clickflow.functions.fields import EVENT_ORDER, entry_count, is_type, search_query, sku, stamped
 from clickflow.operators.events import last_arrival
-from clickflow.operators.ranking import commonest
 from clickflow.operators.runs import Measure, RunRule
-from clickflow.plans.serving import WRITE_ORDER, last_writes
-from clickflow.plans.sessions import activity_measures
-from clickflow.rules import PAGE_VIEW, PROFILE_TTL_MS, SEARCH
+from clickflow.plans.features import EXPIRING_GAP_MS, expiry, last_run, profile_events, profile_rule, profiles_of
+from clickflow.plans.profiles import WRITE_ORDER, last_writes
+from clickflow.rules import SEARCH
 from clickflow.schemas import PROFILE_WRITE
 from clickflow.sinks.history import EventLog, RunTable
 from clickflow.sinks.live import LatestTable
@@ -24,34 +23,19 @@ from clickflow.streaming.carts import cart_measures, with_cart_lines
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
 
-# A profile survives a pause of exactly its lifetime.
-_EXPIRING_GAP_MS = PROFILE_TTL_MS + 1
-
 
 @stream_job
 def keep_session_profiles(run: StreamRun) -> None:
     """Keep the user, activity, purchase flag and category affinity of every client session."""
-    measures = {**activity_measures(), "last_user": Measure(stamped(F.col("user_id")), F.max)}
-    rule = RunRule("session_id", _EXPIRING_GAP_MS, measures, split_by=["viewed_category"])
+    rule = profile_rule()
     log = EventLog(run.spark, f"{run.target}/profile_log")
     runs = RunTable(run.spark, f"{run.target}/profile_runs", rule)
-    table = _profiles_table(run.spark, run.target)
+    table = profiles_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:
-        by_category = _last_run(runs.absorb(rule.pieces(log.admit(batch, token)), token))
-        profiles = by_category.groupBy("session_id").agg(
-            F.max("last_user")["value"].alias("user_id"),
-            F.sum("event_count").alias("event_count"),
-            F.max("is_purchased").alias("is_purchased"),
-            F.max("last_ts").alias("last_activity_timestamp"),
-            commonest("viewed_category", "event_count").alias("affinity_category"),
-            _expiry(F.max("last_ts")),
-        )
-        table.upsert(profiles, token)
+        table.upsert(profiles_of(runs.absorb(rule.pieces(log.admit(batch, token)), token)), token)
 
-    viewed_category = F.when(is_type(PAGE_VIEW), category()).alias("viewed_category")
-    events = live_events(run).select("session_id", *EVENT_ORDER, "user_id", "event_type", viewed_category)
-    run.each_batch("keep_session_profiles", events, merge_batch)
+    run.each_batch("keep_session_profiles", profile_events(live_events(run)), merge_batch)
 
 
 @stream_job
@@ -63,20 +47,20 @@ def keep_session_features(run: StreamRun) -> None:
         "last_sku": Measure(stamped(F.col("sku")), F.max),
         **cart_measures(),
     }
-    rule = RunRule("session_id", _EXPIRING_GAP_MS, measures)
+    rule = RunRule("session_id", EXPIRING_GAP_MS, measures)
     log = EventLog(run.spark, f"{run.target}/feature_log")
     runs = RunTable(run.spark, f"{run.target}/feature_runs", rule)
     table = features_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:
-        current = _last_run(runs.absorb(rule.pieces(log.admit(batch, token)), token))
+        current = last_run(runs.absorb(rule.pieces(log.admit(batch, token)), token))
         features = with_cart_lines(current, rule, log).select(
             "session_id",
             "searches",
             F.col("last_query.value").alias("last_query"),
             F.col("last_sku.value").alias("last_sku"),
             "cart_lines",
-            _expiry(F.col("last_ts")),
+            expiry(F.col("last_ts")).alias("expires_at"),
         )
         table.upsert(features, token)
 
@@ -85,31 +69,22 @@ def keep_session_features(run: StreamRun) -> None:
     run.each_batch("keep_session_features", events, merge_batch)
 
 
-def _last_run(runs: DataFrame) -> DataFrame:
-    recency = F.rank().over(Window.partitionBy("session_id").orderBy(F.desc("first_ts")))
-    return runs.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
-
+def profiles_table(spark: SparkSession, target: str) -> LatestTable:
+    return _expiring_table(spark, f"{target}/session_profiles")
 
-def _expiry(last_activity: Column) -> Column:
-    return F.try_add(last_activity, F.lit(PROFILE_TTL_MS)).alias("expires_at")
 
-
-def _profiles_table(spark: SparkSession, target: str) -> LatestTable:
-    return LatestTable(spark, f"{target}/session_profiles", ["session_id"], newest_by=["expires_at"])
+def features_table(spark: SparkSession, target: str) -> LatestTable:
+    return _expiring_table(spark, f"{target}/session_features")
 
 
-def features_table(spark: SparkSession, target: str) -> LatestTable:
-    return LatestTable(spark, f"{target}/session_features", ["session_id"], newest_by=["expires_at"])
+def _expiring_table(spark: SparkSession, path: str) -> LatestTable:
+    """Rows are filed under the date of their expiry, so serving never opens a file of stale profiles."""
+    return LatestTable(spark, path, ["session_id"], newest_by=["expires_at"], time_column="expires_at")
 
 
 def read_profiles(spark: SparkSession, target: str, now_ms: Column | int) -> DataFrame:
     """All stored profiles, and whether each is still active at ``now_ms``."""
-    return _profiles_table(spark, target).current().withColumn("is_active", F.col("expires_at") >= now_ms)
-
-
-def active_profiles(spark: SparkSession, target: str, now_ms: Column | int) -> DataFrame:
-    """The profiles that are served at ``now_ms``."""
-    return read_profiles(spark, target, now_ms).where("is_active").drop("is_active")
+    return profiles_table(spark, target).current().withColumn("is_active", F.col("expires_at") >= now_ms)
 
 
 @stream_job
@@ -122,13 +97,13 @@ def apply_profile_writes(run: StreamRun) -> None:
 
 def profile_store(spark: SparkSession, target: str) -> LatestTable:
     """Each key's current write. Deletes are kept, so that an older write cannot revive a profile."""
-    return LatestTable(spark, f"{target}/profile_store", ["store_key"], newest_by=WRITE_ORDER)
+    return LatestTable(spark, f"{target}/profile_store", ["store_key"], newest_by=WRITE_ORDER, time_column="written_ms")
 
 
 def with_status(current_writes: DataFrame, now_ms: Column | int) -> DataFrame:
     """Add ``status`` ('deleted', 'expired' or 'active' at ``now_ms``), ``expires_at`` and ``field_count``."""
     is_deleted = entry_count("hash_fields") == 0
-    expires_at = _expiry(F.col("written_ms"))
+    expires_at = expiry(F.col("written_ms"))
     return current_writes.withColumns(
         {
             "status": F.when(is_deleted, "deleted").when(expires_at < now_ms, "expired").otherwise("active"),
@@ -138,12 +113,6 @@ def with_status(current_writes: DataFrame, now_ms: Column | int) -> DataFrame:
     )
 
 
-def served_writes(spark: SparkSession, target: str, now_ms: Column | int) -> DataFrame:
-    """What the store serves at ``now_ms``: neither deleted nor expired profiles."""
-    stored = with_status(profile_store(spark, target).current(), now_ms)
-    return stored.where(F.col("status") == "active").select(*PROFILE_WRITE.names)
-
-
 def read_store_status(spark: SparkSession, target: str) -> DataFrame:
     """The state of every key at the time of the store's latest write."""
     store = profile_store(spark, target)

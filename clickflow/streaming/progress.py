@@ -3,7 +3,6 @@
 import json
 import logging
 import threading
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from clickflow.catalog import query, stream_job
-from clickflow.functions.clock import arrival_delay, day_of
+from clickflow.functions.clock import arrival_delay, day_of, wall_clock_ms
 from clickflow.functions.fields import total
 from clickflow.operators.quantiles import histogram_quantiles
 from clickflow.plans.monitoring import BATCH_DURATION
@@ -53,11 +52,12 @@ class ProgressLog(StreamingQueryListener):
         report = json.loads(report_json)
         if "addBatch" not in report["durationMs"]:
             return
+        batch_id = report["batchId"]
         with self._lock:
-            is_new = self._files.create_text(f"{self._folder}/{report['id']}-{report['batchId']}.json", report_json)
+            is_new = self._files.create_text(f"{self._folder}/{report['id']}-{batch_id}.json", report_json)
         dropped = sum(operator["numRowsDroppedByWatermark"] for operator in report["stateOperators"])
         if is_new and dropped:
-            _logger.warning("%s dropped %d rows behind the watermark in batch %d", report["name"], dropped, report["batchId"])
+            _logger.warning("%s, batch %d: %d rows fell behind the watermark", report["name"], batch_id, dropped)
 
     def onQueryStarted(self, event) -> None:
         _logger.info("%s started", event.name)
@@ -127,7 +127,7 @@ def _count_and_time(run: StreamRun, entered_ms: Callable[[], Column]) -> None:
 
     def merge_and_time(batch: DataFrame, token: Token) -> None:
         merge(product_minutes(batch), token)
-        visible_ms = _wall_clock_ms()
+        visible_ms = wall_clock_ms()
         age = F.greatest(arrival_delay(), F.lit(0)) + (visible_ms - entered_ms())
         histogram = batch.groupBy(age.alias("age_ms")).agg(F.count("*").alias("event_count"))
         ages.append(histogram.withColumn("batch_id", F.lit(token.sequence).cast("long")), token)
@@ -140,10 +140,6 @@ def _ages_table(spark: SparkSession, target: str) -> LiveTable:
     return LiveTable(spark, f"{target}/event_ages")
 
 
-def _wall_clock_ms() -> int:
-    return time.time_ns() // 1_000_000
-
-
 def read_freshness(spark: SparkSession, target: str) -> DataFrame:
     """Exact percentiles of the time from event to visible count for each batch, against the target."""
     over_target = total(F.when(F.col("age_ms") >= FRESHNESS_TARGET_MS, F.col("event_count"))).alias("over_target")
@@ -173,11 +169,11 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the time from event to visible count, when each day's events hit the running job at once."""
     replay, run = _daily_replay(spark, data_dir)
-    released_ms = _wall_clock_ms()
+    released_ms = wall_clock_ms()
     with run.running(lambda started: _count_and_time(started, lambda: F.lit(released_ms))):
         run.catch_up()
-        released_ms = _wall_clock_ms()
+        released_ms = wall_clock_ms()
         for _ in replay.releases():
             run.catch_up()
-            released_ms = _wall_clock_ms()
+            released_ms = wall_clock_ms()
     return read_freshness(spark, run.target)

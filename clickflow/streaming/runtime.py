@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickflow.operators.messages import decode, encode, has_fields
+from clickflow.operators.messages import decode, has_fields
 from clickflow.rules import MINUTE_MS
-from clickflow.schemas import ESSENTIAL_FIELDS, EVENT, MESSAGE
+from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, MESSAGE
 from clickflow.session import using_settings, work_dir
 from clickflow.sinks.files import Files
 from clickflow.sinks.snapshots import Token
-from clickflow.sources.streams import ROUTE, Topic, read_file_stream, read_topic_stream
+from clickflow.sinks.topics import kafka_records, producer_options
+from clickflow.sources import streams
+from clickflow.sources.streams import ROUTE, Topic
 from clickflow.sources.tables import table_path
 
 BatchHandler = Callable[[DataFrame, Token], None]
@@ -32,15 +34,11 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sessions are merged in the map tasks first, so a hot user is shuffled as a few partial sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Likewise for sessions that are folded in Python, one Arrow batch at a time.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50000",
 }
 
-# Kafka producer settings: nothing lost or doubled on a retry, and small compressed batches.
-PRODUCER_OPTIONS = {
-    "kafka.acks": "all",
-    "kafka.enable.idempotence": "true",
-    "kafka.linger.ms": "20",
-    "kafka.compression.type": "snappy",
-}
+CONSOLE = "console"
 
 _POLL_SECONDS = 0.01
 
@@ -49,11 +47,12 @@ _POLL_SECONDS = 0.01
 class StreamRun:
     """The locations and options of one run. A job is a function that starts its queries through it.
 
-    source, target: a folder or a Kafka topic; jobs that keep tables need a folder as their target.
+    source: a file, a folder, or a topic as kafka://host:port/name?option=value.
+    target: a folder. Jobs that only publish rows also take a topic, or 'console'.
     checkpoint: the folder from which the job resumes after a stop.
     trigger_seconds: time between batches; None processes what is there and stops.
     batch_limit: most files, or Kafka messages, in one batch.
-    json_source: the source folder holds JSON messages rather than typed rows, as a topic always does.
+    source_format: what files hold: Parquet of typed 'rows', Parquet of JSON 'messages', or JSON 'lines'.
     max_disorder_ms: how far the source may stray from arrival order, for jobs that close windows.
     final: no more input will ever come, so every window that is still open is closed at the end.
     """
@@ -64,20 +63,27 @@ class StreamRun:
     checkpoint: str
     trigger_seconds: float | None = None
     batch_limit: int | None = None
-    json_source: bool = False
+    source_format: Literal["rows", "messages", "lines"] = "rows"
     max_disorder_ms: int = MINUTE_MS
     final: bool = False
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def messages(self) -> DataFrame:
         if topic := Topic.at(self.source):
-            return read_topic_stream(self.spark, topic, self.batch_limit)
-        return read_file_stream(self.spark, self.source, MESSAGE, self.batch_limit)
+            return streams.messages_of_records(streams.read_topic_stream(self.spark, topic, self.batch_limit))
+        if self.source_format == "lines":
+            return streams.read_line_stream(self.spark, self.source, self.batch_limit)
+        return streams.read_file_stream(self.spark, self.source, MESSAGE, self.batch_limit)
+
+    def avro_messages(self) -> DataFrame:
+        if topic := Topic.at(self.source):
+            return streams.avro_messages_of_records(streams.read_topic_stream(self.spark, topic, self.batch_limit))
+        return streams.read_file_stream(self.spark, self.source, AVRO_MESSAGE, self.batch_limit)
 
     def rows(self, schema: StructType) -> DataFrame:
         if self._is_json:
             return decode(self.messages().select("message_value"), schema).where("is_object").select(*schema.names)
-        return read_file_stream(self.spark, self.source, schema, self.batch_limit)
+        return streams.read_file_stream(self.spark, self.source, schema, self.batch_limit)
 
     def events(self) -> DataFrame:
         """The source's events. Messages that lack an essential field are the quarantine job's concern."""
@@ -89,30 +95,29 @@ class StreamRun:
         Files(self.spark, self.checkpoint).make_folder(self._end_folder)
         return self.spark.readStream.text(self._end_folder)
 
-    def each_batch(
-        self, name: str, stream: DataFrame, handle: BatchHandler, settings: Mapping[str, str] | None = None
-    ) -> None:
+    def each_batch(self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Start a query that hands every batch to ``handle``, with a token that is the same if it is replayed."""
 
         def handle_with_token(batch: DataFrame, batch_id: int) -> None:
             handle(batch, Token(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
-        self._start(name, stream.writeStream.foreachBatch(handle_with_token), settings)
+        self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(handle_with_token))
 
-    def publish(self, name: str, stream: DataFrame, location: str | None = None) -> None:
-        """Start a query that appends ``stream`` to ``location``, by default the target.
+    def publish(self, name: str, stream: DataFrame, location: str | None = None, output_mode: str = "append") -> None:
+        """Start a query that sends ``stream`` to ``location``, by default the target.
 
         A column ``route`` splits the output into subfolders or topics in the same pass. Folders get each
         row exactly once, and all routes of a batch appear together; Kafka gets each row at least once.
         """
         location = location or self.target
         if topic := Topic.at(location):
-            writer = kafka_records(stream, topic).writeStream.format("kafka")
-            writer = writer.options(**{**PRODUCER_OPTIONS, **topic.options})
+            writer = kafka_records(stream, topic).writeStream.format("kafka").options(**producer_options(topic))
+        elif location == CONSOLE:
+            writer = stream.writeStream.format("console").option("truncate", False)
         else:
             writer = stream.writeStream.format("parquet").option("path", location)
             writer = writer.partitionBy(ROUTE) if ROUTE in stream.columns else writer
-        self._start(name, writer)
+        self._start(name, writer.outputMode(output_mode))
 
     def execute(self, job: Callable[..., None], **job_options) -> StreamRun:
         """Start ``job`` and wait until it ends."""
@@ -149,19 +154,18 @@ class StreamRun:
 
     @property
     def _is_json(self) -> bool:
-        return self.json_source or Topic.at(self.source) is not None
+        return self.source_format != "rows" or Topic.at(self.source) is not None
 
     @property
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end_of_input"
 
-    def _start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.trigger_seconds * 1000)} milliseconds")
-        wanted = {**_STREAM_DEFAULTS, **(settings or {})}
-        unset = {setting: value for setting, value in wanted.items() if self.spark.conf.get(setting, None) is None}
+        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
         checkpoint = f"{self.checkpoint}/{name}"
         with using_settings(self.spark, unset):
             self.queries.append(writer.queryName(f"{name}@{checkpoint}").start(checkpointLocation=checkpoint))
@@ -178,25 +182,6 @@ class StreamRun:
             running.awaitTermination()
 
 
-def kafka_records(rows: DataFrame, topic: Topic) -> DataFrame:
-    """Messages, or typed events packed as JSON and keyed by user, in the columns that the Kafka sink takes."""
-    routed = ROUTE in rows.columns
-    destination = F.concat(F.lit(f"{topic.name}."), ROUTE) if routed else F.lit(topic.name)
-    fields = [name for name in rows.columns if name != ROUTE]
-    if "message_key" in fields:
-        key, value = F.col("message_key"), F.col("message_value")
-        notes = [name for name in fields if name not in ("message_key", "message_value")]
-    else:
-        key, value, notes = F.col("user_id"), encode(fields), []
-    headers = F.array(*(F.struct(F.lit(name), F.col(name).cast("string").cast("binary")) for name in notes))
-    return rows.select(
-        destination.alias("topic"),
-        key.alias("key"),
-        value.alias("value"),
-        headers.cast("array<struct<key:string,value:binary>>").alias("headers"),
-    )
-
-
 def run_over(job: Callable[..., None], spark: SparkSession, source: str, final: bool = False, **job_options) -> str:
     """Run a job over everything at ``source``, with fresh locations in the shared folder; returns its target."""
     folder = work_dir(spark, job.__name__)
@@ -206,8 +191,3 @@ def run_over(job: Callable[..., None], spark: SparkSession, source: str, final:
 
 def run_over_events(job: Callable[..., None], spark: SparkSession, data_dir: str, **options) -> str:
     return run_over(job, spark, table_path(data_dir, "shop_events"), **options)
-
-
-def read_published(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """What ``publish`` has committed to a folder, with the column ``route`` if the schema names it."""
-    return spark.read.schema(schema).parquet(folder)

@@ -4,6 +4,7 @@ This module imports nothing of the package that a task needs, and travels with t
 not need the package installed.
 """
 
+import json
 import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -74,7 +75,7 @@ def advance_user(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupSt
     before = [Visit(*visit) for visit in state.get[0]] if state.exists else []
     visits = list(before)
     for frame in frames:
-        visits += map(Visit, *(frame[name].tolist() for name in Visit._fields))
+        visits += (Visit(**json.loads(visit)) for visit in frame["visit"])
     sessions = merge_visits(visits)
 
     idle_before = state.getCurrentWatermarkMs() - SESSION_GAP_MS
@@ -85,9 +86,13 @@ def advance_user(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupSt
     else:
         state.remove()
 
-    updates = [(*key, *it, it.last_ts <= idle_before) for it in sessions if it.last_ts <= idle_before or it not in before]
+    updates = [
+        json.dumps({"user_id": key[0], **session._asdict(), "is_closed": session.last_ts <= idle_before})
+        for session in sessions
+        if session.last_ts <= idle_before or session not in before
+    ]
     if updates:
-        yield pd.DataFrame(updates, columns=["user_id", *Visit._fields, "is_closed"])
+        yield pd.DataFrame({"update": updates})
 
 
 def merge_visits(visits: Iterable[Visit]) -> list[Visit]:

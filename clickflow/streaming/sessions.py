@@ -16,6 +16,8 @@ from clickflow.session import work_dir
 from clickflow.sinks.history import EventLog, RunTable
 from clickflow.sinks.live import LiveTable
 from clickflow.sinks.snapshots import Token
+from clickflow.sinks.topics import send
+from clickflow.sources.streams import Topic, route_location
 from clickflow.sources.tables import read_events, table_path
 from clickflow.streaming.event_time import closing_events, gap_window, on_closed_windows
 from clickflow.streaming.runtime import StreamRun, run_over_events
@@ -51,8 +53,13 @@ def page_history_table(spark: SparkSession, target: str) -> LiveTable:
 
 
 @stream_job
-def sessionize(run: StreamRun) -> None:
-    """Finish each user's session after 30 idle minutes of event time; publish it with its pages and store it."""
+def sessionize(run: StreamRun, topic: str | None = None) -> None:
+    """Finish each user's session after 30 idle minutes of event time; publish it with its pages and store it.
+
+    Finished sessions also go to the Kafka ``topic``, if given, and their pages to that topic's '.pages'.
+    """
+    if topic and not Topic.at(topic):
+        raise ValueError(f"{topic} is no Kafka location")
     rule = _session_rule()
     page_log = LiveTable(run.spark, f"{run.target}/page_log", "client_timestamp")
     finished = finished_sessions_table(run.spark, run.target)
@@ -68,6 +75,9 @@ def sessionize(run: StreamRun) -> None:
         visits = visits.withColumnRenamed("first_ts", "session_start_ts")
         steps = timeline_by(visits, ["user_id", "session_start_ts"], "page_url").add(step_no=position())
         history.append(steps.rows(), token)
+        if topic:
+            send(_served(closed), Topic.at(topic))
+            send(history.written_by(token), Topic.at(route_location(topic, "pages")))
 
     events = on_time(humans(run.events())).select(*_SESSION_FIELDS)
     windows = closing_events(run, events).groupBy("user_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())
@@ -93,11 +103,12 @@ def repair_sessions(run: StreamRun) -> None:
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    return (
-        sessions_table(spark, target)
-        .current()
-        .select("user_id", *session_columns(), F.col("page_count").cast("int"), F.col("exit.value").alias("exit_page"))
-    )
+    return _served(sessions_table(spark, target).current())
+
+
+def _served(runs: DataFrame) -> DataFrame:
+    pages = F.col("page_count").cast("int"), F.col("exit.value").alias("exit_page")
+    return runs.select("user_id", *session_columns(), *pages)
 
 
 def read_repairs(spark: SparkSession, target: str) -> DataFrame:
