@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickflow.operators.sizing import input_bytes
+from clickflow.session import cached
 
 CHUNK_ROWS_SETTING = "spark.clickflow.hotKeys.minChunkRows"
 _DEFAULT_CHUNK_ROWS = 32_768
@@ -39,12 +40,9 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     key_hash = F.xxhash64(F.lit(0), *key)
     place = F.struct(key_hash.alias("key_hash"), *order)
     share = min(1.0, _PROBES_PER_CHUNK / min_chunk_rows)
-    probes = rows.sample(fraction=share, seed=0).select(place.alias("place")).persist()
-    try:
+    with cached(rows.sample(fraction=share, seed=0).select(place.alias("place"))) as probes:
         most_chunks = _CHUNKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         cuts = _cuts(probes, max(int(min_chunk_rows * share), probes.count() // most_chunks)).collect()
-    finally:
-        probes.unpersist()
     if not cuts:
         return None
 

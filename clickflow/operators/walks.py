@@ -1,13 +1,10 @@
 """Repeated multiplication of a sparse matrix with a vector, both held as DataFrames."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from clickflow.operators.sizing import lookup_strategy
-from clickflow.session import cut_lineage
+from clickflow.session import cached, cut_lineage
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -29,7 +26,7 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     # A weightless link to itself keeps every node in the vector without an outer join in each step.
     shares = shares.union(nodes.select("node", "node", "value")).toDF("source", "target", "share")
     received, everyone_gets, strategy = nodes, 1 / node_count, lookup_strategy(nodes)
-    with _resident(shares) as matrix:
+    with cached(cut_lineage(shares)) as matrix:
         for _ in range(steps):
             value = damping * (F.sum(F.col("share") * F.col("value")) + F.sum("share") * everyone_gets)
             passed_on = Observation()
@@ -42,7 +39,7 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
 def propagate(shares: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """Multiply the vector (``node``, ``value``) by the matrix (``source``, ``target``, ``share``) ``steps`` times."""
     vector, value = start, F.sum(F.col("share") * F.col("value")).alias("value")
-    with _resident(shares) as matrix:
+    with cached(cut_lineage(shares)) as matrix:
         strategy = lookup_strategy(matrix.groupBy("target").agg(F.max("share")))
         for step in range(1, steps + 1):
             vector = _by_target(matrix, vector).agg(value)
@@ -54,12 +51,3 @@ def propagate(shares: DataFrame, start: DataFrame, steps: int) -> DataFrame:
 
 def _by_target(matrix: DataFrame, vector: DataFrame) -> GroupedData:
     return matrix.join(vector, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
-
-
-@contextmanager
-def _resident(matrix: DataFrame) -> Iterator[DataFrame]:
-    cached = cut_lineage(matrix).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()

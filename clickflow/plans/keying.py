@@ -81,13 +81,11 @@ def heavy_keys(events: DataFrame, min_share: float = 0.01) -> DataFrame:
         )
     )
     most = min(int(1 / listed_from) + 1, _TRACKED_KEYS)
-    merged = groups.agg(
-        F.sum("total_rows").alias("total_rows"),
-        *(F.expr(f"approx_top_k_combine(`{kind}`, {_TRACKED_KEYS})").alias(kind) for kind in keys),
-    )
-    leaders = merged.withColumns({kind: F.expr(f"approx_top_k_estimate(`{kind}`, {most})") for kind in keys})
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {_TRACKED_KEYS}), {most})")
     return (
-        leaders.unpivot("total_rows", list(keys), "key_kind", "leaders")
+        groups.unpivot("total_rows", list(keys), "key_kind", "summary")
+        .groupBy("key_kind")
+        .agg(F.sum("total_rows").alias("total_rows"), leaders.alias("leaders"))
         .select("key_kind", F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * listed_from))
     )

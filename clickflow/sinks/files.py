@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -49,7 +50,10 @@ class Files:
 
     def check_writable(self, folder: str) -> None:
         """Raise unless a file can be written in ``folder``."""
-        self.remove_own(self._write_draft(folder, ""))
+        try:
+            self.remove_own(self._write_draft(folder, ""))
+        except Py4JJavaError as failure:
+            raise OSError(f"cannot write to {folder}: {failure.java_exception.getMessage()}") from failure
 
     def remove_own(self, path: str) -> None:
         """Remove a file or folder that this run created itself, under a name of its own making."""

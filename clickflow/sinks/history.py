@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.events import without_copies
 from clickflow.operators.runs import RunRule
+from clickflow.session import cached
 from clickflow.sinks.live import LatestTable, LiveTable, Span
 from clickflow.sinks.snapshots import Token
 
@@ -23,17 +24,13 @@ class EventLog(LiveTable):
         A copy has the timestamps of its original, however much later it comes. Only the stretch of the log
         that the batch covers is therefore searched.
         """
-        if not self.has_applied(token):
-            if self.write_count():
-                batch.persist()
+        if not self.write_count():
+            self.append(without_copies(batch), token)
+        elif not self.has_applied(token):
+            with cached(batch):
                 nearby = self.read_span(Span.of(batch, self.time_column)).select("event_id")
-                unseen = batch.join(nearby.join(batch, "event_id", "left_semi"), "event_id", "left_anti")
-            else:
-                unseen = batch
-            try:
-                self.append(without_copies(unseen), token)
-            finally:
-                batch.unpersist()
+                seen = nearby.join(batch, "event_id", "left_semi")
+                self.append(without_copies(batch.join(seen, "event_id", "left_anti")), token)
         return self.written_by(token)
 
     def around(self, token: Token, key: Sequence[str], reach_ms: int) -> DataFrame:

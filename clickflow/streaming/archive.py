@@ -30,10 +30,12 @@ def dated_messages(messages: DataFrame) -> DataFrame:
     return events.withColumns(dates).drop("broker_ms", "is_object")
 
 
+def read_archived_messages(spark: SparkSession, target: str) -> DataFrame:
+    stored = archive_table(spark, target).read()
+    return stored.select("topic_partition", "message_offset", "event_date", "dated_by", "message_key", "message_value")
+
+
 @query
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as read back from the archive."""
-    archive = archive_table(spark, run_over(archive_messages, spark, table_path(data_dir, "topic_messages")))
-    return archive.read().select(
-        "topic_partition", "message_offset", "event_date", "dated_by", "message_key", "message_value"
-    )
+    return read_archived_messages(spark, run_over(archive_messages, spark, table_path(data_dir, "topic_messages")))

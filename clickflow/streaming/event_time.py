@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.events import humans, on_time
 from clickflow.rules import ALLOWED_LATENESS_MS
+from clickflow.session import cached
 from clickflow.sinks.live import LiveTable
 from clickflow.sinks.snapshots import Token
 from clickflow.streaming.runtime import StreamRun
@@ -79,15 +80,13 @@ def on_closed_windows(
     )
 
     def handle_batch(batch: DataFrame, token: Token) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             event_count, window_count = batch.agg(F.count("event"), F.count("window")).first()
-            is_blank_start = token.sequence == 0 and not event_count
-            if event_count or is_blank_start:
+            if event_count or token.sequence == 0:
                 log.append(batch.where(F.col("event").isNotNull()).select("event.*"), token)
-            if window_count or is_blank_start or (run.final and not event_count):
+            # One batch is handled even without windows, so that readers find empty tables rather than none.
+            creates_tables = not event_count if run.final else token.sequence == 0
+            if window_count or creates_tables:
                 handle(batch.where(F.col("window").isNotNull()).select("window.*"), token)
-        finally:
-            batch.unpersist()
 
     run.each_batch(name, both, handle_batch)

@@ -86,6 +86,13 @@ def enriched(messages: DataFrame, segments: DataFrame | None = None, classify_ag
     return events.withColumns(additions).withColumns(packed).select(*MESSAGE.names)
 
 
+def read_visitor_classes(spark: SparkSession, target: str) -> DataFrame:
+    """What enrichment with ``classify_agents`` has added to each published message."""
+    shown = dict.fromkeys(("event_id", "is_bot", "country_code", "device", "os", "browser"), "string")
+    events = decode(read_rows(spark, target, MESSAGE), extended(StructType(), **shown))
+    return events.select("topic_partition", "message_offset", *shown)
+
+
 @stream_job
 def convert_avro_messages(run: StreamRun, registry: str) -> None:
     """Turn Avro messages into the JSON messages of the raw topic, so that every other job can read them.
@@ -129,6 +136,12 @@ def screened(messages: DataFrame) -> DataFrame:
     )
 
 
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    routed = read_rows(spark, target, extended(MESSAGE, problems="string", route="string"))
+    failing = routed.where(F.col(ROUTE) == QUARANTINE)
+    return failing.select("topic_partition", "message_offset", "problems", "message_value")
+
+
 @stream_job
 def route_late_events(run: StreamRun) -> None:
     """Send human events that took more than five minutes to a dead-letter output, and the rest onward."""
@@ -136,6 +149,19 @@ def route_late_events(run: StreamRun) -> None:
     run.publish("route_late_events", humans(run.events()).withColumn(ROUTE, route))
 
 
+def read_dead_letters(spark: SparkSession, target: str) -> DataFrame:
+    routed = read_rows(spark, target, extended(EVENT, route="string"))
+    return routed.where(F.col(ROUTE) == DEAD_LETTER).select(
+        "event_id",
+        "user_id",
+        "event_type",
+        "client_timestamp",
+        sku().alias("product_id"),
+        arrival_delay().alias("delay_ms"),
+        minute_of("client_timestamp").alias("window_start"),
+    )
+
+
 @stream_job
 def drop_redeliveries(run: StreamRun) -> None:
     """Append the first copy of every event to a table, however far apart its copies arrive."""
@@ -146,6 +172,11 @@ def unique_events_table(spark: SparkSession, target: str) -> EventLog:
     return EventLog(spark, target, "server_timestamp")
 
 
+def read_unique_events(spark: SparkSession, target: str) -> DataFrame:
+    events = unique_events_table(spark, target).read()
+    return events.withColumn("sku", sku()).drop("ip_address", "user_agent", "payload")
+
+
 @query
 def collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the collector published or rejected for each request."""
@@ -190,38 +221,22 @@ def full_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic with countries from the address ranges, and with device, system and browser."""
     source, geo_blocks = table_path(data_dir, "topic_messages"), table_path(data_dir, "geo_blocks")
     target = run_over(enrich_messages, spark, source, geo_blocks=geo_blocks, classify_agents=True)
-    shown = dict.fromkeys(("event_id", "is_bot", "country_code", "device", "os", "browser"), "string")
-    events = decode(read_rows(spark, target, MESSAGE), extended(StructType(), **shown))
-    return events.select("topic_partition", "message_offset", *shown)
+    return read_visitor_classes(spark, target)
 
 
 @query
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that break the event schema, with their failing fields."""
-    target = run_over(screen_messages, spark, table_path(data_dir, "topic_messages"))
-    routed = read_rows(spark, target, extended(MESSAGE, problems="string", route="string"))
-    return routed.where(F.col(ROUTE) == QUARANTINE).select(
-        "topic_partition", "message_offset", "problems", "message_value"
-    )
+    return read_quarantine(spark, run_over(screen_messages, spark, table_path(data_dir, "topic_messages")))
 
 
 @query
 def late_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters, each with its delay and the minute that it missed."""
-    routed = read_rows(spark, run_over_events(route_late_events, spark, data_dir), extended(EVENT, route="string"))
-    return routed.where(F.col(ROUTE) == DEAD_LETTER).select(
-        "event_id",
-        "user_id",
-        "event_type",
-        "client_timestamp",
-        sku().alias("product_id"),
-        arrival_delay().alias("delay_ms"),
-        minute_of("client_timestamp").alias("window_start"),
-    )
+    return read_dead_letters(spark, run_over_events(route_late_events, spark, data_dir))
 
 
 @query
 def dedup_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event exactly once, as the stream stored it."""
-    events = unique_events_table(spark, run_over_events(drop_redeliveries, spark, data_dir)).read()
-    return events.withColumn("sku", sku()).drop("ip_address", "user_agent", "payload")
+    return read_unique_events(spark, run_over_events(drop_redeliveries, spark, data_dir))

@@ -18,7 +18,7 @@ from clickflow.sinks.snapshots import Token
 from clickflow.sources.tables import read_events
 from clickflow.streaming import session_state
 from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, closing_events
-from clickflow.streaming.runtime import StreamRun, run_over_events
+from clickflow.streaming.runtime import StreamRun, after_computing, run_over_events
 
 
 @stream_job
@@ -33,7 +33,7 @@ def follow_sessions(run: StreamRun) -> None:
         latest.upsert(newest.drop("place", "batch_id"), token)
 
     events = closing_events(run, on_time(humans(run.events())))
-    run.each_batch("follow_sessions", _session_updates(events), publish)
+    run.each_batch("follow_sessions", _session_updates(events), after_computing(publish))
 
 
 def _session_updates(events: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from clickflow.sources.streams import Topic
 from clickflow.sources.tables import read_rows, table_path
 from clickflow.streaming.event_time import EVENT_TIME, closing_events, live_events, with_event_time
 from clickflow.streaming.ingest import enrich_messages
-from clickflow.streaming.runtime import CONSOLE, BatchHandler, StreamRun, run_over, run_over_events
+from clickflow.streaming.runtime import CONSOLE, BatchHandler, StreamRun, after_computing, run_over, run_over_events
 
 
 @stream_job
@@ -53,14 +53,14 @@ def follow_product_minutes(run: StreamRun) -> None:
     elif run.target == CONSOLE:
         run.publish(name, changes, output_mode="update")
     else:
-        run.each_batch(name, changes, open_minutes_table(run.spark, run.target).upsert, "update")
+        run.each_batch(name, changes, after_computing(open_minutes_table(run.spark, run.target).upsert), "update")
 
 
 @stream_job
 def publish_product_minutes(run: StreamRun) -> None:
     """Publish each product's minute once, when the watermark has closed it, for consumers that take no updates."""
     table = closed_minutes_table(run.spark, run.target)
-    run.each_batch("publish_product_minutes", _minute_windows(run), table.append)
+    run.each_batch("publish_product_minutes", _minute_windows(run), after_computing(table.append))
 
 
 def _minute_windows(run: StreamRun) -> DataFrame:

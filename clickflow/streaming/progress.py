@@ -169,6 +169,7 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the time from event to visible count, when each day's events hit the running job at once."""
     replay, run = _daily_replay(spark, data_dir)
+    replay.release_nothing()
     released_ms = wall_clock_ms()
     with run.running(lambda started: _count_and_time(started, lambda: F.lit(released_ms))):
         run.catch_up()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from clickflow.operators.messages import decode, has_fields
 from clickflow.rules import MINUTE_MS
 from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, MESSAGE
-from clickflow.session import using_settings, work_dir
+from clickflow.session import cached, using_settings, work_dir
 from clickflow.sinks.files import Files
 from clickflow.sinks.snapshots import Token
 from clickflow.sinks.topics import kafka_records, producer_options
@@ -182,6 +182,17 @@ class StreamRun:
             running.awaitTermination()
 
 
+def after_computing(handle: BatchHandler) -> BatchHandler:
+    """For streams with state, which must run every batch whole: also a replayed one whose write is skipped."""
+
+    def compute_and_handle(batch: DataFrame, token: Token) -> None:
+        with cached(batch):
+            batch.count()
+            handle(batch, token)
+
+    return compute_and_handle
+
+
 def run_over(job: Callable[..., None], spark: SparkSession, source: str, final: bool = False, **job_options) -> str:
     """Run a job over everything at ``source``, with fresh locations in the shared folder; returns its target."""
     folder = work_dir(spark, job.__name__)
