@@ -8,6 +8,9 @@ from clickflow.session import cut_lineage
 BROADCAST_BYTES_SETTING = "spark.clickflow.broadcast.maxBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """Size of everything that feeds ``rows``, from file listings alone. An unknown size counts as huge."""
@@ -15,13 +18,25 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
+def tasks_to_spread_over(rows: DataFrame) -> int | None:
+    """How many tasks should share costly per-row work, if the input is too small to be read by that many."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return tasks if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else None
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    tasks = tasks_to_spread_over(rows)
+    return rows.repartition(tasks) if tasks else rows
+
+
 def lookup_strategy(rows: DataFrame) -> str:
     """The join hint for ``rows``: a broadcast only if measuring every row proves them small.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
     return "broadcast" if size <= limit else "merge"
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from clickflow.catalog import query
 from clickflow.functions.clock import arrival_delay, day_of, minute_of
-from clickflow.functions.fields import sku
+from clickflow.functions.fields import sku, total
 from clickflow.operators.events import humans, once
 from clickflow.operators.sizing import as_lookup
 from clickflow.operators.timeline import Timeline, running_max
 from clickflow.rules import ALLOWED_LATENESS_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from clickflow.session import cut_lineage
 from clickflow.sources.tables import read_events
 
 CANDIDATE_LIMITS_MS = (10 * SECOND_MS, MINUTE_MS, 5 * MINUTE_MS, 15 * MINUTE_MS, HOUR_MS)
@@ -48,21 +49,27 @@ def watermark_progress(events: DataFrame, delay_ms: int = ALLOWED_LATENESS_MS) -
 def lateness_sweep(events: DataFrame, limits_ms: Sequence[int] = CANDIDATE_LIMITS_MS) -> DataFrame:
     """Per limit: the late events, and the sessions and product minutes that they would leave incomplete.
 
-    A session or minute is hit if its worst delay exceeds the limit, so one aggregation serves all limits.
+    One pass leaves the delayed events and a single row for all others. A session or minute is hit if its
+    worst delay exceeds the limit, so one aggregation of these serves all limits.
     """
-    delayed = events.where(arrival_delay() > min(limits_ms))
+    place = F.struct("session_id", sku().alias("sku"), minute_of("client_timestamp").alias("minute"))
+    delayed = F.when(arrival_delay() > min(limits_ms), place.withField("delay", arrival_delay())).alias("delayed")
+    delays = cut_lineage(once(events, delayed).groupBy("delayed").count().select("delayed.*", "count"))
 
-    def hits(*key: Column | str) -> Column:
-        worst = delayed.groupBy(*key).agg(F.max(arrival_delay()).alias("delay"))
-        return worst.agg(F.array(*(F.count_if(F.col("delay") > limit) for limit in limits_ms))).scalar()
+    def hits(counted: DataFrame) -> Column:
+        sums = (total(F.when(F.col("delay") > limit, F.col("count"))) for limit in limits_ms)
+        return counted.agg(F.array(*sums)).scalar()
+
+    def worst_by(*key: str) -> DataFrame:
+        return delays.groupBy(*key).agg(F.max("delay").alias("delay"), F.lit(1).alias("count"))
 
     figures = {
         "threshold_ms": F.lit(list(limits_ms)).cast("array<long>"),
-        "late_events": hits("event_id"),
-        "sessions_hit": hits("session_id"),
-        "windows_hit": hits(sku(), minute_of("client_timestamp")),
+        "late_events": hits(delays),
+        "sessions_hit": hits(worst_by("session_id")),
+        "windows_hit": hits(worst_by("sku", "minute")),
     }
-    overall = once(events).agg(F.count("*").alias("all_events")).withColumns(figures)
+    overall = delays.agg(F.sum("count").alias("all_events")).withColumns(figures)
     return overall.select("all_events", F.inline(F.arrays_zip(*figures))).select(
         "threshold_ms",
         "late_events",

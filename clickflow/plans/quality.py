@@ -11,6 +11,7 @@ from clickflow.functions.json_text import json_type
 from clickflow.operators import avro
 from clickflow.operators.events import without_copies
 from clickflow.operators.messages import decode, has_fields, with_members
+from clickflow.operators.sizing import spread
 from clickflow.operators.timeline import Timeline, running_min
 from clickflow.schemas import EVENT, LEGACY_EVENT, extended
 from clickflow.session import cut_lineage, work_dir
@@ -124,13 +125,13 @@ def schema_evolution_union(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that senders really put in their messages."""
-    return field_usage(read_table(spark, data_dir, "topic_messages"))
+    return field_usage(spread(read_table(spark, data_dir, "topic_messages")))
 
 
 @query
 def quality_counts_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, malformed, incomplete, late and bot messages per minute."""
-    return quality_counts(read_table(spark, data_dir, "topic_messages"))
+    return quality_counts(spread(read_table(spark, data_dir, "topic_messages")))
 
 
 @query

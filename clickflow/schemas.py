@@ -78,3 +78,6 @@ TABLES = {
     "lookup_requests": LOOKUP_REQUEST,
     "metric_samples": METRIC_SAMPLE,
 }
+
+# The tables whose rows are JSON text that still has to be parsed.
+JSON_TABLES = ("topic_messages", "collector_requests")

@@ -16,7 +16,7 @@ from clickflow.plans.sessions import recent_sessions
 from clickflow.rules import PROFILE_TTL_MS
 from clickflow.sinks.live import Span
 from clickflow.streaming.profiles import features_table, profile_store, profiles_table
-from clickflow.streaming.sessions import page_history_table, read_sessions
+from clickflow.streaming.sessions import read_sessions, session_steps_table
 
 
 @lookup
@@ -72,8 +72,8 @@ def sessions_of_user(spark: SparkSession, target: str, user_id: str, count: int
 @lookup
 def pages_of_session(spark: SparkSession, target: str, user_id: str, session_start_ts: int) -> DataFrame:
     """The pages of a finished session, in the order in which they were visited."""
-    started_then = page_history_table(spark, target).read_span(Span(session_start_ts, session_start_ts))
-    return started_then.where(F.col("user_id") == user_id).orderBy("step_no")
+    started_then = session_steps_table(spark, target).read_span(Span(session_start_ts, session_start_ts))
+    return started_then.where((F.col("user_id") == user_id) & F.col("page_url").isNotNull()).orderBy("step_no")
 
 
 @lookup

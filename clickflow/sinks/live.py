@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.clock import nearest_date, utc_date
 from clickflow.operators.ranking import top_per_group
+from clickflow.operators.sizing import input_bytes
 from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
 
 WRITES_PER_TIER = 8
 READER_GRACE_SECONDS = 3600
 
+# A merge holds up its batch, so writes that add up to more than this stay as they are.
+MAX_MERGE_BYTES = 1024 * 1024 * 1024
+_MERGED_FILE_BYTES = 32 * 1024 * 1024
+
 Totals = Mapping[str, Callable[[str], Column]]
 
 _LONG_MAX = 2**63 - 1
@@ -48,6 +53,7 @@ class LiveTable(SnapshotTable):
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
         super().__init__(spark, path, utc_date(time_column) if time_column else None)
         self.time_column = time_column
+        self._large_enough: set[Folder] = set()
         self._made_here: set[str] = set()
         self._outlived: deque[tuple[float, str]] = deque()
 
@@ -83,14 +89,18 @@ class LiveTable(SnapshotTable):
     def _merge_small_writes(self) -> None:
         groups: dict[tuple[int, str], list[Folder]] = {}
         for folder in self.snapshot().folders:
-            groups.setdefault((folder.tier, folder.date), []).append(folder)
+            if folder not in self._large_enough:
+                groups.setdefault((folder.tier, folder.date), []).append(folder)
         crowded = [folder for group in groups.values() if len(group) >= WRITES_PER_TIER for folder in group]
         if not crowded:
             return
         tier = min(folder.tier for folder in crowded)
         replaced = [folder for folder in crowded if folder.tier == tier]
         rows = self._combine(self.read_folders(replaced))
-        self.commit(rows.schema, self.stage(rows, tier=tier + 1), replaced)
+        if (size := input_bytes(rows)) > MAX_MERGE_BYTES:
+            self._large_enough.update(replaced)
+        else:
+            self.commit(rows.schema, self.stage(rows.coalesce(size // _MERGED_FILE_BYTES + 1), tier=tier + 1), replaced)
 
     def _after_commit(self, added: Sequence[Folder], replaced: Iterable[Folder]) -> None:
         """Remove replaced folders and snapshots once readers have moved on, but only those that this run made."""

@@ -8,7 +8,6 @@ from clickflow.functions.clock import utc_date
 from clickflow.operators.messages import decode
 from clickflow.plans.archive import archive_table
 from clickflow.sinks.files import Files
-from clickflow.sources.tables import table_path
 from clickflow.streaming.runtime import StreamRun, run_over
 
 
@@ -38,4 +37,4 @@ def read_archived_messages(spark: SparkSession, target: str) -> DataFrame:
 @query
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as read back from the archive."""
-    return read_archived_messages(spark, run_over(archive_messages, spark, table_path(data_dir, "topic_messages")))
+    return read_archived_messages(spark, run_over(archive_messages, spark, data_dir, "topic_messages"))

@@ -14,33 +14,24 @@ from clickflow.streaming.event_time import closing_events, gap_window, on_closed
 from clickflow.streaming.runtime import StreamRun, run_over_events
 
 
-def cart_measures() -> dict[str, Measure]:
-    place = F.struct(*EVENT_ORDER)
-    return {
-        "additions": Measure(is_type(ADD_TO_CART).cast("int"), F.sum),
-        "last_addition": Measure(F.when(is_type(ADD_TO_CART), place), F.max),
-        "last_checkout": Measure(F.when(is_type(CHECKOUT), place), F.max),
-    }
+def last_of_type(event_type: str) -> Measure:
+    return Measure(F.when(is_type(event_type), F.struct(*EVENT_ORDER)), F.max)
 
 
-def with_cart_lines(runs: DataFrame, rule: RunRule, log: LiveTable) -> DataFrame:
-    """Add ``cart_lines``, the additions after the last checkout, to runs that have the ``cart_measures``.
+def count_cart_lines(runs: DataFrame, rule: RunRule, log: LiveTable) -> DataFrame:
+    """``cart_lines`` for each run whose cart is not empty: its distinct additions after its ``last_checkout``.
 
-    No summary of fixed size can count these when events come out of order. For the few carts that were
-    filled again after a checkout, the additions are therefore counted in the event log.
+    No summary of fixed size can count these when events come out of order, so they are counted in the log.
     """
-    refilled = runs.where(F.col("last_addition") > F.col("last_checkout"))
-    refilled = refilled.select(rule.key, "first_ts", "last_ts", "last_checkout")
-    additions = log.read_span(log.span_to_read(refilled, "last_checkout.client_timestamp", "last_ts"))
-    refills = (
-        rule.events_of(refilled, additions.where(is_type(ADD_TO_CART)).select(rule.key, *EVENT_ORDER))
-        .where(F.struct(*EVENT_ORDER) > F.col("last_checkout"))
+    opened = F.coalesce("last_checkout.client_timestamp", "first_ts").alias("opened")
+    carts = runs.select(rule.key, "first_ts", "last_ts", "last_checkout", opened)
+    additions = log.read_span(log.span_to_read(carts, "opened", "last_ts")).where(is_type(ADD_TO_CART))
+    return (
+        rule.events_of(carts, additions.select(rule.key, *EVENT_ORDER))
+        .where(F.col("last_checkout").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_checkout")))
         .groupBy(rule.key, "first_ts")
         .agg(F.count_distinct("event_id").alias("cart_lines"))
     )
-    all_or_none = F.when(F.col("last_checkout").isNull(), F.col("additions")).otherwise(0)
-    counted = runs.join(refills, [rule.key, "first_ts"], "left")
-    return counted.withColumn("cart_lines", F.coalesce("cart_lines", all_or_none))
 
 
 @stream_job
@@ -50,12 +41,13 @@ def signal_abandoned_carts(run: StreamRun) -> None:
     Additions and checkouts form session windows. A cart is abandoned if its window ends on an addition.
     """
     last_event = Measure(F.struct(*EVENT_ORDER, "event_type", "user_id", "sku"), F.max)
-    rule = RunRule("session_id", SESSION_GAP_MS, {**cart_measures(), "last_event": last_event})
+    rule = RunRule("session_id", SESSION_GAP_MS, {"last_checkout": last_of_type(CHECKOUT), "last_event": last_event})
     cart_log = LiveTable(run.spark, f"{run.target}/cart_log", "client_timestamp")
     signals = abandoned_carts_table(run.spark, run.target)
 
     def publish(closed: DataFrame, token: Token) -> None:
-        abandoned = with_cart_lines(closed, rule, cart_log).select(
+        counted = count_cart_lines(closed, rule, cart_log).join(closed, ["session_id", "first_ts"])
+        abandoned = counted.select(
             "last_event.event_id",
             "session_id",
             "last_event.user_id",
@@ -65,8 +57,9 @@ def signal_abandoned_carts(run: StreamRun) -> None:
         )
         signals.append(abandoned, token)
 
-    events = on_time(humans(run.events())).where(is_type(ADD_TO_CART, CHECKOUT)).withColumn("sku", sku())
-    windows = closing_events(run, events).groupBy("session_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())
+    events = on_time(humans(run.events())).withColumn("sku", sku())
+    cart_events = closing_events(run, events, kept=is_type(ADD_TO_CART, CHECKOUT))
+    windows = cart_events.groupBy("session_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())
     abandoned_windows = windows.where(F.col("last_event.event_type") == ADD_TO_CART).drop("session_window")
     additions = events.where(is_type(ADD_TO_CART)).select("session_id", *EVENT_ORDER, "event_type")
     on_closed_windows(run, "signal_abandoned_carts", abandoned_windows, additions, cart_log, publish)

@@ -25,7 +25,8 @@ from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
 
 
 def _windows_table(spark: SparkSession, path: str, totals: Totals, *key: str) -> TotalsTable:
-    return TotalsTable(spark, path, [*key, "window_start"], totals, "window_start")
+    """These tables gain only a few rows per minute, so they are not cut into dates."""
+    return TotalsTable(spark, path, [*key, "window_start"], totals)
 
 
 @stream_job
@@ -97,7 +98,7 @@ def track_stock(run: StreamRun) -> None:
 
 
 def _units_table(spark: SparkSession, target: str) -> TotalsTable:
-    return _windows_table(spark, f"{target}/units_added", {"units": F.sum}, "sku")
+    return TotalsTable(spark, f"{target}/units_added", ["sku", "window_start"], {"units": F.sum}, "window_start")
 
 
 def read_stock_burn(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
@@ -234,4 +235,4 @@ def approx_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_lookup_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of feature-lookup time per hour."""
-    return read_lookup_latency(spark, run_over(track_lookup_latency, spark, table_path(data_dir, "lookup_requests")))
+    return read_lookup_latency(spark, run_over(track_lookup_latency, spark, data_dir, "lookup_requests"))

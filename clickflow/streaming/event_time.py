@@ -23,12 +23,15 @@ def as_timestamp(moment: Column | str) -> Column:
     return F.timestamp_millis(F.greatest(F.least(moment, F.lit(_FARTHEST_EVENT_MS)), F.lit(-_FARTHEST_EVENT_MS)))
 
 
-def with_event_time(events: DataFrame, max_disorder_ms: int, end_marks: DataFrame | None = None) -> DataFrame:
+def with_event_time(
+    events: DataFrame, max_disorder_ms: int, end_marks: DataFrame | None = None, kept: Column | bool = True
+) -> DataFrame:
     """Add ``event_time``, the device's time, under a watermark that allows five minutes of lateness.
 
     A watermark taken from device time would jump a year ahead with one wrong clock, and then drop everybody
     else's events. It advances by the earlier of device and collector time instead, and Spark's mark for the
     event-time column is moved over to the device's time. A row of ``end_marks`` closes every window.
+    Events that are not ``kept`` only advance the watermark.
     """
     trusted = as_timestamp(F.least("client_timestamp", "server_timestamp"))
     clocked = events.withColumn("_clock", trusted - F.expr(f"INTERVAL {max_disorder_ms + 1} MILLISECONDS"))
@@ -37,7 +40,8 @@ def with_event_time(events: DataFrame, max_disorder_ms: int, end_marks: DataFram
         clocked = clocked.unionByName(end_marks.select(end.alias("_clock")), allowMissingColumns=True)
     marked = clocked.withWatermark("_clock", f"{ALLOWED_LATENESS_MS} milliseconds")
     event_time = as_timestamp("client_timestamp").alias(EVENT_TIME, metadata=marked.schema["_clock"].metadata)
-    return marked.where(F.col("_clock") < end).select(*events.columns, event_time)
+    # Spark would apply a filter that does not involve the clock before the watermark.
+    return marked.where(F.when(F.lit(kept), F.col("_clock")) < end).select(*events.columns, event_time)
 
 
 def live_events(run: StreamRun) -> DataFrame:
@@ -48,13 +52,18 @@ def live_events(run: StreamRun) -> DataFrame:
     return with_event_time(on_time(humans(run.events())), run.max_disorder_ms)
 
 
-def closing_events(run: StreamRun, events: DataFrame) -> DataFrame:
-    """``events`` once each, ready for windows that close by the watermark or at the end of a final run.
+def closing_events(run: StreamRun, events: DataFrame, kept: Column | bool = True) -> DataFrame:
+    """``events`` ready for windows that close by the watermark, or at the end of a final run."""
+    return with_event_time(events, run.max_disorder_ms, run.end_marks(), kept)
+
+
+def distinct_closing_events(run: StreamRun, events: DataFrame) -> DataFrame:
+    """The same with each event once, at the price of a state entry per event.
 
     An id leaves the state when the watermark passes its event. A copy that comes later still has the time
     of its original, so it is behind the watermark and dropped as well.
     """
-    return with_event_time(events, run.max_disorder_ms, run.end_marks()).dropDuplicates(["event_id", EVENT_TIME])
+    return closing_events(run, events).dropDuplicates(["event_id", EVENT_TIME])
 
 
 def gap_window(gap_ms: int) -> Column:

@@ -180,7 +180,7 @@ def read_unique_events(spark: SparkSession, target: str) -> DataFrame:
 @query
 def collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the collector published or rejected for each request."""
-    target = run_over(collect_posts, spark, table_path(data_dir, "collector_requests"))
+    target = run_over(collect_posts, spark, data_dir, "collector_requests")
     published = read_rows(spark, target, extended(MESSAGE, request_id="long", problems="string", route="string"))
     accepted = F.col(ROUTE) == ACCEPTED
     return decode(published.withColumn("message_value", F.when(accepted, F.col("message_value")))).select(
@@ -200,7 +200,7 @@ def collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic, as a consumer decodes it."""
-    target = run_over(enrich_messages, spark, table_path(data_dir, "topic_messages"))
+    target = run_over(enrich_messages, spark, data_dir, "topic_messages")
     schema = extended(ENRICHED_EVENT, ingestion_timestamp="string")
     return decode(read_rows(spark, target, MESSAGE), schema).select(
         "topic_partition",
@@ -219,15 +219,15 @@ def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def full_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic with countries from the address ranges, and with device, system and browser."""
-    source, geo_blocks = table_path(data_dir, "topic_messages"), table_path(data_dir, "geo_blocks")
-    target = run_over(enrich_messages, spark, source, geo_blocks=geo_blocks, classify_agents=True)
+    geo_blocks = table_path(data_dir, "geo_blocks")
+    target = run_over(enrich_messages, spark, data_dir, "topic_messages", geo_blocks=geo_blocks, classify_agents=True)
     return read_visitor_classes(spark, target)
 
 
 @query
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that break the event schema, with their failing fields."""
-    return read_quarantine(spark, run_over(screen_messages, spark, table_path(data_dir, "topic_messages")))
+    return read_quarantine(spark, run_over(screen_messages, spark, data_dir, "topic_messages"))
 
 
 @query

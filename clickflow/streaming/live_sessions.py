@@ -1,6 +1,6 @@
 """Running totals of every user's session while it is active, and a closing row when it times out.
 
-Spark's session windows give no result before they close, so this job keeps its own state per user.
+Spark's session windows give no result before they close, so this job keeps its own state.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +12,26 @@ from clickflow.functions.fields import EVENT_ORDER, is_type
 from clickflow.operators.events import humans, last_arrival, on_time
 from clickflow.operators.messages import encode
 from clickflow.operators.ranking import top_per_group
+from clickflow.operators.sizing import input_bytes
 from clickflow.rules import CHECKOUT, SESSION_GAP_MS
 from clickflow.sinks.live import LatestTable, LiveTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.tables import read_events
 from clickflow.streaming import session_state
-from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, closing_events
+from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, distinct_closing_events
 from clickflow.streaming.runtime import StreamRun, after_computing, run_over_events
 
+# When a whole table is played in one batch, this much of it makes a group of a few dozen users.
+_TABLE_BYTES_PER_GROUP = 64 * 1024
+
 
 @stream_job
-def follow_sessions(run: StreamRun) -> None:
-    """Publish running totals of each active session, and a closing row after 30 idle minutes of event time."""
+def follow_sessions(run: StreamRun, user_groups: int = 2**20) -> None:
+    """Publish running totals of each active session, and a closing row after 30 idle minutes of event time.
+
+    Each call into Python costs milliseconds, so users are hashed into ``user_groups`` groups that share one
+    call and one state entry. Aim at a few dozen active users per group, and never change it for a checkpoint.
+    """
     updates = session_updates_table(run.spark, run.target)
     latest = _latest_sessions_table(run.spark, run.target)
 
@@ -32,22 +40,22 @@ def follow_sessions(run: StreamRun) -> None:
         newest = top_per_group(updates.written_by(token), ["user_id"], [F.desc("last_activity_ts")], 1)
         latest.upsert(newest.drop("place", "batch_id"), token)
 
-    events = closing_events(run, on_time(humans(run.events())))
-    run.each_batch("follow_sessions", _session_updates(events), after_computing(publish))
+    events = distinct_closing_events(run, on_time(humans(run.events())))
+    run.each_batch("follow_sessions", _session_updates(events, user_groups), after_computing(publish))
 
 
-def _session_updates(events: DataFrame) -> DataFrame:
-    """Spark converts each column to and from pandas once per user, so visits travel as one JSON column."""
+def _session_updates(events: DataFrame, user_groups: int) -> DataFrame:
+    """Spark converts each column to and from pandas once per group, so visits travel as one JSON column."""
     narrow = events.select("user_id", *EVENT_ORDER, "page_url", is_type(CHECKOUT).alias("is_checkout"))
     # Timeouts need an event-time column. Plain microseconds convert eight times faster than a timestamp.
     end_of_visit = F.unix_micros(as_timestamp("last_ts"))
     visits = narrow.mapInArrow(session_state.summarize_visits, session_state.VISIT_SCHEMA).select(
-        "user_id",
+        F.pmod(F.xxhash64("user_id"), F.lit(user_groups)).alias("user_group"),
         encode(session_state.Visit._fields).alias("visit"),
         end_of_visit.alias(EVENT_TIME, metadata=events.schema[EVENT_TIME].metadata),
     )
-    packed = visits.groupBy("user_id").applyInPandasWithState(
-        session_state.advance_user,
+    packed = visits.groupBy("user_group").applyInPandasWithState(
+        session_state.advance_users,
         "update string",
         session_state.STATE_SCHEMA,
         "append",
@@ -76,5 +84,7 @@ def read_latest_sessions(spark: SparkSession, target: str, now_ms: Column | int)
 @query
 def live_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest session as last published."""
-    target = run_over_events(follow_sessions, spark, data_dir)
-    return read_latest_sessions(spark, target, last_arrival(read_events(spark, data_dir)))
+    events = read_events(spark, data_dir)
+    user_groups = input_bytes(events) // _TABLE_BYTES_PER_GROUP + 1
+    target = run_over_events(follow_sessions, spark, data_dir, user_groups=user_groups)
+    return read_latest_sessions(spark, target, last_arrival(events))

@@ -22,9 +22,17 @@ from clickflow.sinks.live import LatestTable, LiveTable, TotalsTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import Topic
 from clickflow.sources.tables import read_rows, table_path
-from clickflow.streaming.event_time import EVENT_TIME, closing_events, live_events, with_event_time
+from clickflow.streaming.event_time import EVENT_TIME, distinct_closing_events, live_events, with_event_time
 from clickflow.streaming.ingest import enrich_messages
-from clickflow.streaming.runtime import CONSOLE, BatchHandler, StreamRun, after_computing, run_over, run_over_events
+from clickflow.streaming.runtime import (
+    CONSOLE,
+    BatchHandler,
+    StreamRun,
+    after_computing,
+    new_run,
+    run_over,
+    run_over_events,
+)
 
 
 @stream_job
@@ -65,7 +73,7 @@ def publish_product_minutes(run: StreamRun) -> None:
 
 def _minute_windows(run: StreamRun) -> DataFrame:
     """Counts in Spark's state store. A redelivery is dropped, by its id or by the watermark."""
-    events = closing_events(run, on_time(humans(run.events())).withColumn("product_id", sku()))
+    events = distinct_closing_events(run, on_time(humans(run.events())).withColumn("product_id", sku()))
     minutes = events.groupBy("product_id", F.window(EVENT_TIME, "1 minute")).agg(*funnel_counts())
     bounds = (F.unix_millis(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
     return minutes.select("product_id", *bounds, *FUNNEL_COUNTERS)
@@ -130,7 +138,7 @@ def rank_products(run: StreamRun, places: int = 3) -> None:
 
 def ranking_table(spark: SparkSession, target: str) -> LatestTable:
     """Keyed by minute and place, so a product that is overtaken is simply overwritten."""
-    return LatestTable(spark, f"{target}/product_ranking", ["window_start", "place"], time_column="window_start")
+    return LatestTable(spark, f"{target}/product_ranking", ["window_start", "place"])
 
 
 @query
@@ -161,20 +169,18 @@ def salted_product_store(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def raw_topic_to_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product counts after enrichment and counting have run as two chained streams."""
-    enriched_topic = run_over(enrich_messages, spark, table_path(data_dir, "topic_messages"))
-    folder = work_dir(spark, "count_products")
-    counting = StreamRun(spark, enriched_topic, f"{folder}/target", f"{folder}/checkpoint", source_format="messages")
-    counting.execute(count_products, dead_letters=f"{folder}/dead_letters")
+    enriched_topic = run_over(enrich_messages, spark, data_dir, "topic_messages")
+    counting = new_run(spark, enriched_topic, source_format="messages")
+    counting.execute(count_products, dead_letters=work_dir(spark, "dead_letters"))
     return with_window_end(product_counts_table(spark, counting.target).current())
 
 
 @query
 def late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product counts after the dead letters are merged in, audited against a full recount."""
-    folder = work_dir(spark, "reconcile_product_counts")
-    dead_letters = f"{folder}/dead_letters"
+    dead_letters = work_dir(spark, "dead_letters")
     target = run_over_events(count_products, spark, data_dir, dead_letters=dead_letters)
-    StreamRun(spark, dead_letters, target, f"{folder}/checkpoint").execute(reconcile_product_counts)
+    StreamRun(spark, dead_letters, target, work_dir(spark, "checkpoint")).execute(reconcile_product_counts)
     return audited_product_counts(spark, target, table_path(data_dir, "shop_events"))
 
 

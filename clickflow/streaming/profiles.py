@@ -13,13 +13,13 @@ from clickflow.operators.events import last_arrival
 from clickflow.operators.runs import Measure, RunRule
 from clickflow.plans.features import EXPIRING_GAP_MS, expiry, last_run, profile_events, profile_rule, profiles_of
 from clickflow.plans.profiles import WRITE_ORDER, last_writes
-from clickflow.rules import SEARCH
+from clickflow.rules import ADD_TO_CART, CHECKOUT, SEARCH
 from clickflow.schemas import PROFILE_WRITE
 from clickflow.sinks.history import EventLog, RunTable
 from clickflow.sinks.live import LatestTable
 from clickflow.sinks.snapshots import Token
-from clickflow.sources.tables import read_events, table_path
-from clickflow.streaming.carts import cart_measures, with_cart_lines
+from clickflow.sources.tables import read_events
+from clickflow.streaming.carts import count_cart_lines, last_of_type
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
 
@@ -45,7 +45,9 @@ def keep_session_features(run: StreamRun) -> None:
         "searches": Measure(is_type(SEARCH).cast("int"), F.sum),
         "last_query": Measure(stamped(F.col("query")), F.max),
         "last_sku": Measure(stamped(F.col("sku")), F.max),
-        **cart_measures(),
+        "additions": Measure(is_type(ADD_TO_CART).cast("int"), F.sum),
+        "last_addition": last_of_type(ADD_TO_CART),
+        "last_checkout": last_of_type(CHECKOUT),
     }
     rule = RunRule("session_id", EXPIRING_GAP_MS, measures)
     log = EventLog(run.spark, f"{run.target}/feature_log")
@@ -54,12 +56,15 @@ def keep_session_features(run: StreamRun) -> None:
 
     def merge_batch(batch: DataFrame, token: Token) -> None:
         current = last_run(runs.absorb(rule.pieces(log.admit(batch, token)), token))
-        features = with_cart_lines(current, rule, log).select(
+        # Only the few carts that were filled again after a checkout need the log.
+        refills = count_cart_lines(current.where(F.col("last_addition") > F.col("last_checkout")), rule, log)
+        all_or_none = F.when(F.col("last_checkout").isNull(), F.col("additions")).otherwise(0)
+        features = current.join(refills, ["session_id", "first_ts"], "left").select(
             "session_id",
             "searches",
             F.col("last_query.value").alias("last_query"),
             F.col("last_sku.value").alias("last_sku"),
-            "cart_lines",
+            F.coalesce("cart_lines", all_or_none).alias("cart_lines"),
             expiry(F.col("last_ts")).alias("expires_at"),
         )
         table.upsert(features, token)
@@ -136,4 +141,4 @@ def session_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each key of the profile store ends up active, expired or deleted."""
-    return read_store_status(spark, run_over(apply_profile_writes, spark, table_path(data_dir, "profile_writes")))
+    return read_store_status(spark, run_over(apply_profile_writes, spark, data_dir, "profile_writes"))

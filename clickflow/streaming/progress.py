@@ -25,7 +25,7 @@ from clickflow.sources.replay import Replay
 from clickflow.sources.tables import read_events
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.products import count_products, merge_counts, publish_product_minutes
-from clickflow.streaming.runtime import StreamRun
+from clickflow.streaming.runtime import StreamRun, new_run
 
 _logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ _REPORT_SCHEMA = """
     durationMs struct<triggerExecution: long>,
     eventTime struct<watermark: timestamp>,
     sources array<struct<numInputRows: long>>,
-    stateOperators array<struct<numRowsTotal: long, numRowsDroppedByWatermark: long>>
+    stateOperators array<struct<memoryUsedBytes: long, numRowsDroppedByWatermark: long>>
 """
 
 
@@ -100,7 +100,7 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
         F.nullif(F.unix_millis("eventTime.watermark"), F.lit(0)).alias("watermark"),
         summed("sources.numInputRows").alias("input_rows"),
         summed("stateOperators.numRowsDroppedByWatermark").alias("dropped_rows"),
-        summed("stateOperators.numRowsTotal").alias("state_rows"),
+        summed("stateOperators.memoryUsedBytes").alias("state_bytes"),
     )
 
 
@@ -149,9 +149,8 @@ def read_freshness(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _daily_replay(spark: SparkSession, data_dir: str) -> tuple[Replay, StreamRun]:
-    folder = work_dir(spark, "replay")
-    replay = Replay(read_events(spark, data_dir), day_of("server_timestamp"), folder)
-    return replay, StreamRun(spark, replay.source, f"{folder}/target", f"{folder}/checkpoint", trigger_seconds=0)
+    replay = Replay(read_events(spark, data_dir), day_of("server_timestamp"), work_dir(spark, "replay"))
+    return replay, new_run(spark, replay.source, trigger_seconds=0)
 
 
 @query

@@ -14,16 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickflow.operators.messages import decode, has_fields
+from clickflow.operators.sizing import tasks_to_spread_over
 from clickflow.rules import MINUTE_MS
-from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, MESSAGE
+from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, JSON_TABLES, MESSAGE
 from clickflow.session import cached, using_settings, work_dir
 from clickflow.sinks.files import Files
 from clickflow.sinks.snapshots import Token
 from clickflow.sinks.topics import kafka_records, producer_options
 from clickflow.sources import streams
 from clickflow.sources.streams import ROUTE, Topic
-from clickflow.sources.tables import table_path
+from clickflow.sources.tables import read_table, table_path
 
+Job = Callable[..., None]
 BatchHandler = Callable[[DataFrame, Token], None]
 
 # Used unless the session says otherwise.
@@ -32,6 +34,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs one more read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged in the map tasks first, so a hot user is shuffled as a few partial sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Likewise for sessions that are folded in Python, one Arrow batch at a time.
@@ -52,6 +56,7 @@ class StreamRun:
     checkpoint: the folder from which the job resumes after a stop.
     trigger_seconds: time between batches; None processes what is there and stops.
     batch_limit: most files, or Kafka messages, in one batch.
+    parse_tasks: spread each batch over so many tasks, for JSON that lands in too few files to keep all cores busy.
     source_format: what files hold: Parquet of typed 'rows', Parquet of JSON 'messages', or JSON 'lines'.
     max_disorder_ms: how far the source may stray from arrival order, for jobs that close windows.
     final: no more input will ever come, so every window that is still open is closed at the end.
@@ -63,6 +68,7 @@ class StreamRun:
     checkpoint: str
     trigger_seconds: float | None = None
     batch_limit: int | None = None
+    parse_tasks: int | None = None
     source_format: Literal["rows", "messages", "lines"] = "rows"
     max_disorder_ms: int = MINUTE_MS
     final: bool = False
@@ -72,18 +78,18 @@ class StreamRun:
         if topic := Topic.at(self.source):
             return streams.messages_of_records(streams.read_topic_stream(self.spark, topic, self.batch_limit))
         if self.source_format == "lines":
-            return streams.read_line_stream(self.spark, self.source, self.batch_limit)
-        return streams.read_file_stream(self.spark, self.source, MESSAGE, self.batch_limit)
+            return self._spread(streams.read_line_stream(self.spark, self.source, self.batch_limit))
+        return self._parquet(MESSAGE)
 
     def avro_messages(self) -> DataFrame:
         if topic := Topic.at(self.source):
             return streams.avro_messages_of_records(streams.read_topic_stream(self.spark, topic, self.batch_limit))
-        return streams.read_file_stream(self.spark, self.source, AVRO_MESSAGE, self.batch_limit)
+        return self._parquet(AVRO_MESSAGE)
 
     def rows(self, schema: StructType) -> DataFrame:
         if self._is_json:
             return decode(self.messages().select("message_value"), schema).where("is_object").select(*schema.names)
-        return streams.read_file_stream(self.spark, self.source, schema, self.batch_limit)
+        return self._parquet(schema)
 
     def events(self) -> DataFrame:
         """The source's events. Messages that lack an essential field are the quarantine job's concern."""
@@ -119,7 +125,7 @@ class StreamRun:
             writer = writer.partitionBy(ROUTE) if ROUTE in stream.columns else writer
         self._start(name, writer.outputMode(output_mode))
 
-    def execute(self, job: Callable[..., None], **job_options) -> StreamRun:
+    def execute(self, job: Job, **job_options) -> StreamRun:
         """Start ``job`` and wait until it ends."""
         if self.final and self.trigger_seconds is not None:
             raise ValueError("a final run stops at the end of its input and takes no trigger")
@@ -137,7 +143,7 @@ class StreamRun:
         return self
 
     @contextmanager
-    def running(self, *jobs: Callable[[StreamRun], None]) -> Iterator[None]:
+    def running(self, *jobs: Job) -> Iterator[None]:
         """Keep ``jobs`` running for the length of a ``with`` block."""
         try:
             for job in jobs:
@@ -160,6 +166,12 @@ class StreamRun:
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end_of_input"
 
+    def _parquet(self, schema: StructType) -> DataFrame:
+        return self._spread(streams.read_file_stream(self.spark, self.source, schema, self.batch_limit))
+
+    def _spread(self, stream: DataFrame) -> DataFrame:
+        return stream.repartition(self.parse_tasks) if self.parse_tasks else stream
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
@@ -193,12 +205,18 @@ def after_computing(handle: BatchHandler) -> BatchHandler:
     return compute_and_handle
 
 
-def run_over(job: Callable[..., None], spark: SparkSession, source: str, final: bool = False, **job_options) -> str:
-    """Run a job over everything at ``source``, with fresh locations in the shared folder; returns its target."""
-    folder = work_dir(spark, job.__name__)
-    run = StreamRun(spark, source, f"{folder}/target", f"{folder}/checkpoint", final=final)
+def new_run(spark: SparkSession, source: str, **options) -> StreamRun:
+    """A run whose target and checkpoint are fresh locations in the shared folder."""
+    folder = work_dir(spark, "run")
+    return StreamRun(spark, source, f"{folder}/target", f"{folder}/checkpoint", **options)
+
+
+def run_over(job: Job, spark: SparkSession, data_dir: str, table: str, final: bool = False, **job_options) -> str:
+    """Run a job over a whole input table; returns the job's target."""
+    parse_tasks = tasks_to_spread_over(read_table(spark, data_dir, table)) if table in JSON_TABLES else None
+    run = new_run(spark, table_path(data_dir, table), parse_tasks=parse_tasks, final=final)
     return run.execute(job, **job_options).target
 
 
-def run_over_events(job: Callable[..., None], spark: SparkSession, data_dir: str, **options) -> str:
-    return run_over(job, spark, table_path(data_dir, "shop_events"), **options)
+def run_over_events(job: Job, spark: SparkSession, data_dir: str, **options) -> str:
+    return run_over(job, spark, data_dir, "shop_events", **options)

@@ -20,18 +20,18 @@ from clickflow.rules import SESSION_GAP_MS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VISIT_FIELDS = (
-    "first_ts long, last_ts long, event_count long, is_purchased boolean, "
+VISIT_SCHEMA = (
+    "user_id string, first_ts long, last_ts long, event_count long, is_purchased boolean, "
     "page_ts long, page_event_id string, page_url string"
 )
-VISIT_SCHEMA = f"user_id string, {VISIT_FIELDS}"
 UPDATE_SCHEMA = f"{VISIT_SCHEMA}, is_closed boolean"
-STATE_SCHEMA = f"open_visits array<struct<{VISIT_FIELDS}>>"
+STATE_SCHEMA = f"open_visits array<struct<{VISIT_SCHEMA}>>"
 
 
 class Visit(NamedTuple):
     """A session or a part of one. The page fields describe its last page; ``page_url`` is None if it has none."""
 
+    user_id: str
     first_ts: int
     last_ts: int
     event_count: int
@@ -63,31 +63,29 @@ def summarize_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             events["event_id"].take(last_page),
             events["page_url"].take(last_page),
         )
-        yield pa.record_batch(list(columns), names=["user_id", *Visit._fields])
+        yield pa.record_batch(list(columns), names=list(Visit._fields))
 
 
-def advance_user(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new visits into a user's open sessions; give the running totals that changed, and the closing rows.
+def advance_users(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge new visits into a few users' open sessions; give the running totals that changed, and the closing rows.
 
-    A user has several open sessions when a device's clock runs ahead, or when the next session begins
+    One user has several open sessions when a device's clock runs ahead, or when the next session begins
     before the watermark has closed the last.
     """
-    before = [Visit(*visit) for visit in state.get[0]] if state.exists else []
-    visits = list(before)
-    for frame in frames:
-        visits += (Visit(**json.loads(visit)) for visit in frame["visit"])
-    sessions = merge_visits(visits)
+    before = {Visit(*visit) for visit in state.get[0]} if state.exists else set()
+    arrived = (Visit(**json.loads(visit)) for frame in frames for visit in frame["visit"])
+    sessions = merge_visits([*before, *arrived])
 
     idle_before = state.getCurrentWatermarkMs() - SESSION_GAP_MS
     still_open = [session for session in sessions if session.last_ts > idle_before]
     if still_open:
         state.update(([tuple(session) for session in still_open],))
-        state.setTimeoutTimestamp(still_open[0].last_ts + SESSION_GAP_MS)
+        state.setTimeoutTimestamp(min(session.last_ts for session in still_open) + SESSION_GAP_MS)
     else:
         state.remove()
 
     updates = [
-        json.dumps({"user_id": key[0], **session._asdict(), "is_closed": session.last_ts <= idle_before})
+        json.dumps({**session._asdict(), "is_closed": session.last_ts <= idle_before})
         for session in sessions
         if session.last_ts <= idle_before or session not in before
     ]
@@ -96,17 +94,18 @@ def advance_user(key: tuple[str], frames: Iterable[pd.DataFrame], state: GroupSt
 
 
 def merge_visits(visits: Iterable[Visit]) -> list[Visit]:
-    """Sessions in time order. A session's last activity only ever moves forward, whatever the arrival order."""
+    """Each user's sessions. A session's last activity only ever moves forward, whatever the arrival order."""
     sessions: list[Visit] = []
-    for visit in sorted(visits, key=lambda it: it.first_ts):
-        if sessions and visit.first_ts - sessions[-1].last_ts < SESSION_GAP_MS:
-            session = sessions.pop()
-            later_page = max(session, visit, key=lambda it: (it.page_url is not None, it.page_ts, it.page_event_id))
-            visit = later_page._replace(
-                first_ts=session.first_ts,
-                last_ts=max(session.last_ts, visit.last_ts),
-                event_count=session.event_count + visit.event_count,
-                is_purchased=session.is_purchased or visit.is_purchased,
+    for visit in sorted(visits, key=lambda it: (it.user_id, it.first_ts)):
+        last = sessions[-1] if sessions else None
+        if last and last.user_id == visit.user_id and visit.first_ts - last.last_ts < SESSION_GAP_MS:
+            later_page = max(last, visit, key=lambda it: (it.page_url is not None, it.page_ts, it.page_event_id))
+            sessions[-1] = later_page._replace(
+                first_ts=last.first_ts,
+                last_ts=max(last.last_ts, visit.last_ts),
+                event_count=last.event_count + visit.event_count,
+                is_purchased=last.is_purchased or visit.is_purchased,
             )
-        sessions.append(visit)
+        else:
+            sessions.append(visit)
     return sessions

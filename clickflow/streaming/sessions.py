@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from clickflow.catalog import query, stream_job
 from clickflow.functions.clock import is_late
-from clickflow.functions.fields import stamped
+from clickflow.functions.fields import EVENT_ORDER, stamped
 from clickflow.operators.events import humans, late, on_time, timeline_by
 from clickflow.operators.runs import Measure, RunRule
-from clickflow.operators.timeline import position
+from clickflow.operators.timeline import running_count
 from clickflow.plans.sessions import activity_measures, opening_session_id, session_columns
 from clickflow.rules import SESSION_GAP_MS
 from clickflow.schemas import ESSENTIAL_FIELDS
-from clickflow.session import work_dir
 from clickflow.sinks.history import EventLog, RunTable
 from clickflow.sinks.live import LiveTable
 from clickflow.sinks.snapshots import Token
@@ -20,7 +19,7 @@ from clickflow.sinks.topics import send
 from clickflow.sources.streams import Topic, route_location
 from clickflow.sources.tables import read_events, table_path
 from clickflow.streaming.event_time import closing_events, gap_window, on_closed_windows
-from clickflow.streaming.runtime import StreamRun, run_over_events
+from clickflow.streaming.runtime import StreamRun, new_run, run_over_events
 
 _SESSION_FIELDS = (*ESSENTIAL_FIELDS, "page_url")
 
@@ -47,9 +46,9 @@ def finished_sessions_table(spark: SparkSession, target: str) -> LiveTable:
     return LiveTable(spark, f"{target}/finished_sessions")
 
 
-def page_history_table(spark: SparkSession, target: str) -> LiveTable:
-    """The pages of every finished session, one row per step."""
-    return LiveTable(spark, f"{target}/page_history", "session_start_ts")
+def session_steps_table(spark: SparkSession, target: str) -> LiveTable:
+    """The events of every finished session. Those with a ``page_url`` are its page history, in order of ``step_no``."""
+    return LiveTable(spark, f"{target}/session_steps", "session_start_ts")
 
 
 @stream_job
@@ -61,28 +60,38 @@ def sessionize(run: StreamRun, topic: str | None = None) -> None:
     if topic and not Topic.at(topic):
         raise ValueError(f"{topic} is no Kafka location")
     rule = _session_rule()
-    page_log = LiveTable(run.spark, f"{run.target}/page_log", "client_timestamp")
+    log = LiveTable(run.spark, f"{run.target}/session_log", "client_timestamp")
+    steps = session_steps_table(run.spark, run.target)
     finished = finished_sessions_table(run.spark, run.target)
-    history = page_history_table(run.spark, run.target)
     table = sessions_table(run.spark, run.target)
 
     def publish(closed: DataFrame, token: Token) -> None:
-        finished.append(closed, token)
-        closed = finished.written_by(token)
-        store_sessions(table, closed, token)
-        pages = page_log.read_span(page_log.span_to_read(closed, "first_ts", "last_ts"))
-        visits = rule.events_of(closed.select("user_id", "first_ts", "last_ts"), pages)
-        visits = visits.withColumnRenamed("first_ts", "session_start_ts")
-        steps = timeline_by(visits, ["user_id", "session_start_ts"], "page_url").add(step_no=position())
-        history.append(steps.rows(), token)
+        logged = log.read_span(log.span_to_read(closed, "first_ts", "last_ts"))
+        steps.append(_numbered(rule.events_of(closed.select("user_id", "first_ts", "last_ts"), logged)), token)
+        finished.append(_recounted(closed, steps.written_by(token)), token)
+        store_sessions(table, finished.written_by(token), token)
         if topic:
-            send(_served(closed), Topic.at(topic))
-            send(history.written_by(token), Topic.at(route_location(topic, "pages")))
+            send(_served(finished.written_by(token)), Topic.at(topic))
+            send(steps.written_by(token).dropna(subset="page_url"), Topic.at(route_location(topic, "pages")))
 
     events = on_time(humans(run.events())).select(*_SESSION_FIELDS)
     windows = closing_events(run, events).groupBy("user_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())
-    pages = events.where(F.col("page_url").isNotNull()).select("user_id", "client_timestamp", "event_id", "page_url")
-    on_closed_windows(run, "sessionize", windows.drop("session_window"), pages, page_log, publish)
+    pages = events.select("user_id", *EVENT_ORDER, "page_url")
+    on_closed_windows(run, "sessionize", windows.drop("session_window"), pages, log, publish)
+
+
+def _numbered(session_events: DataFrame) -> DataFrame:
+    events = session_events.withColumnRenamed("first_ts", "session_start_ts")
+    timeline = timeline_by(events, ["user_id", "session_start_ts"], "page_url")
+    return timeline.add(step_no=running_count(F.col("page_url").isNotNull())).rows()
+
+
+def _recounted(windows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Replace the counts of ``windows``, which include redelivered copies. Their other measures are not affected."""
+    counts = {"event_count": F.count("*"), "page_count": F.count("page_url")}
+    sessions = steps.groupBy("user_id", F.col("session_start_ts").alias("first_ts"))
+    counted = sessions.agg(*(count.alias(name) for name, count in counts.items()))
+    return counted.join(windows.drop(*counts), ["user_id", "first_ts"])
 
 
 def store_sessions(table: RunTable, sessions: DataFrame, token: Token) -> None:
@@ -130,8 +139,7 @@ def sessionization_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def session_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored on-time sessions after the late events are merged in."""
-    folder = work_dir(spark, "repair_sessions")
-    run = StreamRun(spark, table_path(data_dir, "shop_events"), f"{folder}/target", f"{folder}/checkpoint")
+    run = new_run(spark, table_path(data_dir, "shop_events"))
     table = sessions_table(spark, run.target)
     events = on_time(humans(read_events(spark, data_dir))).select(*_SESSION_FIELDS).distinct()
     store_sessions(table, table.rule.runs(events), Token("on-time history"))

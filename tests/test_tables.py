@@ -70,6 +70,17 @@ def test_totals_survive_the_merging_of_small_writes(spark, tmp_path, early_merge
     assert rows_of(table.written_by(Token("job", 6))) == [("k0", 6), (None, 1)]
 
 
+def test_small_writes_become_one_file_and_large_ones_are_left_alone(spark, tmp_path, early_merges, monkeypatch):
+    table = LiveTable(spark, tmp_path)
+    for _ in range(3):
+        table.append(spark.range(40, numPartitions=4))
+    assert len(table.read().inputFiles()) == 1 + 4
+    monkeypatch.setattr(live, "MAX_MERGE_BYTES", 0)
+    for _ in range(2):
+        table.append(spark.range(40, numPartitions=4))
+    assert (table.write_count(), table.read().count()) == (4, 200)
+
+
 def test_the_newest_row_wins_and_a_deleted_one_stays_away(spark, tmp_path, early_merges):
     table = LatestTable(spark, tmp_path, ["key"], newest_by=["value"])
     table.upsert(values(spark, ("a", 5), ("b", 5), ("c", 5)))
