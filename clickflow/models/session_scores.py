@@ -99,5 +99,6 @@ def behaviour_bot_classifier(
 ) -> DataFrame:
     """How much each session behaves like the bots that declare themselves."""
     examples = behaviour_examples(read_events(spark, data_dir))
-    classifier = RandomForestClassifier(numTrees=30, maxDepth=5, minInstancesPerNode=3, seed=1)
+    # Trees differ by their features only, since resampling rows would tie the model to how they are partitioned.
+    classifier = RandomForestClassifier(numTrees=30, maxDepth=5, minInstancesPerNode=3, bootstrap=False, seed=1)
     return learn_and_score(examples, classifier, cutoff_ms, model_path or work_dir(spark, "bot_model"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.catalog import query
-from clickflow.functions.clock import whole_units
+from clickflow.functions.clock import hour_of, whole_units
 from clickflow.functions.fields import entry_count, is_type, sku, stamped
 from clickflow.operators.events import humans
 from clickflow.operators.ranking import top_per_group
@@ -73,8 +73,8 @@ def _with_lookups(history: DataFrame, requests: DataFrame, tiebreak: str) -> Tim
     return Timeline.of(both, ["session_id"], ["moment", "request_id", tiebreak], drop_copies=True)
 
 
-def profiles_at_lookup(requests: DataFrame, writes: DataFrame) -> DataFrame:
-    """The hits of each lookup in the profile store as it stood at the time of the call."""
+def _answered_lookups(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each requested session with the write ``found`` at the time of the call, its ``age_ms`` and the ``outcome``."""
     profile = F.struct(
         "written_ms",
         "write_id",
@@ -88,14 +88,30 @@ def profiles_at_lookup(requests: DataFrame, writes: DataFrame) -> DataFrame:
     )
     steps = _with_lookups(history, requests, "write_id").add(found=latest(F.col("profile"))).rows()
     age_ms = F.col("moment") - F.col("found.written_ms")
-    return steps.where(F.col("request_id").isNotNull() & F.col("found.exists") & (age_ms <= PROFILE_TTL_MS)).select(
-        "request_id",
-        "session_id",
-        "found.write_id",
-        age_ms.alias("age_ms"),
-        "found.user_id",
-        "found.is_purchased",
-        "found.affinity_category",
+    outcome = (
+        F.when(F.col("found").isNull(), "unknown")
+        .when(~F.col("found.exists"), "deleted")
+        .when(age_ms > PROFILE_TTL_MS, "expired")
+        .otherwise("hit")
+    )
+    return steps.where(F.col("request_id").isNotNull()).withColumns({"age_ms": age_ms, "outcome": outcome})
+
+
+def profiles_at_lookup(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """The hits of each lookup in the profile store as it stood at the time of the call."""
+    hits = _answered_lookups(requests, writes).where(F.col("outcome") == "hit")
+    profile = ("found.user_id", "found.is_purchased", "found.affinity_category")
+    return hits.select("request_id", "session_id", "found.write_id", "age_ms", *profile)
+
+
+def hit_rates(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    hours = _answered_lookups(requests, writes).groupBy(hour_of("moment").alias("window_start"))
+    is_hit = F.col("outcome") == "hit"
+    return hours.agg(
+        F.count("*").alias("lookups"),
+        F.count_if(is_hit).alias("hits"),
+        *(F.count_if(F.col("outcome") == miss).alias(miss) for miss in ("expired", "deleted", "unknown")),
+        F.avg(is_hit.cast("int")).alias("hit_rate"),
     )
 
 
@@ -171,6 +187,12 @@ def session_multiget(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles_at_lookup(requests, read_table(spark, data_dir, "profile_writes"))
 
 
+@query
+def profile_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requested profiles the store had each hour, and why it lacked the others, to judge their lifetime."""
+    return hit_rates(read_table(spark, data_dir, "lookup_requests"), read_table(spark, data_dir, "profile_writes"))
+
+
 @query
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about a session at the moment of each lookup."""

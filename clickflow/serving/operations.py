@@ -12,7 +12,7 @@ from clickflow.plans.monitoring import fired_alerts
 from clickflow.plans.visitors import audience_table, reach
 from clickflow.streaming import dashboards
 from clickflow.streaming.products import ranking_table
-from clickflow.streaming.progress import duration_samples, read_freshness, read_progress
+from clickflow.streaming.progress import progress_samples, read_freshness, read_progress
 
 _PANELS = {
     "conversion": dashboards.read_conversion,
@@ -46,8 +46,8 @@ def stream_batches(spark: SparkSession, progress_log: str) -> DataFrame:
 
 @lookup
 def stream_alerts(spark: SparkSession, progress_log: str) -> DataFrame:
-    """The alerts that the durations of the logged batches have fired."""
-    return fired_alerts(duration_samples(read_progress(spark, progress_log)))
+    """The alerts that the durations and backlogs of the logged batches have fired."""
+    return fired_alerts(progress_samples(read_progress(spark, progress_log)))
 
 
 @lookup

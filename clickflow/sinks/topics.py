@@ -39,8 +39,3 @@ def kafka_records(rows: DataFrame, topic: Topic) -> DataFrame:
         value.alias("value"),
         headers.cast("array<struct<key:string,value:binary>>").alias("headers"),
     )
-
-
-def send(rows: DataFrame, topic: Topic) -> None:
-    """Send a batch of rows, each at least once."""
-    kafka_records(rows, topic).write.format("kafka").options(**producer_options(topic)).save()

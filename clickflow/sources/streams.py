@@ -76,13 +76,14 @@ def _log_position() -> list[Column]:
 
 
 def read_file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, oldest first."""
+    """The Parquet files at ``path`` and below it as a stream, oldest first."""
     parent, _, name = path.rstrip("/").rpartition("/")
     if name.startswith(f"{ROUTE}=") and Files(spark, path).exists(f"{parent}/_spark_metadata"):
         # One route of another job is read through that job's commit log, which hides failed attempts.
         routed = read_file_stream(spark, parent, extended(schema, route="string"), max_files)
         return routed.where(F.col(ROUTE) == name.partition("=")[2]).drop(ROUTE)
-    return _file_reader(spark, max_files).schema(schema).parquet(_pattern(spark, path))
+    reader = _file_reader(spark, max_files).schema(schema)
+    return reader.parquet(_pattern(spark, path), recursiveFileLookup=ROUTE not in schema.names)
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

@@ -11,9 +11,11 @@ from clickflow.operators.events import AGENT, with_agent
 from clickflow.operators.sizing import as_lookup
 from clickflow.rules import MAX_HUMAN_EVENTS_PER_MINUTE, MINUTE_MS
 from clickflow.schemas import EVENT
+from clickflow.sinks.batches import forward
 from clickflow.sinks.history import EventLog
 from clickflow.sinks.live import LiveTable, Span
 from clickflow.sinks.snapshots import Token
+from clickflow.sources.streams import ROUTE
 from clickflow.sources.tables import local_rows
 from clickflow.streaming.runtime import StreamRun, run_over_events
 
@@ -22,24 +24,21 @@ HUMAN, BY_AGENT, BY_RATE = "human", "agent", "rate"
 
 @stream_job
 def split_bots(run: StreamRun, max_events_per_minute: int = MAX_HUMAN_EVENTS_PER_MINUTE) -> None:
-    """Send human events to the main output, and bots, found by user agent or by event rate, to a side output.
+    """Send events on by the route 'human', and set bots aside by the routes 'agent' and 'rate', each event once.
 
     Bots can fake the device's clock, so the rate is measured on the collector's. A fast minute condemns its
     first events too, so events wait until their minute has closed. One that the source delivers after that
     is routed at once, by the minute's count up to then.
     """
-    arrivals = EventLog(run.spark, f"{run.target}/arrivals", "server_timestamp")
-    closings = LiveTable(run.spark, f"{run.target}/closed_minutes")
-    main, side = human_events_table(run.spark, run.target), bot_events_table(run.spark, run.target)
+    arrivals = EventLog(run.spark, f"{run.checkpoint}/arrivals", "server_timestamp")
+    closings = LiveTable(run.spark, f"{run.checkpoint}/closed_minutes")
 
     def release(batch: DataFrame, token: Token) -> None:
         fresh = arrivals.admit(batch.where(F.col("event_id").isNotNull()), token)
         closing = _close_minutes(closings, Span.of(batch, "server_timestamp").last - run.max_disorder_ms, token)
         due = arrivals.read_span(closing).unionByName(fresh.where(F.col("server_timestamp") < closing.first))
         neighbours = arrivals.read_span(arrivals.span_to_read(due, "server_timestamp").widened(MINUTE_MS))
-        routed = _with_route(due, neighbours, max_events_per_minute)
-        main.append(routed.where(F.col("route") == HUMAN), token)
-        side.append(routed.where(F.col("route") != HUMAN), token)
+        forward(_with_route(due, neighbours, max_events_per_minute), run.target, token)
 
     end_of_time = run.end_marks().select(F.lit(Span().last).alias("server_timestamp"))
     run.each_batch("split_bots", run.events().unionByName(end_of_time, allowMissingColumns=True), release)
@@ -62,20 +61,13 @@ def _with_route(events: DataFrame, neighbours: DataFrame, max_events_per_minute:
     fast_minutes = as_lookup(rates.where(F.col("count") > max_events_per_minute))
     route = F.when(declares_bot(F.col(AGENT)), BY_AGENT).when(F.col("count").isNotNull(), BY_RATE).otherwise(HUMAN)
     rated = with_agent(events).select("*", minute).join(fast_minutes, ["user_id", "minute"], "left")
-    return rated.select(*EVENT.names, route.alias("route"))
-
-
-def human_events_table(spark: SparkSession, target: str) -> LiveTable:
-    return LiveTable(spark, f"{target}/human_events", "server_timestamp")
-
-
-def bot_events_table(spark: SparkSession, target: str) -> LiveTable:
-    return LiveTable(spark, f"{target}/bot_events", "server_timestamp")
+    return rated.select(*EVENT.names, route.alias(ROUTE))
 
 
 def read_routes(spark: SparkSession, target: str) -> DataFrame:
-    both = human_events_table(spark, target).read().unionByName(bot_events_table(spark, target).read())
-    return both.select("event_id", "user_id", "route")
+    events = spark.read.schema(EVENT).parquet(target, recursiveFileLookup=True)
+    route = F.regexp_extract("_metadata.file_path", f"/{ROUTE}=([^/]+)/[^/]+/[^/]+$", 1)
+    return events.select("event_id", "user_id", route.alias(ROUTE))
 
 
 @query

@@ -15,7 +15,9 @@ from clickflow.operators.geo import country_segments, with_country
 from clickflow.operators.messages import EVENT_RULES, POST_RULES, decode, encode, validate
 from clickflow.plans.quality import avro_events
 from clickflow.schemas import COLLECTOR_REQUEST, ENRICHED_EVENT, EVENT, GEO_BLOCK, MESSAGE, SCHEMA_VERSION, extended
+from clickflow.sinks.batches import forward
 from clickflow.sinks.history import EventLog
+from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import ROUTE
 from clickflow.sources.tables import read_rows, table_path
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
@@ -163,9 +165,19 @@ def read_dead_letters(spark: SparkSession, target: str) -> DataFrame:
 
 
 @stream_job
-def drop_redeliveries(run: StreamRun) -> None:
-    """Append the first copy of every event to a table, however far apart its copies arrive."""
-    run.each_batch("drop_redeliveries", run.events(), unique_events_table(run.spark, run.target).admit)
+def drop_redeliveries(run: StreamRun, forward_to: str | None = None) -> None:
+    """Append the first copy of every event to a table, however far apart its copies arrive.
+
+    With ``forward_to``, a topic or a folder, first copies also go there for the next job to read.
+    """
+    table = unique_events_table(run.spark, run.target)
+
+    def admit(batch: DataFrame, token: Token) -> None:
+        first_copies = table.admit(batch, token)
+        if forward_to:
+            forward(first_copies, forward_to, token)
+
+    run.each_batch("drop_redeliveries", run.events(), admit)
 
 
 def unique_events_table(spark: SparkSession, target: str) -> EventLog:

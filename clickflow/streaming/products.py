@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import lookup, query, stream_job
+from clickflow.catalog import batch_job, lookup, query, stream_job
 from clickflow.functions.clock import is_late, minute_of
 from clickflow.functions.fields import FUNNEL_COUNTERS, funnel_counts, is_product_view, sku
 from clickflow.operators.events import humans, late, on_time
@@ -87,11 +87,18 @@ def closed_minutes_table(spark: SparkSession, target: str) -> LiveTable:
     return LiveTable(spark, f"{target}/closed_product_minutes", "window_start")
 
 
-@stream_job
-def reconcile_product_counts(run: StreamRun, salted: bool = False) -> None:
-    """Merge dead letters into the stored product counts. The checkpoint remembers which are merged already."""
-    dead_letters = late(humans(run.rows(EVENT)))
-    run.each_batch("reconcile_product_counts", product_minutes(dead_letters, salted), merge_counts(run, salted))
+@batch_job
+def reconcile_product_counts(spark: SparkSession, dead_letters: str, target: str, salted: bool = False) -> None:
+    """Merge the dead letters that are not merged yet into the stored product counts.
+
+    The record of what is merged lies beside the counts, so no rerun can add the same letters twice.
+    """
+
+    def merge_new_letters(run: StreamRun) -> None:
+        minutes = product_minutes(late(humans(run.events())), salted)
+        run.each_batch("salted" if salted else "plain", minutes, merge_counts(run, salted))
+
+    StreamRun(spark, dead_letters, target, checkpoint=f"{target}/merged_dead_letters").execute(merge_new_letters)
 
 
 def merge_counts(run: StreamRun, salted: bool = False) -> BatchHandler:
@@ -180,7 +187,7 @@ def late_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product counts after the dead letters are merged in, audited against a full recount."""
     dead_letters = work_dir(spark, "dead_letters")
     target = run_over_events(count_products, spark, data_dir, dead_letters=dead_letters)
-    StreamRun(spark, dead_letters, target, work_dir(spark, "checkpoint")).execute(reconcile_product_counts)
+    reconcile_product_counts(spark, dead_letters, target)
     return audited_product_counts(spark, target, table_path(data_dir, "shop_events"))
 
 

@@ -14,7 +14,7 @@ from clickflow.catalog import query, stream_job
 from clickflow.functions.clock import arrival_delay, day_of, wall_clock_ms
 from clickflow.functions.fields import total
 from clickflow.operators.quantiles import histogram_quantiles
-from clickflow.plans.monitoring import BATCH_DURATION
+from clickflow.plans.monitoring import BATCH_DURATION, CONSUMER_LAG
 from clickflow.plans.products import product_minutes
 from clickflow.rules import FRESHNESS_TARGET_MS, LATENCY_QUANTILES, SECOND_MS
 from clickflow.session import work_dir
@@ -34,7 +34,7 @@ _REPORT_SCHEMA = """
     id string, name string, batchId long, timestamp timestamp,
     durationMs struct<triggerExecution: long>,
     eventTime struct<watermark: timestamp>,
-    sources array<struct<numInputRows: long>>,
+    sources array<struct<numInputRows: long, metrics: struct<maxOffsetsBehindLatest: string>>>,
     stateOperators array<struct<memoryUsedBytes: long, numRowsDroppedByWatermark: long>>
 """
 
@@ -86,7 +86,7 @@ def logging_progress(run: StreamRun, folder: str) -> Iterator[None]:
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per batch of each logged stream."""
+    """One row per batch of each logged stream. ``lag`` is the backlog of its worst Kafka partition."""
 
     def summed(numbers: str) -> Column:
         return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
@@ -101,18 +101,20 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
         summed("sources.numInputRows").alias("input_rows"),
         summed("stateOperators.numRowsDroppedByWatermark").alias("dropped_rows"),
         summed("stateOperators.memoryUsedBytes").alias("state_bytes"),
+        F.array_max(F.col("sources.metrics.maxOffsetsBehindLatest").cast("array<long>")).alias("lag"),
     )
 
 
-def duration_samples(progress: DataFrame) -> DataFrame:
-    """Batch durations in the shape of monitoring samples, on which the alert rules run."""
-    return progress.select(
-        F.lit(BATCH_DURATION).alias("metric_name"),
+def progress_samples(progress: DataFrame) -> DataFrame:
+    """Batch durations and backlogs in the shape of monitoring samples, on which the alert rules run."""
+    readings = progress.select(
         "job_name",
         F.col("query_id").alias("instance_name"),
         (F.col("started_ms") + F.col("duration_ms")).alias("scraped_ms"),
-        (F.col("duration_ms") / SECOND_MS).alias("sample_value"),
+        (F.col("duration_ms") / SECOND_MS).alias(BATCH_DURATION),
+        F.col("lag").alias(CONSUMER_LAG),
     )
+    return readings.unpivot(["job_name", "instance_name", "scraped_ms"], None, "metric_name", "sample_value")
 
 
 @stream_job

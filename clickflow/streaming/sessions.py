@@ -12,11 +12,11 @@ from clickflow.operators.timeline import running_count
 from clickflow.plans.sessions import activity_measures, opening_session_id, session_columns
 from clickflow.rules import SESSION_GAP_MS
 from clickflow.schemas import ESSENTIAL_FIELDS
+from clickflow.sinks.batches import forward
 from clickflow.sinks.history import EventLog, RunTable
 from clickflow.sinks.live import LiveTable
 from clickflow.sinks.snapshots import Token
-from clickflow.sinks.topics import send
-from clickflow.sources.streams import Topic, route_location
+from clickflow.sources.streams import route_location
 from clickflow.sources.tables import read_events, table_path
 from clickflow.streaming.event_time import closing_events, gap_window, on_closed_windows
 from clickflow.streaming.runtime import StreamRun, new_run, run_over_events
@@ -52,13 +52,11 @@ def session_steps_table(spark: SparkSession, target: str) -> LiveTable:
 
 
 @stream_job
-def sessionize(run: StreamRun, topic: str | None = None) -> None:
+def sessionize(run: StreamRun, forward_to: str | None = None) -> None:
     """Finish each user's session after 30 idle minutes of event time; publish it with its pages and store it.
 
-    Finished sessions also go to the Kafka ``topic``, if given, and their pages to that topic's '.pages'.
+    With ``forward_to``, a topic or a folder, finished sessions also go to its routes 'sessions' and 'pages'.
     """
-    if topic and not Topic.at(topic):
-        raise ValueError(f"{topic} is no Kafka location")
     rule = _session_rule()
     log = LiveTable(run.spark, f"{run.target}/session_log", "client_timestamp")
     steps = session_steps_table(run.spark, run.target)
@@ -70,9 +68,9 @@ def sessionize(run: StreamRun, topic: str | None = None) -> None:
         steps.append(_numbered(rule.events_of(closed.select("user_id", "first_ts", "last_ts"), logged)), token)
         finished.append(_recounted(closed, steps.written_by(token)), token)
         store_sessions(table, finished.written_by(token), token)
-        if topic:
-            send(_served(finished.written_by(token)), Topic.at(topic))
-            send(steps.written_by(token).dropna(subset="page_url"), Topic.at(route_location(topic, "pages")))
+        if forward_to:
+            forward(steps.written_by(token).dropna(subset="page_url"), route_location(forward_to, "pages"), token)
+            forward(_served(finished.written_by(token)), route_location(forward_to, "sessions"), token)
 
     events = on_time(humans(run.events())).select(*_SESSION_FIELDS)
     windows = closing_events(run, events).groupBy("user_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())

@@ -10,11 +10,12 @@ import pytest
 
 from clickflow.operators.messages import decode
 from clickflow.plans.quality import avro_events, decode_avro_messages
+from clickflow.plans.schema_versions import backward_compatibility, schema_version_audit
 from clickflow.schemas import AVRO_MESSAGE, EVENT, LEGACY_EVENT, MESSAGE, SCHEMA_VERSION
 from clickflow.sources.streams import route_location
 from clickflow.sources.tables import read_rows, table_path
 from clickflow.streaming.ingest import convert_avro_messages
-from tests.support import Feed, event, frame, message, rows_of, table_rows, write_tables
+from tests.support import START, Feed, event, frame, message, rows_of, table_rows, write_tables
 
 OLDER_FIELDS = {name: "long" if name.endswith("timestamp") else "string" for name in LEGACY_EVENT.names}
 NEWER_FIELDS = {"page_url": ["null", "string"], "payload": {"type": "map", "values": "string"}}
@@ -135,3 +136,35 @@ def test_the_converter_publishes_json_and_keeps_undecodable_bytes(spark, encode,
     assert [row.asDict() for row in decode(valid).select(*EVENT.names).collect()] == [click]
     assert rows_of(valid, "message_key") == [("ann",)]
     assert [base64.b64decode(text) for (text,) in rows_of(quarantine, "message_value")] == [cut_off]
+
+
+def test_breaking_changes_are_those_that_the_java_library_refuses(spark, java_avro):
+    versions = [
+        [{"name": "id", "type": "int"}],
+        [{"name": "id", "type": "long"}, {"name": "url", "type": ["null", "string"], "default": None}],
+        [{"name": "id", "type": ["null", "double"]}, {"name": "url", "type": "string"}, {"name": "ip", "type": "int"}],
+        [{"name": "url", "type": "bytes"}, {"name": "tags", "type": NEWER_FIELDS["payload"], "default": {}}],
+        [{"name": "tags", "type": NEWER_FIELDS["payload"]}],
+        [{"name": "tags", "type": {"type": "map", "values": "long"}}],
+    ]
+    texts = [json.dumps({"type": "record", "name": "Click", "fields": fields}) for fields in versions]
+    registry = [{"schema_id": -no, "version_no": no, "schema_json": text} for no, text in enumerate(texts)]
+    report = backward_compatibility(frame(spark, registry, SCHEMA_VERSION))
+    breaking = [fields for _, fields in rows_of(report, "version_no", "breaking_fields")]
+    assert breaking == [None, None, "url,ip", None, None, "tags"]
+
+    schemas = [java_avro.Schema.Parser().parse(text) for text in texts]
+    verdicts = map(java_avro.SchemaCompatibility.checkReaderWriterCompatibility, schemas[1:], schemas)
+    assert [verdict.getType().name() == "COMPATIBLE" for verdict in verdicts] == [it is None for it in breaking[1:]]
+
+
+def test_the_version_audit_lists_unused_and_unregistered_schemas(spark, encode, tmp_path):
+    sent = [(1, encode(event(), 1)), (1, b""), (99, b""), (None, None)]
+    messages = [message(value, schema_id=schema_id) for schema_id, value in sent]
+    data_dir = write_tables(tmp_path, avro_messages=messages, schema_versions=REGISTRY[:2])
+    assert rows_of(schema_version_audit(spark, data_dir)) == [
+        (1, 1, None, 2, 1, START, START),
+        (2, 2, "page_url,payload", 0, 0, None, None),
+        (99, None, None, 1, 1, START, START),
+        (None, None, None, 1, 1, START, START),
+    ]

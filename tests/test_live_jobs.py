@@ -5,7 +5,8 @@ from pyspark.errors import SparkRuntimeException
 
 from clickflow.plans.products import product_counts_table
 from clickflow.serving.sessions import pages_of_session
-from clickflow.streaming import attribution, bots, carts, live_sessions, products, sessions
+from clickflow.sources.streams import route_location
+from clickflow.streaming import attribution, bots, carts, ingest, live_sessions, products, sessions
 from clickflow.streaming.runtime import StreamRun
 from tests.support import DAY, HOUR, MINUTE, SECOND, START, Feed, event, rows_of
 
@@ -40,6 +41,15 @@ def test_a_session_is_finished_by_event_time_once_and_with_its_pages_in_order(fe
     assert pages.select("step_no", "page_url").collect() == [(1, "/a"), (2, "/b")]
 
 
+def test_finished_sessions_are_forwarded_with_their_pages(feed, tmp_path):
+    onward = str(tmp_path / "onward")
+    feed.deliver([event(0, page_url="/a"), event(1500, "checkout")])
+    feed.run(sessions.sessionize, final=True, forward_to=onward)
+    finished, pages = (feed.spark.read.parquet(f"{route_location(onward, it)}/*") for it in ("sessions", "pages"))
+    assert rows_of(finished) == [("ann", START, "s1", 1, 2, True, 1, "/a")]
+    assert rows_of(pages, "user_id", "session_start_ts", "step_no", "page_url") == [("ann", START, 1, "/a")]
+
+
 def test_late_events_bridge_stored_sessions_and_count_once_however_often_they_are_merged(feed, tmp_path):
     late_events = [event(20 * MINUTE, "checkout", delay=2 * HOUR), event(-5 * HOUR, delay=7 * HOUR)]
     feed.deliver([event(0), event(40 * MINUTE), *late_events]).run(sessions.sessionize, final=True)
@@ -85,8 +95,18 @@ def test_a_fast_minute_condemns_its_first_events_and_a_straggler_is_still_routed
 
     feed.deliver([*burst[5:21], event(), passer_by(HOUR)]).deliver([burst[21], burst[0], event(30 * MINUTE)])
     feed.run(bots.split_bots, batch_limit=1)
-    assert rows_of(bots.human_events_table(feed.spark, feed.target).read(), "user_id") == [("ann",)] * 2
-    assert rows_of(bots.bot_events_table(feed.spark, feed.target).read(), "user_id", "route") == [("fast", "rate")] * 22
+    routes = rows_of(bots.read_routes(feed.spark, feed.target), "user_id", "route")
+    assert routes == [("ann", "human")] * 2 + [("fast", "rate")] * 22
+
+
+def test_counts_can_be_fed_through_the_copy_and_bot_filters(feed, tmp_path):
+    unique, split, counts = (str(tmp_path / name) for name in ("unique", "split", "counts"))
+    view, burst = event(sku="a"), [event(no, user_id="fast", sku="a") for no in range(21)]
+    for views, batch in enumerate([[view, view, *burst, passer_by(HOUR)], [view, event(sku="a")]], 1):
+        feed.deliver(batch).run(ingest.drop_redeliveries, forward_to=unique)
+        StreamRun(feed.spark, unique, split, feed.checkpoint).execute(bots.split_bots)
+        StreamRun(feed.spark, route_location(split, "human"), counts, feed.checkpoint).execute(products.count_products)
+        assert rows_of(product_counts_table(feed.spark, counts).current()) == [("a", START, views, 0, 0)]
 
 
 def test_a_view_that_arrives_after_its_checkout_takes_the_purchase_over(feed):
@@ -118,7 +138,7 @@ def test_the_audit_passes_only_once_the_dead_letters_are_merged(feed, tmp_path):
         products.audited_product_counts(feed.spark, feed.target, feed.source).collect()
 
     for _ in range(2):
-        StreamRun(feed.spark, dead_letters, feed.target, feed.checkpoint).execute(products.reconcile_product_counts)
+        products.reconcile_product_counts(feed.spark, dead_letters, feed.target)
         audited = products.audited_product_counts(feed.spark, feed.target, feed.source)
         assert rows_of(audited, "page_views_count", "outcome") == [(1, "inserted"), (2, "updated")]
 

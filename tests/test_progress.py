@@ -19,16 +19,19 @@ def test_every_batch_is_logged_with_its_rows_and_a_watermark_that_no_wrong_clock
         assert all(row.duration_ms > 0 for row in batches)
 
 
-def test_five_minutes_of_slow_batches_fire_the_alert(spark, tmp_path):
+def test_lasting_slow_batches_and_backlogs_fire_their_alerts(spark, tmp_path):
     log = ProgressLog(spark, str(tmp_path))
     for batch_id in range(7):
-        for name, duration_ms in [("slow", 31 * SECOND), ("just in time", 30 * SECOND)]:
+        for name, duration_ms, lag in [("slow", 31 * SECOND, None), ("behind", 30 * SECOND, "100001")]:
             started = datetime.fromtimestamp((START + batch_id * MINUTE) / SECOND, timezone.utc).isoformat()
             report = {"id": name, "name": f"{name}@folder", "batchId": batch_id, "timestamp": started}
             durations = {"addBatch": 1, "triggerExecution": duration_ms}
-            log.record(json.dumps({**report, "durationMs": durations, "sources": [], "stateOperators": []}))
-    fired = rows_of(stream_alerts(spark, str(tmp_path)), "alert_name", "job_name", "fired_ms")
-    assert fired == [("SparkBatchDelay", "slow", START + 5 * MINUTE + 31 * SECOND)]
+            sources = [{"numInputRows": 1, "metrics": {"maxOffsetsBehindLatest": lag}}]
+            log.record(json.dumps({**report, "durationMs": durations, "sources": sources, "stateOperators": []}))
+    assert rows_of(stream_alerts(spark, str(tmp_path)), "alert_name", "job_name", "fired_ms") == [
+        ("HighConsumerLag", "behind", START + 2 * MINUTE + 30 * SECOND),
+        ("SparkBatchDelay", "slow", START + 5 * MINUTE + 31 * SECOND),
+    ]
 
 
 def test_freshness_adds_the_processing_time_to_each_counted_event_s_own_delay(spark, tmp_path):
