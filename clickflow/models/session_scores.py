@@ -1,19 +1,25 @@
 """Two classifiers of client sessions: will it buy, and is it a bot."""
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query
+from clickflow.catalog import batch_job, query
 from clickflow.functions.agents import declares_bot
 from clickflow.functions.fields import is_shared_user, is_type, sku
 from clickflow.operators.events import humans, session_timeline
 from clickflow.operators.timeline import position, previous
 from clickflow.rules import ADD_TO_CART, CHECKOUT, DEFAULT_CUTOFF_MS, PAGE_VIEW, SEARCH, SECOND_MS
+from clickflow.schemas import EVENT
 from clickflow.session import cut_lineage, work_dir
-from clickflow.sources.tables import read_events
+from clickflow.sources.tables import read_events, read_rows
 
 OPENING_EVENTS = 5
 
@@ -83,6 +89,18 @@ def score(examples: DataFrame, model: Transformer) -> DataFrame:
     return chances.select("session_id", "label", (1 - vector_to_array("probability")[0]).alias("score"))
 
 
+@batch_job
+def score_buyers(spark: SparkSession, events: str, model_path: str) -> DataFrame:
+    """Score new sessions with a model that ``purchase_propensity`` has saved."""
+    return score(opening_examples(humans(read_rows(spark, events, EVENT))), LogisticRegressionModel.load(model_path))
+
+
+@batch_job
+def score_bots(spark: SparkSession, events: str, model_path: str) -> DataFrame:
+    """Score new sessions with a model that ``behaviour_bot_classifier`` has saved."""
+    return score(behaviour_examples(read_rows(spark, events, EVENT)), RandomForestClassificationModel.load(model_path))
+
+
 @query
 def purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_CUTOFF_MS, model_path: str | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickflow.session import cut_lineage
 
 BROADCAST_BYTES_SETTING = "spark.clickflow.broadcast.maxBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024

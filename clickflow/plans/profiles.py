@@ -189,7 +189,7 @@ def session_multiget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def profile_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many requested profiles the store had each hour, and why it lacked the others, to judge their lifetime."""
+    """How many requested profiles the store had each hour, and why it lacked the others, to tune their lifetime."""
     return hit_rates(read_table(spark, data_dir, "lookup_requests"), read_table(spark, data_dir, "profile_writes"))
 
 

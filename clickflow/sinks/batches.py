@@ -9,16 +9,21 @@ from clickflow.sinks.snapshots import Token
 from clickflow.sinks.topics import kafka_records, producer_options
 from clickflow.sources.streams import ROUTE, Topic
 
+CONSOLE = "console"
 
-def forward(rows: DataFrame, location: str, token: Token) -> None:
-    """Send ``rows`` to a topic at least once, or to a folder exactly once. A column ``route`` splits them.
 
-    In a folder, a batch is a subfolder that appears whole, by a rename. A replay leaves it as it is.
-    """
+def forward(rows: DataFrame, location: str, token: Token) -> None:
+    """Send ``rows`` to a topic at least once, or to a folder exactly once. A column ``route`` splits them."""
     if topic := Topic.at(location):
         kafka_records(rows, topic).write.format("kafka").options(**producer_options(topic)).save()
-        return
+    elif location == CONSOLE:
+        rows.show(truncate=False)
+    else:
+        _add_to_folder(rows, location, token)
+
 
+def _add_to_folder(rows: DataFrame, location: str, token: Token) -> None:
+    """A batch is a subfolder that appears whole, by a rename. A replay leaves it as it is."""
     files, staging = Files(rows.sparkSession, location), f"{location}/_staging/{uuid.uuid4().hex}"
     is_routed = ROUTE in rows.columns
     rows.write.parquet(staging, partitionBy=ROUTE if is_routed else None)

@@ -5,18 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.functions.clock import nearest_date, wall_clock_ms
 from clickflow.operators.events import without_copies
 from clickflow.operators.runs import RunRule
+from clickflow.rules import DAY_MS
 from clickflow.session import cached
 from clickflow.sinks.live import LatestTable, LiveTable, Span
 from clickflow.sinks.snapshots import Token
 
 
 class EventLog(LiveTable):
-    """Events, each stored once."""
+    """Single events by date. With ``keep_days``, dates further behind the wall clock than that are forgotten."""
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str = "client_timestamp"):
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str = "client_timestamp", keep_days: int | None = None
+    ):
         super().__init__(spark, path, time_column)
+        self.keep_days = keep_days
+
+    def append(self, rows: DataFrame, token: Token | None = None) -> None:
+        if self.keep_days is not None and not self.has_applied(token):
+            self.expire(before=nearest_date(wall_clock_ms() - self.keep_days * DAY_MS))
+        super().append(rows, token)
 
     def admit(self, batch: DataFrame, token: Token) -> DataFrame:
         """Store and return the events of ``batch`` that the log has not seen.

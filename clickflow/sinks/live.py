@@ -20,7 +20,6 @@ from clickflow.operators.sizing import input_bytes
 from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
 
 WRITES_PER_TIER = 8
-READER_GRACE_SECONDS = 3600
 
 # A merge holds up its batch, so writes that add up to more than this stay as they are.
 MAX_MERGE_BYTES = 1024 * 1024 * 1024
@@ -109,7 +108,7 @@ class LiveTable(SnapshotTable):
         outlived = self._made_here & {self._snapshot_path(version - 1), *map(self.folder_path, replaced)}
         self._made_here -= outlived
         self._outlived.extend((now, path) for path in outlived)
-        while self._outlived and now - self._outlived[0][0] >= READER_GRACE_SECONDS:
+        while self._outlived and now - self._outlived[0][0] >= self.GRACE_SECONDS:
             self._files.remove_own(self._outlived.popleft()[1])
 
 

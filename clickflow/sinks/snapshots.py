@@ -12,6 +12,7 @@ stops before that leaves only folders that no snapshot names.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -71,12 +72,16 @@ class SnapshotTable:
     table takes one writer at a time. Readers never wait.
     """
 
+    # No snapshot or folder is removed sooner than this after it was replaced.
+    GRACE_SECONDS = 3600
+
     def __init__(self, spark: SparkSession, path: str, dated_by: Column | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.dated_by = dated_by
         self._files = Files(spark, self.path)
         self._head = Snapshot()
+        self._checked_at = float("-inf")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given snapshot, or the newest."""
@@ -175,13 +180,14 @@ class SnapshotTable:
         return f"{self.path}/_snapshots/{version}.json"
 
     def _newest_version(self) -> int:
-        """The folder is listed only when the table is opened; after that, later versions are probed for."""
-        version = self._head.version
-        if not self._files.exists(self._snapshot_path(version)):
+        """Later versions are probed for. Only after a pause, in which some may have gone, is the folder listed."""
+        version, now = self._head.version, time.monotonic()
+        if now - self._checked_at >= self.GRACE_SECONDS / 2:
             names = self._files.names(f"{self.path}/_snapshots")
             version = max((int(name.removesuffix(".json")) for name in names), default=0)
         while self._files.exists(self._snapshot_path(version + 1)):
             version += 1
+        self._checked_at = now
         return version
 
 

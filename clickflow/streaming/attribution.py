@@ -13,7 +13,6 @@ from clickflow.functions.fields import EVENT_ORDER, category, is_type, sku
 from clickflow.operators.timeline import Timeline, latest
 from clickflow.plans.products import with_window_end
 from clickflow.rules import ADD_TO_CART, CHECKOUT, HOUR_MS, PAGE_VIEW, SESSION_GAP_MS
-from clickflow.sinks.history import EventLog
 from clickflow.sinks.live import LatestTable, TotalsTable
 from clickflow.sinks.snapshots import Token
 from clickflow.streaming.event_time import live_events
@@ -23,7 +22,7 @@ from clickflow.streaming.runtime import StreamRun, run_over_events
 @stream_job
 def count_categories(run: StreamRun) -> None:
     """Keep hourly views and purchases per category, crediting a checkout to the category last browsed."""
-    log = EventLog(run.spark, f"{run.target}/category_log")
+    log = run.event_log(f"{run.target}/category_log")
     table = _category_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:
@@ -78,7 +77,7 @@ def read_category_counts(spark: SparkSession, target: str) -> DataFrame:
 def match_views_to_carts(run: StreamRun) -> None:
     """Match each cart addition with the last view of that product in the 30 minutes up to it."""
     key = ["session_id", "product_id"]
-    log = EventLog(run.spark, f"{run.target}/product_log")
+    log = run.event_log(f"{run.target}/product_log")
     table = cart_matches_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:

@@ -12,7 +12,6 @@ from clickflow.operators.sizing import as_lookup
 from clickflow.rules import MAX_HUMAN_EVENTS_PER_MINUTE, MINUTE_MS
 from clickflow.schemas import EVENT
 from clickflow.sinks.batches import forward
-from clickflow.sinks.history import EventLog
 from clickflow.sinks.live import LiveTable, Span
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import ROUTE
@@ -30,7 +29,7 @@ def split_bots(run: StreamRun, max_events_per_minute: int = MAX_HUMAN_EVENTS_PER
     first events too, so events wait until their minute has closed. One that the source delivers after that
     is routed at once, by the minute's count up to then.
     """
-    arrivals = EventLog(run.spark, f"{run.checkpoint}/arrivals", "server_timestamp")
+    arrivals = run.event_log(f"{run.checkpoint}/arrivals", "server_timestamp")
     closings = LiveTable(run.spark, f"{run.checkpoint}/closed_minutes")
 
     def release(batch: DataFrame, token: Token) -> None:

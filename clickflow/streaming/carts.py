@@ -42,7 +42,7 @@ def signal_abandoned_carts(run: StreamRun) -> None:
     """
     last_event = Measure(F.struct(*EVENT_ORDER, "event_type", "user_id", "sku"), F.max)
     rule = RunRule("session_id", SESSION_GAP_MS, {"last_checkout": last_of_type(CHECKOUT), "last_event": last_event})
-    cart_log = LiveTable(run.spark, f"{run.target}/cart_log", "client_timestamp")
+    cart_log = run.event_log(f"{run.target}/cart_log")
     signals = abandoned_carts_table(run.spark, run.target)
 
     def publish(closed: DataFrame, token: Token) -> None:

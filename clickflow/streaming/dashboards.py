@@ -16,7 +16,6 @@ from clickflow.plans.quality import quality_counts
 from clickflow.plans.stock import added_units, stock_burn, units_per_minute
 from clickflow.rules import CHECKOUT, HOUR_MS, LATENCY_QUANTILES, LOOKUP_TARGET_MS, MINUTE_MS
 from clickflow.schemas import GEO_BLOCK, LOOKUP_REQUEST
-from clickflow.sinks.history import EventLog
 from clickflow.sinks.live import Totals, TotalsTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.tables import read_rows, read_table, table_path
@@ -59,7 +58,7 @@ def read_conversion(spark: SparkSession, target: str) -> DataFrame:
 @stream_job
 def track_gmv(run: StreamRun) -> None:
     """Keep the gross merchandise value of every minute, counting each checkout once."""
-    seen = EventLog(run.spark, f"{run.target}/checkouts")
+    seen = run.event_log(f"{run.target}/checkouts")
     table = _gmv_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:
@@ -88,7 +87,7 @@ def read_gmv(spark: SparkSession, target: str) -> DataFrame:
 @stream_job
 def track_stock(run: StreamRun) -> None:
     """Keep the units that go into carts per product and minute, counting each addition once."""
-    seen = EventLog(run.spark, f"{run.target}/additions")
+    seen = run.event_log(f"{run.target}/additions")
     table = _units_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:

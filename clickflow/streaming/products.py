@@ -18,21 +18,14 @@ from clickflow.plans.products import (
 )
 from clickflow.schemas import ENRICHED_EVENT, EVENT
 from clickflow.session import work_dir
+from clickflow.sinks.batches import CONSOLE
 from clickflow.sinks.live import LatestTable, LiveTable, TotalsTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import Topic
 from clickflow.sources.tables import read_rows, table_path
 from clickflow.streaming.event_time import EVENT_TIME, distinct_closing_events, live_events, with_event_time
 from clickflow.streaming.ingest import enrich_messages
-from clickflow.streaming.runtime import (
-    CONSOLE,
-    BatchHandler,
-    StreamRun,
-    after_computing,
-    new_run,
-    run_over,
-    run_over_events,
-)
+from clickflow.streaming.runtime import BatchHandler, StreamRun, after_computing, new_run, run_over, run_over_events
 
 
 @stream_job

@@ -15,7 +15,7 @@ from clickflow.plans.features import EXPIRING_GAP_MS, expiry, last_run, profile_
 from clickflow.plans.profiles import WRITE_ORDER, last_writes
 from clickflow.rules import ADD_TO_CART, CHECKOUT, SEARCH
 from clickflow.schemas import PROFILE_WRITE
-from clickflow.sinks.history import EventLog, RunTable
+from clickflow.sinks.history import RunTable
 from clickflow.sinks.live import LatestTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.tables import read_events
@@ -28,7 +28,7 @@ from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
 def keep_session_profiles(run: StreamRun) -> None:
     """Keep the user, activity, purchase flag and category affinity of every client session."""
     rule = profile_rule()
-    log = EventLog(run.spark, f"{run.target}/profile_log")
+    log = run.event_log(f"{run.target}/profile_log")
     runs = RunTable(run.spark, f"{run.target}/profile_runs", rule)
     table = profiles_table(run.spark, run.target)
 
@@ -50,7 +50,7 @@ def keep_session_features(run: StreamRun) -> None:
         "last_checkout": last_of_type(CHECKOUT),
     }
     rule = RunRule("session_id", EXPIRING_GAP_MS, measures)
-    log = EventLog(run.spark, f"{run.target}/feature_log")
+    log = run.event_log(f"{run.target}/feature_log")
     runs = RunTable(run.spark, f"{run.target}/feature_runs", rule)
     table = features_table(run.spark, run.target)
 

@@ -18,7 +18,9 @@ from clickflow.operators.sizing import tasks_to_spread_over
 from clickflow.rules import MINUTE_MS
 from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, JSON_TABLES, MESSAGE
 from clickflow.session import cached, using_settings, work_dir
+from clickflow.sinks.batches import CONSOLE
 from clickflow.sinks.files import Files
+from clickflow.sinks.history import EventLog
 from clickflow.sinks.snapshots import Token
 from clickflow.sinks.topics import kafka_records, producer_options
 from clickflow.sources import streams
@@ -42,8 +44,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50000",
 }
 
-CONSOLE = "console"
-
 _POLL_SECONDS = 0.01
 
 
@@ -59,6 +59,7 @@ class StreamRun:
     parse_tasks: spread each batch over so many tasks, for JSON that lands in too few files to keep all cores busy.
     source_format: what files hold: Parquet of typed 'rows', Parquet of JSON 'messages', or JSON 'lines'.
     max_disorder_ms: how far the source may stray from arrival order, for jobs that close windows.
+    keep_log_days: how long a job remembers single events; it must outlast any redelivery and any session.
     final: no more input will ever come, so every window that is still open is closed at the end.
     """
 
@@ -71,6 +72,7 @@ class StreamRun:
     parse_tasks: int | None = None
     source_format: Literal["rows", "messages", "lines"] = "rows"
     max_disorder_ms: int = MINUTE_MS
+    keep_log_days: int | None = None
     final: bool = False
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
@@ -96,6 +98,9 @@ class StreamRun:
         events = self.rows(EVENT)
         return events.where(has_fields(ESSENTIAL_FIELDS)) if self._is_json else events
 
+    def event_log(self, path: str, time_column: str = "client_timestamp") -> EventLog:
+        return EventLog(self.spark, path, time_column, self.keep_log_days)
+
     def end_marks(self) -> DataFrame:
         """A stream that stays empty until a final run has read all input, and then gives one row."""
         Files(self.spark, self.checkpoint).make_folder(self._end_folder)

@@ -13,7 +13,7 @@ from clickflow.plans.sessions import activity_measures, opening_session_id, sess
 from clickflow.rules import SESSION_GAP_MS
 from clickflow.schemas import ESSENTIAL_FIELDS
 from clickflow.sinks.batches import forward
-from clickflow.sinks.history import EventLog, RunTable
+from clickflow.sinks.history import RunTable
 from clickflow.sinks.live import LiveTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import route_location
@@ -58,7 +58,7 @@ def sessionize(run: StreamRun, forward_to: str | None = None) -> None:
     With ``forward_to``, a topic or a folder, finished sessions also go to its routes 'sessions' and 'pages'.
     """
     rule = _session_rule()
-    log = LiveTable(run.spark, f"{run.target}/session_log", "client_timestamp")
+    log = run.event_log(f"{run.target}/session_log")
     steps = session_steps_table(run.spark, run.target)
     finished = finished_sessions_table(run.spark, run.target)
     table = sessions_table(run.spark, run.target)
@@ -99,8 +99,11 @@ def store_sessions(table: RunTable, sessions: DataFrame, token: Token) -> None:
 
 @stream_job
 def repair_sessions(run: StreamRun) -> None:
-    """Merge dead letters into the stored sessions, which they can extend, bridge or add to."""
-    merged = EventLog(run.spark, f"{run.target}/merged_late_events", "server_timestamp")
+    """Merge dead letters into the stored sessions, which they can extend, bridge or add to.
+
+    This job and ``sessionize`` both read sessions in order to rewrite them, so they must take turns.
+    """
+    merged = run.event_log(f"{run.target}/merged_late_events", "server_timestamp")
     table = sessions_table(run.spark, run.target)
 
     def merge_batch(batch: DataFrame, token: Token) -> None:

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
 from clickflow.models.demand import demand_forecast
 from clickflow.models.recommendations import product_recommendations
@@ -13,12 +12,12 @@ from clickflow.models.segments import session_segments
 from clickflow.models.session_scores import (
     behaviour_bot_classifier,
     behaviour_examples,
-    opening_examples,
     purchase_propensity,
-    score,
+    score_bots,
+    score_buyers,
 )
 from clickflow.rules import DEFAULT_CUTOFF_MS
-from tests.support import HOUR, SECOND, event, frame, human_sessions, is_bot, rows_of, sku_of, table_rows
+from tests.support import HOUR, SECOND, Feed, event, frame, human_sessions, is_bot, rows_of, sku_of, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +44,18 @@ def test_purchase_propensity_is_accurate_and_calibrated_and_sees_five_events_onl
     opening = ["page_view", "search", "page_view", "add_to_cart", "page_view"]
     sessions = {"buys": [*opening, "add_to_cart", "checkout"], "leaves": opening, "too short": opening[:4]}
     events = [event(no * SECOND, kind, session_id=name) for name in sessions for no, kind in enumerate(sessions[name])]
-    buys, leaves = rows_of(score(opening_examples(frame(spark, events)), LogisticRegressionModel.load(model_path)))
+    buys, leaves = rows_of(score_buyers(spark, Feed(spark, tmp_path).deliver(events).source, model_path))
     assert (buys, leaves) == (("buys", True, buys[2]), ("leaves", False, buys[2]))
 
 
-def test_the_bot_classifier_recognizes_declared_bots_by_behaviour(spark, sample_dir):
-    assert area_under_curve(behaviour_bot_classifier(spark, sample_dir).collect()) >= 0.8
+def test_the_bot_classifier_recognizes_declared_bots_and_one_in_disguise(spark, sample_dir, tmp_path):
+    model_path = str(tmp_path / "model")
+    rows = behaviour_bot_classifier(spark, sample_dir, model_path=model_path).collect()
+    assert area_under_curve(rows) >= 0.8
+
+    crawl = Feed(spark, tmp_path).deliver(event(no * 50, sku=f"p{no}") for no in range(40))
+    ((_, declared, chance),) = rows_of(score_bots(spark, crawl.source, model_path))
+    assert not declared and chance > np.quantile([row.score for row in rows], 0.9)
 
 
 def test_bot_features_ignore_agent_address_and_ids(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.sinks import live
+from clickflow.sinks import history, live
 from clickflow.sinks.history import EventLog
 from clickflow.sinks.live import LatestTable, LiveTable, Span, TotalsTable
 from clickflow.sinks.snapshots import SnapshotTable, Token
@@ -91,7 +91,7 @@ def test_the_newest_row_wins_and_a_deleted_one_stays_away(spark, tmp_path, early
 
 
 def test_a_run_removes_only_the_outlived_files_that_it_made_itself(spark, tmp_path, early_merges, monkeypatch):
-    monkeypatch.setattr(live, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(SnapshotTable, "GRACE_SECONDS", 0)
     earlier_run, this_run, idle_reader = (LiveTable(spark, tmp_path) for _ in range(3))
     earlier_run.append(values(spark, ("earlier", 0)))
     kept = {earlier_run.folder_path(folder) for folder in earlier_run.snapshot().folders}
@@ -106,6 +106,14 @@ def test_a_run_removes_only_the_outlived_files_that_it_made_itself(spark, tmp_pa
     assert idle_reader.read().count() == 4
 
 
+def test_a_writer_that_was_idle_finds_the_newest_snapshot_beyond_the_removed_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SnapshotTable, "GRACE_SECONDS", 0)
+    idle, busy = LiveTable(spark, tmp_path), LiveTable(spark, tmp_path)
+    for no, writer in enumerate([idle, busy, busy, idle]):
+        writer.append(values(spark, ("a", no)))
+    assert rows_of(LiveTable(spark, tmp_path).read(), "value") == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_span_opens_only_the_files_of_its_dates(spark, tmp_path):
     table = LiveTable(spark, tmp_path, "value")
     table.append(values(spark, ("before", START - 1), ("first", START), ("last", START + 5), ("after", START + DAY)))
@@ -128,3 +136,11 @@ def test_the_event_log_knows_a_copy_however_late_it_comes(spark, tmp_path):
     for no, (batch, admitted) in enumerate(steps):
         fresh = EventLog(spark, tmp_path).admit(frame(spark, batch), Token("job", no))
         assert [row.asDict() for row in fresh.collect()] == admitted
+
+
+def test_an_event_log_forgets_the_dates_that_it_need_not_keep(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "wall_clock_ms", lambda: START + 3 * DAY)
+    log = EventLog(spark, tmp_path, keep_days=3)
+    log.admit(frame(spark, [event(-1), event(0)]), Token("job", 0))
+    log.admit(frame(spark, [event(3 * DAY)]), Token("job", 1))
+    assert rows_of(log.read(), "client_timestamp") == [(START,), (START + 3 * DAY,)]
