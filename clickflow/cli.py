@@ -68,10 +68,9 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
-        if parameter.default is parameter.empty:
-            option = {"required": True}
-        else:
-            option = {"default": parameter.default, "help": "default: %(default)s"}
+        option = {"required": parameter.default is parameter.empty}
+        if not option["required"] and parameter.default is not None:
+            option |= {"default": parameter.default, "help": "default: %(default)s"}
         origin, members = typing.get_origin(parameter.annotation), typing.get_args(parameter.annotation)
         if parameter.annotation is bool:
             option["action"] = argparse.BooleanOptionalAction

@@ -29,6 +29,8 @@ from clickflow.streaming.runtime import StreamRun, new_run
 
 _logger = logging.getLogger(__name__)
 
+_LISTENER_WAIT_SECONDS = 30
+
 # The parts of Spark's progress report that the log is read for.
 _REPORT_SCHEMA = """
     id string, name string, batchId long, timestamp timestamp,
@@ -46,19 +48,22 @@ class ProgressLog(StreamingQueryListener):
         self._folder = folder
         self._files = Files(spark, folder)
         self._files.make_folder(folder)
-        self._lock = threading.Lock()
+        self._ended: dict[str, threading.Event] = {}
 
     def record(self, report_json: str) -> None:
         report = json.loads(report_json)
         if "addBatch" not in report["durationMs"]:
             return
         batch_id = report["batchId"]
-        with self._lock:
-            is_new = self._files.create_text(f"{self._folder}/{report['id']}-{batch_id}.json", report_json)
+        self._files.create_text(f"{self._folder}/{report['id']}-{batch_id}.json", report_json)
         dropped = sum(operator["numRowsDroppedByWatermark"] for operator in report["stateOperators"])
-        if is_new and dropped:
+        if dropped:
             _logger.warning("%s, batch %d: %d rows fell behind the watermark", report["name"], batch_id, dropped)
 
+    def await_end(self, run_id: str) -> None:
+        """Listeners are told with a delay, but in order: a stream's end comes after all of its reports."""
+        self._end_of(run_id).wait(_LISTENER_WAIT_SECONDS)
+
     def onQueryStarted(self, event) -> None:
         _logger.info("%s started", event.name)
 
@@ -68,21 +73,23 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         if event.exception:
             _logger.error("query %s failed: %s", event.id, event.exception)
+        self._end_of(str(event.runId)).set()
+
+    def _end_of(self, run_id: str) -> threading.Event:
+        return self._ended.setdefault(run_id, threading.Event())
 
 
 @contextmanager
 def logging_progress(run: StreamRun, folder: str) -> Iterator[None]:
-    """Log the batches of all streams during a ``with`` block."""
+    """Log the batches of all streams during a ``with`` block, within which those of ``run`` start and stop."""
     log = ProgressLog(run.spark, folder)
     run.spark.streams.addListener(log)
     try:
         yield
     finally:
-        run.spark.streams.removeListener(log)
-        # Listeners are told with a delay, so the last reports are fetched directly.
         for started in run.queries:
-            for report in started.recentProgress:
-                log.record(report.json)
+            log.await_end(started.runId)
+        run.spark.streams.removeListener(log)
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
