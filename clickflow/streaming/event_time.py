@@ -57,15 +57,6 @@ def closing_events(run: StreamRun, events: DataFrame, kept: Column | bool = True
     return with_event_time(events, run.max_disorder_ms, run.end_marks(), kept)
 
 
-def distinct_closing_events(run: StreamRun, events: DataFrame) -> DataFrame:
-    """The same with each event once, at the price of a state entry per event.
-
-    An id leaves the state when the watermark passes its event. A copy that comes later still has the time
-    of its original, so it is behind the watermark and dropped as well.
-    """
-    return closing_events(run, events).dropDuplicates(["event_id", EVENT_TIME])
-
-
 def gap_window(gap_ms: int) -> Column:
     """Session windows that a pause of exactly ``gap_ms`` separates; Spark's own would join at that length."""
     return F.session_window(EVENT_TIME, f"{gap_ms * 1000 - 1} microseconds")

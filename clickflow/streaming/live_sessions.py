@@ -18,7 +18,7 @@ from clickflow.sinks.live import LatestTable, LiveTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.tables import read_events
 from clickflow.streaming import session_state
-from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, distinct_closing_events
+from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, closing_events
 from clickflow.streaming.runtime import StreamRun, after_computing, run_over_events
 
 # When a whole table is played in one batch, this much of it makes a group of a few dozen users.
@@ -40,16 +40,22 @@ def follow_sessions(run: StreamRun, user_groups: int = 2**20) -> None:
         newest = top_per_group(updates.written_by(token), ["user_id"], [F.desc("last_activity_ts")], 1)
         latest.upsert(newest.drop("place", "batch_id"), token)
 
-    events = distinct_closing_events(run, on_time(humans(run.events())))
-    run.each_batch("follow_sessions", _session_updates(events, user_groups), after_computing(publish))
+    run.each_batch("follow_sessions", _session_updates(_distinct_events(run), user_groups), after_computing(publish))
+
+
+def _distinct_events(run: StreamRun) -> DataFrame:
+    """An id leaves the state when the watermark passes its event; a later copy is then behind the watermark."""
+    is_checkout = is_type(CHECKOUT).alias("is_checkout")
+    narrow = on_time(humans(run.events())).select("user_id", *EVENT_ORDER, "server_timestamp", "page_url", is_checkout)
+    thinned = narrow.mapInArrow(session_state.first_copies, narrow.schema)
+    return closing_events(run, thinned).dropDuplicates(["event_id", EVENT_TIME])
 
 
 def _session_updates(events: DataFrame, user_groups: int) -> DataFrame:
     """Spark converts each column to and from pandas once per group, so visits travel as one JSON column."""
-    narrow = events.select("user_id", *EVENT_ORDER, "page_url", is_type(CHECKOUT).alias("is_checkout"))
     # Timeouts need an event-time column. Plain microseconds convert eight times faster than a timestamp.
     end_of_visit = F.unix_micros(as_timestamp("last_ts"))
-    visits = narrow.mapInArrow(session_state.summarize_visits, session_state.VISIT_SCHEMA).select(
+    visits = events.drop(EVENT_TIME).mapInArrow(session_state.summarize_visits, session_state.VISIT_SCHEMA).select(
         F.pmod(F.xxhash64("user_id"), F.lit(user_groups)).alias("user_group"),
         encode(session_state.Visit._fields).alias("visit"),
         end_of_visit.alias(EVENT_TIME, metadata=events.schema[EVENT_TIME].metadata),

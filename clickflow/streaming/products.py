@@ -1,6 +1,6 @@
 """Live product counts and rankings, and the offline merge of the events that missed them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.catalog import batch_job, lookup, query, stream_job
@@ -23,7 +23,7 @@ from clickflow.sinks.live import LatestTable, LiveTable, TotalsTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import Topic
 from clickflow.sources.tables import read_rows, table_path
-from clickflow.streaming.event_time import EVENT_TIME, distinct_closing_events, live_events, with_event_time
+from clickflow.streaming.event_time import EVENT_TIME, closing_events, live_events, with_event_time
 from clickflow.streaming.ingest import enrich_messages
 from clickflow.streaming.runtime import BatchHandler, StreamRun, after_computing, new_run, run_over, run_over_events
 
@@ -43,12 +43,14 @@ def count_products(run: StreamRun, salted: bool = False, dead_letters: str | Non
 
 @stream_job
 def follow_product_minutes(run: StreamRun) -> None:
-    """Give the running totals of each product's open minutes whenever they change, counting each event once.
+    """Give the running totals of each product's open minutes whenever they change.
 
+    A redelivered row counts again while its minute is open, and is dropped once the watermark has closed it.
     A folder keeps the latest totals of every minute. A topic gets each change keyed by product and minute,
     so that compacting it leaves the same.
     """
-    name, changes = "follow_product_minutes", _minute_windows(run)
+    minutes = live_events(run).groupBy(sku().alias("product_id"), F.window(EVENT_TIME, "1 minute"))
+    name, changes = "follow_product_minutes", _window_counts(minutes)
     if Topic.at(run.target):
         run.publish(name, as_messages(changes, encode(PRODUCT_KEY)), output_mode="update")
     elif run.target == CONSOLE:
@@ -59,17 +61,21 @@ def follow_product_minutes(run: StreamRun) -> None:
 
 @stream_job
 def publish_product_minutes(run: StreamRun) -> None:
-    """Publish each product's minute once, when the watermark has closed it, for consumers that take no updates."""
+    """Publish each product's minute once, when the watermark has closed it, for consumers that take no updates.
+
+    Each event counts once. Copies are removed by a first aggregation, which unlike ``dropDuplicates``
+    collapses them before the shuffle.
+    """
+    events = closing_events(run, on_time(humans(run.events())))
+    by_event = events.groupBy(sku().alias("product_id"), F.window(EVENT_TIME, "1 minute"), "event_type", "event_id")
+    closed = _window_counts(by_event.count().groupBy("product_id", "window"))
     table = closed_minutes_table(run.spark, run.target)
-    run.each_batch("publish_product_minutes", _minute_windows(run), after_computing(table.append))
+    run.each_batch("publish_product_minutes", closed, after_computing(table.append))
 
 
-def _minute_windows(run: StreamRun) -> DataFrame:
-    """Counts in Spark's state store. A redelivery is dropped, by its id or by the watermark."""
-    events = distinct_closing_events(run, on_time(humans(run.events())).withColumn("product_id", sku()))
-    minutes = events.groupBy("product_id", F.window(EVENT_TIME, "1 minute")).agg(*funnel_counts())
+def _window_counts(minutes: GroupedData) -> DataFrame:
     bounds = (F.unix_millis(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-    return minutes.select("product_id", *bounds, *FUNNEL_COUNTERS)
+    return minutes.agg(*funnel_counts()).select("product_id", *bounds, *FUNNEL_COUNTERS)
 
 
 def open_minutes_table(spark: SparkSession, target: str) -> LatestTable:
@@ -149,7 +155,7 @@ def product_aggregation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def product_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last published running totals of every product minute, with redeliveries removed."""
+    """The last published running totals of every product minute."""
     return open_minutes_table(spark, run_over_events(follow_product_minutes, spark, data_dir)).current()
 
 

@@ -24,7 +24,7 @@ from clickflow.sinks.snapshots import Token
 from clickflow.sources.replay import Replay
 from clickflow.sources.tables import read_events
 from clickflow.streaming.event_time import live_events
-from clickflow.streaming.products import count_products, merge_counts, publish_product_minutes
+from clickflow.streaming.products import count_products, follow_product_minutes, merge_counts
 from clickflow.streaming.runtime import StreamRun, new_run
 
 _logger = logging.getLogger(__name__)
@@ -167,7 +167,7 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark, input rows, dropped rows and duration of each batch while the events are replayed day by day."""
     replay, run = _daily_replay(spark, data_dir)
     folder = f"{run.target}/progress"
-    with logging_progress(run, folder), run.running(count_products, publish_product_minutes):
+    with logging_progress(run, folder), run.running(count_products, follow_product_minutes):
         for _ in replay.releases():
             run.catch_up()
     return read_progress(spark, folder)

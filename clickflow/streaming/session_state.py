@@ -1,4 +1,4 @@
-"""The two steps of the live session job that run inside Python tasks.
+"""The steps of the live session job that run inside Python tasks.
 
 This module imports nothing of the package that a task needs, and travels with the query, so executors do
 not need the package installed.
@@ -41,6 +41,12 @@ class Visit(NamedTuple):
     page_url: str | None
 
 
+def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch, so that a flood of one event does not cross the shuffle to one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+
 def summarize_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold each batch of events into visits before the shuffle, so that a hot user crosses it as a few rows."""
     for batch in batches:

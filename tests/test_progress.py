@@ -4,21 +4,41 @@ import json
 from datetime import datetime, timezone
 
 from clickflow.serving.operations import stream_alerts
-from clickflow.streaming.progress import ProgressLog, end_to_end_freshness, stream_progress_log
-from tests.support import DAY, HOUR, MINUTE, SECOND, START, event, rows_of, write_tables
+from clickflow.streaming.products import follow_product_minutes, open_minutes_table
+from clickflow.streaming.progress import (
+    ProgressLog,
+    end_to_end_freshness,
+    logging_progress,
+    read_progress,
+    stream_progress_log,
+)
+from clickflow.streaming.runtime import StreamRun
+from tests.support import DAY, HOUR, MINUTE, SECOND, START, Feed, event, rows_of, write_tables
 
 
 def test_every_batch_is_logged_with_its_rows_and_a_watermark_that_no_wrong_clock_moves(spark, tmp_path):
     events = [event(0, delay=0), event(365 * DAY, delay=HOUR - 365 * DAY), event(DAY), event(2 * DAY)]
     log = stream_progress_log(spark, write_tables(tmp_path / "tables", shop_events=events)).where("input_rows > 0")
     behind = 6 * MINUTE + 1
-    for job_name in ("count_products", "publish_product_minutes"):
+    for job_name in ("count_products", "follow_product_minutes"):
         batches = log.where(log.job_name == job_name).orderBy("batch_id").collect()
         assert [row.watermark for row in batches] == [None, START + HOUR - behind, START + DAY - behind]
         assert [(row.input_rows, row.dropped_rows) for row in batches] == [(2, 0), (1, 0), (1, 0)]
         assert all(row.duration_ms > 0 for row in batches)
 
 
+def test_a_redelivery_behind_the_watermark_is_dropped_logged_and_warned_of(spark, tmp_path, caplog):
+    view, feed, log = event(sku="a"), Feed(spark, tmp_path), str(tmp_path / "log")
+    feed.deliver([view, view, event(HOUR)]).run(follow_product_minutes)
+    run = StreamRun(spark, feed.deliver([view]).source, feed.target, feed.checkpoint)
+    with logging_progress(run, log):
+        run.execute(follow_product_minutes)
+
+    assert rows_of(open_minutes_table(spark, feed.target).current(), "product_id", "page_views_count")[0] == ("a", 2)
+    assert rows_of(read_progress(spark, log).where("batch_id > 1"), "input_rows", "dropped_rows") == [(1, 1)]
+    assert "1 rows fell behind the watermark" in caplog.text
+
+
 def test_lasting_slow_batches_and_backlogs_fire_their_alerts(spark, tmp_path):
     log = ProgressLog(spark, str(tmp_path))
     for batch_id in range(7):

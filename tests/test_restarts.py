@@ -38,6 +38,7 @@ class Case(NamedTuple):
     table: str = "shop_events"
     closes_windows: bool = False
     options: dict = {}
+    drops_late_copies: bool = False
 
 
 def current(table):
@@ -73,7 +74,7 @@ def cases(data_dir="", now_ms=0):
             products.publish_product_minutes, appended(products.closed_minutes_table), **closing
         ),
         "product_updates_stream": Case(
-            products.follow_product_minutes, current(products.open_minutes_table), **closing
+            products.follow_product_minutes, current(products.open_minutes_table), **closing, drops_late_copies=True
         ),
         "session_profile_stream": Case(profiles.keep_session_profiles, at_the_end(profiles.read_profiles)),
         "session_features_stream": Case(profiles.keep_session_features, current(profiles.features_table)),
@@ -117,11 +118,12 @@ def unreliable_targets():
         yield targets
 
 
-def in_arrival_order(events):
-    """First copies by the collector's clock, and each further copy at any later place."""
+def in_arrival_order(events, prompt_copies):
+    """First copies by the collector's clock, and each further copy at once or at any later place."""
     random, seen, timed = Random(1), set(), []
     for place, row in enumerate(sorted(events, key=lambda it: it["server_timestamp"])):
-        timed.append((random.uniform(place, len(events)) if row["event_id"] in seen else place, row))
+        is_delayed = row["event_id"] in seen and not prompt_copies
+        timed.append((random.uniform(place, len(events)) if is_delayed else place, row))
         seen.add(row["event_id"])
     return [row for _, row in sorted(timed, key=lambda it: it[0])]
 
@@ -152,8 +154,8 @@ def test_pieces_and_crashes_do_not_change_the_result(
     def check(name):
         case, session = cases(odd_dir, now_ms)[name], spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", "2")
-        rows = odd_tables[case.table]
-        rows = in_arrival_order(rows) if case.closes_windows else Random(1).sample(rows, len(rows))
+        rows = Random(1).sample(odd_tables[case.table], len(odd_tables[case.table]))
+        rows = in_arrival_order(rows, prompt_copies=case.drops_late_copies) if case.closes_windows else rows
         first, second, third = (rows[len(rows) * no // PIECES : len(rows) * (no + 1) // PIECES] for no in range(PIECES))
         feed = Feed(session, tmp_path_factory.mktemp(name), TABLES[case.table])
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickflow.rules import SESSION_GAP_MS
-from clickflow.streaming.session_state import Visit, merge_visits, summarize_visits
+from clickflow.streaming.session_state import Visit, first_copies, merge_visits, summarize_visits
 
 MOMENTS = st.builds(lambda halves, off: halves * SESSION_GAP_MS // 2 + off, st.integers(0, 10), st.integers(-1, 1))
 EVENTS = st.fixed_dictionaries(
@@ -38,3 +38,9 @@ def test_sessions_do_not_depend_on_how_events_fall_into_batches(drawn):
     batches = [pa.RecordBatch.from_pylist([row for row in events if row["batch"] == no]) for no in range(3)]
     visits = [Visit(**row) for batch in summarize_visits(batches) for row in batch.to_pylist()]
     assert [(*session[:5], session.page_url) for session in merge_visits(visits)] == sessions_by_scanning(events)
+
+
+def test_each_batch_keeps_the_first_copy_of_every_event():
+    batch = pa.record_batch({"event_id": ["b", "b", "B", "b", "a", "B"], "place": range(6)})
+    thinned = first_copies([batch, batch.slice(0, 0), batch.slice(3)])
+    assert [it["place"].to_pylist() for it in thinned] == [[0, 2, 4], [], [3, 4, 5]]
