@@ -18,6 +18,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
+def useful_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if that still gives one to every core and every split."""
+    spark = rows.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_SPLIT_BYTES)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), enough)
+
+
 def tasks_to_spread_over(rows: DataFrame) -> int | None:
     """How many tasks should share costly per-row work, if the input is too small to be read by that many."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

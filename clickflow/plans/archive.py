@@ -13,7 +13,7 @@ from clickflow.functions.fields import sku
 from clickflow.operators.events import humans, without_copies
 from clickflow.operators.messages import decode, has_fields
 from clickflow.operators.ranking import top_per_group
-from clickflow.operators.sizing import as_lookup
+from clickflow.operators.sizing import as_lookup, spread
 from clickflow.plans.products import product_counts, product_counts_table
 from clickflow.schemas import ESSENTIAL_FIELDS, EVENT, MESSAGE
 from clickflow.session import cut_lineage, work_dir
@@ -220,7 +220,7 @@ def archive_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after a replayed stretch of the raw topic has been merged into it."""
     archive = new_archive(spark, without_copies(read_events(spark, data_dir)))
     unusable = SnapshotTable(spark, work_dir(spark, "unusable_messages"))
-    merge_messages(read_table(spark, data_dir, "topic_messages"), archive, unusable)
+    merge_messages(spread(read_table(spark, data_dir, "topic_messages")), archive, unusable)
     origin = F.coalesce("origin", F.lit("archive")).alias("origin")
     return archive.read().select("event_id", origin, "user_id", "event_type", "client_timestamp", sku().alias("sku"))
 

@@ -45,9 +45,9 @@ def with_event_time(
 
 
 def live_events(run: StreamRun) -> DataFrame:
-    """Human, on-time events for jobs that merge into tables.
+    """Human, on-time events under the watermark.
 
-    Their watermark tells the progress log which windows are complete; it never drops a row.
+    In a job that merges into tables it drops no row, and only tells the progress log which windows are complete.
     """
     return with_event_time(on_time(humans(run.events())), run.max_disorder_ms)
 
