@@ -1,9 +1,11 @@
 """Size checks that decide between a cheap plan for little data and a safe plan for any amount."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.session import cut_lineage
+from clickflow.session import cut_lineage, using_settings
 
 BROADCAST_BYTES_SETTING = "spark.clickflow.broadcast.maxBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -18,11 +20,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
-def useful_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if that still gives one to every core and every split."""
-    spark = rows.sparkSession
+def partitions_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, use no more shuffle partitions than there are cores or splits of ``rows``.
+
+    Spark coalesces the partitions of a batch query by itself, but not those of a stream's state.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
     enough = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_SPLIT_BYTES)
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), enough)
+    return using_settings(spark, {setting: str(min(int(spark.conf.get(setting)), enough))})
 
 
 def tasks_to_spread_over(rows: DataFrame) -> int | None:

@@ -45,9 +45,10 @@ def chance_of_checkout(events: DataFrame, steps: int = 15) -> DataFrame:
     moves = cut_lineage(steps_taken.where(F.col("state") != goal).groupBy("state", "next_state").count())
     states = moves.groupBy("state").agg(F.sum("count").alias("visits"))
     backwards = moves.join(states, "state").select("next_state", "state", F.col("count") / F.col("visits"))
-    start = events.sparkSession.range(1, numPartitions=1).select(goal.alias("node"), F.lit(1.0).alias("value"))
-    matrix = backwards.dropna().union(start.select("node", "node", "value")).toDF("source", "target", "share")
-    chances = propagate(matrix, start, steps).toDF("state", "chance")
+    stays_bought = events.sparkSession.range(1, numPartitions=1).select(goal, goal, F.lit(1.0))
+    matrix = backwards.dropna().union(stays_bought).toDF("source", "target", "share")
+    in_one_step = matrix.where(F.col("source") == goal).select("target", "share").toDF("node", "value")
+    chances = propagate(matrix, in_one_step, steps - 1).toDF("state", "chance")
     return states.join(chances, "state", "left").fillna({"chance": 0.0}).select("state.*", "visits", "chance")
 
 

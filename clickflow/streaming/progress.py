@@ -14,6 +14,7 @@ from clickflow.catalog import query, stream_job
 from clickflow.functions.clock import arrival_delay, day_of, wall_clock_ms
 from clickflow.functions.fields import total
 from clickflow.operators.quantiles import histogram_quantiles
+from clickflow.operators.sizing import partitions_sized_for
 from clickflow.plans.monitoring import BATCH_DURATION, CONSUMER_LAG
 from clickflow.plans.products import product_minutes
 from clickflow.rules import FRESHNESS_TARGET_MS, LATENCY_QUANTILES, SECOND_MS
@@ -157,17 +158,18 @@ def read_freshness(spark: SparkSession, target: str) -> DataFrame:
     return batches.withColumn("meets_target", F.col("p99_ms") < FRESHNESS_TARGET_MS)
 
 
-def _daily_replay(spark: SparkSession, data_dir: str) -> tuple[Replay, StreamRun]:
-    replay = Replay(read_events(spark, data_dir), day_of("server_timestamp"), work_dir(spark, "replay"))
-    return replay, new_run(spark, replay.source, trigger_seconds=0)
+def _daily_replay(events: DataFrame) -> tuple[Replay, StreamRun]:
+    replay = Replay(events, day_of("server_timestamp"), work_dir(events.sparkSession, "replay"))
+    return replay, new_run(events.sparkSession, replay.source, trigger_seconds=0)
 
 
 @query
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark, input rows, dropped rows and duration of each batch while the events are replayed day by day."""
-    replay, run = _daily_replay(spark, data_dir)
-    folder = f"{run.target}/progress"
-    with logging_progress(run, folder), run.running(count_products, follow_product_minutes):
+    events = read_events(spark, data_dir)
+    replay, run = _daily_replay(events)
+    folder, jobs = f"{run.target}/progress", (count_products, follow_product_minutes)
+    with partitions_sized_for(events), logging_progress(run, folder), run.running(*jobs):
         for _ in replay.releases():
             run.catch_up()
     return read_progress(spark, folder)
@@ -176,7 +178,7 @@ def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def end_to_end_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the time from event to visible count, when each day's events hit the running job at once."""
-    replay, run = _daily_replay(spark, data_dir)
+    replay, run = _daily_replay(read_events(spark, data_dir))
     replay.release_nothing()
     released_ms = wall_clock_ms()
     with run.running(lambda started: _count_and_time(started, lambda: F.lit(released_ms))):

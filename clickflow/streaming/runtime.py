@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickflow.operators.messages import decode, has_fields
-from clickflow.operators.sizing import tasks_to_spread_over, useful_partitions
+from clickflow.operators.sizing import partitions_sized_for, tasks_to_spread_over
 from clickflow.rules import MINUTE_MS
 from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, JSON_TABLES, MESSAGE
 from clickflow.session import cached, using_settings, work_dir
@@ -217,14 +217,11 @@ def new_run(spark: SparkSession, source: str, **options) -> StreamRun:
 
 
 def run_over(job: Job, spark: SparkSession, data_dir: str, table: str, final: bool = False, **job_options) -> str:
-    """Run a job over a whole input table; returns the job's target.
-
-    Spark cannot coalesce the partitions of a stream's state, so a small table is given fewer from the start.
-    """
+    """Run a job over a whole input table; returns the job's target."""
     rows = read_table(spark, data_dir, table)
     parse_tasks = tasks_to_spread_over(rows) if table in JSON_TABLES else None
     run = new_run(spark, table_path(data_dir, table), parse_tasks=parse_tasks, final=final)
-    with using_settings(spark, {"spark.sql.shuffle.partitions": str(useful_partitions(rows))}):
+    with partitions_sized_for(rows):
         return run.execute(job, **job_options).target
 
 

@@ -15,7 +15,7 @@ from clickflow.operators.geo import country_segments, with_country
 from clickflow.operators.hot_keys import CHUNK_ROWS_SETTING, find_hot_keys
 from clickflow.operators.quantiles import histogram_quantiles
 from clickflow.operators.runs import Measure, RunRule
-from clickflow.operators.sizing import BROADCAST_BYTES_SETTING, lookup_strategy
+from clickflow.operators.sizing import BROADCAST_BYTES_SETTING, lookup_strategy, partitions_sized_for
 from clickflow.session import using_settings
 from clickflow.sources.tables import local_rows
 from tests.support import assert_same_rows, rows_of
@@ -74,6 +74,15 @@ def test_only_what_is_measured_small_is_broadcast(spark):
         assert lookup_strategy(spark.range(1).select(F.repeat(F.lit("x"), 2000))) == "merge"
 
 
+def test_a_small_input_gets_fewer_partitions_only_within_the_block(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(setting, "5000")
+    for row_count, expected in [(10, session.sparkContext.defaultParallelism), (10**12, 5000)]:
+        with partitions_sized_for(session.range(row_count)):
+            assert int(session.conf.get(setting)) == expected
+        assert session.conf.get(setting) == "5000"
+
+
 def test_quantiles_of_a_histogram_equal_those_of_its_values(at_scale):
     values = defaultdict(list)
     for key, _, value in keyed_values():
