@@ -3,13 +3,15 @@
 import json
 from datetime import datetime, timezone
 
-from clickflow.serving.operations import stream_alerts
+from clickflow.functions.clock import wall_clock_ms
+from clickflow.plans.products import product_counts_table
+from clickflow.serving.operations import count_freshness, stream_alerts, stream_batches
 from clickflow.streaming.products import follow_product_minutes, open_minutes_table
 from clickflow.streaming.progress import (
     ProgressLog,
+    count_products_timed,
     end_to_end_freshness,
     logging_progress,
-    read_progress,
     stream_progress_log,
 )
 from clickflow.streaming.runtime import StreamRun
@@ -35,7 +37,7 @@ def test_a_redelivery_behind_the_watermark_is_dropped_logged_and_warned_of(spark
         run.execute(follow_product_minutes)
 
     assert rows_of(open_minutes_table(spark, feed.target).current(), "product_id", "page_views_count")[0] == ("a", 2)
-    assert rows_of(read_progress(spark, log).where("batch_id > 1"), "input_rows", "dropped_rows") == [(1, 1)]
+    assert rows_of(stream_batches(spark, log).where("batch_id > 1"), "input_rows", "dropped_rows") == [(1, 1)]
     assert "1 rows fell behind the watermark" in caplog.text
 
 
@@ -62,3 +64,13 @@ def test_freshness_adds_the_processing_time_to_each_counted_event_s_own_delay(sp
 
     assert (first.event_count, first.over_target, first.meets_target) == (2, 2, False)
     assert 3500 < first.p50_ms < first.p95_ms < first.p99_ms < MINUTE < second.p99_ms
+
+
+def test_the_timed_job_measures_from_the_event_to_its_visible_count(spark, tmp_path):
+    happened = wall_clock_ms()
+    feed = Feed(spark, tmp_path).deliver([event(happened - START, delay=0, sku="a")])
+    feed.run(count_products_timed)
+    elapsed = wall_clock_ms() - happened
+
+    assert rows_of(product_counts_table(spark, feed.target).current(), "product_id", "page_views_count") == [("a", 1)]
+    assert 0 < count_freshness(spark, feed.target).first().p99_ms <= elapsed
