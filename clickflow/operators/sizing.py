@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.session import cut_lineage, using_settings
@@ -42,14 +42,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks else rows
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a join may broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def lookup_strategy(rows: DataFrame) -> str:
     """The join hint for ``rows``: a broadcast only if measuring every row proves them small.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
-    return "broadcast" if size <= limit else "merge"
+    return "broadcast" if size <= broadcast_limit(rows.sparkSession) else "merge"
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

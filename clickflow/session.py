@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
@@ -60,8 +62,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It lasts as long as the application."""
+    return f"{_application_dir(spark.sparkContext, shared_dir(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _application_dir(context: SparkContext, shared: str) -> str:
+    """A new folder for all intermediate results of this application, which Hadoop removes when it ends."""
+    folder = f"{shared}/clickflow-{uuid.uuid4().hex}"
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
