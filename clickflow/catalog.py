@@ -1,10 +1,11 @@
 """The named functions that the command line offers, by kind."""
 
 import importlib
+import inspect
 import pkgutil
 from collections import defaultdict
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 _PACKAGES = ("clickflow.plans", "clickflow.streaming", "clickflow.serving", "clickflow.models")
 _listed: dict[str, dict[str, Callable]] = defaultdict(dict)
@@ -44,6 +45,5 @@ def expected_sql(function: Callable, name: str | None = None) -> str | None:
 
     ``name`` picks another statement beside the query, for one that covers only some of its columns.
     """
-    package = function.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{name or function.__name__}.sql"
+    statement = Path(inspect.getfile(function)).parent / "sql" / f"{name or function.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
