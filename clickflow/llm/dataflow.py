@@ -1,6 +1,6 @@
 """Plan steps that the operators share: durable intermediate tables, and joins that survive hot keys."""
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,7 +14,6 @@ from clickflow.llm.arrays import merge_labels
 from clickflow.operators.components import component_roots
 from clickflow.operators.sizing import broadcast_limit, input_bytes
 from clickflow.session import work_dir
-from clickflow.sources.tables import local_rows
 
 _SMALL_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 512 << 10
@@ -117,23 +116,19 @@ def salted_join(
     ``demand`` names a column of ``table`` that counts each key's ``rows``, which saves counting them. The list of
     hot keys holds four hashes per shuffle partition at most; any other key fills under a quarter of a partition.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*key).alias("_key_hash")
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = table.select(key_hash, F.col(demand).alias("count")) if demand else rows.groupBy(key_hash).count()
+    most, key_hash = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), f"xxhash64({', '.join(key)})"
+    counts = table.selectExpr(key_hash, f"{demand} AS count") if demand else rows.groupBy(F.expr(key_hash)).count()
     heavy = counts.where(F.col("count") > _MIN_HOT_ROWS).orderBy(F.desc("count")).limit(most).collect()
-    if not heavy:
-        return rows.join(table, list(key), how)
 
-    fair = max(_MIN_HOT_ROWS, sum(count for _, count in heavy) // most)
-    salts = {hashed: math.ceil(count / fair) for hashed, count in heavy}
-    hot = F.broadcast(local_rows(spark, list(salts.items()), "_key_hash long, _salts long"))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_salts": 1}).drop("_key_hash")
-
-    dealt = with_salts(rows).withColumn("_salts", F.pmod(F.xxhash64(spread_by), F.col("_salts")))
-    copied = with_salts(table).withColumn("_salts", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.join(copied, [*key, "_salts"], how).drop("_salts")
+    # Salts come in powers of two, so that a few set lookups tell how many a key has.
+    fair, hashes_by_power = max(_MIN_HOT_ROWS, sum(count for _, count in heavy) // most), defaultdict(list)
+    for hashed, count in heavy:
+        hashes_by_power[((count - 1) // fair).bit_length()].append(f"{hashed}L")
+    cases = (F.when(F.expr(f"{key_hash} IN ({', '.join(it)})"), 1 << power) for power, it in hashes_by_power.items())
+    salts = F.coalesce(*cases, F.lit(1)).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def components_of(links: DataFrame) -> DataFrame:
