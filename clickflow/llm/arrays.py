@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
+_PYTHON_ROW_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -98,9 +99,16 @@ def text_slices(
         size = before[-1] // (before[-1] // max_bytes + 1) + 1
         for start, end in itertools.pairwise(run_offsets(before[:-1] // size)):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def rows_by(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, Iterator[dict]]]:
     """Stream the rows of a sorted partition group by group, without ever holding a whole group."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return itertools.groupby(rows, lambda row: tuple(row[name] for name in key))
+    return itertools.groupby(_rows(batches), lambda row: tuple(row[name] for name in key))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        step = batch.num_rows * _PYTHON_ROW_BYTES // (batch.nbytes + 1) + 1
+        for start in range(0, batch.num_rows, step):
+            yield from batch.slice(start, step).to_pylist()
