@@ -7,6 +7,7 @@ carry ids and scores only; texts are fetched once, for the chosen paths.
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import rows_by
 from clickflow.llm.chat_template import BEGIN, parse_turns, render_turn, unescape
-from clickflow.llm.dataflow import map_to_rows, or_empty, salted_join, stored
+from clickflow.llm.dataflow import look_up, map_to_rows, or_empty, salted_join, stored
 from clickflow.operators.ranking import top_per_group
 from clickflow.operators.timeline import Timeline, previous
 
@@ -54,11 +55,15 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     nodes = stored(rows.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(*own, F.lit(1).cast("long").alias("depth")))
 
     # In a forest, every step brings some message to its root. Those that remain after a step without any lie on or
-    # below a cycle.
-    levels, climbed, climbing = [], nodes, None
-    while (still := climbed.where(F.col("ancestor").isNotNull()).count()) not in (0, climbing):
-        levels.append(climbed)
-        climbed, climbing = stored(_double_reach(climbed)), still
+    # below a cycle. A tree whose messages have all arrived takes no part in further steps.
+    levels, done, active, climbing = [], [], nodes, None
+    while (still := (on_the_way := active.where(F.col("ancestor").isNotNull())).count()) not in (0, climbing):
+        open_trees = on_the_way.select("conv_id", F.lit(True).alias("is_open")).distinct()
+        marked = look_up(active, open_trees, ["conv_id"], "message_id", "left")
+        levels.append(on_the_way.select(*_MESSAGE, "ancestor"))
+        done.append(marked.where(F.col("is_open").isNull()).drop("is_open"))
+        active, climbing = stored(_double_reach(marked.where("is_open").drop("is_open"))), still
+    climbed = reduce(DataFrame.unionByName, done, active)
 
     parents = nodes.select("conv_id", F.col("ancestor").alias("message_id")).distinct()
     leaves = climbed.where(F.col("ancestor").isNull()).join(parents, _MESSAGE, "left_anti")
@@ -66,8 +71,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     chosen = top_per_group(leaves, ["conv_id"], [F.desc("score"), F.desc("depth"), "message_id"], branches, "branch")
 
     paths = chosen.select(*_BRANCH, "score", "message_id", "depth")
-    for power, level in reversed(list(enumerate(levels))):
-        jumps = level.select(*_MESSAGE, "ancestor").dropna()
+    for power, jumps in reversed(list(enumerate(levels))):
         ends = F.stack(F.lit(2), "message_id", "depth", "ancestor", F.col("depth") - 2**power)
         paths = paths.join(jumps, _MESSAGE, "left").select(*_BRANCH, "score", ends.alias("message_id", "depth"))
         paths = paths.where(F.col("depth") > 0)
