@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType,
 from clickflow.llm.arrays import merge_labels
 from clickflow.operators.components import component_roots
 from clickflow.operators.sizing import broadcast_limit, input_bytes
-from clickflow.session import work_dir
+from clickflow.session import using_settings, work_dir
 
 _SMALL_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 512 << 10
@@ -25,6 +25,9 @@ _LINKS_PER_TASK = 1_000_000
 # A row can hold megabytes, so the writer looks at a row group's size from the first row on.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
+# A batch on its way to Python lies in memory several times over, all of it outside the JVM's heap.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
+
 
 def or_empty(name: str) -> Column:
     """A string column in which null reads as the empty string."""
@@ -34,7 +37,8 @@ def or_empty(name: str) -> Column:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
     path = work_dir(rows.sparkSession, "table")
-    rows.write.options(**_TABLE_OPTIONS).parquet(path)
+    with using_settings(rows.sparkSession, _SMALL_ARROW_BATCHES):
+        rows.write.options(**_TABLE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

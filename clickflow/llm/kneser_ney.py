@@ -85,7 +85,7 @@ class NgramModel(NamedTuple):
 
 
 def train_ngrams(
-    texts: DataFrame, order: int = 3, vocabulary_size: int = 4096, task_tokens: int = 8_000_000
+    texts: DataFrame, order: int = 3, vocabulary_size: int = 4096, task_tokens: int = 2_000_000
 ) -> NgramModel:
     """Count every n-gram in the whole column ``text``. Null and empty texts add nothing; repeated ones count again.
 

@@ -76,7 +76,7 @@ def identify_languages(
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (batch.append_column("_text", batch["text"].fill_null("")) for batch in batches)
-        for batch in text_slices(batches, "_text", 4 * SLICE_BYTES // max(len(languages), 8)):
+        for batch in text_slices(batches, "_text", 8 * SLICE_BYTES // max(len(languages), 8)):
             predicted = _predict(batch["_text"], LanguageModel(languages, table.value), penalty)
             yield pa.record_batch([*batch.select(keep).columns, *predicted], [*keep, *results.names])
 

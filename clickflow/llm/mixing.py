@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import text_slices
 from clickflow.llm.dataflow import look_up, one_row_per_id, or_empty, over_all_cores, stored
-from clickflow.llm.tokens import ENCODING_SLICE_BYTES, TextEncoder
+from clickflow.llm.tokens import TextEncoder
 from clickflow.operators.timeline import Timeline, running_sum
 
 LEVELS = ("domain", "lang", "source")
@@ -131,7 +131,7 @@ def _weight(recipe: Recipe, depth: int) -> Column:
 
 def _token_counts(documents: DataFrame, recipe: Recipe, encoder: TextEncoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", ENCODING_SLICE_BYTES):
+        for batch in text_slices(batches):
             _, offsets = encoder.encode(batch["text"])
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets) + 1))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from clickflow.llm.arrays import offsets_of, text_slices
 from clickflow.llm.dataflow import or_empty
-from clickflow.llm.tokens import ENCODING_SLICE_BYTES, TextEncoder
+from clickflow.llm.tokens import TextEncoder
 
 _PIECE_COLUMNS = (
     "start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, "
@@ -77,7 +77,7 @@ def pack_examples(
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, "_text", ENCODING_SLICE_BYTES)
+        slices = text_slices(batches, "_text")
         pieces = (piece for batch in slices for piece in _pieces(batch, key, encoder, end_id, limits))
         for shard, of_shard in itertools.groupby(pieces, lambda piece: piece.shard):
             sequence_ids = itertools.count(shard << _SEQUENCE_BITS)

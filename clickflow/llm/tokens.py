@@ -6,16 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from clickflow.llm.arrays import binary_rows, bytes_of, offsets_of, ranges
+from clickflow.llm.arrays import binary_rows, bytes_of, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the smaller is its share of distinct words.
-ENCODING_SLICE_BYTES = 16 << 20
-
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 24 << 20
 
 
 class TextEncoder:
@@ -27,6 +26,7 @@ class TextEncoder:
 
     def __init__(self, path: str | None = None):
         self.definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which hold no null, and the offsets of each text's ids.
@@ -37,15 +37,22 @@ class TextEncoder:
         if self._token_bytes is None:
             encoded = [self._ids_of(text) for text in texts.to_pylist()]
             return np.concatenate([np.empty(0, "<u4"), *encoded]), offsets_of(np.fromiter(map(len, encoded), np.int64))
-        data, text_offsets = bytes_of(texts)
-        is_cut = _word_ends(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_rows(data, cuts).dictionary_encode()
-        ids, offsets = self._encode_words(words.dictionary)
-        codes = words.indices.to_numpy()
-        lengths = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        words, first_words = _cut_into_words(texts)
+        ids, offsets = bytes_of(self._recall(words.dictionary).take(words.indices))
+        return ids.view("<u4"), offsets[first_words] // 4
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. When memory is full, the words that came first stay: they are the commonest."""
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
+        places = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        known_at = np.full(len(words) + 1, -1)
+        known_at[places] = np.arange(len(places))
+        new = np.flatnonzero(known_at[:-1] < 0)
+        known_at[new] = len(places) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, binary_rows(*self._encode_words(words.take(new)))])
+        return self._word_ids.take(known_at[:-1])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that cannot merge are encoded in one call; the tokens' byte lengths tell where each one ends."""
@@ -84,6 +91,15 @@ class TextEncoder:
         return lengths
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words, each with the white space before it, and the number of each text's first word."""
+    data, offsets = bytes_of(texts)
+    is_cut = _word_ends(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_rows(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes: whether a space or a line feed begins there, after what is surely no space."""
     visible = (data > 0x20) & (data < 0x7F)

@@ -21,7 +21,6 @@ UNKNOWN, BOUNDARY, _FIRST_ENTRY = range(3)
 _LONGEST_ENTRY_BYTES = 48
 _LONGEST_TOLD_APART = 16
 _MIN_USES = 3
-_COUNTING_SLICE_BYTES = 16 << 20
 
 _BYTE_SHAPE = np.arange(256, dtype=np.uint8)
 _BYTE_SHAPE[ord("0") : ord("9") + 1] = ord("d")
@@ -62,14 +61,15 @@ def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text", _COUNTING_SLICE_BYTES):
-        distinct, codes, _ = split_words(batch["text"])
-        uses = np.bincount(codes, minlength=len(distinct))
-        shapes = _shapes(distinct).dictionary_encode()
-        shape_uses = np.bincount(shapes.indices.to_numpy(), uses, len(shapes.dictionary)).astype(np.int64)
-        for entries, counts in ((distinct, uses), (shapes.dictionary, shape_uses)):
+    for batch in batches:
+        slices = (split_words(part["text"]) for part in text_slices([batch]))
+        counted = [pa.table({"word": words.distinct, "uses": np.bincount(words.codes)}) for words in slices]
+        words, uses = pa.concat_tables(counted).group_by("word", use_threads=False).aggregate([("uses", "sum")]).columns
+        shapes = _shapes(words.combine_chunks()).dictionary_encode()
+        shape_uses = np.bincount(shapes.indices.to_numpy(), uses.to_numpy()).astype(np.int64)
+        for entries, counts in ((words, uses), (shapes.dictionary, shape_uses)):
             short = pc.less_equal(pc.binary_length(entries), _LONGEST_ENTRY_BYTES)
-            yield pa.record_batch({"entry": entries.cast(pa.string()), "uses": counts}).filter(short)
+            yield from pa.table({"entry": entries.cast(pa.string()), "uses": counts}).filter(short).to_batches()
 
 
 def _shapes(words: pa.Array) -> pa.Array:
