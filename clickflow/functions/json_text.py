@@ -1,36 +1,42 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and ignore whatever follows it. The functions here parse the text
-inside a small wrapper instead, whose end is reached only if the text is exactly one value.
+inside an array instead, followed by a random mark. No text can know the mark, so it is the array's second and last
+element only if the text is exactly one value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = f"m{secrets.token_hex(12)}"
+_MARKED_END = f',{{"{_MARK}":true}}]'
 
 
 def parse_records(text: Column, schema: StructType) -> Column:
     """The costly first step towards ``only_record``. A field of the wrong type becomes null."""
-    wrapper = StructType().add("values", ArrayType(schema)).add("whole", BooleanType())
-    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')), wrapper, _STANDARD_JSON)
+    wrapper = StructType().add(_MARK, ArrayType(StructType(list(schema)).add(_MARK, "boolean")))
+    return F.from_json(F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f"{_MARKED_END}}}")), wrapper, _STANDARD_JSON)
 
 
 def only_record(records: Column) -> Column:
     """The struct of a text that was exactly one JSON object; null for any other text."""
-    return F.when(records["whole"] & (F.array_size(records["values"]) == 1), records["values"][0])
+    values = records[_MARK]
+    return F.when((F.array_size(values) == 2) & F.get(values, 1)[_MARK], values[0])
 
 
 def parse_objects(text: Column) -> Column:
     """The costly first step towards ``only_object``."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"whole":true}]')))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_MARKED_END)))
     return F.try_variant_get(parsed, "$", "array<map<string,variant>>")
 
 
 def only_object(objects: Column) -> Column:
     """A JSON object as a map from names to variants, which keep their JSON types; null for any other text."""
-    return F.when((F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "whole"), objects[0])
+    return F.when((F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), _MARK), objects[0])
 
 
 def is_string(member: Column) -> Column:

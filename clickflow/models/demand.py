@@ -30,7 +30,9 @@ def forecast_additions(events: DataFrame, catalog: DataFrame, cutoff_ms: int) ->
         whole_units(time_of_day - since_cutoff, DAY_MS).alias("days_ago"),
     )
     listed = catalog.where(F.col("category_id").isNotNull())
-    counts = cut_lineage(additions.join(listed, "sku").groupBy("category_id", "hour", "days_ago").count())
+    # Counting before the join leaves even the flash-sale product with one row per hour.
+    hours = additions.groupBy("sku", "hour", "days_ago").count().join(listed, "sku")
+    counts = cut_lineage(hours.groupBy("category_id", "hour", "days_ago").agg(F.sum("count").alias("count")))
 
     weight = F.when(F.col("days_ago") > 0, F.pow(_DAILY_DECAY, F.col("days_ago") - 1))
     all_weights = (1 - F.pow(_DAILY_DECAY, counts.agg(F.max("days_ago")).scalar())) / (1 - _DAILY_DECAY)

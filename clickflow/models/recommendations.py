@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.catalog import query
 from clickflow.functions.fields import category, is_shared_user, is_type, sku
 from clickflow.operators.events import humans
+from clickflow.operators.joins import look_up
 from clickflow.operators.ranking import commonest, top_per_group
 from clickflow.operators.timeline import Timeline, position
 from clickflow.rules import ADD_TO_CART, DEFAULT_CUTOFF_MS, PAGE_VIEW
@@ -34,11 +35,10 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("count").alias("users"), F.coalesce(commonest("shown_in", "count"), F.lit("")).alias("category"))
     )
-    tastes = cut_lineage(
-        seen.join(products, "product_id").groupBy("user_id", "category").agg(F.count("*").alias("known"))
-    )
+    known_products = look_up(seen, products, ["product_id"], "user_id")
+    tastes = cut_lineage(known_products.groupBy("user_id", "category").agg(F.count("*").alias("known")))
     histories = tastes.groupBy("user_id").agg(F.sum("known").alias("known"))
-    candidates = (
+    candidates = cut_lineage(
         _front_of_list(tastes, products, ["category"], count)
         .union(_front_of_list(histories, products, [], count))
         .subtract(seen.select("user_id", "product_id"))
@@ -48,7 +48,7 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
     shop_taste = F.col("category_users") / products.agg(F.sum("users")).scalar()
     taste = (F.coalesce("known", F.lit(0)) + _PRIOR_PRODUCTS * shop_taste) / (F.col("all_known") + _PRIOR_PRODUCTS)
     scored = (
-        candidates.join(products.join(categories, "category"), "product_id")
+        look_up(candidates, look_up(products, categories, ["category"], "product_id"), ["product_id"], "user_id")
         .join(tastes, ["user_id", "category"], "left")
         .join(histories.withColumnRenamed("known", "all_known"), "user_id")
         .withColumn("score", taste * F.col("users") / F.col("category_users"))
@@ -61,7 +61,9 @@ def _front_of_list(readers: DataFrame, products: DataFrame, list_key: list[str],
     """So many of a list's most popular products that ``count`` remain without those that the user knows."""
     by_popularity = Timeline.of(products.withColumn("rarity", -F.col("users")), list_key, ["rarity", "product_id"])
     wanted = readers.withColumn("rank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("known") + count)))
-    return wanted.join(by_popularity.add(rank=position()).rows(), [*list_key, "rank"]).select("user_id", "product_id")
+    ranks = cut_lineage(by_popularity.add(rank=position()).rows().select(*list_key, "rank", "product_id"))
+    # Every user wants the head of a list, so its ranks are the hottest keys there can be.
+    return look_up(wanted, ranks, [*list_key, "rank"], "user_id").select("user_id", "product_id")
 
 
 @query

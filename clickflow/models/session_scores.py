@@ -1,5 +1,7 @@
 """Two classifiers of client sessions: will it buy, and is it a bot."""
 
+import logging
+
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -77,6 +79,7 @@ def learn_and_score(examples: DataFrame, classifier: Estimator, cutoff_ms: int,
     is_past = F.col("last_arrival") < cutoff_ms
     past = examples.where(is_past).select(array_to_vector("values").alias("features"), F.col("label").cast("double"))
     if past.isEmpty():
+        logging.getLogger(__name__).warning("no session ended before the cutoff: all score 0.5, and no model is saved")
         return examples.select("session_id", "label", F.lit(0.5).alias("score"))
     model = classifier.fit(past)
     model.save(model_path)

@@ -6,7 +6,7 @@ the record. Here each Arrow batch is decoded one field at a time for all its mes
 
 import json
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ OK, CORRUPT, UNKNOWN_SCHEMA = "ok", "corrupt", "unknown_schema"
 
 _FIXED_SIZES = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _PRIMITIVES = {*_FIXED_SIZES, "int", "long", "bytes", "string"}
-_MAX_DEPTH = 100
 
 
 def decode_avro(messages: DataFrame, registry: DataFrame, reader_schema: StructType) -> DataFrame:
@@ -100,22 +99,37 @@ class _Cursor:
         self.at, self.end = offsets[:-1].copy(), offsets[1:]
         self.failed = values.is_null().to_numpy(zero_copy_only=False)
 
-    def read(self, node: dict, rows: np.ndarray, wanted: pa.DataType, depth: int = 0) -> pa.Array:
-        """Read one value from each of the messages ``rows``; nulls if it is not of the ``wanted`` type."""
+    def read(self, node: dict, rows: np.ndarray, wanted: pa.DataType) -> pa.Array:
+        """Read one value from each of the messages ``rows``; nulls if it is not of the ``wanted`` type.
+
+        A step yields the step for a nested value and is sent its result. They wait on a list, so any depth will do.
+        """
+        steps, result = [self._value(node, rows, wanted)], None
+        while steps:
+            try:
+                steps.append(steps[-1].send(result))
+                result = None
+            except StopIteration as finished:
+                result = finished.value
+                steps.pop()
+        return result
+
+    def _value(self, node: dict, rows: np.ndarray, wanted: pa.DataType, within: tuple[int, ...] = ()) -> Generator:
+        """``within`` has the records that directly enclose the value. One that encloses itself can never end."""
         kind, values = node["type"], None
-        if depth > _MAX_DEPTH or self.failed[rows].all():
+        if id(node) in within or self.failed[rows].all():
             self.failed[rows] = True
         elif kind in ("int", "long"):
             values = pa.array(self._longs(rows))
         elif kind == "string":
             values = self._strings(rows)
         elif kind == "union":
-            values = self._union(node["branches"], rows, wanted, depth + 1)
+            values = yield from self._union(node["branches"], rows, wanted)
         elif kind in ("array", "map"):
-            values = self._blocks(node, rows, depth + 1)
+            values = yield from self._blocks(node, rows)
         elif kind == "record":
             for _, field in node["fields"]:
-                self.read(field, rows, pa.null(), depth + 1)
+                yield self._value(field, rows, pa.null(), (*within, id(node)))
         elif kind == "enum":
             self._choices(rows, node["size"])
         else:
@@ -158,16 +172,16 @@ class _Cursor:
             self.failed[rows] |= pc.not_equal(texts.cast(pa.large_binary()), raw).to_numpy(zero_copy_only=False)
             return texts
 
-    def _union(self, branches: list[dict], rows: np.ndarray, wanted: pa.DataType, depth: int) -> pa.Array:
+    def _union(self, branches: list[dict], rows: np.ndarray, wanted: pa.DataType) -> Generator:
         choices = self._choices(rows, len(branches))
         parts, source = [pa.nulls(1, wanted)], np.zeros(len(rows), np.int64)
         for choice, branch in enumerate(branches):
             chosen = np.flatnonzero(choices == choice)
             source[chosen] = sum(map(len, parts)) + np.arange(len(chosen))
-            parts.append(self.read(branch, rows[chosen], wanted, depth))
+            parts.append((yield self._value(branch, rows[chosen], wanted)))
         return pa.concat_arrays(parts).take(source)
 
-    def _blocks(self, node: dict, rows: np.ndarray, depth: int) -> pa.Array | None:
+    def _blocks(self, node: dict, rows: np.ndarray) -> Generator:
         """Read maps, or skip arrays, taking one item from every unfinished message in each step."""
         owners, keys, items = [np.zeros(0, np.int64)], [pa.nulls(0, pa.string())], [pa.nulls(0, pa.string())]
         pending, left = np.arange(len(rows)), np.zeros(len(rows), np.int64)
@@ -182,7 +196,7 @@ class _Cursor:
             before = self.at[rows[pending]]
             if node["type"] == "map":
                 keys.append(self._strings(rows[pending]))
-            items.append(self.read(node["item"], rows[pending], pa.string(), depth))
+            items.append((yield self._value(node["item"], rows[pending], pa.string())))
             owners.append(pending)
             left[pending] = np.where(self.at[rows[pending]] > before, left[pending] - 1, 0)
         if node["type"] == "array":

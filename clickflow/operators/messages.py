@@ -15,6 +15,9 @@ from clickflow.schemas import EVENT
 
 FieldRules = Mapping[str, Callable[[Column], Column]]
 
+# By default Spark refuses an object that repeats a name; JSON readers commonly let the last one count.
+REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # What the registered event schema demands of a message on the raw topic.
 EVENT_RULES: FieldRules = {
     "event_id": json_text.is_string,
@@ -40,13 +43,15 @@ def decode(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Add the fields of ``message_value`` as columns, and ``is_object``. Whatever cannot be read is null."""
     parsed = computed_once(messages, "_parsed", json_text.parse_records(F.col("message_value"), schema))
     records = parsed.withColumn("_record", json_text.only_record(F.col("_parsed")))
-    return records.select(*messages.columns, F.col("_record").isNotNull().alias("is_object"), "_record.*")
+    fields = (F.col("_record")[name].alias(name) for name in schema.names)
+    return records.select(*messages.columns, F.col("_record").isNotNull().alias("is_object"), *fields)
 
 
 def with_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``members``, the JSON object in the column ``text`` as a map of variants, or null if it is none."""
-    # By default Spark refuses an object that repeats a name; JSON readers commonly let the last one count.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``members``, the JSON object in the column ``text`` as a map of variants, or null if it is none.
+
+    The plan must run under the setting ``REPEATED_NAMES``, as all streams do.
+    """
     parsed = computed_once(rows, "_parsed", json_text.parse_objects(F.col(text)))
     return computed_once(parsed, "members", json_text.only_object(F.col("_parsed"))).drop("_parsed")
 

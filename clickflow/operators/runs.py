@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.clock import floor_to
+from clickflow.operators.joins import look_up
 
 
 class Measure(NamedTuple):
@@ -70,9 +71,6 @@ class RunRule:
         A time slice touches one run of a key at most, so joining on key and slice multiplies no rows.
         """
         slices = F.sequence(floor_to("first_ts", self.gap_ms), F.col("last_ts"), F.lit(self.gap_ms).cast("long"))
-        return (
-            events.withColumn("_slice", floor_to("client_timestamp", self.gap_ms))
-            .join(runs.withColumn("_slice", F.explode(slices)), [self.key, "_slice"])
-            .where(F.col("client_timestamp").between(F.col("first_ts"), F.col("last_ts")))
-            .drop("_slice")
-        )
+        events = events.withColumn("_slice", floor_to("client_timestamp", self.gap_ms))
+        paired = look_up(events, runs.withColumn("_slice", F.explode(slices)), [self.key, "_slice"], "event_id")
+        return paired.where(F.col("client_timestamp").between(F.col("first_ts"), F.col("last_ts"))).drop("_slice")

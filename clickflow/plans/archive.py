@@ -17,7 +17,7 @@ from clickflow.operators.sizing import as_lookup, spread
 from clickflow.plans.products import product_counts, product_counts_table
 from clickflow.schemas import ESSENTIAL_FIELDS, EVENT, MESSAGE
 from clickflow.session import cut_lineage, work_dir
-from clickflow.sinks.live import TotalsTable
+from clickflow.sinks.keyed import Span, TotalsTable
 from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
 from clickflow.sources.tables import local_rows, read_events, read_rows, read_table
 
@@ -39,10 +39,15 @@ def dated(events: DataFrame) -> DataFrame:
 def load_daily(events: DataFrame, archive: SnapshotTable) -> None:
     """Load each arrival day that is not loaded yet as a snapshot of its own, in rising order.
 
-    The events are written in one pass however many days they span; only the commits go day by day.
+    The events are written in one pass however many days they span; only the commits go day by day. Events that
+    a day lacked when it was loaded are added first, in one further snapshot.
     """
-    arrival_day = day_of("server_timestamp")
-    rows = dated(events.where(~arrival_day.isin(_loaded_days(archive))))
+    arrival_day, loaded = day_of("server_timestamp"), _loaded_days(archive)
+    rows = dated(events.where(~arrival_day.isin(loaded)))
+    if not (again := events.where(arrival_day.isin(loaded))).isEmpty():
+        archived = archive.read().where(F.col("server_timestamp").between(*Span.of(again, "server_timestamp")))
+        if stragglers := archive.stage(dated(again.join(archived, "event_id", "left_anti"))):
+            archive.commit(rows.schema, stragglers)
     loads: dict[int, list[Folder]] = {}
     for folder in archive.stage(rows, part=arrival_day):
         loads.setdefault(folder.part, []).append(folder)
@@ -195,9 +200,13 @@ def replay_product_counts(
 
 @batch_job
 def expire_dates(spark: SparkSession, table: str, before: date) -> DataFrame:
-    """Take the dates before ``before`` out of any table that a job keeps; lists the folders that are now unused."""
+    """Take the dates before ``before`` out of any table that a job keeps.
+
+    Lists all folders that are now unused, replaced ones included, for their owner to delete while no job writes.
+    """
     stored = SnapshotTable(spark, table)
-    return local_rows(spark, [[stored.folder_path(folder)] for folder in stored.expire(before)], "folder string")
+    stored.expire(before)
+    return local_rows(spark, [[stored.folder_path(folder)] for folder in stored.unused_folders()], "folder string")
 
 
 def new_archive(spark: SparkSession, events: DataFrame) -> SnapshotTable:

@@ -10,6 +10,7 @@ from clickflow.functions.clock import minute_of
 from clickflow.functions.fields import is_shared_user
 from clickflow.operators.components import component_roots
 from clickflow.operators.events import once
+from clickflow.operators.joins import look_up
 from clickflow.rules import MAX_HUMAN_EVENTS_PER_MINUTE
 from clickflow.session import cut_lineage
 from clickflow.sources.tables import read_events
@@ -68,14 +69,14 @@ def rings(events: DataFrame, max_users_per_home: int = MAX_USERS_PER_HOME) -> Da
         .where(F.col("users").between(2, max_users_per_home))
     )
     roots = component_roots(located.join(homes, "ip_address").select("user_id", "first_user"))
-    members = (
+    members = cut_lineage(
         sightings.groupBy("user_id")
         .agg(F.max("is_bot").alias("is_bot"))
         .join(roots.toDF("user_id", "root"), "user_id", "left")
         .withColumn("ring_id", F.coalesce("root", "user_id"))
     )
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"), F.count_if("is_bot").alias("ring_bots"))
-    return members.join(sizes, "ring_id").select("user_id", "ring_id", "ring_size", "ring_bots")
+    return look_up(members, sizes, ["ring_id"], "user_id").select("user_id", "ring_id", "ring_size", "ring_bots")
 
 
 @query

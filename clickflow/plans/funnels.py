@@ -3,7 +3,7 @@
 A checkout names neither product nor category, so these reports take them from earlier in its session.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.catalog import query
@@ -64,6 +64,11 @@ def attributed_purchases(events: DataFrame) -> DataFrame:
     )
 
 
+def trending_score(greatest: Column) -> Column:
+    """``weight`` in percent of the greatest, half up to one decimal in whole numbers, where a tie is exact."""
+    return whole_units(F.col("weight") * 2000 + greatest, greatest * 2) / 10
+
+
 def leaderboard(events: DataFrame, catalog: DataFrame, places: int = 3) -> DataFrame:
     """The products of greatest trending weight, scored against the leader's 100."""
     relevant = events.where(is_type(CHECKOUT) | sku().isNotNull())
@@ -72,21 +77,14 @@ def leaderboard(events: DataFrame, catalog: DataFrame, places: int = 3) -> DataF
         F.when(is_type(CHECKOUT), F.col("last_sku")).otherwise(F.col("sku")).alias("sku"),
         F.coalesce(*(F.when(is_type(kind), weight) for kind, weight in TRENDING_WEIGHTS.items())).alias("weight"),
     )
-    return scored_leaders(earnings, catalog, places)
-
-
-def scored_leaders(earnings: DataFrame, catalog: DataFrame, places: int) -> DataFrame:
-    """The first products by summed ``weight``, from any number of rows per ``sku``."""
     earned = earnings.where(F.col("sku").isNotNull() & (F.col("weight") > 0))
     weights = earned.groupBy("sku").agg(F.sum("weight").alias("weight")).join(catalog, "sku", "left")
     greatest = F.first("weight").over(Window.orderBy("place"))
-    # Half up to one decimal in whole numbers, where a tie is exact.
-    tenths = whole_units(F.col("weight") * 2000 + greatest, greatest * 2)
     return top_overall(weights, [F.desc("weight"), "sku"], places).select(
         "place",
         F.col("sku").alias("product_id"),
         "weight",
-        (tenths / 10).alias("score"),
+        trending_score(greatest).alias("score"),
         F.col("category_id").alias("category"),
     )
 

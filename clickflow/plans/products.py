@@ -7,9 +7,10 @@ from clickflow.catalog import query
 from clickflow.functions.clock import day_of, minute_of, window_end
 from clickflow.functions.fields import FUNNEL_COUNTERS, funnel_counts, is_product_view, is_type, salt_bucket, sku
 from clickflow.operators.events import humans, once
+from clickflow.operators.joins import look_up
 from clickflow.rules import ADD_TO_CART, HOUR_MS, MINUTE_MS, PAGE_VIEW
 from clickflow.session import work_dir
-from clickflow.sinks.live import TotalsTable
+from clickflow.sinks.keyed import TotalsTable
 from clickflow.sources.tables import read_events, read_table
 
 PRODUCT_KEY = ("product_id", "window_start")
@@ -42,7 +43,8 @@ def with_window_end(counts: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
 def product_counts_table(spark: SparkSession, target: str, salted: bool = False) -> TotalsTable:
     """The stored counts, which the live job, the late reconciliation and the backfill all maintain."""
     key, name = (SALTED_KEY, "salted_product_counts") if salted else (PRODUCT_KEY, "product_counts")
-    return TotalsTable(spark, f"{target}/{name}", key, dict.fromkeys(FUNNEL_COUNTERS, F.sum), "window_start")
+    totals = dict.fromkeys(FUNNEL_COUNTERS, F.sum)
+    return TotalsTable(spark, f"{target}/{name}", key, totals, "window_start", looked_up_by="product_id")
 
 
 def fan_in(salted_counts: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def traffic_cube(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     # The cube and the distinct counts copy each row twelve times, so visits are totalled before it.
     visits = (
-        traffic.join(catalog, "sku", "left")
+        look_up(traffic, catalog.select("sku", "category_id"), ["sku"], "session_id", "left")
         .groupBy("day_start", F.coalesce("category_id", F.lit("unknown")).alias("category_id"), "user_id", "session_id")
         .agg(F.count_if("is_view").alias("views"), F.count_if(~F.col("is_view")).alias("cart_adds"))
     )
@@ -134,7 +136,7 @@ def product_metrics_1m(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's minutes, newest first, read from the salted table."""
     table = product_counts_table(spark, work_dir(spark, "salted_fan_in"), salted=True)
-    table.merge(product_counts(humans(read_events(spark, data_dir)), salted=True))
+    table.upsert(product_counts(humans(read_events(spark, data_dir)), salted=True))
     return fan_in(table.current())
 
 

@@ -10,11 +10,11 @@ from clickflow.functions.fields import entry_count, payload_or_empty, sku
 from clickflow.functions.json_text import json_type
 from clickflow.operators import avro
 from clickflow.operators.events import without_copies
-from clickflow.operators.messages import decode, has_fields, with_members
+from clickflow.operators.messages import REPEATED_NAMES, decode, has_fields, with_members
 from clickflow.operators.sizing import spread
 from clickflow.operators.timeline import Timeline, running_min
 from clickflow.schemas import EVENT, LEGACY_EVENT, extended
-from clickflow.session import cut_lineage, work_dir
+from clickflow.session import cut_lineage, using_settings, work_dir
 from clickflow.sources.tables import read_events, read_rows, read_table, table_path
 
 
@@ -125,7 +125,8 @@ def schema_evolution_union(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that senders really put in their messages."""
-    return field_usage(spread(read_table(spark, data_dir, "topic_messages")))
+    with using_settings(spark, REPEATED_NAMES):
+        return cut_lineage(field_usage(spread(read_table(spark, data_dir, "topic_messages"))))
 
 
 @query

@@ -7,6 +7,7 @@ from clickflow.catalog import query
 from clickflow.functions.clock import minute_of
 from clickflow.functions.fields import EVENT_ORDER, MONEY, amount, is_type, quantity, sku, total
 from clickflow.operators.events import humans, session_timeline
+from clickflow.operators.joins import look_up
 from clickflow.operators.timeline import Timeline, running_sum, upcoming
 from clickflow.rules import ADD_TO_CART, CHECKOUT
 from clickflow.sources.tables import read_events, read_table
@@ -41,13 +42,14 @@ def sellouts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per listed product: the addition, in arrival order, that exhausted its stock, and those after it."""
     arrival = ("server_timestamp", "event_id")
     additions = _counted_additions(events).select(sku().alias("sku"), *arrival, quantity().alias("units"))
+    # The stock is attached first, so that the chunks of a hot product are totalled where they are scanned.
+    additions = look_up(additions, catalog.select("sku", "opening_stock"), ["sku"], "event_id")
     demand = Timeline.of(additions, ["sku"], arrival, drop_copies=True).add(so_far=running_sum(F.col("units"))).rows()
     # Quantities are never negative, so a product that has sold out stays so.
     sold_out = F.col("so_far") >= F.col("opening_stock")
     sellout = F.min(F.when(sold_out, F.struct(*arrival)))
     return (
-        demand.join(catalog, "sku")
-        .groupBy("sku")
+        demand.groupBy("sku")
         .agg(F.sum("units").alias("units"), sellout.alias("sellout"), F.count_if(sold_out).alias("unmet"))
         .join(catalog.select("sku"), "sku", "right")
         .select(

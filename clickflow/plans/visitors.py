@@ -16,7 +16,7 @@ from clickflow.operators.geo import country_segments, with_country, with_octet_c
 from clickflow.rules import PAGE_VIEW
 from clickflow.schemas import EVENT
 from clickflow.session import work_dir
-from clickflow.sinks.live import TotalsTable
+from clickflow.sinks.keyed import TotalsTable
 from clickflow.sources.tables import read_events, read_rows, read_table
 
 
@@ -44,14 +44,15 @@ def event_countries(events: DataFrame, geo_blocks: DataFrame) -> DataFrame:
 
 def audience_table(spark: SparkSession, target: str) -> TotalsTable:
     """One summary of at most 16 KB per category and day."""
-    return TotalsTable(spark, f"{target}/audiences", ["category_id", "day_start"], {"audience": F.hll_union_agg})
+    key, totals = ["category_id", "day_start"], {"audience": F.hll_union_agg}
+    return TotalsTable(spark, f"{target}/audiences", key, totals, "day_start", daily=True)
 
 
 def store_audiences(events: DataFrame, table: TotalsTable) -> None:
     """Add the viewers of each category and arrival day. Adding the same events again changes nothing."""
     views = events.where(is_type(PAGE_VIEW) & category().isNotNull())
     days = views.groupBy(category().alias("category_id"), day_of("server_timestamp").alias("day_start"))
-    table.merge(days.agg(distinct_sketch("user_id").alias("audience")))
+    table.upsert(days.agg(distinct_sketch("user_id").alias("audience")))
 
 
 @batch_job

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -65,8 +66,26 @@ METRIC_SAMPLE = StructType(
     _fields(metric_name=_TEXT, job_name=_TEXT, instance_name=_TEXT, scraped_ms=_LONG, sample_value=DoubleType())
 )
 
+# What jobs publish for other jobs to read.
+SESSION_UPDATE = StructType(
+    _fields(user_id=_TEXT, session_start_ts=_LONG, last_activity_ts=_LONG, event_count=_LONG)
+    + _fields(is_purchased=BooleanType(), current_page=_TEXT, is_closed=BooleanType())
+)
+USER_TOTALS = StructType(
+    _fields(user_id=_TEXT, sessions=_LONG, purchased_sessions=_LONG, event_count=_LONG, total_duration_ms=_LONG)
+    + _fields(last_session_start_ts=_LONG, sessions_since_purchase=_LONG, published_ms=_LONG)
+)
+CART_SIGNAL = StructType(
+    _fields(event_id=_TEXT, session_id=_TEXT, user_id=_TEXT, last_sku=_TEXT, cart_lines=_LONG, due_ms=_LONG)
+    + _fields(revision=_LONG, is_withdrawn=BooleanType())
+)
+PROFILE_CHANGE = StructType(
+    _fields(sync_ms=_LONG, store_key=_TEXT, change_type=_TEXT, write_id=_LONG, hash_fields=_TEXT_MAP, expires_at=_LONG)
+)
+
 TABLES = {
     "shop_events": EVENT,
+    "event_deliveries": StructType(_fields(delivery_id=_LONG, delivered_ms=_LONG) + EVENT.fields),
     "legacy_events": LEGACY_EVENT,
     "topic_messages": MESSAGE,
     "avro_messages": AVRO_MESSAGE,

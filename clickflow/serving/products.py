@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from clickflow.catalog import lookup
 from clickflow.functions.clock import or_now
-from clickflow.functions.fields import FUNNEL_COUNTERS
-from clickflow.plans.funnels import TRENDING_WEIGHTS, scored_leaders
 from clickflow.plans.products import fan_in, product_counts_table
+from clickflow.plans.trending import credited_counts_table, leaders_as_of
 from clickflow.rules import MINUTE_MS
 from clickflow.schemas import PRODUCT
-from clickflow.sinks.live import Span
+from clickflow.sinks.keyed import Span
 from clickflow.sources.tables import read_rows
 from clickflow.streaming.attribution import read_category_counts
 from clickflow.streaming.dashboards import read_stock_burn
@@ -20,8 +19,15 @@ from clickflow.streaming.dashboards import read_stock_burn
 def minutes_of_product(
     spark: SparkSession, target: str, product_id: str, count: int = 60, salted: bool = False
 ) -> DataFrame:
-    """A product's latest minutes, newest first; from the salted table, summed over its 16 buckets."""
-    stored = product_counts_table(spark, target, salted).current().where(F.col("product_id") == product_id)
+    """A product's latest minutes, newest first; from the salted table, summed over its 16 buckets.
+
+    Only the product's own key bucket is opened, and there the newest days first, until they hold enough minutes.
+    """
+    table = product_counts_table(spark, target, salted)
+    for span in table.widening_spans():
+        stored = table.current(span, [product_id])
+        if stored.select("window_start").distinct().count() >= count:
+            break
     return fan_in(stored).where(F.col("recency") <= count).orderBy("recency")
 
 
@@ -41,17 +47,10 @@ def stock_of_product(spark: SparkSession, target: str, catalog: str, product_id:
 
 @lookup
 def trending_products(
-    spark: SparkSession,
-    target: str,
-    catalog: str,
-    minutes: int = 60,
-    places: int = 3,
-    salted: bool = False,
-    now_ms: int | None = None,
+    spark: SparkSession, target: str, catalog: str, minutes: int = 60, places: int = 3, now_ms: int | None = None
 ) -> DataFrame:
-    """The top products of the last ``minutes`` with score and category, from the live product counts."""
+    """The top products of the ``minutes`` before a moment, from just those minutes of ``store_credited_counts``."""
     now_ms = or_now(now_ms)
-    recent = product_counts_table(spark, target, salted).current(Span(now_ms - minutes * MINUTE_MS + 1, now_ms))
-    weight = sum(F.col(counter) * TRENDING_WEIGHTS[event_type] for counter, event_type in FUNNEL_COUNTERS.items())
-    earnings = recent.select(F.col("product_id").alias("sku"), weight.alias("weight"))
-    return scored_leaders(earnings, read_rows(spark, catalog, PRODUCT), places)
+    recent = credited_counts_table(spark, target).current(Span(now_ms - minutes * MINUTE_MS, now_ms - 1))
+    counts = recent.withColumn("as_of_ms", F.lit(now_ms).cast("long"))
+    return leaders_as_of(counts, read_rows(spark, catalog, PRODUCT), places).drop("as_of_ms").orderBy("place")

@@ -14,9 +14,9 @@ from clickflow.plans.keying import read_user_log, shard_of
 from clickflow.plans.profiles import KEY_PREFIX, PAGE_SIZE, session_page, typed_profiles
 from clickflow.plans.sessions import recent_sessions
 from clickflow.rules import PROFILE_TTL_MS
-from clickflow.sinks.live import Span
+from clickflow.sinks.keyed import Span
 from clickflow.streaming.profiles import features_table, profile_store, profiles_table
-from clickflow.streaming.sessions import read_sessions, session_steps_table
+from clickflow.streaming.sessions import SessionsTable, page_histories, read_sessions
 
 
 @lookup
@@ -24,8 +24,7 @@ def session_profiles(
     spark: SparkSession, target: str, session_ids: Sequence[str], now_ms: int | None = None
 ) -> DataFrame:
     """User, activity, purchase flag and category affinity of one or many active sessions."""
-    active = profiles_table(spark, target).current(Span(first=or_now(now_ms)))
-    return active.where(F.col("session_id").isin(*session_ids))
+    return profiles_table(spark, target).current(Span(first=or_now(now_ms)), session_ids)
 
 
 @lookup
@@ -33,8 +32,7 @@ def session_features(
     spark: SparkSession, target: str, session_ids: Sequence[str], now_ms: int | None = None
 ) -> DataFrame:
     """Search intent and cart status of one or many active sessions."""
-    active = features_table(spark, target).current(Span(first=or_now(now_ms)))
-    return active.where(F.col("session_id").isin(*session_ids))
+    return features_table(spark, target).current(Span(first=or_now(now_ms)), session_ids)
 
 
 @lookup
@@ -43,9 +41,8 @@ def stored_profiles(
 ) -> DataFrame:
     """Typed responses from the store of text profiles, for the given sessions or for all that it serves."""
     now_ms = or_now(now_ms)
-    writes = profile_store(spark, target).current(Span(first=now_ms - PROFILE_TTL_MS))
-    if session_ids:
-        writes = writes.where(F.col("store_key").isin([KEY_PREFIX + session_id for session_id in session_ids]))
+    keys = [KEY_PREFIX + session_id for session_id in session_ids]
+    writes = profile_store(spark, target).current(Span(first=now_ms - PROFILE_TTL_MS), keys or None)
     return typed_profiles(writes, now_ms).drop("is_active")
 
 
@@ -66,14 +63,14 @@ def active_sessions(
 @lookup
 def sessions_of_user(spark: SparkSession, target: str, user_id: str, count: int = 5) -> DataFrame:
     """A user's latest finished sessions, newest first."""
-    return recent_sessions(read_sessions(spark, target).where(F.col("user_id") == user_id), count).orderBy("recency")
+    return recent_sessions(read_sessions(spark, target, [user_id]), count).orderBy("recency")
 
 
 @lookup
 def pages_of_session(spark: SparkSession, target: str, user_id: str, session_start_ts: int) -> DataFrame:
     """The pages of a finished session, in the order in which they were visited."""
-    started_then = session_steps_table(spark, target).read_span(Span(session_start_ts, session_start_ts))
-    return started_then.where((F.col("user_id") == user_id) & F.col("page_url").isNotNull()).orderBy("step_no")
+    sessions = SessionsTable(spark, target).current(Span(first=session_start_ts), [user_id])
+    return page_histories(target, sessions.where(F.col("first_ts") == session_start_ts)).orderBy("step_no")
 
 
 @lookup

@@ -1,6 +1,10 @@
 """Handing the rows of one batch on, in a form that the next job can read as a stream."""
 
+from __future__ import annotations
+
 import uuid
+from typing import NamedTuple
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +16,28 @@ from clickflow.sources.streams import ROUTE, Topic
 CONSOLE = "console"
 
 
+class Sink(NamedTuple):
+    """Any of Spark's sinks, named as ``sink://format?option=value``."""
+
+    format: str
+    options: dict[str, str]
+
+    @classmethod
+    def at(cls, location: str) -> Sink | None:
+        url = urlsplit(location)
+        return cls(url.netloc, dict(parse_qsl(url.query))) if url.scheme == "sink" else None
+
+
+def is_folder(location: str) -> bool:
+    return location != CONSOLE and not Topic.at(location) and not Sink.at(location)
+
+
 def forward(rows: DataFrame, location: str, token: Token) -> None:
-    """Send ``rows`` to a topic at least once, or to a folder exactly once. A column ``route`` splits them."""
+    """Send ``rows`` to a folder exactly once, or to a topic or sink at least once. A column ``route`` splits them."""
     if topic := Topic.at(location):
         kafka_records(rows, topic).write.format("kafka").options(**producer_options(topic)).save()
+    elif sink := Sink.at(location):
+        rows.write.format(sink.format).options(**sink.options).mode("append").save()
     elif location == CONSOLE:
         rows.show(truncate=False)
     else:

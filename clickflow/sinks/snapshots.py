@@ -12,7 +12,6 @@ stops before that leaves only folders that no snapshot names.
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -23,10 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickflow.session import using_settings
 from clickflow.sinks.files import Files
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark lists more than 32 folders in a job of its own, by default with a task for every folder.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "16"}
+
 
 class Token(NamedTuple):
     """Names one write, so that repeating it does nothing. A writer's sequence numbers rise."""
@@ -36,11 +39,10 @@ class Token(NamedTuple):
 
 
 class Folder(NamedTuple):
-    """The files of one write for one date. ``tier`` counts how often its rows were merged into fewer files."""
+    """The files of one write for one date."""
 
     date: str
     write: str
-    tier: int = 0
 
     @property
     def name(self) -> str:
@@ -57,12 +59,12 @@ class Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The table after one change. ``applied`` holds each writer's last sequence number and the id of that write."""
+    """The table after one change. ``applied`` holds each writer's last sequence number."""
 
     version: int = 0
     schema: dict | None = None
     folders: Sequence[Folder] = ()
-    applied: dict[str, tuple[int, str | None]] = field(default_factory=dict)
+    applied: dict[str, int] = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -72,16 +74,12 @@ class SnapshotTable:
     table takes one writer at a time. Readers never wait.
     """
 
-    # No snapshot or folder is removed sooner than this after it was replaced.
-    GRACE_SECONDS = 3600
-
     def __init__(self, spark: SparkSession, path: str, dated_by: Column | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.dated_by = dated_by
         self._files = Files(spark, self.path)
         self._head = Snapshot()
-        self._checked_at = float("-inf")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given snapshot, or the newest."""
@@ -94,7 +92,7 @@ class SnapshotTable:
         return self._head
 
     def has_applied(self, token: Token | None) -> bool:
-        return token is not None and self.snapshot().applied.get(token.writer, (-1, None))[0] >= token.sequence
+        return token is not None and self.snapshot().applied.get(token.writer, -1) >= token.sequence
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.read_folders(self.snapshot(version).folders)
@@ -110,16 +108,19 @@ class SnapshotTable:
         schema = StructType.fromJson(stored_schema)
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in schema))
-        return self.spark.read.schema(schema).parquet(*map(self.folder_path, folders), recursiveFileLookup=True)
+        with using_settings(self.spark, _LISTING):
+            return self.spark.read.schema(schema).parquet(*map(self.folder_path, folders), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, token: Token | None = None) -> None:
         if not self.has_applied(token):
             self.commit(rows.schema, self.stage(rows), token=token)
 
-    def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
+    def replace_dates(
+        self, rows: DataFrame, first: date, last: date, part: Column | None = None, sorted_by: Sequence[str] = ()
+    ) -> None:
         """Make ``rows`` the whole content of the dates from ``first`` to ``last``; other dates keep their files."""
         replaced = [folder for folder in self.snapshot().folders if folder.lies_in(first, last)]
-        added = self.stage(rows)
+        added = self.stage(rows, part, sorted_by)
         if not all(folder.lies_in(first, last) for folder in added):
             raise ValueError(f"some rows lie outside the dates {first} to {last}")
         self.commit(rows.schema, added, replaced)
@@ -132,21 +133,27 @@ class SnapshotTable:
             self.commit(StructType.fromJson(head.schema), [], expired)
         return expired
 
-    def stage(self, rows: DataFrame, part: Column | None = None, tier: int = 0) -> list[Folder]:
-        """Write rows without making them visible. Each value of ``part``, a whole number, gets its own folders."""
-        write = uuid.uuid4().hex
-        if self.dated_by is None:
-            folder = Folder(NO_DATE, write, tier)
-            rows.write.parquet(self.folder_path(folder))
-            return [folder]
+    def unused_folders(self) -> list[Folder]:
+        """The folders that the newest snapshot does not name."""
+        used = set(self.snapshot().folders)
+        names = ((day, it) for day in self._files.names(self.path) for it in self._files.names(f"{self.path}/{day}"))
+        return sorted({Folder(*(name.partition("=")[2] for name in pair)) for pair in names} - used)
 
+    def stage(self, rows: DataFrame, part: Column | None = None, sorted_by: Sequence[str] = ()) -> list[Folder]:
+        """Write rows without making them visible. Each value of ``part``, a whole number, gets its own folders.
+
+        With ``sorted_by``, a folder's rows are gathered into as few files as their size allows, and sorted there.
+        """
+        write = uuid.uuid4().hex
         staging = f"{self.path}/_staging/{write}"
-        day = F.coalesce(self.dated_by.cast("string"), F.lit(NO_DATE))
-        name = F.concat_ws(".", day, F.lit(write), F.lit(part).cast("string"))
-        rows.withColumn("folder", name).write.partitionBy("folder").parquet(staging)
+        day = F.coalesce(F.lit(self.dated_by).cast("string"), F.lit(NO_DATE))
+        rows = rows.withColumn("folder", F.concat_ws(".", day, F.lit(write), F.lit(part).cast("string")))
+        if sorted_by:
+            rows = rows.hint("rebalance", "folder").sortWithinPartitions("folder", *sorted_by)
+        rows.write.partitionBy("folder").parquet(staging)
         folders = []
         for staged in self._files.names(staging):
-            folders.append(Folder(*staged.removeprefix("folder=").split(".", 1), tier))
+            folders.append(Folder(*staged.removeprefix("folder=").split(".", 1)))
             self._files.move(f"{staging}/{staged}", self.folder_path(folders[-1]))
         self._files.remove_own(staging)
         return sorted(folders)
@@ -162,32 +169,25 @@ class SnapshotTable:
                 raise RuntimeError(f"another writer has replaced the same folders of {self.path}")
             applied = dict(head.applied)
             if token:
-                applied[token.writer] = (token.sequence, added[0].write if added else None)
+                applied[token.writer] = token.sequence
             folders = [folder for folder in head.folders if folder not in replaced] + list(added)
             following = Snapshot(head.version + 1, _widened(head.schema, schema), folders, applied)
             if self._files.create_text(self._snapshot_path(following.version), json.dumps(vars(following))):
                 self._head = following
-                self._after_commit(added, replaced)
                 return
 
     def folder_path(self, folder: Folder) -> str:
         return f"{self.path}/{folder.name}"
 
-    def _after_commit(self, added: Sequence[Folder], replaced: Iterable[Folder]) -> None:
-        """A plain table keeps every snapshot readable, so it has nothing to clean up."""
-
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/_snapshots/{version}.json"
 
     def _newest_version(self) -> int:
-        """Later versions are probed for. Only after a pause, in which some may have gone, is the folder listed."""
-        version, now = self._head.version, time.monotonic()
-        if now - self._checked_at >= self.GRACE_SECONDS / 2:
-            names = self._files.names(f"{self.path}/_snapshots")
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        """The folder is listed once. After that, only later versions are probed for."""
+        names = [] if self._head.version else self._files.names(f"{self.path}/_snapshots")
+        version = max((int(name.removesuffix(".json")) for name in names), default=self._head.version)
         while self._files.exists(self._snapshot_path(version + 1)):
             version += 1
-        self._checked_at = now
         return version
 
 

@@ -14,6 +14,8 @@ _PRODUCER_OPTIONS = {
     "kafka.compression.type": "snappy",
 }
 
+_KEY_COLUMNS = ("user_id", "session_id", "store_key", "product_id", "event_id", "window_start")
+
 
 def producer_options(topic: Topic) -> dict[str, str]:
     return {**_PRODUCER_OPTIONS, **topic.options}
@@ -23,15 +25,20 @@ def kafka_records(rows: DataFrame, topic: Topic) -> DataFrame:
     """Rows in the columns that the Kafka sink takes.
 
     Messages keep their key and value, and their other columns become headers. Other rows are packed as JSON
-    and keyed by user. A column ``route`` is appended to the topic's name.
+    and keyed by the first of ``_KEY_COLUMNS`` that they have.
+    A column ``route`` is appended to the topic's name.
     """
     destination = F.concat(F.lit(f"{topic.name}."), ROUTE) if ROUTE in rows.columns else F.lit(topic.name)
     fields = [name for name in rows.columns if name != ROUTE]
     if "message_key" in fields:
         key, value = F.col("message_key"), F.col("message_value")
         notes = [name for name in fields if name not in ("message_key", "message_value")]
+        if "schema_id" in fields:
+            # As a schema registry's serializer does: a zero byte and the four-byte id go before the record.
+            value = F.coalesce(F.concat(F.unhex(F.lpad(F.hex("schema_id"), 10, "0")), value), value)
     else:
-        key, value, notes = F.col("user_id"), encode(fields), []
+        key = next((F.col(name) for name in _KEY_COLUMNS if name in fields), F.lit(None)).cast("string")
+        value, notes = encode(fields), []
     headers = F.array(*(F.struct(F.lit(name), F.col(name).cast("string").cast("binary")) for name in notes))
     return rows.select(
         destination.alias("topic"),

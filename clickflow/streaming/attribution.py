@@ -1,7 +1,7 @@
 """Live jobs that tie an event to an earlier one of its session, whichever of the two arrives first.
 
-A stream-stream join would pair every view of a hot session with every later event. These jobs instead keep
-a narrow event log, and rescan the half hour around each batch for the sessions that it touches.
+A stream-stream join would pair every view of a session with every later event. These jobs keep each session's narrow
+rows in the state by the half hour instead, and scan again just the half hours that a batch adds to.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,28 +10,24 @@ from pyspark.sql import functions as F
 from clickflow.catalog import query, stream_job
 from clickflow.functions.clock import hour_of
 from clickflow.functions.fields import EVENT_ORDER, category, is_type, sku
-from clickflow.operators.timeline import Timeline, latest
+from clickflow.operators.ranking import top_per_group
+from clickflow.operators.timeline import latest
 from clickflow.plans.products import with_window_end
 from clickflow.rules import ADD_TO_CART, CHECKOUT, HOUR_MS, PAGE_VIEW, SESSION_GAP_MS
-from clickflow.sinks.live import LatestTable, TotalsTable
-from clickflow.sinks.snapshots import Token
+from clickflow.sinks.keyed import KeyedTable, TotalsTable
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over_events
+from clickflow.streaming.state import SLICE, slice_of, with_earlier_rows
 
 
 @stream_job
 def count_categories(run: StreamRun) -> None:
     """Keep hourly views and purchases per category, crediting a checkout to the category last browsed."""
-    log = run.event_log(f"{run.target}/category_log")
-    table = _category_table(run.spark, run.target)
-
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        log.admit(batch, token)
-        table.merge(_category_changes(log.around(token, ["session_id"], SESSION_GAP_MS)), token)
-
     events = live_events(run).where(category().isNotNull() | is_type(CHECKOUT))
     narrow = events.select("session_id", *EVENT_ORDER, "event_type", category().alias("category_id"))
-    run.each_batch("count_categories", narrow, merge_batch)
+    reach = F.col("category_id").isNotNull().cast("int")
+    nearby = with_earlier_rows(narrow, ["session_id"], "client_timestamp", SESSION_GAP_MS, reach)
+    run.keep("count_categories", nearby, _category_table(run.spark, run.target), _category_changes, "update")
 
 
 def _category_changes(events: DataFrame) -> DataFrame:
@@ -42,12 +38,13 @@ def _category_changes(events: DataFrame) -> DataFrame:
     """
     browsed = F.when(F.col("category_id").isNotNull(), F.struct("client_timestamp", "category_id"))
     is_old = ~F.col("is_new")
-    timeline = Timeline.of(events, ["session_id"], EVENT_ORDER)
-    steps = timeline.add(now=latest(browsed), before=latest(F.when(is_old, browsed))).rows()
+    last_browsed = {"now": latest(browsed), "before": latest(F.when(is_old, browsed))}
+    steps = events.withColumns({name: it.over(["session_id", SLICE], EVENT_ORDER) for name, it in last_browsed.items()})
+    steps = steps.where(F.col(SLICE) == slice_of("client_timestamp", SESSION_GAP_MS))
 
-    def credited(last_browsed: str) -> Column:
-        age = F.col("client_timestamp") - F.col(last_browsed)["client_timestamp"]
-        return F.when(is_type(CHECKOUT) & (age < SESSION_GAP_MS), F.col(last_browsed)["category_id"])
+    def credited(when: str) -> Column:
+        age = F.col("client_timestamp") - F.col(when)["client_timestamp"]
+        return F.when(is_type(CHECKOUT) & (age < SESSION_GAP_MS), F.col(when)["category_id"])
 
     bookings = F.stack(
         F.lit(3),
@@ -65,7 +62,8 @@ def _category_changes(events: DataFrame) -> DataFrame:
 
 def _category_table(spark: SparkSession, target: str) -> TotalsTable:
     totals = {"page_views_count": F.sum, "purchases_count": F.sum}
-    return TotalsTable(spark, f"{target}/category_counts", ["category_id", "window_start"], totals)
+    key = ["category_id", "window_start"]
+    return TotalsTable(spark, f"{target}/category_counts", key, totals, "window_start", daily=True)
 
 
 def read_category_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -77,34 +75,30 @@ def read_category_counts(spark: SparkSession, target: str) -> DataFrame:
 def match_views_to_carts(run: StreamRun) -> None:
     """Match each cart addition with the last view of that product in the 30 minutes up to it."""
     key = ["session_id", "product_id"]
-    log = run.event_log(f"{run.target}/product_log")
-    table = cart_matches_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        log.admit(batch, token)
+    def matches(rows: DataFrame) -> DataFrame:
         # Within one millisecond views come first, since they can still serve an addition.
         order = ["client_timestamp", "is_addition", "event_id"]
-        view = F.when(~F.col("is_addition"), F.struct(*EVENT_ORDER, "is_new"))
-        steps = Timeline.of(log.around(token, key, SESSION_GAP_MS), key, order).add(view=latest(view)).rows()
+        view = latest(F.when(~F.col("is_addition"), F.struct(*EVENT_ORDER, "is_new"))).over([*key, SLICE], order)
         wait_ms = F.col("client_timestamp") - F.col("view.client_timestamp")
         in_reach = wait_ms <= SESSION_GAP_MS
-        changed = steps.where(F.col("is_addition") & (F.col("is_new") | F.col("view.is_new")))
-        matches = changed.select(
-            "event_id",
-            *key,
-            F.when(in_reach, F.col("view.event_id")).alias("view_event_id"),
-            F.when(in_reach, wait_ms).alias("wait_ms"),
-        )
-        table.upsert(matches, token)
+        changed = rows.withColumn("view", view).where(F.col("is_addition") & (F.col("is_new") | F.col("view.is_new")))
+        matched = {"view_event_id": F.when(in_reach, F.col("view.event_id")), "wait_ms": F.when(in_reach, wait_ms)}
+        return changed.withColumns(matched).select("event_id", *key, *matched, "client_timestamp")
 
     events = live_events(run).where(is_type(PAGE_VIEW, ADD_TO_CART) & sku().isNotNull())
     is_addition = is_type(ADD_TO_CART).alias("is_addition")
     narrow = events.select("session_id", sku().alias("product_id"), *EVENT_ORDER, is_addition)
-    run.each_batch("match_views_to_carts", narrow, merge_batch)
+    nearby = with_earlier_rows(narrow, key, "client_timestamp", SESSION_GAP_MS, (~F.col("is_addition")).cast("int"))
+    run.keep("match_views_to_carts", nearby, _cart_matches_table(run.spark, run.target), matches, "update")
+
+
+def _cart_matches_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target}/cart_matches", ["event_id"], "client_timestamp")
 
 
-def cart_matches_table(spark: SparkSession, target: str) -> LatestTable:
-    return LatestTable(spark, f"{target}/cart_matches", ["event_id"])
+def read_cart_matches(spark: SparkSession, target: str) -> DataFrame:
+    return _cart_matches_table(spark, target).current().drop("client_timestamp")
 
 
 @query
@@ -113,7 +107,14 @@ def category_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_category_counts(spark, run_over_events(count_categories, spark, data_dir))
 
 
+@query
+def category_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's latest 24 stored hours, newest first, as a category page shows them."""
+    hours = read_category_counts(spark, run_over_events(count_categories, spark, data_dir))
+    return top_per_group(hours, ["category_id"], [F.desc("window_start")], 24, "recency")
+
+
 @query
 def view_to_cart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart addition with the product view that led to it."""
-    return cart_matches_table(spark, run_over_events(match_views_to_carts, spark, data_dir)).current()
+    return read_cart_matches(spark, run_over_events(match_views_to_carts, spark, data_dir))

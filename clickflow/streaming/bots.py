@@ -1,75 +1,83 @@
 """Taking bot traffic out of the live stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query, stream_job
+from clickflow.catalog import lookup, query, stream_job
 from clickflow.functions.agents import declares_bot
 from clickflow.functions.clock import minute_of
 from clickflow.functions.fields import is_shared_user
 from clickflow.operators.events import AGENT, with_agent
-from clickflow.operators.sizing import as_lookup
+from clickflow.operators.joins import look_up
 from clickflow.rules import MAX_HUMAN_EVENTS_PER_MINUTE, MINUTE_MS
 from clickflow.schemas import EVENT
-from clickflow.sinks.batches import forward
-from clickflow.sinks.live import LiveTable, Span
-from clickflow.sinks.snapshots import Token
+from clickflow.sinks.keyed import IS_DELETED, KeyedTable, Layout, Span
 from clickflow.sources.streams import ROUTE
-from clickflow.sources.tables import local_rows
 from clickflow.streaming.runtime import StreamRun, run_over_events
+from clickflow.streaming.state import first_copies
 
-HUMAN, BY_AGENT, BY_RATE = "human", "agent", "rate"
+ROUTES = HUMAN, BY_AGENT, BY_RATE = "human", "agent", "rate"
+
+
+class RoutedEvents(KeyedTable):
+    """Events by id, with a bucket for each route: the main output and the side outputs change in one commit."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, f"{target}/routed_events", ["event_id"], "server_timestamp", looked_up_by=ROUTE)
+
+    def _new_layout(self) -> Layout:
+        return super()._new_layout()._replace(key_buckets=len(ROUTES))
+
+    def _bucket(self, layout: Layout) -> Column:
+        return F.array_position(F.lit(list(ROUTES)), F.col(ROUTE)) - 1
+
+    def _bucket_no(self, value: str, layout: Layout) -> int:
+        return ROUTES.index(value)
 
 
 @stream_job
 def split_bots(run: StreamRun, max_events_per_minute: int = MAX_HUMAN_EVENTS_PER_MINUTE) -> None:
-    """Send events on by the route 'human', and set bots aside by the routes 'agent' and 'rate', each event once.
+    """Put every event in exactly one of the routes 'human', 'agent' and 'rate'.
 
-    Bots can fake the device's clock, so the rate is measured on the collector's. A fast minute condemns its
-    first events too, so events wait until their minute has closed. One that the source delivers after that
-    is routed at once, by the minute's count up to then.
+    Bots can fake the device's clock, so the rate is measured on the collector's. Events are routed at once. When a
+    user's minute turns fast, however much later, its earlier events move from 'human' to 'rate'; a reader of the run's
+    ``changes_to`` sees them again there.
     """
-    arrivals = run.event_log(f"{run.checkpoint}/arrivals", "server_timestamp")
-    closings = LiveTable(run.spark, f"{run.checkpoint}/closed_minutes")
+    table, minute = RoutedEvents(run.spark, run.target), minute_of("server_timestamp").alias("minute")
 
-    def release(batch: DataFrame, token: Token) -> None:
-        fresh = arrivals.admit(batch.where(F.col("event_id").isNotNull()), token)
-        closing = _close_minutes(closings, Span.of(batch, "server_timestamp").last - run.max_disorder_ms, token)
-        due = arrivals.read_span(closing).unionByName(fresh.where(F.col("server_timestamp") < closing.first))
-        neighbours = arrivals.read_span(arrivals.span_to_read(due, "server_timestamp").widened(MINUTE_MS))
-        forward(_with_route(due, neighbours, max_events_per_minute), run.target, token)
+    def routed(batch: DataFrame) -> DataFrame:
+        fast = batch.where(F.col("fast").isNotNull()).select("fast.*")
 
-    end_of_time = run.end_marks().select(F.lit(Span().last).alias("server_timestamp"))
-    run.each_batch("split_bots", run.events().unionByName(end_of_time, allowMissingColumns=True), release)
+        def rated(events: DataFrame, how: str) -> DataFrame:
+            return look_up(events.select("*", minute), fast, ["user_id", "minute"], "event_id", how)
 
+        route = F.when(declares_bot(F.col(AGENT)), BY_AGENT).when(F.col("count").isNotNull(), BY_RATE).otherwise(HUMAN)
+        arrived = rated(with_agent(batch.where(F.col("event").isNotNull()).select("event.*")), "left")
+        changes = arrived.select(*EVENT.names, route.alias(ROUTE), F.lit(False).alias(IS_DELETED))
+        if not table.snapshot().folders:
+            return changes
+        earlier = rated(table.current(Span.of(fast, "minute").widened(MINUTE_MS), [HUMAN]), "inner")
+        moves = F.stack(F.lit(2), F.lit(HUMAN), F.lit(True), F.lit(BY_RATE), F.lit(False)).alias(ROUTE, IS_DELETED)
+        return changes.union(earlier.select(*EVENT.names, moves))
 
-def _close_minutes(closings: LiveTable, complete_before: int, token: Token) -> Span:
-    """Record and return the whole minutes before ``complete_before`` that no earlier batch has closed."""
-    if closings.has_applied(token):
-        return Span(*closings.written_by(token).first())
-    first = Span.of(closings.read(), "last").last + 1 if closings.write_count() else Span().first
-    closing = Span(first, max(first, complete_before - complete_before % MINUTE_MS) - 1)
-    closings.append(local_rows(closings.spark, [closing], "first long, last long"), token)
-    return closing
+    signed_in = first_copies(run.events().where(~is_shared_user()).select("event_id", "user_id", minute))
+    rates = signed_in.groupBy("user_id", "minute").count().where(F.col("count") > max_events_per_minute)
+    events = first_copies(run.events()).select(F.struct("*").alias("event"))
+    both = events.unionByName(rates.select(F.struct("*").alias("fast")), allowMissingColumns=True)
+    run.keep("split_bots", both, table, routed, "update")
 
 
-def _with_route(events: DataFrame, neighbours: DataFrame, max_events_per_minute: int) -> DataFrame:
-    """``events`` with their ``route``; ``neighbours`` holds all distinct events of the same minutes."""
-    minute = minute_of("server_timestamp").alias("minute")
-    rates = neighbours.where(~is_shared_user()).groupBy("user_id", minute).count()
-    fast_minutes = as_lookup(rates.where(F.col("count") > max_events_per_minute))
-    route = F.when(declares_bot(F.col(AGENT)), BY_AGENT).when(F.col("count").isNotNull(), BY_RATE).otherwise(HUMAN)
-    rated = with_agent(events).select("*", minute).join(fast_minutes, ["user_id", "minute"], "left")
-    return rated.select(*EVENT.names, route.alias(ROUTE))
+@lookup
+def events_of_route(spark: SparkSession, target: str, route: str = HUMAN) -> DataFrame:
+    """The events that ``split_bots`` has put in one route."""
+    return RoutedEvents(spark, target).current(among=[route])
 
 
 def read_routes(spark: SparkSession, target: str) -> DataFrame:
-    events = spark.read.schema(EVENT).parquet(target, recursiveFileLookup=True)
-    route = F.regexp_extract("_metadata.file_path", f"/{ROUTE}=([^/]+)/[^/]+/[^/]+$", 1)
-    return events.select("event_id", "user_id", route.alias(ROUTE))
+    return RoutedEvents(spark, target).current().select("event_id", "user_id", ROUTE)
 
 
 @query
 def bot_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route that every event took: human, bot by agent or bot by rate."""
-    return read_routes(spark, run_over_events(split_bots, spark, data_dir, final=True))
+    return read_routes(spark, run_over_events(split_bots, spark, data_dir))

@@ -1,75 +1,124 @@
-"""Retargeting signals for carts that were left alone."""
+"""Retargeting signals for carts that were left alone, and the checkouts that end the retargeting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.catalog import query, stream_job
-from clickflow.functions.fields import EVENT_ORDER, is_type, sku
-from clickflow.operators.events import humans, on_time
+from clickflow.functions.fields import EVENT_ORDER, is_shared_user, is_type, sku
+from clickflow.operators.ranking import top_per_group
 from clickflow.operators.runs import Measure, RunRule
-from clickflow.rules import ADD_TO_CART, CHECKOUT, SESSION_GAP_MS
-from clickflow.sinks.live import LiveTable
-from clickflow.sinks.snapshots import Token
-from clickflow.streaming.event_time import closing_events, gap_window, on_closed_windows
+from clickflow.operators.timeline import upcoming
+from clickflow.rules import ADD_TO_CART, CHECKOUT, DAY_MS, SESSION_GAP_MS
+from clickflow.schemas import CART_SIGNAL, ESSENTIAL_FIELDS
+from clickflow.sinks.keyed import TotalsTable
+from clickflow.sources.tables import read_rows
+from clickflow.streaming.event_time import live_events, with_clock
 from clickflow.streaming.runtime import StreamRun, run_over_events
+from clickflow.streaming.state import SLICE, array_total, first_copies, live_runs, with_earlier_rows
 
+# A checkout ends a signal's retargeting for this long after the signal.
+RECOVERY_MS = DAY_MS
 
-def last_of_type(event_type: str) -> Measure:
-    return Measure(F.when(is_type(event_type), F.struct(*EVENT_ORDER)), F.max)
 
+def cart_measures() -> dict[str, Measure]:
+    """No summary of fixed size can count a cart's lines when events come out of order, so additions are listed."""
+    return {
+        "additions": Measure(F.when(is_type(ADD_TO_CART), F.struct(*EVENT_ORDER)), F.collect_list),
+        "last_checkout": Measure(F.when(is_type(CHECKOUT), F.struct(*EVENT_ORDER)), F.max),
+    }
 
-def count_cart_lines(runs: DataFrame, rule: RunRule, log: LiveTable) -> DataFrame:
-    """``cart_lines`` for each run whose cart is not empty: its distinct additions after its ``last_checkout``.
 
-    No summary of fixed size can count these when events come out of order, so they are counted in the log.
-    """
-    opened = F.coalesce("last_checkout.client_timestamp", "first_ts").alias("opened")
-    carts = runs.select(rule.key, "first_ts", "last_ts", "last_checkout", opened)
-    additions = log.read_span(log.span_to_read(carts, "opened", "last_ts")).where(is_type(ADD_TO_CART))
-    return (
-        rule.events_of(carts, additions.select(rule.key, *EVENT_ORDER))
-        .where(F.col("last_checkout").isNull() | (F.struct(*EVENT_ORDER) > F.col("last_checkout")))
-        .groupBy(rule.key, "first_ts")
-        .agg(F.count_distinct("event_id").alias("cart_lines"))
-    )
+def cart_lines(run: Column) -> Column:
+    """The additions after the last checkout of a run with ``cart_measures``."""
+    checkout = run["last_checkout"]
+    return F.size(F.filter(run["additions"], lambda added: checkout.isNull() | (added > checkout))).cast("long")
 
 
 @stream_job
 def signal_abandoned_carts(run: StreamRun) -> None:
     """Publish a signal when a cart sees neither a checkout nor another addition for 30 minutes of event time.
 
-    Additions and checkouts form session windows. A cart is abandoned if its window ends on an addition.
+    Each signal is published once. Only if the source delivers an event after that, and it changes the signal, the same
+    ``event_id`` is published with a higher ``revision``, or with ``is_withdrawn``.
     """
+
+    def signals(runs: str) -> Column:
+        abandoned = F.filter(runs, lambda it: it["is_closed"] & (it["last_event"]["event_type"] == ADD_TO_CART))
+        return F.transform(abandoned, lambda it: it["last_event"].withField("cart_lines", cart_lines(it)))
+
     last_event = Measure(F.struct(*EVENT_ORDER, "event_type", "user_id", "sku"), F.max)
-    rule = RunRule("session_id", SESSION_GAP_MS, {"last_checkout": last_of_type(CHECKOUT), "last_event": last_event})
-    cart_log = run.event_log(f"{run.target}/cart_log")
-    signals = abandoned_carts_table(run.spark, run.target)
-
-    def publish(closed: DataFrame, token: Token) -> None:
-        counted = count_cart_lines(closed, rule, cart_log).join(closed, ["session_id", "first_ts"])
-        abandoned = counted.select(
-            "last_event.event_id",
-            "session_id",
-            "last_event.user_id",
-            F.col("last_event.sku").alias("last_sku"),
-            "cart_lines",
-            F.try_add("last_ts", F.lit(SESSION_GAP_MS)).alias("due_ms"),
-        )
-        signals.append(abandoned, token)
-
-    events = on_time(humans(run.events())).withColumn("sku", sku())
-    cart_events = closing_events(run, events, kept=is_type(ADD_TO_CART, CHECKOUT))
-    windows = cart_events.groupBy("session_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())
-    abandoned_windows = windows.where(F.col("last_event.event_type") == ADD_TO_CART).drop("session_window")
-    additions = events.where(is_type(ADD_TO_CART)).select("session_id", *EVENT_ORDER, "event_type")
-    on_closed_windows(run, "signal_abandoned_carts", abandoned_windows, additions, cart_log, publish)
-
-
-def abandoned_carts_table(spark: SparkSession, target: str) -> LiveTable:
-    return LiveTable(spark, f"{target}/abandoned_carts")
+    measures = {**cart_measures(), "last_event": last_event, "event_count": Measure(F.lit(1), F.sum)}
+    events = live_events(run).select(*ESSENTIAL_FIELDS, sku().alias("sku"))
+    cart_events = first_copies(with_clock(run, events, kept=is_type(ADD_TO_CART, CHECKOUT)))
+    changes = live_runs(cart_events, RunRule("session_id", SESSION_GAP_MS, measures)).select(
+        "session_id",
+        array_total(F.col("after.event_count")).alias("revision"),
+        signals("before").alias("before"),
+        signals("after").alias("after"),
+    )
+    gone = F.filter("before", lambda signal: ~F.array_contains("after.event_id", signal["event_id"]))
+    published = changes.select("*", F.inline(F.concat(F.array_except("after", "before"), gone))).withColumns(
+        {
+            "last_sku": F.col("sku"),
+            "due_ms": F.try_add("client_timestamp", F.lit(SESSION_GAP_MS)),
+            "is_withdrawn": ~F.array_contains("after.event_id", F.col("event_id")),
+        }
+    )
+    run.publish("signal_abandoned_carts", published.select(*CART_SIGNAL.names))
+
+
+def read_cart_signals(spark: SparkSession, target: str) -> DataFrame:
+    """The signals that stand."""
+    latest = top_per_group(read_rows(spark, target, CART_SIGNAL), ["event_id"], [F.desc("revision")], 1)
+    return latest.where(~F.col("is_withdrawn")).drop("place", "revision", "is_withdrawn")
+
+
+@stream_job
+def follow_cart_recoveries(run: StreamRun, signals: str) -> None:
+    """Read the cart ``signals`` beside the events, and store the first checkout within a day after each signal.
+
+    The checkout must share the signal's session, or its user if that is signed in. Either of the two may come first.
+    """
+
+    def outcomes(rows: DataFrame) -> DataFrame:
+        checkout = F.when(F.col("is_checkout"), F.struct("moment", "event_id"))
+        following = upcoming(checkout).over(["shopper", SLICE], ["moment", "is_checkout", "event_id"])
+        signalled = rows.withColumn("next", following).where(~F.col("is_checkout"))
+        in_time = F.when(F.col("next.moment") - F.col("moment") <= RECOVERY_MS, F.col("next"))
+        by_signal = signalled.groupBy("event_id", F.col("moment").alias("due_ms"))
+        return by_signal.agg(F.max("signal").alias("signal"), F.min(in_time).alias("checkout"))
+
+    shoppers = F.array(F.concat(F.lit("s"), "session_id"), F.when(~is_shared_user(), F.concat(F.lit("u"), "user_id")))
+    shopper = F.explode(F.array_compact(shoppers)).alias("shopper")
+    signal = F.struct("revision", "is_withdrawn", "user_id").alias("signal")
+    raised = run.reading(signals).rows(CART_SIGNAL).select(shopper, F.col("due_ms").alias("moment"), "event_id", signal)
+    checkouts = live_events(run).where(is_type(CHECKOUT))
+    checkouts = checkouts.select(shopper, F.col("client_timestamp").alias("moment"), "event_id")
+    both = raised.unionByName(checkouts, allowMissingColumns=True).withColumn("is_checkout", F.col("signal").isNull())
+    nearby = with_earlier_rows(both, ["shopper"], "moment", RECOVERY_MS, reach=-F.col("is_checkout").cast("int"))
+    run.keep("follow_cart_recoveries", nearby, _recoveries_table(run.spark, run.target), outcomes, "update")
+
+
+def _recoveries_table(spark: SparkSession, target: str) -> TotalsTable:
+    totals = {"signal": F.max, "checkout": F.min}
+    return TotalsTable(spark, f"{target}/cart_recoveries", ["event_id", "due_ms"], totals, "due_ms")
+
+
+def read_cart_recoveries(spark: SparkSession, target: str) -> DataFrame:
+    standing = _recoveries_table(spark, target).current().where(~F.col("signal.is_withdrawn"))
+    wait_ms = (F.col("checkout.moment") - F.col("due_ms")).alias("wait_ms")
+    checkout = F.col("checkout.event_id").alias("checkout_event_id")
+    return standing.select("event_id", "signal.user_id", "due_ms", checkout, wait_ms)
 
 
 @query
 def abandoned_cart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One signal per abandoned cart, after the whole stream."""
-    return abandoned_carts_table(spark, run_over_events(signal_abandoned_carts, spark, data_dir, final=True)).read()
+    return read_cart_signals(spark, run_over_events(signal_abandoned_carts, spark, data_dir, final=True))
+
+
+@query
+def cart_recovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart signal with the checkout that ended its retargeting, found by a second stream."""
+    signals = run_over_events(signal_abandoned_carts, spark, data_dir, final=True)
+    return read_cart_recoveries(spark, run_over_events(follow_cart_recoveries, spark, data_dir, signals=signals))

@@ -16,16 +16,15 @@ from clickflow.plans.quality import quality_counts
 from clickflow.plans.stock import added_units, stock_burn, units_per_minute
 from clickflow.rules import CHECKOUT, HOUR_MS, LATENCY_QUANTILES, LOOKUP_TARGET_MS, MINUTE_MS
 from clickflow.schemas import GEO_BLOCK, LOOKUP_REQUEST
-from clickflow.sinks.live import Totals, TotalsTable
-from clickflow.sinks.snapshots import Token
+from clickflow.sinks.keyed import Totals, TotalsTable
 from clickflow.sources.tables import read_rows, read_table, table_path
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
+from clickflow.streaming.state import first_copies
 
 
 def _windows_table(spark: SparkSession, path: str, totals: Totals, *key: str) -> TotalsTable:
-    """These tables gain only a few rows per minute, so they are not cut into dates."""
-    return TotalsTable(spark, path, [*key, "window_start"], totals)
+    return TotalsTable(spark, path, [*key, "window_start"], totals, "window_start", daily=True)
 
 
 @stream_job
@@ -36,14 +35,14 @@ def track_conversion(run: StreamRun, slide_minutes: int = 5) -> None:
         raise ValueError("the slide must divide an hour")
     table = _conversion_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
+    def totals_of(batch: DataFrame) -> DataFrame:
         # Events are counted once per slide; only these counts are copied to the windows that overlap them.
         starts = F.sequence(F.col("slide") - (HOUR_MS - slide_ms), F.col("slide"), F.lit(slide_ms).cast("long"))
         windows = count_by_type(batch).withColumn("window_start", F.explode(starts)).groupBy("window_start")
-        table.merge(windows.agg(*(F.sum(name).alias(name) for name in FUNNEL_COUNTERS)), token)
+        return windows.agg(*(F.sum(name).alias(name) for name in FUNNEL_COUNTERS))
 
     slides = live_events(run).select(floor_to("client_timestamp", slide_ms).alias("slide"), "event_type")
-    run.each_batch("track_conversion", slides, merge_batch)
+    run.keep("track_conversion", slides, table, totals_of, has_state=False)
 
 
 def _conversion_table(spark: SparkSession, target: str) -> TotalsTable:
@@ -58,21 +57,19 @@ def read_conversion(spark: SparkSession, target: str) -> DataFrame:
 @stream_job
 def track_gmv(run: StreamRun) -> None:
     """Keep the gross merchandise value of every minute, counting each checkout once."""
-    seen = run.event_log(f"{run.target}/checkouts")
     table = _gmv_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        minutes = seen.admit(batch, token).groupBy(minute_of("client_timestamp").alias("window_start"))
-        totals = minutes.agg(
+    def totals_of(batch: DataFrame) -> DataFrame:
+        minutes = batch.groupBy(minute_of("client_timestamp").alias("window_start"))
+        return minutes.agg(
             F.count("*").alias("checkouts"),
             F.count_if(F.col("cart_value").isNull()).alias("unpriced"),
             total("cart_value").cast(MONEY).alias("gmv"),
         )
-        table.merge(totals, token)
 
     checkouts = live_events(run).where(is_type(CHECKOUT))
     values = checkouts.select("event_id", "client_timestamp", amount("cart_value").alias("cart_value"))
-    run.each_batch("track_gmv", values, merge_batch)
+    run.keep("track_gmv", first_copies(values), table, totals_of)
 
 
 def _gmv_table(spark: SparkSession, target: str) -> TotalsTable:
@@ -87,13 +84,8 @@ def read_gmv(spark: SparkSession, target: str) -> DataFrame:
 @stream_job
 def track_stock(run: StreamRun) -> None:
     """Keep the units that go into carts per product and minute, counting each addition once."""
-    seen = run.event_log(f"{run.target}/additions")
-    table = _units_table(run.spark, run.target)
-
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        table.merge(units_per_minute(seen.admit(batch, token)), token)
-
-    run.each_batch("track_stock", added_units(live_events(run)), merge_batch)
+    additions = first_copies(added_units(live_events(run)))
+    run.keep("track_stock", additions, _units_table(run.spark, run.target), units_per_minute)
 
 
 def _units_table(spark: SparkSession, target: str) -> TotalsTable:
@@ -108,7 +100,7 @@ def read_stock_burn(spark: SparkSession, target: str, catalog: DataFrame) -> Dat
 def track_quality(run: StreamRun) -> None:
     """Keep the valid, malformed, incomplete, late and bot messages of the raw topic per minute."""
     table = _quality_table(run.spark, run.target)
-    run.each_batch("track_quality", run.messages(), lambda batch, token: table.merge(quality_counts(batch), token))
+    run.keep("track_quality", run.messages(), table, quality_counts, has_state=False)
 
 
 def _quality_table(spark: SparkSession, target: str) -> TotalsTable:
@@ -126,13 +118,13 @@ def track_countries(run: StreamRun, geo_blocks: str) -> None:
     segments = country_segments(read_rows(run.spark, geo_blocks, GEO_BLOCK))
     table = _country_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
+    def totals_of(batch: DataFrame) -> DataFrame:
         hours = with_country(batch, segments).groupBy(*table.key)
         purchases = F.count_if(is_type(CHECKOUT))
-        table.merge(hours.agg(F.count("*").alias("row_count"), purchases.alias("purchases_count")), token)
+        return hours.agg(F.count("*").alias("row_count"), purchases.alias("purchases_count"))
 
     traffic = live_events(run).select("ip_address", hour_of("client_timestamp").alias("window_start"), "event_type")
-    run.each_batch("track_countries", traffic, merge_batch)
+    run.keep("track_countries", traffic, table, totals_of, has_state=False)
 
 
 def _country_table(spark: SparkSession, target: str) -> TotalsTable:
@@ -149,16 +141,15 @@ def track_visitors(run: StreamRun) -> None:
     """Estimate distinct users and sessions per hour, in a few kilobytes for each."""
     table = _visitors_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        hours = batch.groupBy("window_start").agg(
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start").agg(
             F.count("*").alias("row_count"),
             distinct_sketch("user_id").alias("users"),
             distinct_sketch("session_id").alias("sessions"),
         )
-        table.merge(hours, token)
 
     visits = live_events(run).select(hour_of("client_timestamp").alias("window_start"), "user_id", "session_id")
-    run.each_batch("track_visitors", visits, merge_batch)
+    run.keep("track_visitors", visits, table, totals_of, has_state=False)
 
 
 def _visitors_table(spark: SparkSession, target: str) -> TotalsTable:
@@ -176,17 +167,16 @@ def track_lookup_latency(run: StreamRun) -> None:
     """Estimate the percentiles of feature-lookup time per hour, and count the calls that miss the target."""
     table = _lookup_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        hours = batch.groupBy("window_start").agg(
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start").agg(
             F.count("*").alias("requests"),
             F.count_if(F.col("response_ms") >= LOOKUP_TARGET_MS).alias("over_target"),
             quantile_sketch("response_ms").alias("times"),
         )
-        table.merge(hours, token)
 
     timed = run.rows(LOOKUP_REQUEST).where(is_finite("response_ms"))
     calls = timed.select(hour_of("requested_ms").alias("window_start"), "response_ms")
-    run.each_batch("track_lookup_latency", calls, merge_batch)
+    run.keep("track_lookup_latency", calls, table, totals_of, has_state=False)
 
 
 def _lookup_table(spark: SparkSession, target: str) -> TotalsTable:

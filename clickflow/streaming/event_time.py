@@ -1,92 +1,63 @@
-"""The watermark of the live jobs, and the frame for jobs that publish a window once it has closed."""
+"""The watermark of the live jobs.
 
-from collections.abc import Callable
+A watermark taken from device time would jump a year ahead with one wrong clock, and close everybody else's windows.
+It advances by the earlier of device and collector time instead, less the allowed lateness and the run's disorder.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators.events import humans, on_time
 from clickflow.rules import ALLOWED_LATENESS_MS
-from clickflow.session import cached
-from clickflow.sinks.live import LiveTable
-from clickflow.sinks.snapshots import Token
 from clickflow.streaming.runtime import StreamRun
+from clickflow.streaming.session_state import FARTHEST_EVENT_MS
 
 EVENT_TIME = "event_time"
+CLOCK = "_clock"
 
-# Both lie just inside the range of Spark's timestamps, about 290,000 years from now.
-_FARTHEST_EVENT_MS = 9_000_000_000_000_000
-_END_OF_INPUT_MS = 9_100_000_000_000_000
+_END_OF_INPUT_MS = FARTHEST_EVENT_MS + 10**14
 
 
 def as_timestamp(moment: Column | str) -> Column:
-    return F.timestamp_millis(F.greatest(F.least(moment, F.lit(_FARTHEST_EVENT_MS)), F.lit(-_FARTHEST_EVENT_MS)))
+    """For deciding when a window closes. Moments beyond the range of timestamps close with the nearest one."""
+    return F.timestamp_millis(F.greatest(F.least(moment, F.lit(FARTHEST_EVENT_MS)), F.lit(-FARTHEST_EVENT_MS)))
 
 
-def with_event_time(
-    events: DataFrame, max_disorder_ms: int, end_marks: DataFrame | None = None, kept: Column | bool = True
-) -> DataFrame:
-    """Add ``event_time``, the device's time, under a watermark that allows five minutes of lateness.
-
-    A watermark taken from device time would jump a year ahead with one wrong clock, and then drop everybody
-    else's events. It advances by the earlier of device and collector time instead, and Spark's mark for the
-    event-time column is moved over to the device's time. A row of ``end_marks`` closes every window.
-    Events that are not ``kept`` only advance the watermark.
-    """
-    trusted = as_timestamp(F.least("client_timestamp", "server_timestamp"))
-    clocked = events.withColumn("_clock", trusted - F.expr(f"INTERVAL {max_disorder_ms + 1} MILLISECONDS"))
-    end = F.timestamp_millis(F.lit(_END_OF_INPUT_MS))
-    if end_marks is not None:
-        clocked = clocked.unionByName(end_marks.select(end.alias("_clock")), allowMissingColumns=True)
-    marked = clocked.withWatermark("_clock", f"{ALLOWED_LATENESS_MS} milliseconds")
-    event_time = as_timestamp("client_timestamp").alias(EVENT_TIME, metadata=marked.schema["_clock"].metadata)
-    # Spark would apply a filter that does not involve the clock before the watermark.
-    return marked.where(F.when(F.lit(kept), F.col("_clock")) < end).select(*events.columns, event_time)
+def live_events(run: StreamRun) -> DataFrame:
+    """The events of humans that reached the collector in time."""
+    return on_time(humans(run.events()))
 
 
-def live_events(run: StreamRun) -> DataFrame:
-    """Human, on-time events under the watermark.
+def with_clock(run: StreamRun, rows: DataFrame, kept: Column | bool = True, clock: Column | None = None) -> DataFrame:
+    """``rows`` under a watermark that fires timeouts but can drop nothing.
 
-    In a job that merges into tables it drops no row, and only tells the progress log which windows are complete.
+    Each row first sends a tick that advances the watermark, and then goes on with a null time, which is never late.
+    Rows that are not ``kept`` only tick. ``clock`` replaces the usual time of an event, delay included.
     """
-    return with_event_time(on_time(humans(run.events())), run.max_disorder_ms)
+    tick = _trusted_time(run) if clock is None else as_timestamp(clock)
+    ticking = _watermarked(run, rows.withColumn(CLOCK, F.explode(F.array(tick, F.lit(None)))), ends=True)
+    # Spark would apply a filter that does not involve the clock before the watermark.
+    return ticking.where(F.coalesce(CLOCK, F.when(~F.lit(kept), F.timestamp_millis(F.lit(0)))).isNull())
 
 
-def closing_events(run: StreamRun, events: DataFrame, kept: Column | bool = True) -> DataFrame:
-    """``events`` ready for windows that close by the watermark, or at the end of a final run."""
-    return with_event_time(events, run.max_disorder_ms, run.end_marks(), kept)
+def with_event_time(run: StreamRun, events: DataFrame, ends: bool = False) -> DataFrame:
+    """Add ``event_time``, the device's time, for Spark's own windows. With ``ends``, a final run closes all of them.
 
+    Spark's mark for the event-time column is moved over from the clock that the watermark follows.
+    """
+    marked = _watermarked(run, events.withColumn(CLOCK, _trusted_time(run)), ends)
+    event_time = as_timestamp("client_timestamp").alias(EVENT_TIME, metadata=marked.schema[CLOCK].metadata)
+    return marked.where(F.col(CLOCK) < F.timestamp_millis(F.lit(_END_OF_INPUT_MS))).select(*events.columns, event_time)
 
-def gap_window(gap_ms: int) -> Column:
-    """Session windows that a pause of exactly ``gap_ms`` separates; Spark's own would join at that length."""
-    return F.session_window(EVENT_TIME, f"{gap_ms * 1000 - 1} microseconds")
 
+def _trusted_time(run: StreamRun) -> Column:
+    delay = F.expr(f"INTERVAL {ALLOWED_LATENESS_MS + run.expected_disorder_ms + 1} MILLISECONDS")
+    return as_timestamp(F.least("client_timestamp", "server_timestamp")) - delay
 
-def on_closed_windows(
-    run: StreamRun,
-    name: str,
-    windows: DataFrame,
-    events: DataFrame,
-    log: LiveTable,
-    handle: Callable[[DataFrame, Token], None],
-) -> None:
-    """Start a query that calls ``handle`` with the ``windows`` closed by a batch, once ``log`` has their events.
 
-    The state store keeps only a fixed-size summary per window. The single events pass by it into the log,
-    redelivered copies included, so that a window with a third of all traffic costs no more state than any other.
-    """
-    both = windows.select(F.struct("*").alias("window")).unionByName(
-        events.select(F.struct("*").alias("event")), allowMissingColumns=True
-    )
-
-    def handle_batch(batch: DataFrame, token: Token) -> None:
-        with cached(batch):
-            event_count, window_count = batch.agg(F.count("event"), F.count("window")).first()
-            if event_count or token.sequence == 0:
-                log.append(batch.where(F.col("event").isNotNull()).select("event.*"), token)
-            # One batch is handled even without windows, so that readers find empty tables rather than none.
-            creates_tables = not event_count if run.final else token.sequence == 0
-            if window_count or creates_tables:
-                handle(batch.where(F.col("window").isNotNull()).select("window.*"), token)
-
-    run.each_batch(name, both, handle_batch)
+def _watermarked(run: StreamRun, clocked: DataFrame, ends: bool) -> DataFrame:
+    if ends:
+        # Were the time a constant, Spark would see that a later filter drops the row, and never read it.
+        end = F.when(F.col("value").isNotNull(), F.timestamp_millis(F.lit(_END_OF_INPUT_MS)))
+        clocked = clocked.unionByName(run.end_marks().select(end.alias(CLOCK)), allowMissingColumns=True)
+    return clocked.withWatermark(CLOCK, "0 seconds")

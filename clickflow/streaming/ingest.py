@@ -7,20 +7,22 @@ from pyspark.sql.types import StructType
 from clickflow.catalog import query, stream_job
 from clickflow.functions.addresses import octet_country
 from clickflow.functions.agents import agent_classes, bot_flag
+from clickflow.functions.avro_binary import EVENT_SCHEMA_JSON, avro_event
 from clickflow.functions.clock import arrival_delay, is_late, minute_of
 from clickflow.functions.fields import entry_count, sku
 from clickflow.operators import avro
 from clickflow.operators.events import AGENT, humans, with_agent
 from clickflow.operators.geo import country_segments, with_country
 from clickflow.operators.messages import EVENT_RULES, POST_RULES, decode, encode, validate
+from clickflow.operators.reuse import computed_once
 from clickflow.plans.quality import avro_events
 from clickflow.schemas import COLLECTOR_REQUEST, ENRICHED_EVENT, EVENT, GEO_BLOCK, MESSAGE, SCHEMA_VERSION, extended
-from clickflow.sinks.batches import forward
-from clickflow.sinks.history import EventLog
-from clickflow.sinks.snapshots import Token
+from clickflow.session import work_dir
+from clickflow.sinks.files import Files
 from clickflow.sources.streams import ROUTE
-from clickflow.sources.tables import read_rows, table_path
+from clickflow.sources.tables import local_rows, read_rows, table_path
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
+from clickflow.streaming.state import first_copies
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 VALID, QUARANTINE = "valid", "quarantine"
@@ -120,6 +122,38 @@ def converted(messages: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+@stream_job
+def publish_avro_messages(run: StreamRun, registry: str) -> None:
+    """Publish each event once as an Avro message keyed by user, and set aside those that the schema cannot hold.
+
+    The writer's schema is entered in the table at ``registry``, a folder, and every message carries its id. A rejected
+    event keeps all its fields, as JSON.
+    """
+    schema_id = F.lit(_registered(run.spark, registry, EVENT_SCHEMA_JSON)).cast("long")
+    events = computed_once(first_copies(run.events()), "record", avro_event())
+    fits = F.col("record").isNotNull()
+    messages = events.select(
+        "event_id",
+        F.when(fits, schema_id).alias("schema_id"),
+        F.nullif("user_id", F.lit("")).alias("message_key"),
+        F.coalesce("record", encode(EVENT.names).cast("binary")).alias("message_value"),
+        F.when(fits, ACCEPTED).otherwise(REJECTED).alias(ROUTE),
+    )
+    run.publish("publish_avro_messages", messages)
+
+
+def _registered(spark: SparkSession, registry: str, schema_json: str) -> int:
+    """The id of a schema, which is appended to the registry as its next version if it is not there yet."""
+    Files(spark, registry).make_folder(registry)
+    known = F.min(F.when(F.col("schema_json") == schema_json, F.col("schema_id")))
+    following = (F.zeroifnull(F.max(name)) + 1 for name in ("schema_id", "version_no"))
+    schema_id, next_id, next_version = read_rows(spark, registry, SCHEMA_VERSION).agg(known, *following).first()
+    if schema_id is None:
+        entry = local_rows(spark, [(next_id, next_version, schema_json)], SCHEMA_VERSION.toDDL())
+        entry.write.parquet(registry, mode="append")
+    return next_id if schema_id is None else schema_id
+
+
 @stream_job
 def screen_messages(run: StreamRun) -> None:
     """Check raw messages against the event schema: valid ones become typed events, the rest is quarantined."""
@@ -165,27 +199,13 @@ def read_dead_letters(spark: SparkSession, target: str) -> DataFrame:
 
 
 @stream_job
-def drop_redeliveries(run: StreamRun, forward_to: str | None = None) -> None:
-    """Append the first copy of every event to a table, however far apart its copies arrive.
-
-    With ``forward_to``, a topic or a folder, first copies also go there for the next job to read.
-    """
-    table = unique_events_table(run.spark, run.target)
-
-    def admit(batch: DataFrame, token: Token) -> None:
-        first_copies = table.admit(batch, token)
-        if forward_to:
-            forward(first_copies, forward_to, token)
-
-    run.each_batch("drop_redeliveries", run.events(), admit)
-
-
-def unique_events_table(spark: SparkSession, target: str) -> EventLog:
-    return EventLog(spark, target, "server_timestamp")
+def drop_redeliveries(run: StreamRun) -> None:
+    """Publish the first copy of every event, however far apart its copies arrive."""
+    run.publish("drop_redeliveries", first_copies(run.events()))
 
 
 def read_unique_events(spark: SparkSession, target: str) -> DataFrame:
-    events = unique_events_table(spark, target).read()
+    events = read_rows(spark, target, EVENT)
     return events.withColumn("sku", sku()).drop("ip_address", "user_agent", "payload")
 
 
@@ -236,6 +256,17 @@ def full_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_visitor_classes(spark, target)
 
 
+@query
+def encode_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Avro message of every event in hexadecimal, or that it was rejected."""
+    target = run_over_events(publish_avro_messages, spark, data_dir, registry=work_dir(spark, "registry"))
+    schema = extended(StructType(), event_id="string", message_key="string", message_value="binary", route="string")
+    is_ok = F.col(ROUTE) == ACCEPTED
+    status, value = F.when(is_ok, avro.OK).otherwise(REJECTED), F.when(is_ok, F.hex("message_value"))
+    published = read_rows(spark, target, schema)
+    return published.select("event_id", status.alias("status"), "message_key", value.alias("value_hex"))
+
+
 @query
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that break the event schema, with their failing fields."""

@@ -1,96 +1,86 @@
-"""Running totals of every user's session while it is active, and a closing row when it times out.
-
-Spark's session windows give no result before they close, so this job keeps its own state.
-"""
+"""A feed of running and closing session totals, and a second job that keeps each user's totals from that feed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickflow.catalog import query, stream_job
-from clickflow.functions.fields import EVENT_ORDER, is_type
-from clickflow.operators.events import humans, last_arrival, on_time
-from clickflow.operators.messages import encode
+from clickflow.functions.fields import stamped
+from clickflow.operators.events import last_arrival
 from clickflow.operators.ranking import top_per_group
-from clickflow.operators.sizing import input_bytes
-from clickflow.rules import CHECKOUT, SESSION_GAP_MS
-from clickflow.sinks.live import LatestTable, LiveTable
-from clickflow.sinks.snapshots import Token
-from clickflow.sources.tables import read_events
-from clickflow.streaming import session_state
-from clickflow.streaming.event_time import EVENT_TIME, as_timestamp, closing_events
-from clickflow.streaming.runtime import StreamRun, after_computing, run_over_events
-
-# When a whole table is played in one batch, this much of it makes a group of a few dozen users.
-_TABLE_BYTES_PER_GROUP = 64 * 1024
+from clickflow.operators.runs import Measure, RunRule
+from clickflow.operators.sizing import partitions_sized_for
+from clickflow.plans.sessions import activity_measures
+from clickflow.rules import SESSION_GAP_MS
+from clickflow.schemas import ESSENTIAL_FIELDS, SESSION_UPDATE, USER_TOTALS
+from clickflow.sources.tables import read_events, read_rows
+from clickflow.streaming.event_time import live_events, with_clock
+from clickflow.streaming.runtime import StreamRun, new_run, run_over_events
+from clickflow.streaming.state import array_total, first_copies, live_runs
 
 
 @stream_job
-def follow_sessions(run: StreamRun, user_groups: int = 2**20) -> None:
+def follow_sessions(run: StreamRun) -> None:
     """Publish running totals of each active session, and a closing row after 30 idle minutes of event time.
 
-    Each call into Python costs milliseconds, so users are hashed into ``user_groups`` groups that share one
-    call and one state entry. Aim at a few dozen active users per group, and never change it for a checkpoint.
+    Sessions only grow, so an update supersedes all earlier ones of its user that it covers in time. That also holds
+    when an event comes after the closing row, and extends or bridges closed sessions.
     """
-    updates = session_updates_table(run.spark, run.target)
-    latest = _latest_sessions_table(run.spark, run.target)
-
-    def publish(batch: DataFrame, token: Token) -> None:
-        updates.append(batch.withColumn("batch_id", F.lit(token.sequence).cast("long")), token)
-        newest = top_per_group(updates.written_by(token), ["user_id"], [F.desc("last_activity_ts")], 1)
-        latest.upsert(newest.drop("place", "batch_id"), token)
-
-    run.each_batch("follow_sessions", _session_updates(_distinct_events(run), user_groups), after_computing(publish))
-
+    page = Measure(stamped(F.col("page_url")), F.max)
+    rule = RunRule("user_id", SESSION_GAP_MS, {**activity_measures(), "page": page})
+    events = first_copies(with_clock(run, live_events(run).select(*ESSENTIAL_FIELDS, "page_url")))
+    changed = live_runs(events, rule).select("user_id", F.inline(F.array_except("after", "before")))
+    updates = changed.select("user_id", "first_ts", "last_ts", "event_count", "is_purchased", "page.value", "is_closed")
+    run.publish("follow_sessions", updates.toDF(*SESSION_UPDATE.names))
 
-def _distinct_events(run: StreamRun) -> DataFrame:
-    """An id leaves the state when the watermark passes its event; a later copy is then behind the watermark."""
-    is_checkout = is_type(CHECKOUT).alias("is_checkout")
-    narrow = on_time(humans(run.events())).select("user_id", *EVENT_ORDER, "server_timestamp", "page_url", is_checkout)
-    thinned = narrow.mapInArrow(session_state.first_copies, narrow.schema)
-    return closing_events(run, thinned).dropDuplicates(["event_id", EVENT_TIME])
 
+@stream_job
+def total_users(run: StreamRun) -> None:
+    """Read the updates of ``follow_sessions``, and publish a user's totals over all sessions whenever they change.
 
-def _session_updates(events: DataFrame, user_groups: int) -> DataFrame:
-    """Spark converts each column to and from pandas once per group, so visits travel as one JSON column."""
-    # Timeouts need an event-time column. Plain microseconds convert eight times faster than a timestamp.
-    end_of_visit = F.unix_micros(as_timestamp("last_ts"))
-    visits = events.drop(EVENT_TIME).mapInArrow(session_state.summarize_visits, session_state.VISIT_SCHEMA).select(
-        F.pmod(F.xxhash64("user_id"), F.lit(user_groups)).alias("user_group"),
-        encode(session_state.Visit._fields).alias("visit"),
-        end_of_visit.alias(EVENT_TIME, metadata=events.schema[EVENT_TIME].metadata),
-    )
-    packed = visits.groupBy("user_group").applyInPandasWithState(
-        session_state.advance_users,
-        "update string",
-        session_state.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    Overlapping updates are one session, which has the greatest of their counts. So they may come in any order and any
+    number of times. ``published_ms``, the start of the batch, tells the newest totals of a user.
+    """
+    measures = {name: Measure(F.col(name), F.max) for name in ("event_count", "is_purchased")}
+    updates = run.rows(SESSION_UPDATE).selectExpr("*", "last_activity_ts AS client_timestamp", "'' AS event_id")
+    changes = live_runs(updates, RunRule("user_id", SESSION_GAP_MS, measures), since="session_start_ts")
+    sessions = F.size("after").cast("long")
+    since_purchase = F.nullif(F.array_position(F.reverse("after.is_purchased"), True), F.lit(0)) - 1
+    totals = changes.select(
+        "user_id",
+        sessions,
+        array_total(F.col("after.is_purchased").cast("array<long>")),
+        array_total(F.col("after.event_count")),
+        array_total(F.transform("after", lambda session: session["last_ts"] - session["first_ts"])),
+        F.array_max("after.first_ts"),
+        F.coalesce(since_purchase, sessions),
+        F.unix_millis(F.current_timestamp()),
     )
-    updates = packed.select(F.inline(F.array(F.from_json("update", session_state.UPDATE_SCHEMA))))
-    served_names = {"first_ts": "session_start_ts", "last_ts": "last_activity_ts", "page_url": "current_page"}
-    return updates.drop("page_ts", "page_event_id").withColumnsRenamed(served_names)
-
-
-def session_updates_table(spark: SparkSession, target: str) -> LiveTable:
-    """Every published state, in the order of ``batch_id``; ``is_closed`` marks the closing rows."""
-    return LiveTable(spark, f"{target}/session_updates")
-
-
-def _latest_sessions_table(spark: SparkSession, target: str) -> LatestTable:
-    return LatestTable(spark, f"{target}/latest_sessions", ["user_id"], newest_by=["last_activity_ts"])
+    run.publish("total_users", totals.toDF(*USER_TOTALS.names))
 
 
 def read_latest_sessions(spark: SparkSession, target: str, now_ms: Column | int) -> DataFrame:
     """The last published state of each user's latest session, and whether it is still open at ``now_ms``."""
-    sessions = _latest_sessions_table(spark, target).current().drop("is_closed")
-    return sessions.withColumn("is_open", F.col("last_activity_ts") > F.lit(now_ms) - SESSION_GAP_MS)
+    newest_first = [F.desc("last_activity_ts"), F.desc("event_count")]
+    latest = top_per_group(read_rows(spark, target, SESSION_UPDATE), ["user_id"], newest_first, 1)
+    is_open = F.col("last_activity_ts") > F.lit(now_ms) - SESSION_GAP_MS
+    return latest.drop("place", "is_closed").withColumn("is_open", is_open)
+
+
+def read_user_totals(spark: SparkSession, target: str) -> DataFrame:
+    totals = read_rows(spark, target, USER_TOTALS)
+    return top_per_group(totals, ["user_id"], [F.desc("published_ms")], 1).drop("place", "published_ms")
 
 
 @query
 def live_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest session as last published."""
-    events = read_events(spark, data_dir)
-    user_groups = input_bytes(events) // _TABLE_BYTES_PER_GROUP + 1
-    target = run_over_events(follow_sessions, spark, data_dir, user_groups=user_groups)
-    return read_latest_sessions(spark, target, last_arrival(events))
+    target = run_over_events(follow_sessions, spark, data_dir)
+    return read_latest_sessions(spark, target, last_arrival(read_events(spark, data_dir)))
+
+
+@query
+def session_feed_to_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's totals, kept by a second stream that reads nothing but the session updates."""
+    feed = run_over_events(follow_sessions, spark, data_dir, final=True)
+    with partitions_sized_for(read_events(spark, data_dir)):
+        return read_user_totals(spark, new_run(spark, feed).execute(total_users).target)

@@ -1,6 +1,6 @@
 """Live product counts and rankings, and the offline merge of the events that missed them."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.catalog import batch_job, lookup, query, stream_job
@@ -9,23 +9,18 @@ from clickflow.functions.fields import FUNNEL_COUNTERS, funnel_counts, is_produc
 from clickflow.operators.events import humans, late, on_time
 from clickflow.operators.messages import as_messages, encode
 from clickflow.operators.ranking import top_per_group
-from clickflow.plans.products import (
-    PRODUCT_KEY,
-    count_by_type,
-    product_counts_table,
-    product_minutes,
-    with_window_end,
-)
+from clickflow.plans.products import PRODUCT_KEY, product_counts, product_counts_table, product_minutes, with_window_end
+from clickflow.rules import MINUTE_MS
 from clickflow.schemas import ENRICHED_EVENT, EVENT
-from clickflow.session import work_dir
-from clickflow.sinks.batches import CONSOLE
-from clickflow.sinks.live import LatestTable, LiveTable, TotalsTable
+from clickflow.session import cached, work_dir
+from clickflow.sinks.batches import forward, is_folder
+from clickflow.sinks.keyed import KeyedTable, Span, TotalsTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sources.streams import Topic
 from clickflow.sources.tables import read_rows, table_path
-from clickflow.streaming.event_time import EVENT_TIME, closing_events, live_events, with_event_time
+from clickflow.streaming.event_time import EVENT_TIME, live_events, with_event_time
 from clickflow.streaming.ingest import enrich_messages
-from clickflow.streaming.runtime import BatchHandler, StreamRun, after_computing, new_run, run_over, run_over_events
+from clickflow.streaming.runtime import BatchHandler, StreamRun, new_run, run_over, run_over_events
 
 
 @stream_job
@@ -33,57 +28,95 @@ def count_products(run: StreamRun, salted: bool = False, dead_letters: str | Non
     """Keep views, cart additions and purchases per product and minute, from plain or enriched events.
 
     ``salted`` spreads each product over 16 stored keys. Late events go to ``dead_letters`` if that is given.
+    The job has no windows to close; its watermark only tells the progress log which minutes are complete.
     """
-    events = humans(run.rows(ENRICHED_EVENT)).where(F.col("client_timestamp").isNotNull())
-    live = with_event_time(on_time(events), run.max_disorder_ms)
-    run.each_batch("count_products", product_minutes(live, salted), merge_counts(run, salted))
-    if dead_letters:
-        run.publish("dead_letters", late(events).select(*EVENT.names), dead_letters)
+    table = product_counts_table(run.spark, run.target, salted)
+
+    def count(batch: DataFrame, token: Token) -> None:
+        run.upsert(table, product_counts(on_time(batch), salted), token)
+
+    def count_and_set_aside(batch: DataFrame, token: Token) -> None:
+        with cached(batch):
+            forward(late(batch), dead_letters, token)
+            count(batch, token)
+
+    events = with_event_time(run, humans(run.rows(ENRICHED_EVENT)).dropna(subset="client_timestamp"))
+    counted = ["client_timestamp", "server_timestamp", "event_type", "payload", *(["event_id"] if salted else [])]
+    needed = events.select(*(EVENT.names if dead_letters else counted))
+    run.each_batch("count_products", needed, count_and_set_aside if dead_letters else count)
 
 
 @stream_job
-def follow_product_minutes(run: StreamRun) -> None:
-    """Give the running totals of each product's open minutes whenever they change.
+def follow_product_minutes(run: StreamRun, dead_letters: str | None = None) -> None:
+    """Keep the running totals of each product's open minutes in Spark's state, and store them whenever they change.
 
-    A redelivered row counts again while its minute is open, and is dropped once the watermark has closed it.
-    A folder keeps the latest totals of every minute. A topic gets each change keyed by product and minute,
-    so that compacting it leaves the same.
+    A redelivered row counts again while its minute is open. Rows of a minute that the watermark has closed go to
+    ``dead_letters``, by default the folder dead_letters of the target or, if that is no folder, of the checkpoint.
+    A topic gets each change keyed by product and minute, so that compacting it leaves the latest totals.
     """
-    minutes = live_events(run).groupBy(sku().alias("product_id"), F.window(EVENT_TIME, "1 minute"))
-    name, changes = "follow_product_minutes", _window_counts(minutes)
-    if Topic.at(run.target):
-        run.publish(name, as_messages(changes, encode(PRODUCT_KEY)), output_mode="update")
-    elif run.target == CONSOLE:
-        run.publish(name, changes, output_mode="update")
-    else:
-        run.each_batch(name, changes, after_computing(open_minutes_table(run.spark, run.target).upsert), "update")
+
+    def store(counts: DataFrame, token: Token) -> None:
+        run.upsert(table, counts, token)
+
+    def send(counts: DataFrame, token: Token) -> None:
+        forward(as_messages(counts, encode(PRODUCT_KEY)) if Topic.at(run.target) else counts, run.target, token)
+
+    table = open_minutes_table(run.spark, run.target) if is_folder(run.target) else None
+    changes = _window_counts(with_event_time(run, live_events(run)).groupBy(*_product_window()))
+    _beside_dead_letters(run, "follow_product_minutes", changes, "update", store if table else send, dead_letters)
 
 
 @stream_job
-def publish_product_minutes(run: StreamRun) -> None:
+def publish_product_minutes(run: StreamRun, forward_to: str | None = None, dead_letters: str | None = None) -> None:
     """Publish each product's minute once, when the watermark has closed it, for consumers that take no updates.
 
-    Each event counts once. Copies are removed by a first aggregation, which unlike ``dropDuplicates``
-    collapses them before the shuffle.
+    Minutes go to ``forward_to`` and the rows that miss theirs to ``dead_letters``, by default the folders
+    closed_product_minutes and dead_letters of the target. Each event counts once. Copies are removed by a first
+    aggregation, which unlike ``dropDuplicates`` collapses them before the shuffle.
     """
-    events = closing_events(run, on_time(humans(run.events())))
-    by_event = events.groupBy(sku().alias("product_id"), F.window(EVENT_TIME, "1 minute"), "event_type", "event_id")
-    closed = _window_counts(by_event.count().groupBy("product_id", "window"))
-    table = closed_minutes_table(run.spark, run.target)
-    run.each_batch("publish_product_minutes", closed, after_computing(table.append))
+    by_event = with_event_time(run, live_events(run), ends=True).groupBy(*_product_window(), "event_type", "event_id")
+    closed = _window_counts(by_event.count().groupBy(*PRODUCT_KEY, "window"))
+
+    def publish(counts: DataFrame, token: Token) -> None:
+        forward(counts, forward_to or f"{run.target}/closed_product_minutes", token)
+
+    _beside_dead_letters(run, "publish_product_minutes", closed, "append", publish, dead_letters)
+
+
+def _product_window() -> list[Column]:
+    minute = minute_of("client_timestamp").alias("window_start")
+    return [sku().alias("product_id"), minute, F.window(EVENT_TIME, "1 minute")]
 
 
 def _window_counts(minutes: GroupedData) -> DataFrame:
-    bounds = (F.unix_millis(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-    return minutes.agg(*funnel_counts()).select("product_id", *bounds, *FUNNEL_COUNTERS)
+    return with_window_end(minutes.agg(*funnel_counts()).drop("window"))
+
+
+def _beside_dead_letters(
+    run: StreamRun, name: str, windows: DataFrame, output_mode: str, handle: BatchHandler, dead_letters: str | None
+) -> None:
+    """Start a windowed query. Spark has no output for the rows that it drops, so the events pass by its windows too."""
+
+    def handle_both(batch: DataFrame, token: Token) -> None:
+        with cached(batch):
+            is_closed = minute_of("client_timestamp") <= run.late_before_ms(name, token) - MINUTE_MS
+            missed = batch.select("event.*").where(is_closed)
+            if missed.count():
+                forward(missed, dead_letters or f"{home}/dead_letters", token)
+            handle(batch.where(F.col("counts").isNotNull()).select("counts.*"), token)
 
+    home = run.target if is_folder(run.target) else run.checkpoint
+    events = live_events(run).select(F.struct("*").alias("event"))
+    both = windows.select(F.struct("*").alias("counts")).unionByName(events, allowMissingColumns=True)
+    run.each_batch(name, both, handle_both, output_mode)
 
-def open_minutes_table(spark: SparkSession, target: str) -> LatestTable:
-    return LatestTable(spark, f"{target}/product_minutes", PRODUCT_KEY, time_column="window_start")
 
+def open_minutes_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target}/product_minutes", PRODUCT_KEY, "window_start")
 
-def closed_minutes_table(spark: SparkSession, target: str) -> LiveTable:
-    return LiveTable(spark, f"{target}/closed_product_minutes", "window_start")
+
+def read_closed_minutes(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(f"{target}/closed_product_minutes", recursiveFileLookup=True)
 
 
 @batch_job
@@ -94,17 +127,13 @@ def reconcile_product_counts(spark: SparkSession, dead_letters: str, target: str
     """
 
     def merge_new_letters(run: StreamRun) -> None:
-        minutes = product_minutes(late(humans(run.events())), salted)
-        run.each_batch("salted" if salted else "plain", minutes, merge_counts(run, salted))
+        letters, table = late(humans(run.events())), product_counts_table(spark, target, salted)
+        name = "salted" if salted else "plain"
+        run.keep(name, letters, table, lambda batch: product_counts(batch, salted), has_state=False)
 
     StreamRun(spark, dead_letters, target, checkpoint=f"{target}/merged_dead_letters").execute(merge_new_letters)
 
 
-def merge_counts(run: StreamRun, salted: bool = False) -> BatchHandler:
-    table = product_counts_table(run.spark, run.target, salted)
-    return lambda batch, token: table.merge(count_by_type(batch), token)
-
-
 @lookup
 def audited_product_counts(spark: SparkSession, target: str, events: str) -> DataFrame:
     """The stored counts with what late events did to each. Reading fails if a recount of ``events`` differs."""
@@ -133,18 +162,19 @@ def rank_products(run: StreamRun, places: int = 3) -> None:
     ranking = ranking_table(run.spark, run.target)
 
     def rank_changed_minutes(batch: DataFrame, token: Token) -> None:
-        views.merge(batch.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("views")), token)
-        changed = views.written_by(token).select("window_start").distinct()
-        rivals = views.current(views.span_to_read(changed, "window_start")).join(changed, "window_start", "left_semi")
-        leaders = top_per_group(rivals, ["window_start"], [F.desc("views"), "product_id"], places)
-        ranking.upsert(leaders.select("window_start", "place", "product_id", "views"), token)
+        with cached(batch.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("views"))) as counts:
+            views.upsert(counts, token)
+            changed = counts.select("window_start").distinct()
+            rivals = views.current(Span.of(changed, "window_start")).join(changed, "window_start", "left_semi")
+            leaders = top_per_group(rivals, ["window_start"], [F.desc("views"), "product_id"], places)
+            run.upsert(ranking, leaders.select("window_start", "place", "product_id", "views"), token)
 
     run.each_batch("rank_products", product_minutes(live_events(run).where(is_product_view())), rank_changed_minutes)
 
 
-def ranking_table(spark: SparkSession, target: str) -> LatestTable:
+def ranking_table(spark: SparkSession, target: str) -> KeyedTable:
     """Keyed by minute and place, so a product that is overtaken is simply overwritten."""
-    return LatestTable(spark, f"{target}/product_ranking", ["window_start", "place"])
+    return KeyedTable(spark, f"{target}/product_ranking", ["window_start", "place"], "window_start", daily=True)
 
 
 @query
@@ -162,7 +192,7 @@ def product_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def closed_product_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product minutes as published once each, with redeliveries removed."""
-    return closed_minutes_table(spark, run_over_events(publish_product_minutes, spark, data_dir, final=True)).read()
+    return read_closed_minutes(spark, run_over_events(publish_product_minutes, spark, data_dir, final=True))
 
 
 @query

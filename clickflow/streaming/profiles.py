@@ -1,9 +1,11 @@
 """The feature store: profiles of client sessions with a sliding two-hour expiry.
 
-A profile describes the session's last run of activity. Earlier runs are kept beside it, because an event
-that arrives out of order can still bridge the pause between two of them.
+A profile describes the session's last run of activity. Earlier runs stay in the state, because an event that arrives
+out of order can still bridge the pause between two of them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,80 +13,77 @@ from clickflow.catalog import query, stream_job
 from clickflow.functions.fields import EVENT_ORDER, entry_count, is_type, search_query, sku, stamped
 from clickflow.operators.events import last_arrival
 from clickflow.operators.runs import Measure, RunRule
-from clickflow.plans.features import EXPIRING_GAP_MS, expiry, last_run, profile_events, profile_rule, profiles_of
+from clickflow.plans.features import EXPIRING_GAP_MS, expiry, profile_events, profile_rule
 from clickflow.plans.profiles import WRITE_ORDER, last_writes
-from clickflow.rules import ADD_TO_CART, CHECKOUT, SEARCH
+from clickflow.rules import SEARCH
 from clickflow.schemas import PROFILE_WRITE
-from clickflow.sinks.history import RunTable
-from clickflow.sinks.live import LatestTable
-from clickflow.sinks.snapshots import Token
+from clickflow.sinks.keyed import IS_DELETED, KeyedTable, TotalsTable
 from clickflow.sources.tables import read_events
-from clickflow.streaming.carts import count_cart_lines, last_of_type
+from clickflow.streaming.carts import cart_lines, cart_measures
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
+from clickflow.streaming.state import array_total, first_copies, live_runs
 
 
 @stream_job
 def keep_session_profiles(run: StreamRun) -> None:
     """Keep the user, activity, purchase flag and category affinity of every client session."""
-    rule = profile_rule()
-    log = run.event_log(f"{run.target}/profile_log")
-    runs = RunTable(run.spark, f"{run.target}/profile_runs", rule)
-    table = profiles_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        table.upsert(profiles_of(runs.absorb(rule.pieces(log.admit(batch, token)), token)), token)
+    def profile(parts: Column) -> dict[str, Column]:
+        viewed = F.filter(parts, lambda it: it["viewed_category"].isNotNull())
+        ranked = F.transform(viewed, lambda it: F.struct(-it["event_count"], it["viewed_category"].alias("name")))
+        return {
+            "user_id": F.array_max(parts["last_user"])["value"],
+            "event_count": array_total(parts["event_count"]),
+            "is_purchased": F.array_max(parts["is_purchased"]),
+            "last_activity_timestamp": parts[0]["last_ts"],
+            "affinity_category": F.array_min(ranked)["name"],
+        }
 
-    run.each_batch("keep_session_profiles", profile_events(live_events(run)), merge_batch)
+    changes = _last_run_changes(profile_events(live_events(run)), profile_rule(), profile)
+    run.keep("keep_session_profiles", changes, profiles_table(run.spark, run.target))
 
 
 @stream_job
 def keep_session_features(run: StreamRun) -> None:
     """Keep the search intent and cart status of every client session."""
+
+    def features(parts: Column) -> dict[str, Column]:
+        latest = {name: parts[0][name]["value"] for name in ("last_query", "last_sku")}
+        return {"searches": parts[0]["searches"], **latest, "cart_lines": cart_lines(parts[0])}
+
     measures = {
         "searches": Measure(is_type(SEARCH).cast("int"), F.sum),
         "last_query": Measure(stamped(F.col("query")), F.max),
         "last_sku": Measure(stamped(F.col("sku")), F.max),
-        "additions": Measure(is_type(ADD_TO_CART).cast("int"), F.sum),
-        "last_addition": last_of_type(ADD_TO_CART),
-        "last_checkout": last_of_type(CHECKOUT),
+        **cart_measures(),
     }
-    rule = RunRule("session_id", EXPIRING_GAP_MS, measures)
-    log = run.event_log(f"{run.target}/feature_log")
-    runs = RunTable(run.spark, f"{run.target}/feature_runs", rule)
-    table = features_table(run.spark, run.target)
-
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        current = last_run(runs.absorb(rule.pieces(log.admit(batch, token)), token))
-        # Only the few carts that were filled again after a checkout need the log.
-        refills = count_cart_lines(current.where(F.col("last_addition") > F.col("last_checkout")), rule, log)
-        all_or_none = F.when(F.col("last_checkout").isNull(), F.col("additions")).otherwise(0)
-        features = current.join(refills, ["session_id", "first_ts"], "left").select(
-            "session_id",
-            "searches",
-            F.col("last_query.value").alias("last_query"),
-            F.col("last_sku.value").alias("last_sku"),
-            F.coalesce("cart_lines", all_or_none).alias("cart_lines"),
-            expiry(F.col("last_ts")).alias("expires_at"),
-        )
-        table.upsert(features, token)
-
     searched_for = F.when(is_type(SEARCH), search_query()).alias("query")
     events = live_events(run).select("session_id", *EVENT_ORDER, "event_type", searched_for, sku().alias("sku"))
-    run.each_batch("keep_session_features", events, merge_batch)
+    changes = _last_run_changes(events, RunRule("session_id", EXPIRING_GAP_MS, measures), features)
+    run.keep("keep_session_features", changes, features_table(run.spark, run.target))
+
+
+def _last_run_changes(events: DataFrame, rule: RunRule, describe: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Each changed session's old row, to be deleted, and its new one. ``describe`` gets the rows of the last run."""
+    sides = F.stack(F.lit(2), "before", F.lit(True), "after", F.lit(False)).alias("runs", IS_DELETED)
+    rows = live_runs(first_copies(events), rule).select("session_id", sides).where(F.size("runs") > 0)
+    rows = rows.withColumn("runs", F.filter("runs", lambda it: it["first_ts"] == F.element_at("runs", -1)["first_ts"]))
+    columns = {**describe(F.col("runs")), "expires_at": expiry(F.col("runs")[0]["last_ts"])}
+    return rows.withColumns(columns).select("session_id", *columns, IS_DELETED)
 
 
-def profiles_table(spark: SparkSession, target: str) -> LatestTable:
+def profiles_table(spark: SparkSession, target: str) -> KeyedTable:
     return _expiring_table(spark, f"{target}/session_profiles")
 
 
-def features_table(spark: SparkSession, target: str) -> LatestTable:
+def features_table(spark: SparkSession, target: str) -> KeyedTable:
     return _expiring_table(spark, f"{target}/session_features")
 
 
-def _expiring_table(spark: SparkSession, path: str) -> LatestTable:
-    """Rows are filed under the date of their expiry, so serving never opens a file of stale profiles."""
-    return LatestTable(spark, path, ["session_id"], newest_by=["expires_at"], time_column="expires_at")
+def _expiring_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Rows are filed under the time of their expiry, so serving opens no bucket of stale profiles."""
+    return KeyedTable(spark, path, ["session_id"], "expires_at", looked_up_by="session_id")
 
 
 def read_profiles(spark: SparkSession, target: str, now_ms: Column | int) -> DataFrame:
@@ -96,13 +95,13 @@ def read_profiles(spark: SparkSession, target: str, now_ms: Column | int) -> Dat
 def apply_profile_writes(run: StreamRun) -> None:
     """Apply a log of whole-profile writes and deletes to a keyed store, in whatever order they arrive."""
     store = profile_store(run.spark, run.target)
-    writes = run.rows(PROFILE_WRITE)
-    run.each_batch("apply_profile_writes", writes, lambda batch, token: store.upsert(last_writes(batch), token))
+    run.keep("apply_profile_writes", run.rows(PROFILE_WRITE), store, last_writes, has_state=False)
 
 
-def profile_store(spark: SparkSession, target: str) -> LatestTable:
+def profile_store(spark: SparkSession, target: str) -> TotalsTable:
     """Each key's current write. Deletes are kept, so that an older write cannot revive a profile."""
-    return LatestTable(spark, f"{target}/profile_store", ["store_key"], newest_by=WRITE_ORDER, time_column="written_ms")
+    newest = dict.fromkeys([*WRITE_ORDER, "hash_fields"], lambda name: F.max_by(name, F.struct(*WRITE_ORDER)))
+    return TotalsTable(spark, f"{target}/profile_store", ["store_key"], newest, "written_ms", looked_up_by="store_key")
 
 
 def with_status(current_writes: DataFrame, now_ms: Column | int) -> DataFrame:

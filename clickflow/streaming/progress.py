@@ -10,27 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from clickflow.catalog import query, stream_job
-from clickflow.functions.clock import arrival_delay, day_of, wall_clock_ms
+from clickflow.catalog import stream_job
+from clickflow.functions.clock import arrival_delay, wall_clock_ms
 from clickflow.functions.fields import total
 from clickflow.operators.quantiles import histogram_quantiles
-from clickflow.operators.sizing import partitions_sized_for
 from clickflow.plans.monitoring import BATCH_DURATION, CONSUMER_LAG
-from clickflow.plans.products import product_minutes
+from clickflow.plans.products import product_counts, product_counts_table
 from clickflow.rules import FRESHNESS_TARGET_MS, LATENCY_QUANTILES, SECOND_MS
-from clickflow.session import work_dir
+from clickflow.sinks.batches import forward
 from clickflow.sinks.files import Files
-from clickflow.sinks.live import LiveTable
 from clickflow.sinks.snapshots import Token
-from clickflow.sources.replay import Replay
-from clickflow.sources.tables import read_events
 from clickflow.streaming.event_time import live_events
-from clickflow.streaming.products import count_products, follow_product_minutes, merge_counts
-from clickflow.streaming.runtime import StreamRun, new_run
+from clickflow.streaming.runtime import StreamRun
+from clickflow.streaming.state import array_total
 
 _logger = logging.getLogger(__name__)
 
 _LISTENER_WAIT_SECONDS = 30
+_ALL_BATCHES = -1
 
 # The parts of Spark's progress report that the log is read for.
 _REPORT_SCHEMA = """
@@ -63,7 +60,8 @@ class ProgressLog(StreamingQueryListener):
 
     def await_end(self, run_id: str) -> None:
         """Listeners are told with a delay, but in order: a stream's end comes after all of its reports."""
-        self._end_of(run_id).wait(_LISTENER_WAIT_SECONDS)
+        if not self._end_of(run_id).wait(_LISTENER_WAIT_SECONDS):
+            raise TimeoutError(f"the log in {self._folder} may lack the last batches of run {run_id}")
 
     def onQueryStarted(self, event) -> None:
         _logger.info("%s started", event.name)
@@ -95,10 +93,6 @@ def logging_progress(run: StreamRun, folder: str) -> Iterator[None]:
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """One row per batch of each logged stream. ``lag`` is the backlog of its worst Kafka partition."""
-
-    def summed(numbers: str) -> Column:
-        return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
-
     return spark.read.json(folder, _REPORT_SCHEMA).select(
         F.substring_index("name", "@", 1).alias("job_name"),
         F.col("id").alias("query_id"),
@@ -106,9 +100,9 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
         F.unix_millis("timestamp").alias("started_ms"),
         F.col("durationMs.triggerExecution").alias("duration_ms"),
         F.nullif(F.unix_millis("eventTime.watermark"), F.lit(0)).alias("watermark"),
-        summed("sources.numInputRows").alias("input_rows"),
-        summed("stateOperators.numRowsDroppedByWatermark").alias("dropped_rows"),
-        summed("stateOperators.memoryUsedBytes").alias("state_bytes"),
+        array_total(F.col("sources.numInputRows")).alias("input_rows"),
+        array_total(F.col("stateOperators.numRowsDroppedByWatermark")).alias("dropped_rows"),
+        array_total(F.col("stateOperators.memoryUsedBytes")).alias("state_bytes"),
         F.array_max(F.col("sources.metrics.maxOffsetsBehindLatest").cast("array<long>")).alias("lag"),
     )
 
@@ -128,63 +122,30 @@ def progress_samples(progress: DataFrame) -> DataFrame:
 @stream_job
 def count_products_timed(run: StreamRun) -> None:
     """Keep the product counts, and record for every batch how long its events took to become visible in them."""
-    _count_and_time(run, lambda: F.col("server_timestamp"))
+    count_and_time(run, lambda: F.col("server_timestamp"))
 
 
-def _count_and_time(run: StreamRun, entered_ms: Callable[[], Column]) -> None:
+def count_and_time(run: StreamRun, entered_ms: Callable[[], Column]) -> None:
     """An event's age is its way to the collector plus the time from ``entered_ms`` to its batch's commit."""
-    merge, ages = merge_counts(run), _ages_table(run.spark, run.target)
+    table = product_counts_table(run.spark, run.target)
 
     def merge_and_time(batch: DataFrame, token: Token) -> None:
-        merge(product_minutes(batch), token)
+        run.upsert(table, product_counts(batch), token)
         visible_ms = wall_clock_ms()
         age = F.greatest(arrival_delay(), F.lit(0)) + (visible_ms - entered_ms())
         histogram = batch.groupBy(age.alias("age_ms")).agg(F.count("*").alias("event_count"))
-        ages.append(histogram.withColumn("batch_id", F.lit(token.sequence).cast("long")), token)
+        forward(histogram.withColumn("batch_id", F.lit(token.sequence).cast("long")), f"{run.target}/event_ages", token)
 
     events = live_events(run).select("event_type", "payload", "client_timestamp", "server_timestamp")
     run.each_batch("count_products_timed", events, merge_and_time)
 
 
-def _ages_table(spark: SparkSession, target: str) -> LiveTable:
-    return LiveTable(spark, f"{target}/event_ages")
-
-
 def read_freshness(spark: SparkSession, target: str) -> DataFrame:
-    """Exact percentiles of the time from event to visible count for each batch, against the target."""
+    """Exact percentiles of the time from event to visible count: for each batch, and with a null id over all."""
     over_target = total(F.when(F.col("age_ms") >= FRESHNESS_TARGET_MS, F.col("event_count"))).alias("over_target")
-    ages = _ages_table(spark, target).read()
-    batches = histogram_quantiles(ages, ["batch_id"], "age_ms", "event_count", LATENCY_QUANTILES, over_target)
-    return batches.withColumn("meets_target", F.col("p99_ms") < FRESHNESS_TARGET_MS)
-
-
-def _daily_replay(events: DataFrame) -> tuple[Replay, StreamRun]:
-    replay = Replay(events, day_of("server_timestamp"), work_dir(events.sparkSession, "replay"))
-    return replay, new_run(events.sparkSession, replay.source, trigger_seconds=0)
-
-
-@query
-def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watermark, input rows, dropped rows and duration of each batch while the events are replayed day by day."""
-    events = read_events(spark, data_dir)
-    replay, run = _daily_replay(events)
-    folder, jobs = f"{run.target}/progress", (count_products, follow_product_minutes)
-    with partitions_sized_for(events), logging_progress(run, folder), run.running(*jobs):
-        for _ in replay.releases():
-            run.catch_up()
-    return read_progress(spark, folder)
-
-
-@query
-def end_to_end_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the time from event to visible count, when each day's events hit the running job at once."""
-    replay, run = _daily_replay(read_events(spark, data_dir))
-    replay.release_nothing()
-    released_ms = wall_clock_ms()
-    with run.running(lambda started: _count_and_time(started, lambda: F.lit(released_ms))):
-        run.catch_up()
-        released_ms = wall_clock_ms()
-        for _ in replay.releases():
-            run.catch_up()
-            released_ms = wall_clock_ms()
-    return read_freshness(spark, run.target)
+    ages = spark.read.parquet(f"{target}/event_ages", recursiveFileLookup=True)
+    twice = ages.withColumn("batch_id", F.explode(F.array("batch_id", F.lit(_ALL_BATCHES))))
+    histogram = twice.groupBy("batch_id", "age_ms").agg(F.sum("event_count").alias("event_count"))
+    batches = histogram_quantiles(histogram, ["batch_id"], "age_ms", "event_count", LATENCY_QUANTILES, over_target)
+    meets_target = F.col("p99_ms") < FRESHNESS_TARGET_MS
+    return batches.withColumns({"batch_id": F.nullif("batch_id", F.lit(_ALL_BATCHES)), "meets_target": meets_target})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickflow.operators.messages import decode, has_fields
+from clickflow.operators.messages import REPEATED_NAMES, decode, has_fields
 from clickflow.operators.sizing import partitions_sized_for, tasks_to_spread_over
 from clickflow.rules import MINUTE_MS
 from clickflow.schemas import AVRO_MESSAGE, ESSENTIAL_FIELDS, EVENT, JSON_TABLES, MESSAGE
 from clickflow.session import cached, using_settings, work_dir
-from clickflow.sinks.batches import CONSOLE
+from clickflow.sinks.batches import CONSOLE, Sink, forward
 from clickflow.sinks.files import Files
-from clickflow.sinks.history import EventLog
+from clickflow.sinks.keyed import KeyedTable
 from clickflow.sinks.snapshots import Token
 from clickflow.sinks.topics import kafka_records, producer_options
 from clickflow.sources import streams
@@ -38,10 +39,9 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state costs one more read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Sessions are merged in the map tasks first, so a hot user is shuffled as a few partial sessions.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Likewise for sessions that are folded in Python, one Arrow batch at a time.
+    # Sessions are totalled one Arrow batch at a time before the shuffle; larger batches leave fewer rows.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50000",
+    **REPEATED_NAMES,
 }
 
 _POLL_SECONDS = 0.01
@@ -52,14 +52,15 @@ class StreamRun:
     """The locations and options of one run. A job is a function that starts its queries through it.
 
     source: a file, a folder, or a topic as kafka://host:port/name?option=value.
-    target: a folder. Jobs that only publish rows also take a topic, or 'console'.
+    target: a folder. Jobs that only publish rows also take a topic, 'console', or sink://format?option=value.
     checkpoint: the folder from which the job resumes after a stop.
     trigger_seconds: time between batches; None processes what is there and stops.
     batch_limit: most files, or Kafka messages, in one batch.
     parse_tasks: spread each batch over so many tasks, for JSON that lands in too few files to keep all cores busy.
     source_format: what files hold: Parquet of typed 'rows', Parquet of JSON 'messages', or JSON 'lines'.
-    max_disorder_ms: how far the source may stray from arrival order, for jobs that close windows.
-    keep_log_days: how long a job remembers single events; it must outlast any redelivery and any session.
+    expected_disorder_ms: how long windows stay open for a source that strays from arrival order. Rows that stray
+        further are not lost: they correct what was published, or become dead letters.
+    changes_to: a folder, topic or sink://format?option=value that gets the rows which each batch changes in its table.
     final: no more input will ever come, so every window that is still open is closed at the end.
     """
 
@@ -71,8 +72,8 @@ class StreamRun:
     batch_limit: int | None = None
     parse_tasks: int | None = None
     source_format: Literal["rows", "messages", "lines"] = "rows"
-    max_disorder_ms: int = MINUTE_MS
-    keep_log_days: int | None = None
+    expected_disorder_ms: int = MINUTE_MS
+    changes_to: str | None = None
     final: bool = False
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
@@ -98,8 +99,16 @@ class StreamRun:
         events = self.rows(EVENT)
         return events.where(has_fields(ESSENTIAL_FIELDS)) if self._is_json else events
 
-    def event_log(self, path: str, time_column: str = "client_timestamp") -> EventLog:
-        return EventLog(self.spark, path, time_column, self.keep_log_days)
+    def reading(self, source: str) -> StreamRun:
+        """For reading what another job publishes, as a second input."""
+        return replace(self, source=source, source_format="rows", parse_tasks=None)
+
+    def late_before_ms(self, name: str, token: Token) -> int:
+        """The watermark by which a batch of the query ``name`` drops rows: the one that the batch before it logged."""
+        if not token.sequence:
+            return 0
+        offsets = Files(self.spark, self.checkpoint).read_text(f"{self.checkpoint}/{name}/offsets/{token.sequence - 1}")
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
 
     def end_marks(self) -> DataFrame:
         """A stream that stays empty until a final run has read all input, and then gives one row."""
@@ -114,6 +123,25 @@ class StreamRun:
 
         self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(handle_with_token))
 
+    def keep(
+        self,
+        name: str,
+        stream: DataFrame,
+        table: KeyedTable,
+        changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        output_mode: str = "append",
+        has_state: bool = True,
+    ) -> None:
+        """Start a query that upserts the changes of every batch into ``table``."""
+
+        def upsert(batch: DataFrame, token: Token) -> None:
+            self.upsert(table, changes_of(batch), token)
+
+        self.each_batch(name, stream, after_computing(upsert) if has_state else upsert, output_mode)
+
+    def upsert(self, table: KeyedTable, changes: DataFrame, token: Token) -> None:
+        table.upsert(changes, token, self.changes_to and partial(forward, location=self.changes_to, token=token))
+
     def publish(self, name: str, stream: DataFrame, location: str | None = None, output_mode: str = "append") -> None:
         """Start a query that sends ``stream`` to ``location``, by default the target.
 
@@ -123,6 +151,8 @@ class StreamRun:
         location = location or self.target
         if topic := Topic.at(location):
             writer = kafka_records(stream, topic).writeStream.format("kafka").options(**producer_options(topic))
+        elif sink := Sink.at(location):
+            writer = stream.writeStream.format(sink.format).options(**sink.options)
         elif location == CONSOLE:
             writer = stream.writeStream.format("console").option("truncate", False)
         else:

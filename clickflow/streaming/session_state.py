@@ -1,10 +1,12 @@
-"""The steps of the live session job that run inside Python tasks.
+"""The two steps of ``live_runs`` that run inside Python tasks.
 
-This module imports nothing of the package that a task needs, and travels with the query, so executors do
-not need the package installed.
+A run is the tuple (first_ts, last_ts, is_closed, *split values, *measures). This module travels with the query, so
+executors do not need the package installed.
 """
 
-import json
+import itertools
+import operator
+import pickle
 import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -16,102 +18,110 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
-from clickflow.rules import SESSION_GAP_MS
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VISIT_SCHEMA = (
-    "user_id string, first_ts long, last_ts long, event_count long, is_purchased boolean, "
-    "page_ts long, page_event_id string, page_url string"
-)
-UPDATE_SCHEMA = f"{VISIT_SCHEMA}, is_closed boolean"
-STATE_SCHEMA = f"open_visits array<struct<{VISIT_SCHEMA}>>"
-
-
-class Visit(NamedTuple):
-    """A session or a part of one. The page fields describe its last page; ``page_url`` is None if it has none."""
-
-    user_id: str
-    first_ts: int
-    last_ts: int
-    event_count: int
-    is_purchased: bool
-    page_ts: int
-    page_event_id: str
-    page_url: str | None
-
-
-def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the copies within each batch, so that a flood of one event does not cross the shuffle to one task."""
-    for batch in batches:
-        yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
-
-
-def summarize_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each batch of events into visits before the shuffle, so that a hot user crosses it as a few rows."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        events = batch.sort_by([(name, "ascending") for name in ("user_id", "client_timestamp", "event_id")])
-        users, moments = events["user_id"], events["client_timestamp"].to_numpy()
-        other_user = pc.not_equal(users[1:], users[:-1]).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.r_[True, other_user | (np.diff(moments) >= SESSION_GAP_MS)])
-        stops = np.r_[starts[1:], len(events)]
-        has_page = events["page_url"].is_valid().to_numpy(zero_copy_only=False)
-        last_page = np.maximum(np.maximum.reduceat(np.arange(len(events)) * has_page, starts), starts)
-        columns = (
-            users.take(starts),
-            moments[starts],
-            moments[stops - 1],
-            stops - starts,
-            np.logical_or.reduceat(events["is_checkout"].to_numpy(zero_copy_only=False), starts),
-            moments[last_page],
-            events["event_id"].take(last_page),
-            events["page_url"].take(last_page),
-        )
-        yield pa.record_batch(list(columns), names=list(Visit._fields))
-
-
-def advance_users(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new visits into a few users' open sessions; give the running totals that changed, and the closing rows.
-
-    One user has several open sessions when a device's clock runs ahead, or when the next session begins
-    before the watermark has closed the last.
-    """
-    before = {Visit(*visit) for visit in state.get[0]} if state.exists else set()
-    arrived = (Visit(**json.loads(visit)) for frame in frames for visit in frame["visit"])
-    sessions = merge_visits([*before, *arrived])
-
-    idle_before = state.getCurrentWatermarkMs() - SESSION_GAP_MS
-    still_open = [session for session in sessions if session.last_ts > idle_before]
-    if still_open:
-        state.update(([tuple(session) for session in still_open],))
-        state.setTimeoutTimestamp(min(session.last_ts for session in still_open) + SESSION_GAP_MS)
-    else:
-        state.remove()
-
-    updates = [
-        json.dumps({**session._asdict(), "is_closed": session.last_ts <= idle_before})
-        for session in sessions
-        if session.last_ts <= idle_before or session not in before
-    ]
-    if updates:
-        yield pd.DataFrame({"update": updates})
-
-
-def merge_visits(visits: Iterable[Visit]) -> list[Visit]:
-    """Each user's sessions. A session's last activity only ever moves forward, whatever the arrival order."""
-    sessions: list[Visit] = []
-    for visit in sorted(visits, key=lambda it: (it.user_id, it.first_ts)):
-        last = sessions[-1] if sessions else None
-        if last and last.user_id == visit.user_id and visit.first_ts - last.last_ts < SESSION_GAP_MS:
-            later_page = max(last, visit, key=lambda it: (it.page_url is not None, it.page_ts, it.page_event_id))
-            sessions[-1] = later_page._replace(
-                first_ts=last.first_ts,
-                last_ts=max(last.last_ts, visit.last_ts),
-                event_count=last.event_count + visit.event_count,
-                is_purchased=last.is_purchased or visit.is_purchased,
+# Just inside the range of Spark's timestamps, about 290,000 years from now. Nothing times out later than this.
+FARTHEST_EVENT_MS = 9_000_000_000_000_000
+
+_COMBINE = {"sum": operator.add, "collect_list": operator.add, "min": min, "max": max}
+
+
+class Folding(NamedTuple):
+    """``measures`` has the name of each measure's aggregate. A struct measure must sort as its events do."""
+
+    gap_ms: int
+    split_by: tuple[str, ...]
+    measures: dict[str, str]
+    times_out: bool
+    forgets_closed: bool
+
+    def summarize(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Total each batch by key and time slice before the shuffle, so that a hot key crosses it as a single row."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups = [_codes(batch["key"]), batch["last_ts"].to_numpy() // self.gap_ms]
+            groups += (_codes(batch[name]) for name in self.split_by)
+            order = pc.sort_indices(batch, [("last_ts", "ascending"), ("event_id", "ascending")]).to_numpy()
+            order = order[np.lexsort([group[order] for group in reversed(groups)])]
+            events, groups = batch.take(order), [group[order] for group in groups]
+            starts = _starts(*groups)
+            columns = (
+                _totals(events["first_ts"], "min", starts),
+                _totals(events["last_ts"], "max", starts),
+                itertools.repeat(False),
+                *(events[name].take(starts).to_pylist() for name in self.split_by),
+                *(_totals(events[name], aggregate, starts) for name, aggregate in self.measures.items()),
             )
+            pieces, firsts = list(zip(*columns)), _starts(groups[0][starts])
+            packed = [pickle.dumps(pieces[start:end]) for start, end in itertools.pairwise([*firsts, len(pieces)])]
+            no_time = pa.nulls(len(packed), pa.int64())
+            yield pa.record_batch({"key": events["key"].take(starts[firsts]), "pieces": packed, "clock": no_time})
+
+    def advance(self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Merge new pieces into a key's runs and close the idle ones; gives the runs before and after."""
+        before = [tuple(run) for run in state.get[0]] if state.exists else []
+        arrived = [piece for frame in frames for packed in frame["pieces"].values for piece in pickle.loads(packed)]
+        after = kept = self.merge(before + arrived, state.getCurrentWatermarkMs() if self.times_out else None)
+        still_open = [run for run in after if not run[2]]
+        if self.forgets_closed:
+            before, after, kept = [], [run for run in after if run[2]], still_open
+        if kept:
+            state.update((kept,))
         else:
-            sessions.append(visit)
-    return sessions
+            state.remove()
+        if self.times_out and still_open:
+            state.setTimeoutTimestamp(max(self._end_of(still_open[0][1]) - 1, 1))
+        if after != before:
+            yield pd.DataFrame({"change": [(key[0], before, after)]})
+
+    def merge(self, pieces: list[tuple], watermark_ms: int | None) -> list[tuple]:
+        """The runs in their order. A run's last activity only ever moves forward, whatever the order of arrival."""
+        spans, first_measure = [], 3 + len(self.split_by)
+        for piece in sorted(pieces, key=operator.itemgetter(0)):
+            if not spans or piece[0] - spans[-1][1] >= self.gap_ms:
+                spans.append([piece[0], piece[1], {}])
+            spans[-1][1] = max(spans[-1][1], piece[1])
+            totals, split, measures = spans[-1][2], piece[3:first_measure], piece[first_measure:]
+            if split in totals:
+                measures = tuple(map(_combined, self.measures.values(), totals[split], measures))
+            totals[split] = measures
+        return [
+            (first_ts, last_ts, watermark_ms is not None and self._end_of(last_ts) <= watermark_ms, *split, *measures)
+            for first_ts, last_ts, totals in spans
+            for split, measures in totals.items()
+        ]
+
+    def _end_of(self, last_ts: int) -> int:
+        return min(last_ts + self.gap_ms, FARTHEST_EVENT_MS)
+
+
+def _combined(aggregate: str, one: object, other: object) -> object:
+    return other if one is None else one if other is None else _COMBINE[aggregate](one, other)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode("encode").indices.to_numpy()
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, np.logical_or.reduce([column[1:] != column[:-1] for column in columns])])
+
+
+def _totals(values: pa.Array, aggregate: str, starts: np.ndarray) -> list:
+    """The aggregate of each stretch of ``values``, which are in the order of their events. Only structs can be null."""
+    if not pa.types.is_struct(values.type):
+        reduction = {"sum": np.add, "min": np.minimum, "max": np.maximum}[aggregate]
+        return reduction.reduceat(values.to_numpy(zero_copy_only=False), starts).tolist()
+    present = np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))
+    edges = np.searchsorted(present, np.r_[starts, len(values)])
+    if aggregate == "collect_list":
+        rows = _tuples(values.take(present))
+        return [rows[start:end] for start, end in itertools.pairwise(edges)]
+    has_any = edges[:-1] < edges[1:]
+    chosen = iter(_tuples(values.take(present[(edges[:-1] if aggregate == "min" else edges[1:] - 1)[has_any]])))
+    return [next(chosen) if is_there else None for is_there in has_any]
+
+
+def _tuples(structs: pa.StructArray) -> list[tuple]:
+    return list(zip(*(field.to_pylist() for field in structs.flatten())))

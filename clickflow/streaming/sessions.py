@@ -1,27 +1,32 @@
 """Live sessionization, and the offline repair of stored sessions with late events."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.catalog import query, stream_job
-from clickflow.functions.clock import is_late
+from clickflow.catalog import batch_job, query, stream_job
+from clickflow.functions.clock import day_of, is_late
 from clickflow.functions.fields import EVENT_ORDER, stamped
 from clickflow.operators.events import humans, late, on_time, timeline_by
 from clickflow.operators.runs import Measure, RunRule
-from clickflow.operators.timeline import running_count
+from clickflow.operators.timeline import position
 from clickflow.plans.sessions import activity_measures, opening_session_id, session_columns
-from clickflow.rules import SESSION_GAP_MS
+from clickflow.rules import DAY_MS, SESSION_GAP_MS
 from clickflow.schemas import ESSENTIAL_FIELDS
+from clickflow.session import cached, work_dir
 from clickflow.sinks.batches import forward
-from clickflow.sinks.history import RunTable
-from clickflow.sinks.live import LiveTable
-from clickflow.sinks.snapshots import Token
-from clickflow.sources.streams import route_location
-from clickflow.sources.tables import read_events, table_path
-from clickflow.streaming.event_time import closing_events, gap_window, on_closed_windows
-from clickflow.streaming.runtime import StreamRun, new_run, run_over_events
+from clickflow.sinks.files import Files
+from clickflow.sinks.keyed import IS_CHANGED, KeyedTable, Layout, Span
+from clickflow.sinks.snapshots import Folder, Token
+from clickflow.sources.streams import ROUTE
+from clickflow.sources.tables import local_rows, read_events, table_path
+from clickflow.streaming.event_time import live_events, with_clock
+from clickflow.streaming.runtime import StreamRun, run_over_events
+from clickflow.streaming.state import first_copies, live_runs
 
 _SESSION_FIELDS = (*ESSENTIAL_FIELDS, "page_url")
+_PAGE_COLUMNS = "user_id string, client_timestamp long, event_id string, page_url string"
 
 
 def _session_rule() -> RunRule:
@@ -36,84 +41,89 @@ def _session_rule() -> RunRule:
     return RunRule("user_id", SESSION_GAP_MS, measures)
 
 
-def sessions_table(spark: SparkSession, target: str) -> RunTable:
-    """The current sessions, keyed by user and start."""
-    return RunTable(spark, f"{target}/sessions", _session_rule())
-
+class SessionsTable(KeyedTable):
+    """Sessions by user and start. An upserted session joins the stored ones that lie less than a gap from it."""
 
-def finished_sessions_table(spark: SparkSession, target: str) -> LiveTable:
-    """Each session once, as it stood when it timed out."""
-    return LiveTable(spark, f"{target}/finished_sessions")
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, f"{target}/sessions", ["user_id", "first_ts"], "last_ts", looked_up_by="user_id")
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        rule = _session_rule()
+        return replace(rule, measures={**rule.measures, IS_CHANGED: Measure(F.lit(True), F.max)}).merge(rows)
 
-def session_steps_table(spark: SparkSession, target: str) -> LiveTable:
-    """The events of every finished session. Those with a ``page_url`` are its page history, in order of ``step_no``."""
-    return LiveTable(spark, f"{target}/session_steps", "session_start_ts")
+    def _touched(self, changes: DataFrame, layout: Layout) -> list[Folder]:
+        since = Span.of(changes, "first_ts").widened(SESSION_GAP_MS).first
+        return self._folders(layout, Span(first=since), self._key_buckets(changes, layout))
 
 
 @stream_job
-def sessionize(run: StreamRun, forward_to: str | None = None) -> None:
-    """Finish each user's session after 30 idle minutes of event time; publish it with its pages and store it.
+def sessionize(run: StreamRun, forward_to: str | None = None, pages_to: str | None = None) -> None:
+    """Finish each user's session after 30 idle minutes of event time; publish it, and store it with its pages.
 
-    With ``forward_to``, a topic or a folder, finished sessions also go to its routes 'sessions' and 'pages'.
+    Finished sessions go to ``forward_to``, by default the folder finished_sessions of the target. With ``pages_to``,
+    their numbered pages go there too. An event that the source delivers after its session has finished is merged into
+    the stored sessions, and the session that results is published in place of those it covers.
     """
-    rule = _session_rule()
-    log = run.event_log(f"{run.target}/session_log")
-    steps = session_steps_table(run.spark, run.target)
-    finished = finished_sessions_table(run.spark, run.target)
-    table = sessions_table(run.spark, run.target)
-
-    def publish(closed: DataFrame, token: Token) -> None:
-        logged = log.read_span(log.span_to_read(closed, "first_ts", "last_ts"))
-        steps.append(_numbered(rule.events_of(closed.select("user_id", "first_ts", "last_ts"), logged)), token)
-        finished.append(_recounted(closed, steps.written_by(token)), token)
-        store_sessions(table, finished.written_by(token), token)
-        if forward_to:
-            forward(steps.written_by(token).dropna(subset="page_url"), route_location(forward_to, "pages"), token)
-            forward(_served(finished.written_by(token)), route_location(forward_to, "sessions"), token)
-
-    events = on_time(humans(run.events())).select(*_SESSION_FIELDS)
-    windows = closing_events(run, events).groupBy("user_id", gap_window(SESSION_GAP_MS)).agg(*rule.totals())
-    pages = events.select("user_id", *EVENT_ORDER, "page_url")
-    on_closed_windows(run, "sessionize", windows.drop("session_window"), pages, log, publish)
-
-
-def _numbered(session_events: DataFrame) -> DataFrame:
-    events = session_events.withColumnRenamed("first_ts", "session_start_ts")
-    timeline = timeline_by(events, ["user_id", "session_start_ts"], "page_url")
-    return timeline.add(step_no=running_count(F.col("page_url").isNotNull())).rows()
-
-
-def _recounted(windows: DataFrame, steps: DataFrame) -> DataFrame:
-    """Replace the counts of ``windows``, which include redelivered copies. Their other measures are not affected."""
-    counts = {"event_count": F.count("*"), "page_count": F.count("page_url")}
-    sessions = steps.groupBy("user_id", F.col("session_start_ts").alias("first_ts"))
-    counted = sessions.agg(*(count.alias(name) for name, count in counts.items()))
-    return counted.join(windows.drop(*counts), ["user_id", "first_ts"])
-
-
-def store_sessions(table: RunTable, sessions: DataFrame, token: Token) -> None:
-    """Store on-time sessions, joining them with any that late events have formed beside them meanwhile."""
-    table.absorb(sessions.withColumn("stored_sessions", F.lit(1).cast("long")), token)
-
-
-@stream_job
-def repair_sessions(run: StreamRun) -> None:
-    """Merge dead letters into the stored sessions, which they can extend, bridge or add to.
-
-    This job and ``sessionize`` both read sessions in order to rewrite them, so they must take turns.
+    table = SessionsTable(run.spark, run.target)
+
+    def store(batch: DataFrame, token: Token) -> None:
+        def publish(finished: DataFrame) -> None:
+            if pages_to:
+                forward(page_histories(run.target, finished), pages_to, token)
+            forward(_served(finished), forward_to or f"{run.target}/finished_sessions", token)
+
+        with cached(batch):
+            page_count, session_count = batch.agg(F.count("page"), F.count("session")).first()
+            if page_count:
+                visited = batch.where(F.col("page").isNotNull()).select("page.*")
+                forward(visited.withColumn(ROUTE, day_of("client_timestamp")), f"{run.target}/pages", token)
+            finished = _on_time_sessions(batch.where(F.col("session").isNotNull()).select("session.*"))
+            if session_count:
+                table.upsert(finished, token, publish)
+            elif not table.snapshot().version:
+                table.commit(finished.schema, [])
+
+    events = live_events(run).select(*_SESSION_FIELDS)
+    closed = live_runs(first_copies(with_clock(run, events)), _session_rule(), forgets_closed=True)
+    pages = events.dropna(subset="page_url").select(F.struct("user_id", *EVENT_ORDER, "page_url").alias("page"))
+    sessions = closed.select("user_id", F.inline("after")).select(F.struct("*").alias("session"))
+    run.each_batch("sessionize", sessions.unionByName(pages, allowMissingColumns=True), store)
+
+
+def _on_time_sessions(runs: DataFrame) -> DataFrame:
+    return runs.drop("is_closed").withColumn("stored_sessions", F.lit(1).cast("long"))
+
+
+def page_histories(target: str, sessions: DataFrame) -> DataFrame:
+    """The pages of stored ``sessions``, numbered by ``step_no``. Only the days that the sessions span are read."""
+    spark, folder, span = sessions.sparkSession, f"{target}/pages", Span.of(sessions, "first_ts", "last_ts")
+    days = {int(name.partition("=")[2]): f"{folder}/{name}" for name in Files(spark, folder).names(folder)}
+    paths = [path for day, path in days.items() if span.first - DAY_MS < day <= span.last]
+    reader = spark.read.schema(_PAGE_COLUMNS).option("recursiveFileLookup", True)
+    pages = reader.parquet(*paths) if paths else local_rows(spark, [], _PAGE_COLUMNS)
+    pages = pages.where(F.col("client_timestamp").between(*span))
+    visited = _session_rule().events_of(sessions.select("user_id", "first_ts", "last_ts"), pages)
+    key = ["user_id", "session_start_ts"]
+    return timeline_by(visited.withColumnRenamed("first_ts", key[1]), key, "page_url").add(step_no=position()).rows()
+
+
+@batch_job
+def repair_sessions(spark: SparkSession, dead_letters: str, target: str) -> None:
+    """Merge the dead letters that are not merged yet into the stored sessions, which they extend, bridge or add to.
+
+    The record of what is merged lies beside the sessions, so no rerun can add an event twice. This job and
+    ``sessionize`` rewrite the same buckets, so they must take turns.
     """
-    merged = run.event_log(f"{run.target}/merged_late_events", "server_timestamp")
-    table = sessions_table(run.spark, run.target)
 
-    def merge_batch(batch: DataFrame, token: Token) -> None:
-        table.absorb(table.rule.pieces(merged.admit(batch, token)), token)
+    def merge_new_letters(run: StreamRun) -> None:
+        letters = first_copies(late(humans(run.events())).select(*_SESSION_FIELDS))
+        run.keep("repair_sessions", letters, SessionsTable(spark, target), _session_rule().runs)
 
-    run.each_batch("repair_sessions", late(humans(run.events())).select(*_SESSION_FIELDS), merge_batch)
+    StreamRun(spark, dead_letters, target, checkpoint=f"{target}/merged_late_events").execute(merge_new_letters)
 
 
-def read_sessions(spark: SparkSession, target: str) -> DataFrame:
-    return _served(sessions_table(spark, target).current())
+def read_sessions(spark: SparkSession, target: str, user_ids: list[str] | None = None) -> DataFrame:
+    return _served(SessionsTable(spark, target).current(among=user_ids))
 
 
 def _served(runs: DataFrame) -> DataFrame:
@@ -124,7 +134,7 @@ def _served(runs: DataFrame) -> DataFrame:
 def read_repairs(spark: SparkSession, target: str) -> DataFrame:
     """The stored sessions with the number of late events and of on-time sessions that each is made of."""
     return (
-        sessions_table(spark, target)
+        SessionsTable(spark, target)
         .current()
         .select("user_id", "first_ts", "last_ts", "event_count", "is_purchased", "late_events", "stored_sessions")
         .withColumnsRenamed({"first_ts": "session_start_ts", "last_ts": "session_end_ts"})
@@ -140,8 +150,8 @@ def sessionization_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def session_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored on-time sessions after the late events are merged in."""
-    run = new_run(spark, table_path(data_dir, "shop_events"))
-    table = sessions_table(spark, run.target)
+    target = work_dir(spark, "repair")
     events = on_time(humans(read_events(spark, data_dir))).select(*_SESSION_FIELDS).distinct()
-    store_sessions(table, table.rule.runs(events), Token("on-time history"))
-    return read_repairs(spark, run.execute(repair_sessions).target)
+    SessionsTable(spark, target).upsert(_on_time_sessions(_session_rule().runs(events)))
+    repair_sessions(spark, table_path(data_dir, "shop_events"), target)
+    return read_repairs(spark, target)

@@ -6,7 +6,7 @@ Every user, address and broken message here is made up for the tests.
 import json
 from random import Random
 
-from tests.support import DAY, HOUR, MINUTE, SECOND, START
+from tests.support import DAY, HOUR, MINUTE, SECOND, START, event
 
 _USERS = ["usr_guest", "", "Ann", "ann", "ann ", "üser", "u\U0001f600", "u￮", *(f"u{no}" for no in range(24))]
 _TYPES = ["page_view"] * 8 + ["add_to_cart"] * 5 + ["checkout"] * 3 + ["search"] * 3 + ["Checkout", "", "scroll"]
@@ -126,8 +126,15 @@ def _json_text(random, fields):
     return random.choice([text] * 20 + [text[:-1], text[: len(text) // 2], f"{text} trailing", f" \n{text}\n"])
 
 
+def _break_outs():
+    """Made-up posts: a valid event, followed by text that tries to close whatever a reader has wrapped it in."""
+    valid = json.dumps(event())
+    suffixes = ['],"whole":true} junk', '],"x":[1', ',{"whole":1}] junk', ",{}]} junk", f'],"values":[{valid}']
+    return [valid + suffix for suffix in suffixes]
+
+
 def _messages(random, events):
-    texts = [_json_text(random, row) for row in events] + _NO_OBJECTS + ["{}"]
+    texts = [_json_text(random, row) for row in events] + _NO_OBJECTS + ["{}"] + _break_outs()
     return [
         {
             "message_offset": offset * 3,
@@ -142,7 +149,7 @@ def _messages(random, events):
 
 def _requests(random, events):
     posts = ({key: row[key] for key in row if key not in ("event_id", "server_timestamp")} for row in events)
-    bodies = [_json_text(random, post) for post in posts] + _NO_OBJECTS + ["{}"]
+    bodies = [_json_text(random, post) for post in posts] + _NO_OBJECTS + ["{}"] + _break_outs()
     return [
         {"request_id": no, "received_at": START * 1000 + 999, "body": body}
         for no, body in enumerate(bodies + bodies[:10])

@@ -14,7 +14,7 @@ from clickflow.plans.schema_versions import backward_compatibility, schema_versi
 from clickflow.schemas import AVRO_MESSAGE, EVENT, LEGACY_EVENT, MESSAGE, SCHEMA_VERSION
 from clickflow.sources.streams import route_location
 from clickflow.sources.tables import read_rows, table_path
-from clickflow.streaming.ingest import convert_avro_messages
+from clickflow.streaming.ingest import convert_avro_messages, encode_avro_messages, publish_avro_messages
 from tests.support import START, Feed, event, frame, message, rows_of, table_rows, write_tables
 
 OLDER_FIELDS = {name: "long" if name.endswith("timestamp") else "string" for name in LEGACY_EVENT.names}
@@ -168,3 +168,38 @@ def test_the_version_audit_lists_unused_and_unregistered_schemas(spark, encode,
         (99, None, None, 1, 1, START, START),
         (None, None, None, 1, 1, START, START),
     ]
+
+
+def test_a_record_may_nest_to_any_depth_but_must_be_able_to_end(spark):
+    chain, endless = record({"next": ["null", "Link"]}, "Link"), record({"inner": "Loop"}, "Loop")
+    schemas = [json.dumps(record({"event_id": "string", "more": more})) for more in (chain, endless)]
+    registry = [{"schema_id": no, "version_no": no, "schema_json": text} for no, text in enumerate(schemas)]
+    deep = b"\x02e" + b"\x02" * 3000 + b"\x00"
+    messages = [message(deep, 0, schema_id=0), message(deep[:-1], 1, schema_id=0), message(deep, 2, schema_id=1)]
+    decoded = avro_events(frame(spark, messages, AVRO_MESSAGE), frame(spark, registry, SCHEMA_VERSION))
+    assert rows_of(decoded, "message_offset", "status") == [(0, "ok"), (1, "corrupt"), (2, "corrupt")]
+
+
+def test_events_are_encoded_in_the_shortest_form_with_their_payload_in_key_order(spark, tmp_path):
+    names = {"event_id": "e", "user_id": "", "session_id": "é", "ip_address": "", "user_agent": "u" * 64}
+    fitting = event(0, "", **names, client_timestamp=-(2**63), server_timestamp=64, page_url="", b="2", a="")
+    unfit = [event(ip_address=None), event(sku=None)]
+    encoded = encode_avro_messages(spark, write_tables(tmp_path, shop_events=[fitting, fitting, *unfit]))
+    fields = ["0265", "00", "04C3A9", "00", "FF" * 9 + "01", "8001", "00", "8001" + "75" * 64, "0200"]
+    expected = [("e", "ok", None, "".join([*fields, "04", "026100", "02620232", "00"]))]
+    assert rows_of(encoded) == expected + [(row["event_id"], "rejected", "ann", None) for row in unfit]
+
+
+def test_published_messages_decode_to_their_events_under_the_registered_schema(spark, odd_tables, tmp_path):
+    registry, events = str(tmp_path / "registry"), {row["event_id"]: row for row in odd_tables["shop_events"]}
+    feed = Feed(spark, tmp_path)
+    for _ in range(2):
+        feed.deliver(odd_tables["shop_events"]).run(publish_avro_messages, registry=registry)
+
+    published, schemas = spark.read.parquet(feed.target), read_rows(spark, registry, SCHEMA_VERSION)
+    decoded = avro_events(published.where("route = 'accepted'").select("schema_id", "message_value"), schemas)
+    read_back = [row.asDict() for row in decoded.select(*EVENT.names).collect()]
+    rejected = [json.loads(row.message_value) for row in published.where("route = 'rejected'").collect()]
+    assert schemas.count() == 1 and read_back and rejected and len(read_back + rejected) == len(events)
+    assert all(row == (sent := events[row["event_id"]]) | {"payload": sent["payload"] or {}} for row in read_back)
+    assert all(row == events[row["event_id"]] for row in rejected)

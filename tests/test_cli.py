@@ -5,7 +5,7 @@ import pytest
 from clickflow.catalog import listed
 from clickflow.cli import KINDS, build_parser, main
 from clickflow.session import using_settings
-from tests.support import DAY, START, Feed, event, rows_of
+from tests.support import DAY, MINUTE, START, Feed, event, rows_of
 
 
 @pytest.fixture
@@ -40,12 +40,12 @@ def test_a_query_takes_its_own_options_and_writes_its_whole_result(spark, comman
     assert rows_of(written.select("country_code").distinct()) == [("NO",), ("SE",), ("Unknown",)]
 
 
-def test_a_stream_can_print_its_updates(spark, command, tmp_path):
+def test_a_stream_can_print_its_updates(spark, command, tmp_path, capsys):
     feed, log = Feed(spark, tmp_path).deliver([event(sku="a")]), tmp_path / "log"
     locations = {"source": feed.source, "target": "console", "checkpoint": feed.checkpoint}
     command("stream", "follow_product_minutes", **locations, progress_log=log)
-    sinks = spark.read.json(str(log)).where("batchId = 0").select("sink.description", "sink.numOutputRows")
-    assert [("Console" in description, rows) for description, rows in sinks.collect()] == [(True, 1)]
+    assert f"|a|{START}|{START + MINUTE}|1|0|0|" in capsys.readouterr().out.replace(" ", "")
+    assert not spark.read.json(str(log)).isEmpty()
 
 
 def test_counts_are_streamed_expired_replayed_and_looked_up(spark, command, tmp_path, capsys):

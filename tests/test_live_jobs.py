@@ -5,8 +5,10 @@ from pyspark.errors import SparkRuntimeException
 
 from clickflow.plans.products import product_counts_table
 from clickflow.serving.sessions import pages_of_session
+from clickflow.sinks.keyed import PERIOD_MINUTES_SETTING
+from clickflow.sinks.snapshots import SnapshotTable
 from clickflow.sources.streams import route_location
-from clickflow.streaming import attribution, bots, carts, ingest, live_sessions, products, sessions
+from clickflow.streaming import attribution, bots, carts, ingest, live_sessions, products, profiles, sessions
 from clickflow.streaming.runtime import StreamRun
 from tests.support import DAY, HOUR, MINUTE, SECOND, START, Feed, event, rows_of
 
@@ -26,35 +28,46 @@ def passer_by(at):
     return event(at, "scroll", delay=0, user_id="other", session_id="other")
 
 
+def forwarded(feed, folder):
+    return feed.spark.read.parquet(str(folder), recursiveFileLookup=True)
+
+
 def test_a_session_is_finished_by_event_time_once_and_with_its_pages_in_order(feed):
-    finished = sessions.finished_sessions_table(feed.spark, feed.target)
     second_page = event(MINUTE, page_url="/b")
     timeout = 31 * MINUTE + GRACE
     feed.deliver([second_page, event(365 * DAY, delay=-365 * DAY, user_id="wrong clock")])
     feed.deliver([event(0, delay=2 * MINUTE, page_url="/a"), second_page, passer_by(timeout - SECOND)])
     feed.run(sessions.sessionize, batch_limit=1)
-    assert finished.read().isEmpty()
+    assert sessions.read_sessions(feed.spark, feed.target).isEmpty()
 
     feed.deliver([passer_by(timeout)]).deliver([second_page]).run(sessions.sessionize, batch_limit=1)
-    assert rows_of(finished.read(), "user_id", "first_ts", "event_count") == [("ann", START, 2)]
+    finished = forwarded(feed, f"{feed.target}/finished_sessions")
+    assert rows_of(finished, "user_id", "session_start_ts", "event_count") == [("ann", START, 2)]
     pages = pages_of_session(feed.spark, feed.target, "ann", START)
     assert pages.select("step_no", "page_url").collect() == [(1, "/a"), (2, "/b")]
 
 
 def test_finished_sessions_are_forwarded_with_their_pages(feed, tmp_path):
-    onward = str(tmp_path / "onward")
     feed.deliver([event(0, page_url="/a"), event(1500, "checkout")])
-    feed.run(sessions.sessionize, final=True, forward_to=onward)
-    finished, pages = (feed.spark.read.parquet(f"{route_location(onward, it)}/*") for it in ("sessions", "pages"))
+    feed.run(sessions.sessionize, final=True, forward_to=f"{tmp_path}/finished", pages_to=f"{tmp_path}/pages")
+    finished, pages = (forwarded(feed, tmp_path / name) for name in ("finished", "pages"))
     assert rows_of(finished) == [("ann", START, "s1", 1, 2, True, 1, "/a")]
     assert rows_of(pages, "user_id", "session_start_ts", "step_no", "page_url") == [("ann", START, 1, "/a")]
 
 
-def test_late_events_bridge_stored_sessions_and_count_once_however_often_they_are_merged(feed, tmp_path):
+def test_an_event_from_a_stalled_partition_bridges_sessions_that_have_finished(feed):
+    feed.deliver([event(0), event(40 * MINUTE), passer_by(DAY)]).run(sessions.sessionize)
+    assert sessions.read_sessions(feed.spark, feed.target, ["ann"]).count() == 2
+    feed.deliver([event(20 * MINUTE)]).run(sessions.sessionize)
+    stored = sessions.read_sessions(feed.spark, feed.target, ["ann"])
+    assert rows_of(stored, "session_start_ts", "session_duration_sec", "event_count") == [(START, 2400, 3)]
+
+
+def test_late_events_bridge_stored_sessions_and_count_once_however_often_they_are_merged(feed):
     late_events = [event(20 * MINUTE, "checkout", delay=2 * HOUR), event(-5 * HOUR, delay=7 * HOUR)]
-    feed.deliver([event(0), event(40 * MINUTE), *late_events]).run(sessions.sessionize, final=True)
-    for attempt in ("first", "second"):
-        StreamRun(feed.spark, feed.source, feed.target, str(tmp_path / attempt)).execute(sessions.repair_sessions)
+    feed.deliver([event(0), event(40 * MINUTE)]).run(sessions.sessionize, final=True)
+    for _ in range(2):
+        sessions.repair_sessions(feed.spark, feed.deliver(late_events).source, feed.target)
         assert rows_of(sessions.read_repairs(feed.spark, feed.target)) == [
             ("ann", START - 5 * HOUR, START - 5 * HOUR, 1, False, 1, 0),
             ("ann", START, START + 40 * MINUTE, 3, True, 1, 2),
@@ -63,8 +76,8 @@ def test_late_events_bridge_stored_sessions_and_count_once_however_often_they_ar
 
 def test_running_totals_come_before_the_closing_row_and_the_timeout_never_moves_back(feed):
     def published():
-        updates = live_sessions.session_updates_table(feed.spark, feed.target).read().where("user_id = 'ann'")
-        return [row[1:] for row in rows_of(updates, "batch_id", "event_count", "current_page", "is_closed")]
+        updates = feed.spark.read.parquet(feed.target).where("user_id = 'ann'")
+        return rows_of(updates, "event_count", "current_page", "is_closed")
 
     timeout = 34 * MINUTE + GRACE
     feed.deliver([event(4 * MINUTE, page_url="/later")]).deliver([event(0, delay=5 * MINUTE, page_url="/earlier")])
@@ -76,39 +89,75 @@ def test_running_totals_come_before_the_closing_row_and_the_timeout_never_moves_
 
 
 def test_a_cart_is_signalled_after_thirty_minutes_unless_it_is_bought(feed):
-    signals = carts.abandoned_carts_table(feed.spark, feed.target)
     additions = [event(0, "add_to_cart", session_id=name, sku="a") for name in ("bought", "bought too late", "left")]
     feed.deliver(additions).run(carts.signal_abandoned_carts)
-    assert signals.read().isEmpty()
+    assert carts.read_cart_signals(feed.spark, feed.target).isEmpty()
 
     in_time = event(30 * MINUTE - 1, "checkout", delay=5 * MINUTE, session_id="bought")
     too_late = event(30 * MINUTE, "checkout", session_id="bought too late")
     feed.deliver([too_late, in_time, passer_by(30 * MINUTE + GRACE)]).run(carts.signal_abandoned_carts)
-    due = START + 30 * MINUTE
-    assert rows_of(signals.read(), "session_id", "due_ms") == [("bought too late", due), ("left", due)]
+    due, published = START + 30 * MINUTE, feed.spark.read.parquet(feed.target)
+    assert rows_of(published, "session_id", "due_ms") == [("bought too late", due), ("left", due)]
+
+    feed.deliver([event(MINUTE, "checkout", session_id="left")]).run(carts.signal_abandoned_carts)
+    assert rows_of(carts.read_cart_signals(feed.spark, feed.target), "session_id") == [("bought too late",)]
 
 
-def test_a_fast_minute_condemns_its_first_events_and_a_straggler_is_still_routed(feed):
+def test_a_minute_that_turns_fast_moves_its_earlier_events_to_the_side_output(feed):
     burst = [event(no * SECOND, user_id="fast") for no in range(22)]
-    feed.deliver(burst[:5]).run(bots.split_bots)
-    assert bots.read_routes(feed.spark, feed.target).isEmpty()
+    feed.deliver([*burst[:20], event(), passer_by(HOUR)]).run(bots.split_bots)
+    assert bots.events_of_route(feed.spark, feed.target).count() == 22
 
-    feed.deliver([*burst[5:21], event(), passer_by(HOUR)]).deliver([burst[21], burst[0], event(30 * MINUTE)])
-    feed.run(bots.split_bots, batch_limit=1)
-    routes = rows_of(bots.read_routes(feed.spark, feed.target), "user_id", "route")
-    assert routes == [("ann", "human")] * 2 + [("fast", "rate")] * 22
+    feed.deliver([burst[20]]).deliver([burst[21], burst[0]]).run(bots.split_bots, batch_limit=1)
+    assert rows_of(bots.events_of_route(feed.spark, feed.target), "user_id") == [("ann",), ("other",)]
+    assert rows_of(bots.events_of_route(feed.spark, feed.target, "rate"), "user_id") == [("fast",)] * 22
 
 
 def test_counts_can_be_fed_through_the_copy_and_bot_filters(feed, tmp_path):
-    unique, split, counts = (str(tmp_path / name) for name in ("unique", "split", "counts"))
+    split, counts = (str(tmp_path / name) for name in ("split", "counts"))
     view, burst = event(sku="a"), [event(no, user_id="fast", sku="a") for no in range(21)]
-    for views, batch in enumerate([[view, view, *burst, passer_by(HOUR)], [view, event(sku="a")]], 1):
-        feed.deliver(batch).run(ingest.drop_redeliveries, forward_to=unique)
-        StreamRun(feed.spark, unique, split, feed.checkpoint).execute(bots.split_bots)
+    for views, batch in enumerate([[view, view, *burst], [view, event(sku="a")]], 1):
+        feed.deliver(batch).run(ingest.drop_redeliveries)
+        StreamRun(feed.spark, feed.target, counts, feed.checkpoint, changes_to=split).execute(bots.split_bots)
         StreamRun(feed.spark, route_location(split, "human"), counts, feed.checkpoint).execute(products.count_products)
         assert rows_of(product_counts_table(feed.spark, counts).current()) == [("a", START, views, 0, 0)]
 
 
+def test_changed_totals_go_to_any_sink(feed, tmp_path):
+    feed.deliver([event(sku="a"), event(sku="b")]).deliver([event(sku="a")])
+    options = {"batch_limit": 1, "changes_to": f"sink://json?path={tmp_path}/changes"}
+    StreamRun(feed.spark, feed.source, feed.target, feed.checkpoint, **options).execute(products.count_products)
+    handed_on = feed.spark.read.json(f"{tmp_path}/changes")
+    assert rows_of(handed_on, "product_id", "page_views_count") == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_the_work_of_a_batch_stays_flat_although_copies_are_ninety_minutes_old(feed, monkeypatch):
+    def visits(batch_no):
+        at, kinds = batch_no * 10 * MINUTE, ("page_view", "add_to_cart", "checkout")
+        return [event(at, kind, session_id=f"{batch_no}-{no}", sku="a") for no in range(5) for kind in kinds]
+
+    def counting(table, folders):
+        rows = read_folders(table, folders)
+        stored_rows_read.append(rows.count())
+        return rows
+
+    def jobs(run):
+        profiles.keep_session_profiles(run)
+        attribution.match_views_to_carts(run)
+
+    stored_rows_read, read_folders, batches = [], SnapshotTable.read_folders, list(map(visits, range(20)))
+    monkeypatch.setattr(SnapshotTable, "read_folders", counting)
+    feed.spark.conf.set(PERIOD_MINUTES_SETTING, "20")
+    for no, batch in enumerate(batches):
+        feed.deliver(batch + batches[max(no - 9, 0)][:1])
+    run = feed.run(jobs, batch_limit=1)
+
+    assert 0 < max(stored_rows_read) <= 5
+    for started in run.queries:
+        updated = [sum(it.numRowsUpdated for it in progress.stateOperators) for progress in started.recentProgress]
+        assert len(updated) == 20 and max(updated) <= updated[0] + 2
+
+
 def test_a_view_that_arrives_after_its_checkout_takes_the_purchase_over(feed):
     feed.deliver([event(-MINUTE, category="toys"), event(2 * MINUTE, "checkout")]).run(attribution.count_categories)
     feed.deliver([event(MINUTE, delay=3 * MINUTE, category="books")]).run(attribution.count_categories)
@@ -121,7 +170,7 @@ def test_updates_show_a_minute_at_once_and_closed_minutes_wait_for_the_watermark
         feed.run(products.follow_product_minutes)
         feed.run(products.publish_product_minutes)
         running = products.open_minutes_table(feed.spark, feed.target).current()
-        closed = products.closed_minutes_table(feed.spark, feed.target).read()
+        closed = products.read_closed_minutes(feed.spark, feed.target)
         return [rows_of(table.where("product_id = 'a'"), "page_views_count") for table in (running, closed)]
 
     feed.deliver([event(sku="a"), event(365 * DAY, delay=-365 * DAY), passer_by(4 * MINUTE)])

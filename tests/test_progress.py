@@ -6,30 +6,27 @@ from datetime import datetime, timezone
 from clickflow.functions.clock import wall_clock_ms
 from clickflow.plans.products import product_counts_table
 from clickflow.serving.operations import count_freshness, stream_alerts, stream_batches
-from clickflow.streaming.products import follow_product_minutes, open_minutes_table
-from clickflow.streaming.progress import (
-    ProgressLog,
-    count_products_timed,
-    end_to_end_freshness,
-    logging_progress,
-    stream_progress_log,
-)
+from clickflow.streaming.products import count_products, follow_product_minutes, open_minutes_table
+from clickflow.streaming.progress import ProgressLog, count_products_timed, logging_progress
 from clickflow.streaming.runtime import StreamRun
-from tests.support import DAY, HOUR, MINUTE, SECOND, START, Feed, event, rows_of, write_tables
+from tests.support import DAY, HOUR, MINUTE, SECOND, START, Feed, event, rows_of
 
 
 def test_every_batch_is_logged_with_its_rows_and_a_watermark_that_no_wrong_clock_moves(spark, tmp_path):
-    events = [event(0, delay=0), event(365 * DAY, delay=HOUR - 365 * DAY), event(DAY), event(2 * DAY)]
-    log = stream_progress_log(spark, write_tables(tmp_path / "tables", shop_events=events)).where("input_rows > 0")
-    behind = 6 * MINUTE + 1
-    for job_name in ("count_products", "follow_product_minutes"):
-        batches = log.where(log.job_name == job_name).orderBy("batch_id").collect()
-        assert [row.watermark for row in batches] == [None, START + HOUR - behind, START + DAY - behind]
-        assert [(row.input_rows, row.dropped_rows) for row in batches] == [(2, 0), (1, 0), (1, 0)]
-        assert all(row.duration_ms > 0 for row in batches)
+    feed, log = Feed(spark, tmp_path), str(tmp_path / "log")
+    feed.deliver([event(0, delay=0), event(365 * DAY, delay=HOUR - 365 * DAY)])
+    feed.deliver([event(DAY)]).deliver([event(2 * DAY)])
+    run = StreamRun(spark, feed.source, feed.target, feed.checkpoint, batch_limit=1)
+    with logging_progress(run, log):
+        run.execute(count_products)
+
+    batches, behind = stream_batches(spark, log).orderBy("batch_id").collect(), 6 * MINUTE + 1
+    assert [row.watermark for row in batches] == [None, START + HOUR - behind, START + DAY - behind]
+    assert [(row.input_rows, row.dropped_rows) for row in batches] == [(2, 0), (1, 0), (1, 0)]
+    assert all(row.duration_ms > 0 for row in batches)
 
 
-def test_a_redelivery_behind_the_watermark_is_dropped_logged_and_warned_of(spark, tmp_path, caplog):
+def test_a_redelivery_behind_the_watermark_is_dead_lettered_logged_and_warned_of(spark, tmp_path, caplog):
     view, feed, log = event(sku="a"), Feed(spark, tmp_path), str(tmp_path / "log")
     feed.deliver([view, view, event(HOUR)]).run(follow_product_minutes)
     run = StreamRun(spark, feed.deliver([view]).source, feed.target, feed.checkpoint)
@@ -37,7 +34,8 @@ def test_a_redelivery_behind_the_watermark_is_dropped_logged_and_warned_of(spark
         run.execute(follow_product_minutes)
 
     assert rows_of(open_minutes_table(spark, feed.target).current(), "product_id", "page_views_count")[0] == ("a", 2)
-    assert rows_of(stream_batches(spark, log).where("batch_id > 1"), "input_rows", "dropped_rows") == [(1, 1)]
+    assert rows_of(stream_batches(spark, log).where("batch_id > 1"), "dropped_rows") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{feed.target}/dead_letters/*"), "event_id") == [(view["event_id"],)]
     assert "1 rows fell behind the watermark" in caplog.text
 
 
@@ -56,16 +54,6 @@ def test_lasting_slow_batches_and_backlogs_fire_their_alerts(spark, tmp_path):
     ]
 
 
-def test_freshness_adds_the_processing_time_to_each_counted_event_s_own_delay(spark, tmp_path):
-    counted = [event(delay=3 * SECOND), event(delay=4 * SECOND), event(DAY, delay=MINUTE)]
-    ignored = [event(delay=HOUR), event(user_agent="ExampleBot")]
-    data_dir = write_tables(tmp_path / "tables", shop_events=counted + ignored)
-    first, second = end_to_end_freshness(spark, data_dir).orderBy("batch_id").collect()
-
-    assert (first.event_count, first.over_target, first.meets_target) == (2, 2, False)
-    assert 3500 < first.p50_ms < first.p95_ms < first.p99_ms < MINUTE < second.p99_ms
-
-
 def test_the_timed_job_measures_from_the_event_to_its_visible_count(spark, tmp_path):
     happened = wall_clock_ms()
     feed = Feed(spark, tmp_path).deliver([event(happened - START, delay=0, sku="a")])

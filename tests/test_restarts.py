@@ -1,4 +1,4 @@
-"""Every live job gives the result of a single run when its input comes in pieces and it crashes in between."""
+"""Every live job gives the result of a single run when its input comes in shuffled pieces, with crashes in between."""
 
 from collections.abc import Callable
 from pathlib import Path
@@ -22,33 +22,30 @@ from clickflow.streaming import (
     ingest,
     live_sessions,
     products,
+    profile_feed,
     profiles,
     sessions,
 )
-from tests.support import Feed, assert_matches_sql
+from clickflow.streaming.runtime import StreamRun
+from tests.support import Feed, assert_matches_sql, is_bot
 
 PIECES = 3
 
 
 class Case(NamedTuple):
-    """``read`` takes the session and the job's target. Jobs that close windows need their input in arrival order."""
+    """``read`` takes the session and the job's target."""
 
     job: Callable
     read: Callable
     table: str = "shop_events"
     closes_windows: bool = False
     options: dict = {}
-    drops_late_copies: bool = False
 
 
 def current(table):
     return lambda spark, target: table(spark, target).current()
 
 
-def appended(table):
-    return lambda spark, target: table(spark, target).read()
-
-
 def cases(data_dir="", now_ms=0):
     """By the name of the query whose SQL states the result."""
 
@@ -68,19 +65,13 @@ def cases(data_dir="", now_ms=0):
         "live_sessions_stream": Case(
             live_sessions.follow_sessions, at_the_end(live_sessions.read_latest_sessions), **closing
         ),
-        "abandoned_cart_stream": Case(carts.signal_abandoned_carts, appended(carts.abandoned_carts_table), **closing),
-        "bot_split_stream": Case(bots.split_bots, bots.read_routes, **closing),
-        "closed_product_minutes_stream": Case(
-            products.publish_product_minutes, appended(products.closed_minutes_table), **closing
-        ),
-        "product_updates_stream": Case(
-            products.follow_product_minutes, current(products.open_minutes_table), **closing, drops_late_copies=True
-        ),
+        "abandoned_cart_stream": Case(carts.signal_abandoned_carts, carts.read_cart_signals, **closing),
+        "bot_split_stream": Case(bots.split_bots, bots.read_routes),
         "session_profile_stream": Case(profiles.keep_session_profiles, at_the_end(profiles.read_profiles)),
         "session_features_stream": Case(profiles.keep_session_features, current(profiles.features_table)),
         "profile_store_upsert": Case(profiles.apply_profile_writes, profiles.read_store_status, "profile_writes"),
         "category_hourly_stream": Case(attribution.count_categories, attribution.read_category_counts),
-        "view_to_cart_stream": Case(attribution.match_views_to_carts, current(attribution.cart_matches_table)),
+        "view_to_cart_stream": Case(attribution.match_views_to_carts, attribution.read_cart_matches),
         "product_aggregation_stream": Case(products.count_products, stored_counts(False)),
         "salted_product_store": Case(products.count_products, stored_counts(True), options={"salted": True}),
         "trending_stream": Case(products.rank_products, current(products.ranking_table)),
@@ -118,16 +109,6 @@ def unreliable_targets():
         yield targets
 
 
-def in_arrival_order(events, prompt_copies):
-    """First copies by the collector's clock, and each further copy at once or at any later place."""
-    random, seen, timed = Random(1), set(), []
-    for place, row in enumerate(sorted(events, key=lambda it: it["server_timestamp"])):
-        is_delayed = row["event_id"] in seen and not prompt_copies
-        timed.append((random.uniform(place, len(events)) if is_delayed else place, row))
-        seen.add(row["event_id"])
-    return [row for _, row in sorted(timed, key=lambda it: it[0])]
-
-
 def run_until_it_passes(feed, case):
     while True:
         try:
@@ -155,7 +136,6 @@ def test_pieces_and_crashes_do_not_change_the_result(
         case, session = cases(odd_dir, now_ms)[name], spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", "2")
         rows = Random(1).sample(odd_tables[case.table], len(odd_tables[case.table]))
-        rows = in_arrival_order(rows, prompt_copies=case.drops_late_copies) if case.closes_windows else rows
         first, second, third = (rows[len(rows) * no // PIECES : len(rows) * (no + 1) // PIECES] for no in range(PIECES))
         feed = Feed(session, tmp_path_factory.mktemp(name), TABLES[case.table])
 
@@ -169,3 +149,66 @@ def test_pieces_and_crashes_do_not_change_the_result(
         return assert_matches_sql(case.read(session, feed.target), expected_sql(listed("query")[name]), odd_dir)
 
     assert side_by_side(check) > 0
+
+
+def shuffled_pieces(rows):
+    shuffled = Random(2).sample(rows, len(rows))
+    return [shuffled[no::PIECES] for no in range(PIECES)]
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return Feed(session, tmp_path)
+
+
+def test_user_totals_follow_the_session_feed_through_stops_of_either_job(feed, odd_tables, odd_dir, tmp_path):
+    totals = str(tmp_path / "totals")
+    for no, piece in enumerate(shuffled_pieces(odd_tables["shop_events"]), 1):
+        feed.deliver(piece).run(live_sessions.follow_sessions, final=no == PIECES)
+        StreamRun(feed.spark, feed.target, totals, str(tmp_path / "second")).execute(live_sessions.total_users)
+    statement = expected_sql(live_sessions.session_feed_to_user_totals)
+    assert assert_matches_sql(live_sessions.read_user_totals(feed.spark, totals), statement, odd_dir) > 0
+
+
+def test_cart_recoveries_follow_the_signals_through_stops_of_either_job(feed, odd_tables, odd_dir, tmp_path):
+    outcomes = str(tmp_path / "outcomes")
+    for no, piece in enumerate(shuffled_pieces(odd_tables["shop_events"]), 1):
+        feed.deliver(piece).run(carts.signal_abandoned_carts, final=no == PIECES)
+        second = StreamRun(feed.spark, feed.source, outcomes, str(tmp_path / "second"))
+        second.execute(carts.follow_cart_recoveries, signals=feed.target)
+    statement = expected_sql(carts.cart_recovery_stream)
+    assert assert_matches_sql(carts.read_cart_recoveries(feed.spark, outcomes), statement, odd_dir) > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "read"),
+    [
+        (products.follow_product_minutes, current(products.open_minutes_table)),
+        (products.publish_product_minutes, products.read_closed_minutes),
+    ],
+)
+def test_jobs_that_close_minutes_count_or_dead_letter_every_view(feed, odd_tables, job, read):
+    events = list({row["event_id"]: row for row in odd_tables["shop_events"]}.values())
+    for piece in shuffled_pieces(events):
+        feed.deliver(piece)
+    feed.run(job, final=True, batch_limit=1)
+
+    live = [row for row in events if not is_bot(row) and row["server_timestamp"] - row["client_timestamp"] <= 300_000]
+    counted = sum(row.page_views_count for row in read(feed.spark, feed.target).collect())
+    missed = feed.spark.read.parquet(f"{feed.target}/dead_letters/*").where("event_type = 'page_view'").count()
+    assert counted > 0 and missed > 0
+    assert counted + missed == sum(row["event_type"] == "page_view" for row in live)
+
+
+def test_the_profile_feed_neither_loses_nor_doubles_a_change_when_it_stops(feed, odd_tables, odd_dir, tmp_path):
+    writes = sorted(odd_tables["profile_writes"], key=lambda row: row["written_ms"])
+    feed = Feed(feed.spark, tmp_path / "writes", TABLES["profile_writes"])
+    folder, feed.target = feed.target, f"sink://parquet?path={feed.target}"
+    for no in range(PIECES):
+        feed.deliver(writes[len(writes) * no // PIECES : len(writes) * (no + 1) // PIECES])
+        feed.run(profile_feed.feed_profile_changes, final=no == PIECES - 1, until_ms=writes[-1]["written_ms"])
+        forget_last_commit(feed.checkpoint)
+    statement = expected_sql(profile_feed.profile_change_feed)
+    assert assert_matches_sql(profile_feed.read_profile_changes(feed.spark, folder), statement, odd_dir) > 0

@@ -4,6 +4,7 @@ import pytest
 
 from clickflow.plans.keying import read_user_log, write_user_log
 from clickflow.plans.profiles import page_index, session_activity, session_page
+from clickflow.plans.trending import store_credited_counts
 from clickflow.schemas import PROFILE_WRITE
 from clickflow.serving import products, sessions
 from clickflow.serving.operations import dashboard_panel
@@ -93,9 +94,15 @@ def test_a_category_s_hours_come_newest_first(spark, shop):
     assert hours.select("window_start", "page_views_count").collect() == [(START + HOUR, 1), (START, 40)]
 
 
-def test_trending_looks_at_the_last_hour_only(spark, shop, catalog):
-    trending = products.trending_products(spark, shop, catalog, salted=True, now_ms=LAST_ACTIVITY)
-    assert rows_of(trending) == [(1, "kite", 3, 100.0, "toys"), (2, "lamp", 1, 33.3, None)]
+def test_trending_credits_checkouts_and_reads_only_the_stored_hour_before_the_moment(spark, catalog, tmp_path):
+    view, elsewhere = event(MINUTE, session_id="s2", sku="lamp"), event(2 * MINUTE, "checkout", session_id="s3")
+    kite = [event(-DAY, sku="kite"), event(0, "checkout"), event(HOUR - 1, "add_to_cart", sku="kite")]
+    feed = Feed(spark, tmp_path).deliver([*kite, view, view, view, elsewhere, event(HOUR, sku="lamp")])
+    store_credited_counts(spark, feed.source, feed.target)
+
+    trending = products.trending_products(spark, feed.target, catalog, now_ms=START + HOUR)
+    assert trending.collect() == [(1, "kite", 5 + 3, 100.0, "toys"), (2, "lamp", 3, 37.5, None)]
+    assert not any("event_date=2025-03-03" in path for path in trending.inputFiles())
 
 
 def test_stock_and_merchandise_value_are_served(spark, shop, catalog):

@@ -1,46 +1,47 @@
 """The session folding that runs inside Python tasks."""
 
+import pickle
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickflow.rules import SESSION_GAP_MS
-from clickflow.streaming.session_state import Visit, first_copies, merge_visits, summarize_visits
-
-MOMENTS = st.builds(lambda halves, off: halves * SESSION_GAP_MS // 2 + off, st.integers(0, 10), st.integers(-1, 1))
-EVENTS = st.fixed_dictionaries(
-    {
-        "user_id": st.sampled_from(["", "ann", "Ann"]),
-        "client_timestamp": MOMENTS,
-        "page_url": st.sampled_from([None, "", "/a", "/b"]),
-        "is_checkout": st.booleans(),
-        "batch": st.integers(0, 2),
-    }
+from clickflow.streaming.session_state import Folding
+
+MEASURES = {"count": "sum", "bought": "max", "page": "max", "pages": "collect_list"}
+FOLDING = Folding(SESSION_GAP_MS, (), MEASURES, times_out=True, forgets_closed=False)
+PAGE = pa.struct({"ts": pa.int64(), "id": pa.string(), "url": pa.string()})
+ROW = pa.struct(
+    {"key": pa.string(), "event_id": pa.string(), "first_ts": pa.int64(), "last_ts": pa.int64()}
+    | {"count": pa.int32(), "bought": pa.bool_(), "page": PAGE, "pages": PAGE}
+)
+MOMENTS = st.builds(lambda halves, off: halves * SESSION_GAP_MS // 2 + off, st.integers(-2, 8), st.integers(-1, 1))
+EVENTS = st.tuples(
+    st.sampled_from(["", "ann", "Ann"]), MOMENTS, st.sampled_from([None, "", "/a"]), st.booleans(), st.integers(0, 2)
 )
 
 
-def sessions_by_scanning(events):
-    sessions = []
-    for row in sorted(events, key=lambda it: (it["user_id"], it["client_timestamp"], it["event_id"])):
-        user_id, moment = row["user_id"], row["client_timestamp"]
-        if not sessions or sessions[-1][0] != user_id or moment - sessions[-1][2] >= SESSION_GAP_MS:
-            sessions.append((user_id, moment, moment, 0, False, None))
-        _, first_ts, _, count, purchased, page = sessions.pop()
-        page = page if row["page_url"] is None else row["page_url"]
-        sessions.append((user_id, first_ts, moment, count + 1, purchased or row["is_checkout"], page))
-    return sessions
-
-
-@settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(EVENTS, max_size=30))
-def test_sessions_do_not_depend_on_how_events_fall_into_batches(drawn):
-    events = [{**row, "event_id": f"e{no}"} for no, row in enumerate(drawn)]
-    batches = [pa.RecordBatch.from_pylist([row for row in events if row["batch"] == no]) for no in range(3)]
-    visits = [Visit(**row) for batch in summarize_visits(batches) for row in batch.to_pylist()]
-    assert [(*session[:5], session.page_url) for session in merge_visits(visits)] == sessions_by_scanning(events)
-
-
-def test_each_batch_keeps_the_first_copy_of_every_event():
-    batch = pa.record_batch({"event_id": ["b", "b", "B", "b", "a", "B"], "place": range(6)})
-    thinned = first_copies([batch, batch.slice(0, 0), batch.slice(3)])
-    assert [it["place"].to_pylist() for it in thinned] == [[0, 2, 4], [], [3, 4, 5]]
+@settings(max_examples=200, deadline=None)
+@given(st.lists(EVENTS, max_size=30), MOMENTS)
+def test_any_cutting_into_batches_gives_the_sessions_of_one_pass(events, watermark):
+    batches, pieces, expected = [[], [], []], {}, {}
+    for no, (user, moment, url, bought, batch) in sorted(enumerate(events), key=lambda it: it[1][1]):
+        page = None if url is None else (moment, f"{no:02}", url)
+        batches[batch].insert(0, (user, f"{no:02}", moment, moment, 1, bought, page, page))
+        sessions = expected.setdefault(user, [])
+        if not sessions or moment - sessions[-1][-1][0] >= SESSION_GAP_MS:
+            sessions.append([])
+        sessions[-1].append((moment, bought, page))
+
+    for summary in FOLDING.summarize(pa.RecordBatch.from_struct_array(pa.array(rows, ROW)) for rows in batches):
+        for row in summary.to_pylist():
+            pieces[row["key"]] = FOLDING.merge(pieces.get(row["key"], []) + pickle.loads(row["pieces"]), watermark)
+
+    assert pieces.keys() == expected.keys()
+    for user, sessions in expected.items():
+        for run, session in zip(pieces[user], sessions, strict=True):
+            moments, bought, pages = zip(*session)
+            pages = [page for page in pages if page]
+            assert run[:3] == (moments[0], moments[-1], moments[-1] + SESSION_GAP_MS <= watermark)
+            assert (*run[3:6], sorted(run[6])) == (len(moments), any(bought), pages[-1] if pages else None, pages)

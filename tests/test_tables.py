@@ -1,4 +1,4 @@
-"""The tables that jobs write: every write counts once, shows whole, and old files go only when that is safe."""
+"""The tables that jobs write: every write counts once, shows whole, and rewrites only the buckets it touches."""
 
 from datetime import date
 from pathlib import Path
@@ -6,21 +6,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.sinks import history, live
-from clickflow.sinks.history import EventLog
-from clickflow.sinks.live import LatestTable, LiveTable, Span, TotalsTable
+from clickflow.plans.archive import expire_dates
+from clickflow.sinks.keyed import KEY_BUCKETS_SETTING, PERIOD_MINUTES_SETTING, KeyedTable, Span, TotalsTable
 from clickflow.sinks.snapshots import SnapshotTable, Token
 from clickflow.sources.tables import local_rows
-from tests.support import DAY, START, event, frame, rows_of
+from tests.support import DAY, HOUR, START, rows_of
 
 
 def values(spark, *rows):
     return local_rows(spark, rows, "key string, value long")
 
 
-@pytest.fixture
-def early_merges(monkeypatch):
-    monkeypatch.setattr(live, "WRITES_PER_TIER", 2)
+def timed(spark, *rows):
+    return local_rows(spark, rows, "key string, at long, value long")
+
+
+def totals_table(spark, path):
+    return TotalsTable(spark, path, ["key", "at"], {"value": F.sum}, "at", looked_up_by="key")
 
 
 def test_a_write_with_a_known_token_is_skipped_even_by_another_run(spark, tmp_path):
@@ -61,86 +63,58 @@ def test_columns_can_be_added_but_keep_their_types(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1, None), ("b", 2, "new")]
 
 
-def test_totals_survive_the_merging_of_small_writes(spark, tmp_path, early_merges):
-    table = TotalsTable(spark, tmp_path, ["key"], {"value": F.sum})
-    for no in range(7):
-        table.merge(values(spark, (None, 1), (f"k{no % 2}", no)), Token("job", no))
-    assert rows_of(table.current()) == [("k0", 12), ("k1", 9), (None, 7)]
-    assert table.write_count() <= 4
-    assert rows_of(table.written_by(Token("job", 6))) == [("k0", 6), (None, 1)]
-
-
-def test_small_writes_become_one_file_and_large_ones_are_left_alone(spark, tmp_path, early_merges, monkeypatch):
-    table = LiveTable(spark, tmp_path)
-    for _ in range(3):
-        table.append(spark.range(40, numPartitions=4))
-    assert len(table.read().inputFiles()) == 1 + 4
-    monkeypatch.setattr(live, "MAX_MERGE_BYTES", 0)
-    for _ in range(2):
-        table.append(spark.range(40, numPartitions=4))
-    assert (table.write_count(), table.read().count()) == (4, 200)
+def test_the_current_files_hold_one_row_per_key_with_its_total(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    for no in (0, 1, 2, 2, 3):
+        table.upsert(timed(spark, (None, START, 1), (f"k{no % 2}", -1, no)), Token("job", no))
+    plain = spark.read.parquet(*table.current().inputFiles())
+    assert rows_of(plain) == [("k0", -1, 2), ("k1", -1, 4), (None, START, 4)]
 
 
-def test_the_newest_row_wins_and_a_deleted_one_stays_away(spark, tmp_path, early_merges):
-    table = LatestTable(spark, tmp_path, ["key"], newest_by=["value"])
-    table.upsert(values(spark, ("a", 5), ("b", 5), ("c", 5)))
-    table.upsert(values(spark, ("a", 4), ("b", 6)), deleted=values(spark, ("c", 5)))
-    table.upsert(values(spark, ("c", 4)))
-    table.upsert(values(spark, ("d", 1)))
-    assert rows_of(table.current()) == [("a", 5), ("b", 6), ("d", 1)]
+def test_an_upsert_rewrites_and_a_lookup_opens_only_one_bucket(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    table.upsert(timed(spark, *((f"k{no}", START + hour * HOUR, 1) for no in range(20) for hour in (0, 7, 30))))
+    before, changed = set(table.snapshot().folders), []
+    table.upsert(timed(spark, ("k3", START, 5)), notify=lambda rows: changed.extend(rows.collect()))
 
+    assert len(before) == 3 * 4 and len(before - set(table.snapshot().folders)) == 1
+    assert changed == [("k3", START, 6)]
+    found = table.current(Span(START, START + HOUR), ["k3"])
+    assert rows_of(found) == changed and len(found.inputFiles()) == 1
+    assert table.current(among=[]).isEmpty()
 
-def test_a_run_removes_only_the_outlived_files_that_it_made_itself(spark, tmp_path, early_merges, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "GRACE_SECONDS", 0)
-    earlier_run, this_run, idle_reader = (LiveTable(spark, tmp_path) for _ in range(3))
-    earlier_run.append(values(spark, ("earlier", 0)))
-    kept = {earlier_run.folder_path(folder) for folder in earlier_run.snapshot().folders}
-    this_run.append(values(spark, ("this", 1)))
-    assert idle_reader.read().count() == 2
-    for no in (2, 3):
-        this_run.append(values(spark, ("this", no)))
 
-    head = this_run.snapshot()
-    assert set(map(str, tmp_path.glob("event_date=*/*"))) == kept | set(map(this_run.folder_path, head.folders))
-    assert {path.stem for path in tmp_path.glob("_snapshots/*.json")} == {"1", str(head.version)}
-    assert idle_reader.read().count() == 4
+def test_a_table_keeps_the_layout_of_its_first_write(spark, tmp_path):
+    fine = spark.newSession()
+    fine.conf.set(PERIOD_MINUTES_SETTING, "10")
+    fine.conf.set(KEY_BUCKETS_SETTING, "7")
+    for session in (fine, spark):
+        totals_table(session, tmp_path).upsert(timed(session, ("a", START, 1), ("a", START + HOUR, 1)))
+    table = totals_table(spark, tmp_path)
+    assert rows_of(table.current(among=["a"]), "value") == [(2,), (2,)] and len(table.snapshot().folders) == 2
 
 
-def test_a_writer_that_was_idle_finds_the_newest_snapshot_beyond_the_removed_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "GRACE_SECONDS", 0)
-    idle, busy = LiveTable(spark, tmp_path), LiveTable(spark, tmp_path)
-    for no, writer in enumerate([idle, busy, busy, idle]):
-        writer.append(values(spark, ("a", no)))
-    assert rows_of(LiveTable(spark, tmp_path).read(), "value") == [(0,), (1,), (2,), (3,)]
+def test_rows_are_replaced_deleted_and_moved_to_another_time(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], "at")
+    table.upsert(timed(spark, ("kept", START, 1), ("replaced", START, 1), ("gone", START, 1), ("moved", START, 1)))
+    changes = timed(spark, ("replaced", START, 2), ("gone", START, 0), ("moved", START, 0), ("moved", START + DAY, 2))
+    table.upsert(changes.withColumn("is_deleted", F.col("value") == 0))
+    assert rows_of(table.current()) == [("kept", START, 1), ("moved", START + DAY, 2), ("replaced", START, 2)]
 
 
 def test_a_span_opens_only_the_files_of_its_dates(spark, tmp_path):
-    table = LiveTable(spark, tmp_path, "value")
-    table.append(values(spark, ("before", START - 1), ("first", START), ("last", START + 5), ("after", START + DAY)))
-    within = table.read_span(Span(START, START + 5))
+    table = KeyedTable(spark, tmp_path, ["key"], "value")
+    table.upsert(values(spark, ("before", START - 1), ("first", START), ("last", START + 5), ("after", START + DAY)))
+    within = table.current(Span(START, START + 5))
     assert rows_of(within, "key") == [("first",), ("last",)]
     assert all("event_date=2025-03-04" in path for path in within.inputFiles())
 
 
-def test_expiry_hides_old_dates_and_deletes_nothing(spark, tmp_path):
-    table = LiveTable(spark, tmp_path, "value")
-    table.append(values(spark, ("old", START - 1), ("new", START), ("undated", -1)))
-    (expired,) = SnapshotTable(spark, tmp_path).expire(before=date(2025, 3, 4))
+def test_expiry_hides_old_dates_lists_what_is_unused_and_deletes_nothing(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], "value")
+    table.upsert(values(spark, ("old", START - 1), ("new", START), ("undated", -1)))
+    table.upsert(values(spark, ("new", START + 1)))
+    unused = [Path(row.folder) for row in expire_dates(spark, str(tmp_path), date(2025, 3, 4)).collect()]
     assert rows_of(table.read(), "key") == [("new",), ("undated",)]
-    assert Path(table.folder_path(expired)).is_dir()
-
-
-def test_the_event_log_knows_a_copy_however_late_it_comes(spark, tmp_path):
-    old, new, newest = event(0), event(40 * DAY), event(80 * DAY)
-    steps = [([old, old], [old]), ([new], [new]), ([newest, old], [newest]), ([old], [])]
-    for no, (batch, admitted) in enumerate(steps):
-        fresh = EventLog(spark, tmp_path).admit(frame(spark, batch), Token("job", no))
-        assert [row.asDict() for row in fresh.collect()] == admitted
-
-
-def test_an_event_log_forgets_the_dates_that_it_need_not_keep(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(history, "wall_clock_ms", lambda: START + 3 * DAY)
-    log = EventLog(spark, tmp_path, keep_days=3)
-    log.admit(frame(spark, [event(-1), event(0)]), Token("job", 0))
-    log.admit(frame(spark, [event(3 * DAY)]), Token("job", 1))
-    assert rows_of(log.read(), "client_timestamp") == [(START,), (START + 3 * DAY,)]
+    assert [path.parent.name for path in unused] == ["event_date=2025-03-03", "event_date=2025-03-04"]
+    assert all(path.is_dir() for path in unused)
