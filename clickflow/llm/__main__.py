@@ -6,16 +6,19 @@ import inspect
 from clickflow.llm import queries
 from clickflow.session import build_session
 
+_FUNCTIONS = inspect.getmembers(queries, inspect.isfunction)
+QUERIES = {name: function for name, function in _FUNCTIONS if function.__module__ == queries.__name__}
+
 
 def main(arguments: list[str] | None = None) -> None:
-    functions = dict(inspect.getmembers(queries, lambda it: inspect.isfunction(it) and it.__module__ == queries.__name__))
     parser = argparse.ArgumentParser("python -m clickflow.llm", description=queries.__doc__)
-    parser.add_argument("query", choices=functions)
+    parser.add_argument("query", choices=QUERIES)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and the other tables")
     parser.add_argument("output", help="a new folder for the result, as Parquet")
     parser.add_argument("--master", help="without it, the cluster is the one given to spark-submit")
     options = parser.parse_args(arguments)
-    functions[options.query](build_session(options.query, options.master), options.data_dir).write.parquet(options.output)
+    spark = build_session(options.query, options.master)
+    QUERIES[options.query](spark, options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import from_blob, merge_labels, offsets_of, owners_of, ranges, run_offsets, to_blob
-from clickflow.llm.dataflow import components_of, look_up, one_row_per_id, salted_join, stored
+from clickflow.llm.dataflow import components_of, one_row_per_id, stored
 from clickflow.llm.vectors import SLACK, chord, directions, is_usable, matrix_of, rows_per_block
+from clickflow.operators.joins import look_up, salted_join
 from clickflow.operators.timeline import Timeline, position
 
 _LANDMARKS = 64
@@ -45,7 +46,7 @@ class _Tree(NamedTuple):
 
 
 def deduplicate_embeddings(vectors: DataFrame, threshold: float = 0.93, block_rows: int = 16_384) -> DataFrame:
-    """Link the rows of ``vectors`` (vec_id, embedding, label) that have one label and a cosine of ``threshold`` or more.
+    """Link ``vectors`` (vec_id, embedding, label) that have one label and a cosine of ``threshold`` or more.
 
     Returns a row per vector: vec_id, ``n_links`` (the others linked to it directly), ``component_id`` (the smallest id
     reachable by links) and ``kept`` (whether that is its own). Cosines are in double precision, a tie with the
@@ -98,7 +99,8 @@ def _located(vectors: DataFrame) -> DataFrame:
             yield located.append_column("distance", pa.array(distance))
 
     space = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))
-    digest = F.concat(*(F.unhex(F.lpad(F.hex(F.xxhash64(F.lit(half), space, "embedding")), 16, "0")) for half in (0, 1)))
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), space, "embedding")), 16, "0") for half in (0, 1))
+    digest = F.unhex(F.concat(*halves))
     named = vectors.select("vec_id", space.alias("space"), digest.alias("digest"), "embedding")
     return named.mapInArrow(locate, "vec_id long, space string, digest binary, landmark long, distance float")
 

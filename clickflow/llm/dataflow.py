@@ -1,25 +1,24 @@
-"""Plan steps that the operators share: durable intermediate tables, and joins that survive hot keys."""
+"""Plan steps that the operators share: durable intermediate tables, selection by id, and components."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from clickflow.llm.arrays import merge_labels
 from clickflow.operators.components import component_roots
-from clickflow.operators.sizing import broadcast_limit, input_bytes
+from clickflow.operators.joins import fits_broadcast
+from clickflow.operators.sizing import input_bytes
 from clickflow.session import using_settings, work_dir
 
 _SMALL_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 512 << 10
-_ROW_OVERHEAD_BYTES = 16
+_SMALL_VALUE_BYTES = 16
 _RESULT_BATCH_BYTES = 1 << 20
-_MIN_HOT_ROWS = 256
 _LINKS_PER_TASK = 1_000_000
 
 # A row can hold megabytes, so the writer looks at a row group's size from the first row on.
@@ -53,7 +52,7 @@ def map_to_rows(
         pending, size = [], 0
         for row in function(batches):
             pending.append(row)
-            size += sum(len(value) if isinstance(value, (str, bytes)) else _ROW_OVERHEAD_BYTES for value in row)
+            size += sum(len(value) if isinstance(value, (str, bytes)) else _SMALL_VALUE_BYTES for value in row)
             if size > _RESULT_BATCH_BYTES:
                 yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
                 pending, size = [], 0
@@ -69,16 +68,6 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_SPLIT_BYTES else rows
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether measuring every row proves ``table`` smaller than the broadcast limit."""
-    width = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
-    for field in table.schema:
-        if not isinstance(field.dataType, (NumericType, BooleanType)):
-            plain = isinstance(field.dataType, (StringType, BinaryType))
-            width += F.zeroifnull(F.octet_length(field.name if plain else F.col(field.name).cast("string")))
-    return (table.agg(F.sum(width)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
-
-
 def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose id is in the one-column table ``ids``, or with ``left_anti`` those whose id is not.
 
@@ -97,44 +86,6 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return with_ids(rows, repeated, "left_anti").unionByName(greatest.select("row.*"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join a table that has one row per key: as a broadcast if it measures small, or else salted.
-
-    Both sides may be read twice, so they should be stored or cheap.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(key), how)
-    return salted_join(rows, table, key, spread_by, how)
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    demand: str | None = None,
-) -> DataFrame:
-    """A shuffle join in which the ``rows`` of a hot key are dealt by ``spread_by`` to copies of its ``table`` rows.
-
-    ``demand`` names a column of ``table`` that counts each key's ``rows``, which saves counting them. The list of
-    hot keys holds four hashes per shuffle partition at most; any other key fills under a quarter of a partition.
-    """
-    most, key_hash = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), f"xxhash64({', '.join(key)})"
-    counts = table.selectExpr(key_hash, f"{demand} AS count") if demand else rows.groupBy(F.expr(key_hash)).count()
-    heavy = counts.where(F.col("count") > _MIN_HOT_ROWS).orderBy(F.desc("count")).limit(most).collect()
-
-    # Salts come in powers of two, so that a few set lookups tell how many a key has.
-    fair, hashes_by_power = max(_MIN_HOT_ROWS, sum(count for _, count in heavy) // most), defaultdict(list)
-    for hashed, count in heavy:
-        hashes_by_power[((count - 1) // fair).bit_length()].append(f"{hashed}L")
-    cases = (F.when(F.expr(f"{key_hash} IN ({', '.join(it)})"), 1 << power) for power, it in hashes_by_power.items())
-    salts = F.coalesce(*cases, F.lit(1)).cast("long")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
-
-
 def components_of(links: DataFrame) -> DataFrame:
     """For stored ``links`` of two id columns: each ``node`` that is connected to a smaller id, with the least ``root``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import rows_by, text_slices
-from clickflow.llm.dataflow import look_up, map_to_rows, or_empty, over_all_cores, stored
+from clickflow.llm.dataflow import map_to_rows, or_empty, over_all_cores, stored
 from clickflow.llm.markup import Block, parse_page
 from clickflow.llm.wrappers import (
     PROSE_TAGS,
@@ -26,6 +26,7 @@ from clickflow.llm.wrappers import (
     to_json,
     trimmed,
 )
+from clickflow.operators.joins import look_up
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PARTIAL = "host string, first_page long, n_pages long, wrapper string"
@@ -116,11 +117,14 @@ class _Reading:
         for term in places:
             places += (part for part in term.parts if part.label != SLOT and not self._is_furniture(part))
         body = max((term for term in places if term.tag not in PROSE_TAGS), key=self._appeal)
-        blocks = list(self._blocks(region := self._region(body), set(self._ancestry(body))))
+        region, spine = self._region(body), set(self._ancestry(body))
+        blocks = sorted(self._blocks(region, spine))
         if blocks and not any(term.tag == "h1" for term in region.walk()):
-            headlines = [block for term in places if term.tag == "h1" for block in self._blocks(term, set())]
-            blocks += sorted(block for block in headlines if block < min(blocks))[-1:]
-        return "\n".join(block.text for block in sorted(blocks))
+            # An article begins at its headline, also where that and the lead stand outside the body's container.
+            headlines = (block for term in places if term.tag == "h1" for block in self._blocks(term, spine))
+            start = max((block for block in headlines if block < blocks[0]), default=blocks[0])
+            blocks[:0] = sorted(block for block in self._blocks(self.page, spine) if start <= block < blocks[0])
+        return "\n".join(block.text for block in blocks)
 
     def _ancestry(self, term: Term) -> Iterator[Term]:
         while term:
@@ -166,24 +170,29 @@ class _Reading:
         return sum(it.label == SLOT for it in inside) > 1 and not any(it.tag in ("h2", "table") for it in inside)
 
     def _blocks(self, term: Term, spine: set[Term]) -> Iterator[Block]:
+        """``spine`` is the body with its ancestors. Of a body that lies loose on the page, only paragraphs count."""
+        is_enclosed = len(spine) > 1
         for part in term.parts:
             if part.label == SLOT:
-                yield from self._slot_blocks(part, term.tag)
+                yield from self._slot_blocks(part, term.tag, is_enclosed)
             elif part in spine:
                 yield from self._blocks(part, spine)
             elif self._is_furniture(part):
                 if "header" in part.label:
                     yield from (it for inner in part.walk() if inner.tag == "h1" for it in self._blocks(inner, spine))
-            elif not any(map(self._is_record, [part, *part.parts])):
-                yield from self._blocks(part, spine)
+            elif is_enclosed or _is_paragraph(self.known[part]):
+                if not any(map(self._is_record, [part, *part.parts])):
+                    yield from self._blocks(part, spine)
 
-    def _slot_blocks(self, slot: Term, tag: str) -> Iterator[Block]:
+    def _slot_blocks(self, slot: Term, tag: str, is_enclosed: bool) -> Iterator[Block]:
+        """A block that is only a link stays in running text, but a list of links only in an enclosed article."""
         known = self.known[slot]
         if _is_template(known) or 2 * known.link_chars > known.chars and tag not in ("h1", "h2"):
             return
         literals = known.literals if len(known.pages) > _PAGES_PER_TEMPLATE_TEXT else ()
+        may_link = is_enclosed if tag == "li" else tag in PROSE_TAGS or tag in ("td", "th")
         for block in slot.blocks:
-            is_link = tag not in PROSE_TAGS and tag not in ("td", "th") and 4 * block.link_chars > 3 * len(block.text)
+            is_link = not may_link and 4 * block.link_chars > 3 * len(block.text)
             if not is_link and not (literals and text_hash(block.text) in literals):
                 yield block
 
@@ -198,10 +207,12 @@ def _own_chars(term: Term) -> int:
     return 0 if is_fixed else term.chars - term.link_chars
 
 
+def _is_paragraph(term: Term) -> bool:
+    """Running text, or a plain box that repeats as paragraphs do."""
+    is_plain_box = term.repeated and [part.label for part in term.parts] == [SLOT]
+    return not term.label.startswith("!") and (term.tag in PROSE_TAGS or is_plain_box)
+
+
 def _running_text(term: Term) -> int:
-    """The characters in a term's own paragraphs and lists; plain boxes count as paragraphs where they repeat."""
-    total = _own_chars(term)
-    for part in term.parts:
-        is_paragraph = part.tag in PROSE_TAGS or part.repeated and [it.label for it in part.parts] == [SLOT]
-        total += _running_text(part) if is_paragraph and not part.label.startswith("!") else 0
-    return total
+    """The characters in a term's own paragraphs and lists."""
+    return _own_chars(term) + sum(map(_running_text, filter(_is_paragraph, term.parts)))

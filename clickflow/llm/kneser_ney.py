@@ -214,7 +214,8 @@ def _global_parameters(counts: DataFrame, grams: _Grams) -> tuple[np.ndarray, np
             for level, (items, totals) in enumerate(tallies):
                 yield pa.record_batch({"level": np.full(len(items), level), "item": items, "n": totals})
 
-    tallies = counts.repartition("shard").sortWithinPartitions("shard").mapInArrow(tally, "level long, item long, n long")
+    by_shard = counts.repartition("shard").sortWithinPartitions("shard")
+    tallies = by_shard.mapInArrow(tally, "level long, item long, n long")
     continuations, rare = np.zeros(grams.vocabulary.size, np.int64), np.zeros((grams.order, 4))
     for level, item, total in tallies.groupBy("level", "item").sum("n").collect():
         (rare[level] if level else continuations)[item] = total

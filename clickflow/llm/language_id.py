@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.llm.arrays import SLICE_BYTES, bytes_of, offsets_of, owners_of, row_sums, run_offsets, text_slices
-from clickflow.llm.dataflow import or_empty, over_all_cores
+from clickflow.llm.dataflow import over_all_cores
 from clickflow.llm.words import split_words
 
 UNDETERMINED = "und"
@@ -49,7 +49,8 @@ def train_languages(examples: DataFrame) -> LanguageModel:
         raise ValueError(f"the examples have more than {MAX_LANGUAGES} languages")
     partial = over_all_cores(examples).mapInArrow(_count_ngrams, "lang string, bucket long, n double")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    tables = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).toArrow().sort_by("lang")
+    by_language = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
+    tables = by_language.toArrow().sort_by("lang")
     counts = np.zeros((1 << _BUCKET_BITS, tables.num_rows), np.float32)
     for column, table in enumerate(tables["counts"]):
         buckets, seen = (values.to_numpy() for values in table.values.flatten())

@@ -33,7 +33,7 @@ _FURNITURE_WORDS = frozenset(
 
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -85,8 +85,10 @@ def parse_page(page: str) -> Element:
                 end_block()
             is_open[stack.pop().tag] -= 1
 
-    tokens = [*_TOKEN.split(page), None, None, None, None]
-    for text, closing, tag, attributes in zip(tokens[::5], tokens[2::5], tokens[3::5], tokens[4::5]):
+    tokens = iter([*_TOKEN.split(page), *[None] * _TOKEN.groups])
+    for text, raw_tag, raw_text, closing, tag, attributes in zip(*[tokens] * (_TOKEN.groups + 1)):
+        if raw_tag and raw_tag.lower() == "title" and not root.parts:
+            root.parts.append(Element("!title", [Block(-1, raw_text, 0)]))
         if text and not stack[-1].silent:
             pieces.append(html.unescape(text))
             link_chars += len(pieces[-1].strip()) if stack[-1].in_link else 0

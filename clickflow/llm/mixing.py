@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import text_slices
-from clickflow.llm.dataflow import look_up, one_row_per_id, or_empty, over_all_cores, stored
+from clickflow.llm.dataflow import one_row_per_id, or_empty, over_all_cores, stored
 from clickflow.llm.tokens import TextEncoder
+from clickflow.operators.joins import look_up
 from clickflow.operators.timeline import Timeline, running_sum
 
 LEVELS = ("domain", "lang", "source")

@@ -21,17 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import binary_rows, bytes_of, text_slices
-from clickflow.llm.dataflow import (
-    components_of,
-    look_up,
-    one_row_per_id,
-    or_empty,
-    over_all_cores,
-    salted_join,
-    stored,
-    with_ids,
-)
+from clickflow.llm.dataflow import components_of, one_row_per_id, or_empty, over_all_cores, stored, with_ids
 from clickflow.llm.set_sketch import REGISTERS, banding, estimate_jointly, shingle_sets, sketch
+from clickflow.operators.joins import look_up, salted_join
 
 # The chance that the bands miss a pair right at the threshold, and the odds below which an estimate dismisses one.
 _MISS = 1e-5
@@ -39,7 +31,7 @@ _DISMISSING_ODDS = 1e-7
 
 
 def find_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Link ``documents`` (doc_id, text) whose sets of ``words``-word shingles have a similarity of ``threshold`` or more.
+    """Link ``documents`` (doc_id, text) whose sets of ``words``-word shingles are at least ``threshold`` similar.
 
     Returns a row per document: doc_id, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
     ``kept`` (whether that is its own). Every link is confirmed on full sets in whole numbers, and a tie with the

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.dataflow import fits_broadcast, look_up, one_row_per_id, or_empty, stored, with_ids
+from clickflow.llm.dataflow import one_row_per_id, or_empty, stored, with_ids
 from clickflow.llm.kneser_ney import perplexities, train_ngrams
+from clickflow.operators.joins import fits_broadcast, look_up
 from clickflow.operators.quantiles import histogram_quantiles
 
 _HELD_OUT_ONE_IN = 5

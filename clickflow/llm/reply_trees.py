@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import rows_by
 from clickflow.llm.chat_template import BEGIN, parse_turns, render_turn, unescape
-from clickflow.llm.dataflow import look_up, map_to_rows, or_empty, salted_join, stored
+from clickflow.llm.dataflow import map_to_rows, or_empty, stored
+from clickflow.operators.joins import look_up, salted_join
 from clickflow.operators.ranking import top_per_group
 from clickflow.operators.timeline import Timeline, previous
 

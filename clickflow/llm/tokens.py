@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -83,7 +84,7 @@ class TextEncoder:
         byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
         if not byte_level or not splitter.use_regex or splitter.add_prefix_space:
             return None
-        if any(it.lstrip or it.rstrip or it.content.split() != [it.content] or not it.content.isascii() for it in added):
+        if any(token.lstrip or token.rstrip or not re.fullmatch("[!-~]+", token.content) for token in added):
             return None
         vocabulary = tokenizer.get_vocab()
         lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)

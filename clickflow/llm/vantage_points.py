@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import from_blob, run_offsets, to_blob
-from clickflow.llm.dataflow import look_up, one_row_per_id, stored
+from clickflow.llm.dataflow import one_row_per_id, stored
 from clickflow.llm.vectors import SLACK, chord, directions, is_usable, matrix_of, rows_per_block
+from clickflow.operators.joins import look_up
 from clickflow.operators.ranking import top_per_group
 
 _VANTAGE_TRIALS = 8
@@ -51,7 +52,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 32_768, leaf_rows: int = 2
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.5, block_rows: int = 16_384
+    index: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.2, block_rows: int = 16_384
 ) -> DataFrame:
     """The ``count`` nearest indexed rows for each of ``queries`` (vec_id, embedding), other than the query's own id.
 
@@ -144,7 +145,8 @@ class _Search:
             return
         distances = chord(self.directions[asked] @ self.tree.vantage_points[node, :-1])
         is_near, middle = distances <= self.tree.shells[2 * node + 1, 1], (start + end) // 2
-        for child, span, falls_in in ((2 * node + 1, (start, middle), is_near), (2 * node + 2, (middle, end), ~is_near)):
+        near, far = (2 * node + 1, (start, middle), is_near), (2 * node + 2, (middle, end), ~is_near)
+        for child, span, falls_in in (near, far):
             least, greatest = self.tree.shells[child]
             bound = np.maximum(least - distances, distances - greatest) - SLACK
             may_improve = self.factor * bound <= chord(self.scores[asked, -1] / self.best_possible[asked])

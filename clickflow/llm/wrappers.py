@@ -73,10 +73,11 @@ def text_hash(text: str) -> int:
 
 
 def pattern_of(page: Element) -> Term:
-    """The wrapper of a single page. Pages with the same headlines, or else longest block, count as copies."""
+    """The wrapper of a single page. Pages with one title and headline, or else longest block, count as copies."""
     pattern = _term(page)
     terms = pattern.walk()
-    headlines = [it.text for term in terms if term.tag == "h1" for slot in term.parts for it in slot.blocks]
+    headings = (slot for term in terms if term.tag in ("title", "h1") for slot in term.parts)
+    headlines = [block.text for slot in headings for block in slot.blocks]
     identity = "".join(headlines) or max((it.text for term in terms for it in term.blocks), key=len, default="")
     pages = frozenset([text_hash(identity)])
     for slot in terms:
@@ -90,7 +91,6 @@ def generalize(wrapper: Term, other: Term) -> Term:
     """Change ``wrapper`` so that it also matches what ``other`` matches. ``other`` is used up."""
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
-    wrapper.joined |= other.joined
     wrapper.count += other.count
     if wrapper.label == SLOT:
         wrapper.chars += other.chars
@@ -104,12 +104,16 @@ def generalize(wrapper: Term, other: Term) -> Term:
         wrapper.literals &= other.literals
         return wrapper
 
-    parts = []
-    for known, found in align(wrapper.parts, other.parts):
+    # Going backwards shows which terms fall inside a repeated group of the other side, and so must join it.
+    parts, in_our_group, in_their_group = [], False, False
+    for known, found in reversed(list(align(wrapper.parts, other.parts))):
+        in_our_group = known.joined if known else in_our_group
+        in_their_group = found.joined if found else in_their_group
         parts.append(generalize(known, found) if known and found else known or found)
         parts[-1].optional |= not (known and found)
+        parts[-1].joined = in_our_group or in_their_group
     if len(parts) > len(wrapper.parts):
-        wrapper.parts = _fold(parts)
+        wrapper.parts = _fold(parts[::-1])
     return wrapper
 
 
@@ -204,7 +208,6 @@ def _fold(parts: list[Term]) -> list[Term]:
             places[kind] = len(folded)
             folded.append(part)
         else:
-            part.joined = False
             generalize(folded[place], part).repeated = True
             loops[place] = last
     reach = 0
