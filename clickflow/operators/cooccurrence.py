@@ -1,22 +1,21 @@
 """For each item, the items that share the most groups with it: exact, with no limit on a group's size.
 
 Pairing up a group costs the square of its size, so the giants, such as a crawler that saw the whole catalog,
-are never paired up. Each becomes one bit of a mask per item, and what two items share among the giants is
-the number of bits that their masks have in common:
+are never paired up, however many they are. Each item lists its giants instead:
 
-- Items that also share an ordinary group meet there, and the common bits are added to their count.
-- Items that share giants only are interchangeable if their masks are equal. Just the smallest few of each
-  mask can win a place, so masks are compared rather than items.
+- Items that also share an ordinary group meet there, and their common giants are added to their count.
+- Items that share giants only are interchangeable if their lists are equal. Just the smallest few of each such
+  kind can win a place, so kinds are compared rather than items.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.ranking import top_overall, top_per_group
+from clickflow.operators.joins import look_up
+from clickflow.operators.ranking import top_per_group
 from clickflow.session import cut_lineage
 
 GIANT_FROM_ITEMS = 1024
-_MASK_BITS = 63
 _BLOCK_ITEMS = 128
 
 
@@ -28,43 +27,39 @@ def top_partners(memberships: DataFrame, count: int, min_shared: int, giant_from
     """
     members = memberships.select("group", "item").distinct()
     support = members.groupBy("item").agg(F.count("*").alias("item_groups")).where(F.col("item_groups") >= min_shared)
-    members = cut_lineage(members.join(support, "item"))
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-
-    if sizes.where(F.col("size") >= giant_from).isEmpty():
-        candidates = _shared_groups(members, min_shared)
-    else:
-        giants = top_overall(sizes.where(F.col("size") >= giant_from), [F.desc("size"), "group"], _MASK_BITS)
-        giants = F.broadcast(cut_lineage(giants.select("group", (F.col("place") - 1).alias("bit"))))
-        bits = members.join(giants, "group").groupBy("item")
-        masks = cut_lineage(bits.agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask")))
-        candidates = (
-            _add_giants(_shared_groups(members.join(giants, "group", "left_anti"), 1), masks)
-            .unionByName(_best_through_giants(masks, count, min_shared))
-            .where(F.col("shared") >= min_shared)
-            .groupBy("item", "partner")
-            .agg(F.max("shared").alias("shared"))
-        )
+    members = cut_lineage(_with_sizes(cut_lineage(members.join(support, "item"))))
+    in_giants = members.where(F.col("size") >= giant_from).groupBy("item")
+    lists = cut_lineage(in_giants.agg(F.sort_array(F.collect_list("group")).alias("giants")))
+    candidates = (
+        _add_giants(_shared_groups(members.where(F.col("size") < giant_from), 1), lists)
+        .unionByName(_best_through_giants(lists, count, min_shared))
+        .where(F.col("shared") >= min_shared)
+        .groupBy("item", "partner")
+        .agg(F.max("shared").alias("shared"))
+    )
 
     support = members.select("item", "item_groups").distinct()
     best = top_per_group(candidates, ["item"], [F.desc("shared"), "partner"], count)
     return best.join(support, "item").join(support.toDF("partner", "partner_groups"), "partner")
 
 
+def _with_sizes(members: DataFrame) -> DataFrame:
+    return look_up(members, members.groupBy("group").agg(F.count("*").alias("size")), ["group"], "item")
+
+
 def _shared_groups(members: DataFrame, min_shared: int) -> DataFrame:
     """How many groups two items share, in both directions.
 
     A group is cut into blocks, and the unit of work is a pair of blocks, so no task holds or pairs up a
     large group alone. Pairs are counted inside the task that forms them, before anything is shuffled.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _BLOCK_ITEMS))
-    placed = members.join(sizes, "group").withColumn("block", block)
-    blocks = placed.groupBy("group", "block").agg(F.collect_list("item").alias("items"))
+    last_block = F.floor((F.col("size") - 1) / _BLOCK_ITEMS)
+    placed = members.where(F.col("size") > 1).withColumn("block", F.pmod(F.xxhash64("item"), last_block + 1))
+    blocks = placed.groupBy("group", "block", "size").agg(F.collect_list("item").alias("items"))
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        blocks.join(blocks.toDF("group", "other_block", "other_items"), "group")
-        .where(F.col("block") <= F.col("other_block"))
+        blocks.withColumn("other_block", F.explode(F.sequence("block", last_block)))
+        .join(blocks.drop("size").toDF("group", "other_block", "other_items"), ["group", "other_block"])
         .repartition(partitions, "group", "block", "other_block")
     )
     shared = (
@@ -78,19 +73,19 @@ def _shared_groups(members: DataFrame, min_shared: int) -> DataFrame:
     return shared.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "partner"), "shared")
 
 
-def _add_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    common = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
-    masked = pairs.join(masks, "item", "left").join(masks.toDF("partner", "partner_mask"), "partner", "left")
-    return masked.select("item", "partner", (F.col("shared") + common).alias("shared"))
+def _add_giants(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    common = F.zeroifnull(F.array_size(F.array_intersect("giants", "partner_giants")))
+    listed = pairs.join(lists, "item", "left").join(lists.toDF("partner", "partner_giants"), "partner", "left")
+    return listed.select("item", "partner", (F.col("shared") + common).alias("shared"))
 
 
-def _best_through_giants(masks: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Each item's best partners if only giants counted. One more is kept per mask, as one may be the item itself."""
-    masks = masks.where(F.bit_count("mask") >= min_shared)
-    kinds = masks.select(F.col("mask").alias("item")).distinct()
-    bits = kinds.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-    overlaps = _shared_groups(bits.where(F.getbit("item", "group") == 1), min_shared)
-    overlaps = overlaps.union(kinds.select("item", "item", F.bit_count("item"))).toDF("mask", "partner_mask", "shared")
-    front = top_per_group(masks.toDF("partner", "partner_mask"), ["partner_mask"], ["partner"], count + 1).drop("place")
-    best = top_per_group(overlaps.join(front, "partner_mask"), ["mask"], [F.desc("shared"), "partner"], count + 1)
-    return masks.join(best, "mask").where(F.col("item") != F.col("partner")).select("item", "partner", "shared")
+def _best_through_giants(lists: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each item's best partners if only giants counted. One more is kept per kind, as one may be the item itself."""
+    lists = lists.where(F.size("giants") >= min_shared)
+    kinds = lists.groupBy("giants").agg(F.min("item").alias("kind"))
+    items = lists.join(kinds, "giants").select("item", "kind")
+    overlaps = _shared_groups(_with_sizes(kinds.select("kind", F.explode("giants")).toDF("item", "group")), min_shared)
+    overlaps = overlaps.union(kinds.select("kind", "kind", F.size("giants"))).toDF("kind", "partner_kind", "shared")
+    front = top_per_group(items.toDF("partner", "partner_kind"), ["partner_kind"], ["partner"], count + 1).drop("place")
+    best = top_per_group(overlaps.join(front, "partner_kind"), ["kind"], [F.desc("shared"), "partner"], count + 1)
+    return items.join(best, "kind").where(F.col("item") != F.col("partner")).select("item", "partner", "shared")

@@ -40,22 +40,8 @@ def write_unified_events(spark: SparkSession, events: str, legacy_events: str, t
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """How often, and since when, each top-level field comes with each JSON type."""
-    objects = with_members(messages, "message_value").where(F.col("members").isNotNull())
-    members = objects.select(
-        F.unix_millis("broker_time").alias("seen"),
-        "message_value",
-        F.posexplode_outer("members").alias("place", "field_name", "member"),
-    )
-    member_type = json_type(F.col("member"), F.col("field_name"), F.col("message_value"))
-    # Counting every object at its first member gives the total without parsing the messages again.
-    usage = cut_lineage(
-        members.groupBy("field_name", member_type.alias("json_type")).agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"),
-            F.min("seen").alias("first_seen"),
-            F.max("seen").alias("last_seen"),
-        )
-    )
+    with using_settings(messages.sparkSession, REPEATED_NAMES):
+        usage = cut_lineage(_count_fields(messages))
     return usage.where(F.col("field_name").isNotNull()).select(
         "field_name",
         "json_type",
@@ -67,6 +53,23 @@ def field_usage(messages: DataFrame) -> DataFrame:
     )
 
 
+def _count_fields(messages: DataFrame) -> DataFrame:
+    objects = with_members(messages, "message_value").where(F.col("members").isNotNull())
+    members = objects.select(
+        F.unix_millis("broker_time").alias("seen"),
+        "message_value",
+        F.posexplode_outer("members").alias("place", "field_name", "member"),
+    )
+    member_type = json_type(F.col("member"), F.col("field_name"), F.col("message_value"))
+    # Counting every object at its first member gives the total without parsing the messages again.
+    return members.groupBy("field_name", member_type.alias("json_type")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+
+
 def quality_counts(messages: DataFrame) -> DataFrame:
     """Messages per broker minute: malformed, incomplete or valid, and of the valid ones the late and the bots."""
     complete = has_fields(LEGACY_EVENT.names)
@@ -125,8 +128,7 @@ def schema_evolution_union(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that senders really put in their messages."""
-    with using_settings(spark, REPEATED_NAMES):
-        return cut_lineage(field_usage(spread(read_table(spark, data_dir, "topic_messages"))))
+    return field_usage(spread(read_table(spark, data_dir, "topic_messages")))
 
 
 @query

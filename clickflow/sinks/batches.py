@@ -50,7 +50,7 @@ def _add_to_folder(rows: DataFrame, location: str, token: Token) -> None:
     is_routed = ROUTE in rows.columns
     rows.write.parquet(staging, partitionBy=ROUTE if is_routed else None)
     for route in [f"/{name}" for name in files.names(staging)] if is_routed else [""]:
-        delivered = f"{location}{route}/batch-{token.sequence}-{token.writer}"
+        delivered = f"{location}{route}/batch={token.sequence}-{token.writer}"
         if not files.exists(delivered):
             files.move(f"{staging}{route}", delivered)
     files.remove_own(staging)

@@ -7,7 +7,9 @@ taken from the session's settings when a table is first written, and stay fixed
 from __future__ import annotations
 
 import json
+import time
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date
@@ -25,6 +27,9 @@ from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
 PERIOD_MINUTES_SETTING = "spark.clickflow.tables.periodMinutes"
 KEY_BUCKETS_SETTING = "spark.clickflow.tables.keyBuckets"
 
+# A reader has this long to finish with a bucket that has been replaced.
+GRACE_SECONDS = 3600
+
 IS_DELETED = "is_deleted"
 IS_CHANGED = "_is_changed"
 
@@ -71,6 +76,8 @@ class KeyedTable(SnapshotTable):
     ):
         super().__init__(spark, path, utc_date(time_column))
         self.key, self.time_column, self.looked_up_by, self.daily = list(key), time_column, looked_up_by, daily
+        self._written_here: set[Folder] = set()
+        self._replaced: deque[tuple[float, Folder]] = deque()
 
     def current(self, span: Span | None = None, among: Iterable[str] | None = None) -> DataFrame:
         """The rows within ``span`` whose ``looked_up_by`` is ``among`` the given values. Other buckets stay shut."""
@@ -107,11 +114,20 @@ class KeyedTable(SnapshotTable):
                 notify(rows.where(IS_CHANGED).drop(IS_CHANGED))
             rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True)) if IS_DELETED in rows.columns else rows
             rows = rows.drop(IS_CHANGED, IS_DELETED)
-            self.commit(rows.schema, self.stage(rows, self._part(layout), sorted_by=self.key), touched, token)
+            written = self.stage(rows, self._part(layout), sorted_by=self.key)
+        self.commit(rows.schema, written, touched, token)
+        self._remove_outlived(written, touched)
 
     def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
         super().replace_dates(rows, first, last, self._part(self._layout(fix=True)), self.key)
 
+    def _remove_outlived(self, written: list[Folder], replaced: list[Folder]) -> None:
+        """A run removes only buckets that it wrote itself. The job ``expire_dates`` lists the others."""
+        self._replaced.extend((time.monotonic(), folder) for folder in self._written_here.intersection(replaced))
+        self._written_here = self._written_here.difference(replaced).union(written)
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= GRACE_SECONDS:
+            self._files.remove_own(self.folder_path(self._replaced.popleft()[1]))
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         """One row per key, from stored rows and changes."""
         order = [F.desc(IS_CHANGED), *([IS_DELETED] if IS_DELETED in rows.columns else [])]
@@ -131,9 +147,10 @@ class KeyedTable(SnapshotTable):
         chosen = []
         for folder in self.snapshot().folders:
             period, bucket = divmod(folder.part, layout.key_buckets)
-            if (folder.date == NO_DATE or first <= (folder.date, period) <= last) and bucket in (buckets or [bucket]):
+            is_in_span = folder.date == NO_DATE or first <= (folder.date, period) <= last
+            if is_in_span and (buckets is None or bucket in buckets):
                 chosen.append(folder)
-        return chosen if buckets != set() else []
+        return chosen
 
     def _part(self, layout: Layout) -> Column:
         period = whole_units(F.pmod(F.zeroifnull(self.time_column), F.lit(DAY_MS)), layout.period_ms)

@@ -30,6 +30,9 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Spark lists more than 32 folders in a job of its own, by default with a task for every folder.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "16"}
 
+# Opening many small files takes longer than filling them, so even a few rows are written by all cores.
+_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 
 class Token(NamedTuple):
     """Names one write, so that repeating it does nothing. A writer's sequence numbers rise."""
@@ -150,7 +153,8 @@ class SnapshotTable:
         rows = rows.withColumn("folder", F.concat_ws(".", day, F.lit(write), F.lit(part).cast("string")))
         if sorted_by:
             rows = rows.hint("rebalance", "folder").sortWithinPartitions("folder", *sorted_by)
-        rows.write.partitionBy("folder").parquet(staging)
+        with using_settings(rows.sparkSession, _WRITING if sorted_by else {}):
+            rows.write.partitionBy("folder").parquet(staging)
         folders = []
         for staged in self._files.names(staging):
             folders.append(Folder(*staged.removeprefix("folder=").split(".", 1)))

@@ -79,6 +79,15 @@ def test_a_daily_load_is_never_repeated_and_never_changes_an_earlier_snapshot(sp
     ]
 
 
+def test_events_that_a_loaded_day_lacked_are_added_once(spark, tmp_path):
+    feed, first, straggler = Feed(spark, tmp_path), event(0), event(MINUTE)
+    for delivered in ([first], [straggler], []):
+        archive.load_archive(spark, feed.deliver(delivered).source, feed.target)
+    stored = archive.archive_table(spark, feed.target)
+    assert rows_of(stored.read(), "event_id") == [(first["event_id"],), (straggler["event_id"],)]
+    assert stored.snapshot().version == 2 and stored.read(version=1).count() == 1
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
     archived, missing = event(), event(user_id="first copy")
     texts = [{**archived, "client_timestamp": START + 9 * DAY}, missing, {**missing, "user_id": "second copy"}, {}]
@@ -95,7 +104,7 @@ def test_a_replay_overwrites_only_its_dates_and_can_be_repeated(spark, tmp_path)
     bots = [event(at, user_agent="ExampleBot", sku="a") for at in (-1, 0, MINUTE, DAY, 2 * DAY)]
     events = frame(spark, [*bots, event(1, sku="a")])
     counts, path = product_counts_table(spark, str(tmp_path)), archive.new_archive(spark, events).path
-    counts.merge(product_counts(events))
+    counts.upsert(product_counts(events))
     untouched = counts.read_dates(MARCH_3, MARCH_3).inputFiles()
 
     for _ in range(2):

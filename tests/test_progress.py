@@ -3,9 +3,12 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
+
 from clickflow.functions.clock import wall_clock_ms
 from clickflow.plans.products import product_counts_table
 from clickflow.serving.operations import count_freshness, stream_alerts, stream_batches
+from clickflow.streaming import progress
 from clickflow.streaming.products import count_products, follow_product_minutes, open_minutes_table
 from clickflow.streaming.progress import ProgressLog, count_products_timed, logging_progress
 from clickflow.streaming.runtime import StreamRun
@@ -39,6 +42,12 @@ def test_a_redelivery_behind_the_watermark_is_dead_lettered_logged_and_warned_of
     assert "1 rows fell behind the watermark" in caplog.text
 
 
+def test_a_log_that_may_be_incomplete_raises(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "_LISTENER_WAIT_SECONDS", 0)
+    with pytest.raises(TimeoutError, match="may lack the last batches"):
+        ProgressLog(spark, str(tmp_path)).await_end("still running")
+
+
 def test_lasting_slow_batches_and_backlogs_fire_their_alerts(spark, tmp_path):
     log = ProgressLog(spark, str(tmp_path))
     for batch_id in range(7):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans.archive import expire_dates
+from clickflow.sinks import keyed
 from clickflow.sinks.keyed import KEY_BUCKETS_SETTING, PERIOD_MINUTES_SETTING, KeyedTable, Span, TotalsTable
 from clickflow.sinks.snapshots import SnapshotTable, Token
 from clickflow.sources.tables import local_rows
@@ -102,6 +103,15 @@ def test_rows_are_replaced_deleted_and_moved_to_another_time(spark, tmp_path):
     assert rows_of(table.current()) == [("kept", START, 1), ("moved", START + DAY, 2), ("replaced", START, 2)]
 
 
+def test_a_run_removes_only_the_replaced_buckets_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "GRACE_SECONDS", 0)
+    earlier_run, this_run = totals_table(spark, tmp_path), totals_table(spark, tmp_path)
+    for table in (earlier_run, this_run, this_run):
+        table.upsert(timed(spark, ("a", START, 1)))
+    assert this_run.unused_folders() == this_run.snapshot(1).folders
+    assert rows_of(earlier_run.current(), "value") == [(3,)]
+
+
 def test_a_span_opens_only_the_files_of_its_dates(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], "value")
     table.upsert(values(spark, ("before", START - 1), ("first", START), ("last", START + 5), ("after", START + DAY)))
