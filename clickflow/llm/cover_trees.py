@@ -66,14 +66,14 @@ def deduplicate_embeddings(vectors: DataFrame, threshold: float = 0.93, block_ro
 
     linked = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     roots = components_of(links.select("vec_id", "root")).toDF("vec_id", "root")
-    verdicts = distinct.join(linked, "vec_id", "left").join(roots, "vec_id", "left")
+    outcomes = distinct.join(linked, "vec_id", "left").join(roots, "vec_id", "left")
     n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
-    verdicts = verdicts.select("digest", n_links, F.coalesce("root", "vec_id").alias("root"))
-    verdicts = look_up(members, stored(verdicts.where(F.col("n_links") > 0)), ["digest"], "vec_id")
+    outcomes = outcomes.select("digest", n_links, F.coalesce("root", "vec_id").alias("root"))
+    outcomes = look_up(members, stored(outcomes.where(F.col("n_links") > 0)), ["digest"], "vec_id")
     component = F.coalesce("root", "vec_id")
     return (
         rows.select("vec_id")
-        .join(verdicts, "vec_id", "left")
+        .join(outcomes, "vec_id", "left")
         .select("vec_id", F.zeroifnull("n_links").alias("n_links"), component.alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

@@ -20,6 +20,7 @@ _BYTES_WORTH_A_TASK = 512 << 10
 _SMALL_VALUE_BYTES = 16
 _RESULT_BATCH_BYTES = 1 << 20
 _LINKS_PER_TASK = 1_000_000
+_SIEVE_WORDS = 1 << 19
 
 # A row can hold megabytes, so the writer looks at a row group's size from the first row on.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -29,8 +30,8 @@ _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
 
 def or_empty(name: str) -> Column:
-    """A string column in which null reads as the empty string."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A string column in which null reads as the empty string, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -71,9 +72,23 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
 def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose id is in the one-column table ``ids``, or with ``left_anti`` those whose id is not.
 
-    Wide rows are shuffled only if the ids are too many to broadcast. ``ids`` is read twice.
+    Wide rows are shuffled only if the ids are too many to broadcast, and then only those that may be among them.
+    ``ids`` is read more than once.
     """
-    return rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, ids.columns, how).select(*rows.columns)
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(ids), ids.columns, how).select(*rows.columns)
+    return (_sieved(rows, ids) if how == "left_semi" else rows).join(ids, ids.columns, how).select(*rows.columns)
+
+
+def _sieved(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Apply a Bloom filter of fixed size: an id sets three bits in one of its words. No wanted row is ever lost."""
+    hashed = F.xxhash64(*ids.columns)
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    one, other, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(hashed, F.lit(_SIEVE_WORDS)).alias("_word"), one.bitwiseOR(other).bitwiseOR(third)
+    sieve = ids.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
@@ -89,13 +104,13 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
 def components_of(links: DataFrame) -> DataFrame:
     """For stored ``links`` of two id columns: each ``node`` that is connected to a smaller id, with the least ``root``.
 
-    Each task first contracts its own share of the links, which leaves the distributed rounds little to do.
+    Each task first turns its own share of the links into stars, which leaves the distributed steps little to do.
     """
     tasks = links.count() // _LINKS_PER_TASK + 1
-    return component_roots(links.toDF("one", "other").coalesce(tasks).mapInArrow(_contract, "node long, root long"))
+    return component_roots(links.toDF("one", "other").coalesce(tasks).mapInArrow(_stars, "node long, root long"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while True:
         taken, size = [], 0
         while size < _LINKS_PER_TASK and (batch := next(batches, None)) is not None:

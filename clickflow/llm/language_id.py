@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.llm.arrays import SLICE_BYTES, bytes_of, offsets_of, owners_of, row_sums, run_offsets, text_slices
-from clickflow.llm.dataflow import over_all_cores
+from clickflow.llm.dataflow import or_empty, over_all_cores
 from clickflow.llm.words import split_words
 
 UNDETERMINED = "und"
@@ -43,8 +43,7 @@ class LanguageModel(NamedTuple):
 
 def train_languages(examples: DataFrame) -> LanguageModel:
     """Count the n-grams of all ``examples`` (text, lang). Rows with a null in either, or no letter, teach nothing."""
-    examples = examples.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    examples = examples.where(F.col("lang") != UNDETERMINED)
+    examples = examples.select(or_empty("text"), F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
     if examples.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the examples have more than {MAX_LANGUAGES} languages")
     partial = over_all_cores(examples).mapInArrow(_count_ngrams, "lang string, bucket long, n double")
@@ -81,7 +80,8 @@ def identify_languages(
             predicted = _predict(batch["_text"], LanguageModel(languages, table.value), penalty)
             yield pa.record_batch([*batch.select(keep).columns, *predicted], [*keep, *results.names])
 
-    rows = documents.select(*(name for name in keep if name != "text"), F.col("text").cast("string"))
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    rows = documents.select(*(name for name in keep if name != "text"), text)
     return over_all_cores(rows).mapInArrow(identify, StructType([*rows.select(*keep).schema, *results]))
 
 
@@ -146,8 +146,10 @@ def _fit(scores: np.ndarray, counts: np.ndarray, members: np.ndarray) -> tuple[n
     return row_sums(np.log(evidence) + scale, offsets), posteriors
 
 
-def _choose_mixtures(scores: np.ndarray, sizes: np.ndarray, counts: np.ndarray, price: np.ndarray) -> np.ndarray:
-    """Each text's shares. Languages are tried in the order of their proportions in the mixture of all."""
+def _choose_mixtures(
+    scores: np.ndarray, sizes: np.ndarray, counts: np.ndarray, price: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shares and log-likelihood. Languages are tried in the order of their weight in a mixture of all."""
     offsets, shape = offsets_of(counts), (len(counts), scores.shape[1])
     best, members, shares = np.full(len(counts), -np.inf), np.zeros(shape, bool), np.zeros(shape)
     ceiling = row_sums(scores.max(axis=1), offsets)
@@ -162,7 +164,7 @@ def _choose_mixtures(scores: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
         letters = row_sums(posteriors * sizes[spans, None], offsets_of(counts[texts]))
         pays = likelihood - best[texts] > price[texts]
         best[texts[pays]], members[texts[pays]], shares[texts[pays]] = likelihood[pays], tried[pays], letters[pays]
-    return shares / shares.sum(axis=1, keepdims=True)
+    return shares / shares.sum(axis=1, keepdims=True), best
 
 
 def _predict(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Array]:
@@ -175,11 +177,12 @@ def _predict(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.A
         alone = row_sums(scores, offsets)
         shares[rows, alone.argmax(axis=1)] = counts > 0
         # No mixture beats giving every span its best language, so most texts need no fitting at all.
-        mixed = row_sums(scores.max(axis=1), offsets) - alone.max(axis=1) > price
+        best = alone.max(axis=1)
+        mixed = row_sums(scores.max(axis=1), offsets) - best > price
         spans = np.repeat(mixed, counts)
-        shares[mixed] = _choose_mixtures(scores[spans], sizes[spans], counts[mixed], price[mixed])
+        shares[mixed], best[mixed] = _choose_mixtures(scores[spans], sizes[spans], counts[mixed], price[mixed])
         first = shares.argmax(axis=1)
-        rivals = np.where(shares > 0, -np.inf, alone - alone[rows, first, None])
+        rivals = np.where(shares > 0, -np.inf, alone - best[:, None])
         score = shares[rows, first] * np.exp(-np.logaddexp.reduce(rivals, axis=1, initial=0))
         leader = np.where(counts > 0, first, leader)
     text_of, language = np.nonzero(shares)

@@ -38,6 +38,7 @@ _TOKEN = re.compile(
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LAYOUT_SWITCH = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -90,7 +91,7 @@ def parse_page(page: str) -> Element:
         if raw_tag and raw_tag.lower() == "title" and not root.parts:
             root.parts.append(Element("!title", [Block(-1, raw_text, 0)]))
         if text and not stack[-1].silent:
-            pieces.append(html.unescape(text))
+            pieces.append(html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text)
             link_chars += len(pieces[-1].strip()) if stack[-1].in_link else 0
         if not tag or (tag := tag.lower()) in _TRANSPARENT:
             continue

@@ -26,9 +26,9 @@ def classify_quality(
     """Judge every one of ``documents`` (doc_id, text, lang) against those whose doc_id is in ``trusted_ids``.
 
     A Kneser-Ney model learns from four fifths of the trusted documents, however many they are. The other fifth shows
-    what perplexity unseen good text has: its ``quantile`` in each language is that language's reference, with copies
+    what perplexity unseen good text has: its ``quantile`` in each language is that language's baseline, with copies
     counting once. A language with under ten such documents takes the quantile over all languages. A document's
-    ``cutoff`` is ``tolerance`` times the reference, widened for short texts, whose perplexity is noisy.
+    ``cutoff`` is ``tolerance`` times the baseline, widened for short texts, whose perplexity is noisy.
 
     Returns doc_id, lang, ``n_tokens``, ``perplexity``, ``cutoff`` and ``kept``; a tie with the cutoff is kept. A text
     that is null or has no word has no perplexity and is not kept. Without trusted text there is no cutoff, and every
@@ -46,11 +46,11 @@ def classify_quality(
     scores = stored(documents.select("doc_id", "lang").join(perplexities(documents, model), "doc_id", "left"))
 
     held_out = scores.join(trusted_ids.where(is_held_out), "doc_id", "left_semi")
-    references = stored(_reference_costs(held_out, quantile))
-    overall = references.where("pooled").agg(F.max("reference")).first()[0]
-    by_language = references.where(~F.col("pooled") & (F.col("count") >= _MIN_HELD_OUT)).select("lang", "reference")
-    reference = F.coalesce("reference", F.lit(overall).cast("double"))
-    cutoff = tolerance * F.exp(reference + _TOKEN_NOISE / F.sqrt("n_tokens"))
+    baselines = stored(_baseline_costs(held_out, quantile))
+    overall = baselines.where("pooled").agg(F.max("baseline")).first()[0]
+    by_language = baselines.where(~F.col("pooled") & (F.col("count") >= _MIN_HELD_OUT)).select("lang", "baseline")
+    baseline = F.coalesce("baseline", F.lit(overall).cast("double"))
+    cutoff = tolerance * F.exp(baseline + _TOKEN_NOISE / F.sqrt("n_tokens"))
     return look_up(scores, by_language, ["lang"], "doc_id", "left").select(
         "doc_id",
         "lang",
@@ -61,10 +61,10 @@ def classify_quality(
     )
 
 
-def _reference_costs(scores: DataFrame, quantile: float) -> DataFrame:
+def _baseline_costs(scores: DataFrame, quantile: float) -> DataFrame:
     """The quantile of the log perplexities, to a hundredth, for each language and ``pooled`` over all."""
     distinct = scores.select("lang", "perplexity").dropna().distinct()
     groups = F.stack(F.lit(2), "lang", F.lit(False), F.lit(""), F.lit(True)).alias("lang", "pooled")
     costs = distinct.select(groups, F.round(F.log("perplexity"), 2).alias("cost"))
     histogram = costs.groupBy("lang", "pooled", "cost").count()
-    return histogram_quantiles(histogram, ["lang", "pooled"], "cost", "count", {"reference": quantile})
+    return histogram_quantiles(histogram, ["lang", "pooled"], "cost", "count", {"baseline": quantile})

@@ -119,6 +119,7 @@ def test_odd_pages(spark):
         None: "",
         "<nav>Menu</nav><footer>Only furniture</footer>": "",
         "plain 1 < 2": "plain 1 < 2",
+        f"&#{'9' * 5000};": "\ufffd",
         "<p title='a>b'> a&amp;lt;\n&nbsp;b<i>c</i>&#x1F600;<br>d<span hidden>e</span><script>'</p>'": "a&lt; bc😀\nd",
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "".join(f"<p>{text}" for text in long) + "<a href='": "\n".join(long),
