@@ -99,7 +99,7 @@ def format_branches(messages: DataFrame, branches: int = 1, part_chars: int = 1
 
     said = messages.where(F.col("role").isNotNull() | F.col("text").isNotNull())
     texts = said.select(*(F.col(name).cast("long") for name in _MESSAGE), or_empty("role"), or_empty("text"))
-    turns = texts.join(best_paths(messages, branches), _MESSAGE)
+    turns = look_up(texts, stored(best_paths(messages, branches)), _MESSAGE, "text")
     in_order = turns.repartition(*_BRANCH).sortWithinPartitions(*_BRANCH, "depth", "role", "text")
     return map_to_rows(in_order, format_paths, _FORMATTED)
 
