@@ -77,7 +77,10 @@ def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     """
     if fits_broadcast(ids):
         return rows.join(F.broadcast(ids), ids.columns, how).select(*rows.columns)
-    return (_sieved(rows, ids) if how == "left_semi" else rows).join(ids, ids.columns, how).select(*rows.columns)
+    if how == "left_anti":
+        return rows.join(ids, ids.columns, how).select(*rows.columns)
+    # Spark would move a semi-join in front of the sieve; it leaves an inner join where it is.
+    return _sieved(rows, ids).join(ids.distinct(), ids.columns).select(*rows.columns)
 
 
 def _sieved(rows: DataFrame, ids: DataFrame) -> DataFrame:

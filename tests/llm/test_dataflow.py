@@ -6,7 +6,7 @@ from clickflow.llm import dataflow
 from clickflow.llm.licenses import scan_licenses
 from clickflow.sources.tables import local_rows
 from tests.llm.support import components
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def test_without_a_broadcast_the_sieve_spares_most_rows_the_shuffle_and_loses_none(at_scale, monkeypatch):
@@ -14,7 +14,9 @@ def test_without_a_broadcast_the_sieve_spares_most_rows_the_shuffle_and_loses_no
     spark = at_scale()
     rows, ids = spark.range(-10_000, 10_000), spark.range(-10_000, 10_000, 10)
     assert ids.count() < dataflow._sieved(rows, ids).count() < 1.3 * ids.count()
-    assert rows_of(dataflow.with_ids(rows, ids)) == rows_of(ids)
+    chosen = dataflow.with_ids(rows, ids.union(ids))
+    assert plan_of(chosen).index("SortMergeJoin") < plan_of(chosen).index("BroadcastHashJoin")
+    assert rows_of(chosen) == rows_of(ids)
 
 
 def test_components_span_the_shares_of_several_tasks(spark, monkeypatch):
