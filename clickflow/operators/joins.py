@@ -24,7 +24,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join a table that has one row per key: as a broadcast if it measures small, or else salted.
+    """Join a table that has one row or a few per key: as a broadcast if it measures small, or else salted.
 
     Both sides may be read twice, so they should be stored or cheap.
     """
