@@ -32,8 +32,8 @@ def test_the_best_branches_equal_those_of_enumerating_all_paths(at_scale):
         for no, parent in enumerate(parents):
             paths.append([*(paths[parent] if no else []), no])
             rows.append((conv_id, no, parent, "user", str(no), scores[no]))
-        paths = [path for path in paths if path[-1] not in parents]
-        ranked = sorted((-sum(scores[no] for no in it) / len(it), -len(it), it[-1]) for it in paths)
+        to_leaves = [path for path in paths if path[-1] not in parents]
+        ranked = sorted((-sum(scores[no] for no in it) / len(it), -len(it), it[-1]) for it in to_leaves)
         expected += [(conv_id, branch, -it[0], paths[it[2]]) for branch, it in enumerate(ranked[:3], 1)]
 
     formatted = format_branches(with_clashes(local_rows(at_scale(), rows, MESSAGE)), branches=3).collect()
