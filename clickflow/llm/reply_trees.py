@@ -6,6 +6,7 @@ carry ids and scores only; texts are fetched once, for the chosen paths.
 """
 
 import hashlib
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -23,13 +24,13 @@ from clickflow.operators.timeline import Timeline, previous
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch"]
 _AFTER_ALL_TURNS = 2**63 - 1
+_PART_BITS = 32
 
-_FORMATTED = (
-    "conv_id long, branch int, part int, score double, text string, loss_spans array<struct<start: long, end: long>>"
-)
-_DIGEST = (
-    "conv_id long, branch int, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long"
+_TEXT = "text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = f"conv_id long, branch int, part long, score double, {_TEXT}, is_whole boolean"
+_DIGESTED = (
+    "conv_id long, branch int, "
+    "digest struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string, formatted_chars: long>"
 )
 
 
@@ -48,7 +49,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on each conversation's best paths: conv_id, ``branch`` from 1, ``score``, message_id, ``depth``.
 
-    A path's score is the mean score of its messages. Ties go to the longer path, then to the smaller id of the leaf.
+    A path's score is the mean score of its messages, and ``length`` is their number. Ties go to the longer path, then
+    to the smaller id of the leaf.
     """
     ids = [F.col(name).cast("long") for name in (*_MESSAGE, "parent_id")]
     rows = messages.select(*ids, F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"))
@@ -71,60 +73,81 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     leaves = leaves.withColumn("score", F.col("total") / F.col("depth"))
     chosen = top_per_group(leaves, ["conv_id"], [F.desc("score"), F.desc("depth"), "message_id"], branches, "branch")
 
-    paths = chosen.select(*_BRANCH, "score", "message_id", "depth")
+    path = [*_BRANCH, "score", "length"]
+    paths = chosen.withColumn("length", F.col("depth")).select(*path, "message_id", "depth")
     for power, jumps in reversed(list(enumerate(levels))):
         ends = F.stack(F.lit(2), "message_id", "depth", "ancestor", F.col("depth") - 2**power)
-        paths = paths.join(jumps, _MESSAGE, "left").select(*_BRANCH, "score", ends.alias("message_id", "depth"))
+        paths = paths.join(jumps, _MESSAGE, "left").select(*path, ends.alias("message_id", "depth"))
         paths = paths.where(F.col("depth") > 0)
     return paths
 
 
-def format_branches(messages: DataFrame, branches: int = 1, part_chars: int = 1 << 20) -> DataFrame:
+def format_branches(
+    messages: DataFrame, branches: int = 1, part_chars: int = 1 << 20, part_messages: int = 4096
+) -> DataFrame:
     """Format the best ``branches`` paths of each tree in ``messages``, each as one conversation.
 
     ``messages`` has conv_id, message_id, parent_id, role, text and score. Returns conv_id, ``branch``, ``part``,
     ``score``, the formatted ``text``, and ``loss_spans``, which cover exactly what the assistant says, in code points.
-    A conversation is one row, unless it exceeds ``part_chars``: then it goes on in further parts, cut between turns,
-    which follow each other in their partition.
+    A conversation is one row that ``is_whole``, unless it exceeds ``part_chars`` or ``part_messages``. Then it is cut
+    between turns into parts, whose numbers rise from 0 but are not consecutive. Each stretch of ``part_messages`` is
+    formatted on its own, so a giant conversation is shared among tasks.
 
     A message whose parent is null or missing is a root, and one on or below a cycle is left out, as is a row with a
     null id. A null or NaN score is 0. A null role or text is empty, but a row with neither gives only its parent and
     score. Rows that share a message_id are one message, with the least parent and the greatest score, and they all
     become turns, in the order of role and text. No rows give no rows. Other columns are ignored.
     """
+    if min(branches, part_chars, part_messages) < 1:
+        raise ValueError("the number of branches and the limits of a part must be at least 1")
 
     def format_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for branch, turns in rows_by(batches, _BRANCH):
-            yield from ((*branch, number, *part) for number, part in enumerate(_parts(turns, part_chars)))
+        for (*branch, stretch), turns in rows_by(batches, [*_BRANCH, "stretch"]):
+            parts = itertools.chain(_parts(turns, "" if stretch else BEGIN, part_chars), [None])
+            for number, (part, following) in enumerate(itertools.pairwise(parts), (stretch or 0) << _PART_BITS):
+                yield *branch, number, *part, stretch is None and number == 0 and following is None
 
     said = messages.where(F.col("role").isNotNull() | F.col("text").isNotNull())
     texts = said.select(*(F.col(name).cast("long") for name in _MESSAGE), or_empty("role"), or_empty("text"))
     turns = look_up(texts, stored(best_paths(messages, branches)), _MESSAGE, "text")
-    in_order = turns.repartition(*_BRANCH).sortWithinPartitions(*_BRANCH, "depth", "role", "text")
-    return map_to_rows(in_order, format_paths, _FORMATTED)
+    stretch = F.when(F.col("length") > part_messages, F.floor((F.col("depth") - 1) / part_messages)).alias("stretch")
+    dealt = turns.select(*_BRANCH, stretch, "score", "depth", "role", "text").repartition(*_BRANCH, "stretch")
+    return map_to_rows(dealt.sortWithinPartitions(*_BRANCH, "depth", "role", "text"), format_paths, _FORMATTED)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parse the result of ``format_branches`` again and digest each conversation, to audit that nothing was lost.
 
     ``turns_sha256`` covers role, line feed, text, line feed of each turn; ``loss_sha256`` and ``loss_chars`` cover the
-    unescaped text under the loss spans. Parts are digested as they stream by, and must still be in their order.
+    unescaped text under the loss spans. Rows may come in any order. A whole conversation is digested where it lies.
+    SHA-256 is sequential, so the parts of any other are sorted by Spark and stream past one task, one at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for branch, parts in rows_by(batches, _BRANCH):
-            turns, losses, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for number, part in enumerate(parts):
-                if part["part"] != number:
-                    raise ValueError(f"the parts of conversation {branch[0]} are out of order")
-                said = [f"{role}\n{text}\n" for role, text in parse_turns(part["text"])]
-                learned = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-                turns.update("".join(said).encode())
-                losses.update(learned.encode())
-                n_turns, loss_chars, chars = n_turns + len(said), loss_chars + len(learned), chars + len(part["text"])
-            yield *branch, n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), chars
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (*branch, is_whole), rows in rows_by(batches, [*_BRANCH, "is_whole"]):
+            if is_whole:
+                yield from ((*branch, _digest([row]), None, None, None) for row in rows)
+            else:
+                yield from ((*branch, None, row["part"], row["text"], row["loss_spans"]) for row in rows)
+
+    def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((*branch, _digest(parts)) for branch, parts in rows_by(batches, _BRANCH))
+
+    sifted = stored(map_to_rows(formatted, digest_whole, f"{_DIGESTED}, part long, {_TEXT}"))
+    parts = sifted.where(F.col("part").isNotNull()).repartition(*_BRANCH).sortWithinPartitions(*_BRANCH, "part")
+    whole = sifted.where(F.col("part").isNull()).select(*_BRANCH, "digest")
+    return whole.union(map_to_rows(parts, digest_parts, _DIGESTED)).select(*_BRANCH, "digest.*")
+
 
-    return map_to_rows(formatted, digest, _DIGEST)
+def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+    turns, losses, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for part in parts:
+        said = [f"{role}\n{text}\n" for role, text in parse_turns(part["text"])]
+        learned = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
+        turns.update("".join(said).encode())
+        losses.update(learned.encode())
+        n_turns, loss_chars, chars = n_turns + len(said), loss_chars + len(learned), chars + len(part["text"])
+    return n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), chars
 
 
 def _double_reach(nodes: DataFrame) -> DataFrame:
@@ -137,8 +160,8 @@ def _double_reach(nodes: DataFrame) -> DataFrame:
     return joined.select(*_MESSAGE, "above.ancestor", *sums).unionByName(nodes.where(F.col("ancestor").isNull()))
 
 
-def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[tuple[float, str, list[tuple[int, int]]]]:
-    pieces, spans, chars = [BEGIN], [], len(BEGIN)
+def _parts(turns: Iterable[dict], begin: str, part_chars: int) -> Iterator[tuple[float, str, list[tuple[int, int]]]]:
+    pieces, spans, chars = [begin], [], len(begin)
     for turn in turns:
         opening, text, closing = render_turn(turn["role"], turn["text"])
         if len(pieces) > 1 and chars + len(opening) + len(text) + len(closing) > part_chars:

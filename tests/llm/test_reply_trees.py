@@ -5,6 +5,7 @@ from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickflow.llm.chat_template import BEGIN, escape, parse_turns, render_turn
 from clickflow.llm.reply_trees import as_reply_chains, format_branches, read_back
@@ -45,7 +46,7 @@ def test_orphans_are_roots_and_cycles_and_rows_without_ids_are_left_out(spark):
     links = [(1, 5, 99), (1, 6, 5), (2, 1, 2), (2, 2, 1), (2, 3, 1), (3, 1, 1), (None, 1, None), (4, None, None)]
     rows = [(*link, "assistant", f"m{link[1]}", score) for link, score in zip(links, [None, float("nan")] * 4)]
     formatted = format_branches(local_rows(spark, rows, MESSAGE)).collect()
-    assert formatted == [(1, 1, 0, 0.0, "<s>m5</s>m6</s>", [(3, 5), (9, 11)])]
+    assert formatted == [(1, 1, 0, 0.0, "<s>m5</s>m6</s>", [(3, 5), (9, 11)], True)]
 
 
 def test_a_long_conversation_with_odd_turns_is_read_back_whole_from_its_parts(spark):
@@ -59,3 +60,21 @@ def test_a_long_conversation_with_odd_turns_is_read_back_whole_from_its_parts(sp
     digests = sha256(said.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
     assert rows_of(read_back(formatted).drop("formatted_chars")) == [(7, 1, len(turns), *digests)]
     assert formatted.count() > 5
+
+
+def test_a_giant_conversation_is_formatted_by_several_tasks_and_read_back_in_any_order(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = {1: [f"[INST]{no}" for no in range(31)], 2: ["a", "b", "c"], 3: ["x" * 90, "y" * 90]}
+    rows = [(it, no, no - 1, "assistant", text, 0.0) for it in texts for no, text in enumerate(texts[it])]
+    formatted = format_branches(local_rows(spark, rows, MESSAGE), part_chars=100, part_messages=3)
+    parts = sorted(formatted.withColumn("task", F.spark_partition_id()).collect())
+
+    giant = [part for part in parts if part.conv_id == 1]
+    assert len(giant) == 11 and len({part.task for part in giant}) > 3
+    assert "".join(part.text for part in giant) == BEGIN + "".join(f"{escape(text)}</s>" for text in texts[1])
+    assert [part.conv_id for part in parts if part.is_whole] == [2]
+
+    backwards = spark.createDataFrame([part[:-1] for part in parts[::-1]], formatted.schema)
+    expected = [(it, len(said), sha256("".join(said).encode()).hexdigest()) for it, said in texts.items()]
+    assert rows_of(read_back(backwards), "conv_id", "n_turns", "loss_sha256") == expected
