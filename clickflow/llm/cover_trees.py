@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.arrays import from_blob, merge_labels, offsets_of, owners_of, ranges, run_offsets, to_blob
+from clickflow.llm.arrays import from_blob, merge_labels, offsets_of, owners_of, ranges, rows_by, run_offsets, to_blob
 from clickflow.llm.dataflow import components_of, one_row_per_id, stored
 from clickflow.llm.vectors import SLACK, chord, directions, is_usable, matrix_of, rows_per_block
 from clickflow.operators.joins import look_up, salted_join
@@ -25,6 +25,7 @@ from clickflow.operators.timeline import Timeline, position
 _LANDMARKS = 64
 _LEAF_ROWS = 16
 _STEP_NODES = 128
+_PAIRS_AT_ONCE = 4096
 _LINKS = "vec_id long, n_links long, root long"
 
 
@@ -56,12 +57,7 @@ def deduplicate_embeddings(vectors: DataFrame, threshold: float = 0.93, block_ro
     Vectors of different lengths never link. Rows without an id are left out, and of rows that share one the greatest
     counts. No rows give no rows. Other columns are ignored.
     """
-    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding", "label"), "vec_id")
-    usable = rows.where(is_usable(F.col("embedding")) & F.col("label").isNotNull())
-    members = stored(_located(usable))
-    own = [F.min(name).alias(name) for name in ("vec_id", "landmark", "distance")]
-    distinct = stored(members.groupBy("space", "digest").agg(*own, F.count("*").alias("copies")))
-    trees = stored(_plant_trees(usable, distinct, block_rows))
+    rows, members, distinct, trees = _forest(vectors, block_rows)
     links = stored(_walk_all(trees, threshold))
 
     linked = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
@@ -79,6 +75,38 @@ def deduplicate_embeddings(vectors: DataFrame, threshold: float = 0.93, block_ro
     )
 
 
+def linked_pairs(vectors: DataFrame, threshold: float = 0.93, block_rows: int = 16_384) -> DataFrame:
+    """The links that ``deduplicate_embeddings`` counts, a row each: vec_id, a greater ``other_id`` and ``cosine``.
+
+    Equal vectors are not expanded into all pairs. The one with the smallest id stands for them, and each of the others
+    is paired only with it, at cosine 1. Every link between different vectors is listed, so the result can be far larger
+    than the input; a task holds only a few thousand pairs at a time. Odd rows are treated as they are there.
+    """
+
+    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, blocks in rows_by(batches, ["low", "high"]):
+            sides = [_Side(_Tree(*from_blob(block["tree"])), 0) for block in blocks]
+            yield from _pairs_of_vectors(sides[0], sides[-1], threshold)
+
+    _, members, distinct, trees = _forest(vectors, block_rows)
+    meetings = _near_blocks(trees, threshold).select("name", "partner").union(trees.select("name", "name"))
+    sent = _sent_to_partners(trees, meetings).repartition("low", "high").sortWithinPartitions("low", "high", "name")
+    originals = distinct.where(F.col("copies") > 1).select("digest", "vec_id")
+    copies = look_up(members.select("digest", F.col("vec_id").alias("other_id")), originals, ["digest"], "other_id")
+    copies = copies.where(F.col("vec_id") < F.col("other_id")).select("vec_id", "other_id", F.lit(1.0))
+    return sent.mapInArrow(list_links, "vec_id long, other_id long, cosine double").union(copies)
+
+
+def _forest(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """A row per id, a row per usable vector, a row per set of equal vectors, and the trees over those sets."""
+    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding", "label"), "vec_id")
+    usable = rows.where(is_usable(F.col("embedding")) & F.col("label").isNotNull())
+    members = stored(_located(usable))
+    own = [F.min(name).alias(name) for name in ("vec_id", "landmark", "distance")]
+    distinct = stored(members.groupBy("space", "digest").agg(*own, F.count("*").alias("copies")))
+    return rows, members, distinct, stored(_plant_trees(usable, distinct, block_rows))
+
+
 def _located(vectors: DataFrame) -> DataFrame:
     """Each vector's ``space`` (label and length), 128-bit ``digest``, and ``distance`` from its nearest ``landmark``.
 
@@ -137,22 +165,31 @@ def _walk_all(trees: DataFrame, threshold: float) -> DataFrame:
     def walk_between(pair: pa.Table) -> pa.Table:
         return _walk(*(_Tree(*from_blob(blob.as_py())) for blob in pair.sort_by("name")["tree"]), threshold)
 
+    pairs = _near_blocks(trees, threshold)
+    linked = pairs.where("all_linked")
+    outside = linked.groupBy("name").agg(F.sum("copies").alias("outside"))
+    within = look_up(trees.select("name", "tree"), outside, ["name"], "name", "left").mapInArrow(walk_within, _LINKS)
+    sent = _sent_to_partners(trees, pairs.where(~F.col("all_linked")))
+    between = sent.groupBy("low", "high").applyInArrow(walk_between, _LINKS)
+    return within.union(between).union(linked.select("name", F.lit(0), "partner"))
+
+
+def _near_blocks(trees: DataFrame, threshold: float) -> DataFrame:
+    """Each block's partners that the bounds allow, their ``copies``, and whether the two are ``all_linked``."""
     balls = trees.select("space", "name", F.struct("centre", "radius", "copies").alias("one"))
     pairs = salted_join(balls, balls.toDF("space", "partner", "other"), ["space"], "name")
     squares = F.zip_with("one.centre", "other.centre", lambda one, other: (one - other) * (one - other))
     gap = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)) - float(chord(threshold))
     reach = F.col("one.radius") + F.col("other.radius") + SLACK
     pairs = pairs.where((F.col("name") != F.col("partner")) & (gap <= reach))
-    pairs = stored(pairs.select("name", "partner", "other.copies", (gap <= -reach).alias("all_linked")))
+    return stored(pairs.select("name", "partner", "other.copies", (gap <= -reach).alias("all_linked")))
 
-    linked = pairs.where("all_linked")
-    outside = linked.groupBy("name").agg(F.sum("copies").alias("outside"))
-    within = look_up(trees.select("name", "tree"), outside, ["name"], "name", "left").mapInArrow(walk_within, _LINKS)
-    partners = pairs.where(~F.col("all_linked")).groupBy("name").agg(F.collect_list("partner").alias("partner"))
+
+def _sent_to_partners(trees: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A copy of each tree for each of its partners, under the ``low`` and the ``high`` name of the two."""
+    partners = pairs.groupBy("name").agg(F.collect_list("partner").alias("partner"))
     sent = look_up(trees.select("name", "tree"), partners, ["name"], "name").withColumn("partner", F.explode("partner"))
-    sent = sent.withColumns({"low": F.least("name", "partner"), "high": F.greatest("name", "partner")})
-    between = sent.groupBy("low", "high").applyInArrow(walk_between, _LINKS)
-    return within.union(between).union(linked.select("name", F.lit(0), "partner"))
+    return sent.withColumns({"low": F.least("name", "partner"), "high": F.greatest("name", "partner")})
 
 
 def _build_tree(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> _Tree:
@@ -195,12 +232,27 @@ def _cover(points: np.ndarray, scale: float) -> np.ndarray:
     return centre_of
 
 
-def _walk(one: _Tree, other: _Tree, threshold: float) -> pa.Table:
-    """The links between two trees, or within one. A step opens many pairs of nodes with one matrix product."""
-    sides = [_Side(one, 0)] if one is other else [_Side(one, 0), _Side(other, len(one.ids))]
-    left, right, limit = sides[0], sides[-1], chord(threshold)
-    ids = np.concatenate([side.tree.ids for side in sides])
-    labels, pending = np.arange(len(ids)), [(np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool))]
+class _Side:
+    """A tree during a walk. ``links[n]`` counts the rows that all vectors of node n were found to link to."""
+
+    def __init__(self, tree: _Tree, first: int):
+        self.tree, self.first, self.points = tree, first, directions(tree.vectors)
+        before = offsets_of(tree.copies)
+        self.copies = before[tree.starts + tree.sizes] - before[tree.starts]
+        self.links = np.zeros(len(tree.starts), np.int64)
+
+    def centres(self, nodes: np.ndarray) -> np.ndarray:
+        return self.points[self.tree.starts[nodes]]
+
+    def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The children of all ``nodes``, and for each the place of its parent among them."""
+        return ranges(self.tree.first_child[nodes], self.tree.fan_out[nodes]), owners_of(self.tree.fan_out[nodes])
+
+
+def _linked_nodes(left: _Side, right: _Side, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes that hold nothing but links, and together each link once. A step is one matrix product."""
+    one, other, limit = left.tree, right.tree, chord(threshold)
+    pending = [(np.zeros(1, int), np.zeros(1, int), np.ones((1, 1), bool))]
     while pending:
         rows, parents, is_open = pending.pop()
         columns, parent_of = right.children(parents)
@@ -213,10 +265,7 @@ def _walk(one: _Tree, other: _Tree, threshold: float) -> pa.Table:
         are_points = (one.sizes[ours] == 1) & (other.sizes[theirs] == 1)
         all_within = chord(cosines) + one.radii[ours] + other.radii[theirs] + SLACK <= limit
         is_linked = np.where(are_points, (cosines >= threshold) | (one is other) & (ours == theirs), all_within)
-        ours, theirs = ours[is_linked], theirs[is_linked]
-        for side, nodes, partners in zip(sides, (ours, theirs), (right.copies[theirs], left.copies[ours])):
-            np.add.at(side.links, nodes, partners)
-        labels = merge_labels(labels, left.first + one.starts[ours], right.first + other.starts[theirs])
+        yield ours[is_linked], theirs[is_linked]
 
         is_open, undecided = np.zeros_like(is_open), ~is_linked & ~are_points
         is_open[row_at[undecided], column_at[undecided]] = True
@@ -227,6 +276,35 @@ def _walk(one: _Tree, other: _Tree, threshold: float) -> pa.Table:
             needed = part.any(axis=0)
             pending.append((children[start : start + _STEP_NODES], columns[needed], part[:, needed]))
 
+
+def _pairs_of_vectors(left: _Side, right: _Side, threshold: float) -> Iterator[pa.RecordBatch]:
+    """List the links between two trees, or within one."""
+    one, other = left.tree, right.tree
+    for ours, theirs in _linked_nodes(left, right, threshold):
+        before = offsets_of(one.sizes[ours] * other.sizes[theirs])
+        for first in range(0, before[-1], _PAIRS_AT_ONCE):
+            numbers = np.arange(first, min(first + _PAIRS_AT_ONCE, before[-1]))
+            pair = before.searchsorted(numbers, "right") - 1
+            rows, columns = np.divmod(numbers - before[pair], other.sizes[theirs[pair]])
+            rows, columns = rows + one.starts[ours[pair]], columns + other.starts[theirs[pair]]
+            if one is other:
+                rows, columns = rows[rows < columns], columns[rows < columns]
+            low, high = np.sort([one.ids[rows], other.ids[columns]], axis=0)
+            cosines = np.einsum("ij,ij->i", left.points[rows], right.points[columns])
+            yield pa.record_batch({"vec_id": low, "other_id": high, "cosine": cosines})
+
+
+def _walk(one: _Tree, other: _Tree, threshold: float) -> pa.Table:
+    """Count the links between two trees, or within one, and find what they connect."""
+    sides = [_Side(one, 0)] if one is other else [_Side(one, 0), _Side(other, len(one.ids))]
+    left, right = sides[0], sides[-1]
+    ids = np.concatenate([side.tree.ids for side in sides])
+    labels = np.arange(len(ids))
+    for ours, theirs in _linked_nodes(left, right, threshold):
+        for side, nodes, partners in zip(sides, (ours, theirs), (right.copies[theirs], left.copies[ours])):
+            np.add.at(side.links, nodes, partners)
+        labels = merge_labels(labels, left.first + one.starts[ours], right.first + other.starts[theirs])
+
     n_links = np.zeros(len(ids), np.int64)
     for side in sides:
         nodes = np.flatnonzero(side.links)
@@ -235,20 +313,3 @@ def _walk(one: _Tree, other: _Tree, threshold: float) -> pa.Table:
         labels = merge_labels(labels, ranges(starts, sizes), starts.repeat(sizes))
     n_links -= one.copies if one is other else 0
     return pa.table({"vec_id": ids, "n_links": n_links, "root": ids[labels]}).filter(n_links > 0)
-
-
-class _Side:
-    """A tree during a walk. ``links[n]`` counts the rows that all vectors of node n were found to link to."""
-
-    def __init__(self, tree: _Tree, first: int):
-        self.tree, self.first, self.points = tree, first, directions(tree.vectors)
-        before = offsets_of(tree.copies)
-        self.copies = before[tree.starts + tree.sizes] - before[tree.starts]
-        self.links = np.zeros(len(tree.starts), np.int64)
-
-    def centres(self, nodes: np.ndarray) -> np.ndarray:
-        return self.points[self.tree.starts[nodes]]
-
-    def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The children of all ``nodes``, and for each the place of its parent among them."""
-        return ranges(self.tree.first_child[nodes], self.tree.fan_out[nodes]), owners_of(self.tree.fan_out[nodes])

@@ -84,6 +84,17 @@ def search_index(
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(index: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.2) -> DataFrame:
+    """For tuning ``factor``: each query_id with its ``recall``, the share of its exact neighbours that are found.
+
+    A query without any candidate has no row.
+    """
+    pair = ["query_id", "vec_id"]
+    found = search_index(index, queries, count, factor).select(*pair, "rank")
+    exact = search_index(index, queries, count, 1.0).select(*pair)
+    return exact.join(found, pair, "left").groupBy("query_id").agg((F.count("rank") / F.count("*")).alias("recall"))
+
+
 def _dealt(vectors: DataFrame, most_rows: int) -> DataFrame:
     """The usable vectors with their ``dimensions``, and a ``block`` among those of their length."""
     rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")

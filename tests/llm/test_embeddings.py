@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from clickflow.llm.cover_trees import deduplicate_embeddings
+from clickflow.llm.cover_trees import deduplicate_embeddings, linked_pairs
 from clickflow.llm.dataflow import stored
-from clickflow.llm.vantage_points import build_index, search_index
+from clickflow.llm.vantage_points import build_index, measure_recall, search_index
 from clickflow.sources.tables import local_rows
 from tests.llm.support import components, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -51,6 +51,17 @@ def test_a_larger_factor_trades_recall_for_pruning(searched):
     assert recalls[0] >= 0.95 and recalls[1] < recalls[0]
 
 
+def test_measured_recall_equals_that_against_a_whole_matrix_product(spark):
+    matrix = np.random.default_rng(0).normal(size=(400, 6))
+    rows = vectors(spark, matrix, [0] * 500, UNUSABLE)
+    index, asked = stored(build_index(rows, leaf_rows=8)), rows.where("vec_id % 20 = 0")
+    nearest = np.argsort(np.where(np.eye(400), np.inf, -matrix @ matrix.T), axis=1)[:, :5]
+    hits = [it.query_id for it in search_index(index, asked, 5, 100).collect() if it.vec_id in nearest[it.query_id]]
+
+    assert 0 < len(hits) < 100
+    assert rows_of(measure_recall(index, asked, 5, 100)) == [(no, hits.count(no) / 5) for no in range(0, 400, 20)]
+
+
 def test_a_query_gets_all_candidates_of_its_length_if_they_are_few(spark):
     rows = vectors(spark, np.array([[1.0, 0], [-2, 0], [-2, 0]]), [0] * 4, [[1.0, 2.0, 3.0]])
     assert rows_of(search_index(build_index(rows), rows.where("vec_id in (0, 3)"))) == [(0, 1, 1, -2), (0, 2, 2, -2)]
@@ -69,3 +80,21 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark, at_scale
     rows = vectors(at_scale() if block_rows == 40 else spark, matrix, labels + [0] * len(more), more)
     found = deduplicate_embeddings(rows, threshold, block_rows)
     assert rows_of(found) == [(no, counts[no], root, no == root) for no, root in roots.items()]
+
+
+def test_listed_pairs_are_all_links_between_different_vectors_and_one_for_each_copy(spark):
+    matrix = clustered(600)
+    labels = (np.arange(len(matrix)) % 4 == 1).astype(int)
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    _, firsts, kind = np.unique(np.column_stack([matrix, labels]), axis=0, return_index=True, return_inverse=True)
+    is_first = firsts[kind] == np.arange(len(matrix))
+    linked = np.triu((cosines >= 0.93) & (labels[:, None] == labels) & is_first[:, None] & is_first, 1)
+    linked[firsts[kind][~is_first], np.flatnonzero(~is_first)] = True
+
+    rows = vectors(spark, matrix, labels.tolist() + [0] * len(UNUSABLE), UNUSABLE)
+    found = np.array(sorted(linked_pairs(rows, 0.93, block_rows=150).collect()))
+    assert not is_first.all()
+    assert np.array_equal(found[:, :2], np.argwhere(linked))
+    assert np.allclose(found[:, 2], cosines[linked], rtol=0, atol=1e-12)
+    assert linked_pairs(rows.where("false")).collect() == []
