@@ -107,6 +107,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined("token_ids"), joined("loss_mask"), lengths)
 
 
+def pad_sequences(sequences: DataFrame, tokens: int = Limits().tokens, pad_id: int = 0) -> DataFrame:
+    """Fill the rows of ``assemble_sequences`` up to ``tokens`` with ``pad_id``, which bears no loss.
+
+    A sequence whose length is a power of two batches well as it is, and is left alone. None is ever shortened, and
+    ``segment_lengths`` does not count the padding.
+    """
+    length = F.length("loss_mask")
+    target = F.when(F.bit_count(length) == 1, length).otherwise(F.greatest(length, F.lit(tokens)))
+    token_ids = F.rpad("token_ids", 4 * target, F.lit(pad_id.to_bytes(4, "little")))
+    return sequences.withColumns({"token_ids": token_ids, "loss_mask": F.rpad("loss_mask", target, F.lit(b"\0"))})
+
+
 def fill_bins(demands: np.ndarray, capacity: Sequence[int]) -> Iterator[list[int]]:
     """The items of each bin. ``demands`` has a row per resource and a column per item, and every item fits alone.
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickflow.llm import tokens
-from clickflow.llm.packing import Limits, assemble_sequences, fill_bins, pack_examples
+from clickflow.llm.packing import Limits, assemble_sequences, fill_bins, pack_examples, pad_sequences
 from clickflow.llm.reply_trees import as_reply_chains, format_branches
 from clickflow.sources.tables import local_rows
 from tests.llm.support import documents, prose
@@ -85,3 +85,12 @@ def test_chats_keep_all_three_limits_and_bear_loss_on_the_assistant_alone(spark)
         assert all(np.less_equal([len(ids), len(sequence.segment_lengths), mask.sum()], limits))
         learned += ids[mask].tolist()
     assert sorted(learned) == sorted(it for *_, role, text in turns if role == "assistant" for it in plain_ids(text))
+
+
+def test_sequences_are_padded_without_loss_except_at_a_power_of_two(spark):
+    def sequence(length, padding=0):
+        return length, np.array([7] * length + [300] * padding, "<u4").tobytes(), b"\1" * length + b"\0" * padding
+
+    lengths = {1: 0, 3: 13, 8: 0, 15: 1, 16: 0, 17: 0}
+    rows = spark.createDataFrame(list(map(sequence, lengths)), "sequence_id long, token_ids binary, loss_mask binary")
+    assert sorted(pad_sequences(rows, tokens=16, pad_id=300).collect()) == [sequence(*it) for it in lengths.items()]
