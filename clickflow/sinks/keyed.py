@@ -22,12 +22,12 @@ from clickflow.functions.clock import LAST_DATED_MS, nearest_date, utc_date, who
 from clickflow.operators.ranking import top_per_group
 from clickflow.rules import DAY_MS, MINUTE_MS
 from clickflow.session import cached
-from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
+from clickflow.sinks.snapshots import NO_DATE, Folder, Snapshot, SnapshotTable, Token
 
 PERIOD_MINUTES_SETTING = "spark.clickflow.tables.periodMinutes"
 KEY_BUCKETS_SETTING = "spark.clickflow.tables.keyBuckets"
 
-# A reader has this long to finish with a bucket that has been replaced.
+# A reader has this long to finish with a bucket or a snapshot that has been replaced.
 GRACE_SECONDS = 3600
 
 IS_DELETED = "is_deleted"
@@ -77,7 +77,9 @@ class KeyedTable(SnapshotTable):
         super().__init__(spark, path, utc_date(time_column))
         self.key, self.time_column, self.looked_up_by, self.daily = list(key), time_column, looked_up_by, daily
         self._written_here: set[Folder] = set()
-        self._replaced: deque[tuple[float, Folder]] = deque()
+        self._committed_here: int | None = None
+        self._replaced: deque[tuple[float, str]] = deque()
+        self._looked_at = time.monotonic()
 
     def current(self, span: Span | None = None, among: Iterable[str] | None = None) -> DataFrame:
         """The rows within ``span`` whose ``looked_up_by`` is ``among`` the given values. Other buckets stay shut."""
@@ -115,18 +117,28 @@ class KeyedTable(SnapshotTable):
             rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True)) if IS_DELETED in rows.columns else rows
             rows = rows.drop(IS_CHANGED, IS_DELETED)
             written = self.stage(rows, self._part(layout), sorted_by=self.key)
-        self.commit(rows.schema, written, touched, token)
-        self._remove_outlived(written, touched)
+        if version := self.commit(rows.schema, written, touched, token):
+            self._remove_outlived(version, written, touched)
 
     def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
         super().replace_dates(rows, first, last, self._part(self._layout(fix=True)), self.key)
 
-    def _remove_outlived(self, written: list[Folder], replaced: list[Folder]) -> None:
-        """A run removes only buckets that it wrote itself. The job ``expire_dates`` lists the others."""
-        self._replaced.extend((time.monotonic(), folder) for folder in self._written_here.intersection(replaced))
-        self._written_here = self._written_here.difference(replaced).union(written)
+    def _remove_outlived(self, version: int, written: list[Folder], replaced: list[Folder]) -> None:
+        """A run removes only buckets and snapshots that it wrote itself. ``expire_dates`` lists the other buckets."""
+        outdated = [self.folder_path(folder) for folder in self._written_here.intersection(replaced)]
+        if self._committed_here:
+            outdated.append(self._snapshot_path(self._committed_here))
+        self._replaced.extend((time.monotonic(), path) for path in outdated)
+        self._written_here, self._committed_here = self._written_here.difference(replaced).union(written), version
         while self._replaced and time.monotonic() - self._replaced[0][0] >= GRACE_SECONDS:
-            self._files.remove_own(self.folder_path(self._replaced.popleft()[1]))
+            self._files.remove_own(self._replaced.popleft()[1])
+
+    def _newest_version(self) -> int:
+        """After a long pause, the snapshots that followed the known one may be gone, so the folder is listed anew."""
+        if time.monotonic() - self._looked_at >= GRACE_SECONDS / 2:
+            self._head = Snapshot()
+        self._looked_at = time.monotonic()
+        return super()._newest_version()
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """One row per key, from stored rows and changes."""

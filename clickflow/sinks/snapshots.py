@@ -164,8 +164,11 @@ class SnapshotTable:
 
     def commit(
         self, schema: StructType, added: Sequence[Folder], replaced: Iterable[Folder] = (), token: Token | None = None
-    ) -> None:
-        """Show the staged folders ``added`` and hide the folders ``replaced``, in one step."""
+    ) -> int | None:
+        """Show the staged folders ``added`` and hide the folders ``replaced``, in one step.
+
+        Returns the new version, or None if the write named by ``token`` had been applied already.
+        """
         replaced = set(replaced)
         while not self.has_applied(token):
             head = self.snapshot()
@@ -178,7 +181,7 @@ class SnapshotTable:
             following = Snapshot(head.version + 1, _widened(head.schema, schema), folders, applied)
             if self._files.create_text(self._snapshot_path(following.version), json.dumps(vars(following))):
                 self._head = following
-                return
+                return following.version
 
     def folder_path(self, folder: Folder) -> str:
         return f"{self.path}/{folder.name}"

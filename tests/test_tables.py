@@ -112,6 +112,16 @@ def test_a_run_removes_only_the_replaced_buckets_that_it_wrote_itself(spark, tmp
     assert rows_of(earlier_run.current(), "value") == [(3,)]
 
 
+def test_a_run_s_old_snapshots_go_and_a_writer_that_has_paused_still_finds_the_newest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "GRACE_SECONDS", 0)
+    paused, busy = totals_table(spark, tmp_path), totals_table(spark, tmp_path)
+    for table in (paused, busy, busy, busy):
+        table.upsert(timed(spark, ("a", START, 1)))
+    assert sorted(path.name for path in (tmp_path / "_snapshots").glob("*.json")) == ["1.json", "4.json"]
+    paused.upsert(timed(spark, ("a", START, 1)))
+    assert rows_of(totals_table(spark, tmp_path).current(), "value") == [(5,)]
+
+
 def test_a_span_opens_only_the_files_of_its_dates(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], "value")
     table.upsert(values(spark, ("before", START - 1), ("first", START), ("last", START + 5), ("after", START + DAY)))
