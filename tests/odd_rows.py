@@ -59,6 +59,7 @@ def tables(seed=7):
         "profile_writes": _profile_writes(random),
         "lookup_requests": _lookups(random, events),
         "metric_samples": _samples(random),
+        "event_deliveries": _deliveries(Random(0), events),
     }
 
 
@@ -230,3 +231,11 @@ def _samples(random):
                 moment += random.choice(pauses)
                 samples.append({**series, "scraped_ms": moment, "sample_value": random.choice(values)})
     return samples + random.sample(samples, 40)
+
+
+def _deliveries(random, events):
+    holds = [0] * 6 + [-1, MINUTE, MINUTE + 1, 5 * MINUTE, HOUR, 2 * HOUR, 2 * HOUR + 1]
+    return [
+        {**row, "delivery_id": no, "delivered_ms": row["server_timestamp"] + random.choice(holds)}
+        for no, row in enumerate(events + events[:1] * 300)
+    ]
