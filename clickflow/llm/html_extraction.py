@@ -4,7 +4,8 @@ Spark folds all pages of a host into one wrapper and joins it back to them. The
 long text that changes from page to page, and which hold the template's own words or lists of links.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Container, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,19 @@ _PAGES_PER_TEMPLATE_TEXT = 3
 # Words in a class, id or role that suggest an article.
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 
+# The captions with which sites announce their readers' comments, and with those their adverts and further reading.
+_REMARKS = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? |user )?comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_CAPTION = re.compile(
+    rf"{_REMARKS.pattern}|(?:advertisement|sponsored(?: content| links)?|anzeige|publicité|publicidad"
+    r"|related(?: articles| posts| stories)?|read next|most read|you m(?:ay|ight) also like|share this):?",
+    re.IGNORECASE,
+)
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row per ``host`` of ``pages``: ``n_pages``, the ``wrapper`` as JSON, and its regular ``expression``.
@@ -118,7 +132,7 @@ class _Reading:
             places += (part for part in term.parts if part.label != SLOT and not self._is_furniture(part))
         body = max((term for term in places if term.tag not in PROSE_TAGS), key=self._appeal)
         region, spine = self._region(body), set(self._ancestry(body))
-        blocks = sorted(self._blocks(region, spine))
+        blocks = _without_remarks(sorted(self._blocks(region, spine)), places)
         if blocks and not any(term.tag == "h1" for term in region.walk()):
             # An article begins at its headline, also where that and the lead stand outside the body's container.
             headlines = (block for term in places if term.tag == "h1" for block in self._blocks(term, spine))
@@ -134,7 +148,7 @@ class _Reading:
     def _appeal(self, term: Term) -> float:
         """The running text that a container holds on average, weighted up where the markup points to an article."""
         known, around = self.known[term], list(self._ancestry(term))
-        is_named = any(not _ARTICLE_WORDS.isdisjoint(it.label.split(".")) for it in around)
+        is_named = any(map(_is_named, around))
         has_headline = any(part.tag == "h1" for part in known.parts)
         is_article = any(it.tag == "article" and not self._recurs(it) for it in around)
         return (_running_text(known) / known.count + 1) * (1 + is_named + 2 * has_headline + 4 * is_article)
@@ -153,14 +167,17 @@ class _Reading:
 
     def _is_furniture(self, term: Term) -> bool:
         """Declared furniture, unless it frames the whole story, as a form around the page does."""
-        if not term.label.startswith("!"):
+        if not term.label.startswith("!") and not _is_captioned(term, _SUBHEADINGS):
             return False
         if term.tag not in ("div", "form", "section", "article", "main"):
             return True
         inside = self.known[term].walk()
-        if not any(it.tag in ("h1", "main") for it in inside):
+        has_landmark = any(it.tag in ("h1", "main") for it in inside)
+        if not has_landmark and not _is_named(term):
             return True
-        return 2 * sum(map(_own_chars, inside)) <= sum(map(_own_chars, self.known[self.page].walk()))
+        share = 0.5 if has_landmark else 0.9
+        on_page = (it for part in self.known[self.page].parts if part.tag != "title" for it in part.walk())
+        return sum(map(_own_chars, inside)) <= share * sum(map(_own_chars, on_page))
 
     def _is_record(self, term: Term) -> bool:
         """A recurring box of several fields and no section heading, such as a reader's comment or a teaser."""
@@ -181,13 +198,15 @@ class _Reading:
                 if "header" in part.label:
                     yield from (it for inner in part.walk() if inner.tag == "h1" for it in self._blocks(inner, spine))
             elif is_enclosed or _is_paragraph(self.known[part]):
-                if not any(map(self._is_record, [part, *part.parts])):
+                if not _is_captioned(part, [SLOT]) and not any(map(self._is_record, [part, *part.parts])):
                     yield from self._blocks(part, spine)
 
     def _slot_blocks(self, slot: Term, tag: str, is_enclosed: bool) -> Iterator[Block]:
         """A block that is only a link stays in running text, but a list of links only in an enclosed article."""
         known = self.known[slot]
-        if _is_template(known) or 2 * known.link_chars > known.chars and tag not in ("h1", "h2"):
+        # A heading that every page has says nothing against the article's own beside it.
+        is_fixed = _is_template(known) and not (tag in _SUBHEADINGS and known.texts > known.literals > set())
+        if is_fixed or 2 * known.link_chars > known.chars and tag not in ("h1", "h2"):
             return
         literals = known.literals if len(known.pages) > _PAGES_PER_TEMPLATE_TEXT else ()
         may_link = is_enclosed if tag == "li" else tag in PROSE_TAGS or tag in ("td", "th")
@@ -197,6 +216,33 @@ class _Reading:
                 yield block
 
 
+def _is_named(term: Term) -> bool:
+    return not _ARTICLE_WORDS.isdisjoint(term.label.split("."))
+
+
+def _is_captioned(box: Term, tags: Container[str]) -> bool:
+    """Whether a box opens, wherever it occurs on the page, with a caption in one of ``tags``."""
+    if box.tag not in ("div", "section") or not box.parts or box.parts[0].tag not in tags:
+        return False
+    blocks = sorted(block for slot in box.parts[0].walk() for block in slot.blocks)
+    captions = [block for block in blocks if _CAPTION.fullmatch(block.text)]
+    return len(captions) >= box.count and captions[0] == blocks[0]
+
+
+def _without_remarks(blocks: list[Block], places: list[Term]) -> list[Block]:
+    """Drop the comments that follow an article in its own container, from their heading to the next of that rank."""
+    tags = {block: term.tag for term in places for slot in term.parts for block in slot.blocks}
+    chosen, kept, has_begun, remarks_under = set(blocks), [], False, None
+    for block in sorted(chosen.union(tags)):
+        tag = tags.get(block)
+        if has_begun and tag in _SUBHEADINGS and tag <= (remarks_under or tag):
+            remarks_under = tag if not block.link_chars and _REMARKS.fullmatch(block.text) else None
+        if block in chosen and not remarks_under:
+            kept.append(block)
+            has_begun |= tag == "p"
+    return kept
+
+
 def _is_template(slot: Term) -> bool:
     return len(slot.texts) * _PAGES_PER_TEMPLATE_TEXT <= len(slot.pages)
 

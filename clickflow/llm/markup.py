@@ -25,7 +25,7 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal "
     "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
@@ -40,7 +40,11 @@ _TOKEN = re.compile(
 )
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_LAYOUT_SWITCH = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
+_LAYOUT_SWITCH = re.compile(r"(?:has|with|no|is|tag|category)[-_A-Z]|.*[-_](?:open|closed|free|enabled|disabled)$")
+_SERIAL = re.compile(r"((?:article|comment|entry|id|item|node|page|post)[-_]?|[-_](?=\d{3}))\d+", re.IGNORECASE)
+_NAME_PART = re.compile(r"[A-Za-z0-9]+")
+_READABLE = re.compile(r"(?:[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]++)*+|[A-Z]++)\d*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -122,11 +126,25 @@ def parse_page(page: str) -> Element:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """Empty for a hidden element. Digits are left out, since they number posts and not places in the layout."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+    """Empty for a hidden element. A number stays only where it names a place in the layout, as in the class "col-8"."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()):
         return ""
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    words = sorted({word for name in names if not _LAYOUT_SWITCH.match(name) for word in re.findall("[a-z]+", name)})
-    is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-    return "!" * is_furniture + ".".join([tag, *words])
+    names = _SERIAL.sub(r"\1", values.get("class", "")).split()
+    names += (name.rstrip("0123456789") for it in ("id", "role", "itemprop") for name in values.get(it, "").split())
+    words = {word for name in names if not _LAYOUT_SWITCH.match(name) for word in _words_of(name)}
+    is_furniture = (
+        tag in _FURNITURE_TAGS
+        or not _FURNITURE_WORDS.isdisjoint([*words, values.get("aria-label", "").lower()])
+        or values.get("aria-hidden") == "true"
+        or any(name == "data-ad" or name.startswith("data-ad-") for name in values)
+    )
+    return "!" * is_furniture + ".".join([tag, *sorted(words)])
+
+
+def _words_of(name: str) -> list[str]:
+    """Both "ad-slot" and "adSlot" are two words. A generated name such as "c3ad91" is one, whatever it spells."""
+    words = []
+    for part in _NAME_PART.findall(name):
+        words += [*_NAME_WORD.findall(part), *re.findall(r"\d+", part)] if _READABLE.fullmatch(part) else [part]
+    return [word.lower() for word in words]

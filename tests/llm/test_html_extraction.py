@@ -34,6 +34,19 @@ LAYOUTS = {
     "split": "<div class=m>{menu}</div><div class=c><div class=h>{title}</div><div class=p1>{opening}</div>"
     "<div class=zz><a href=/buy>{teaser}</a></div><div class=rest>{remainder}</div></div><div class=f>{notice}</div>",
     "boxes": "<div class=m>{menu}</div><div class=c>{title}{boxes}</div><div class=r><h3>Readers</h3>{remarks}</div>",
+    "numbered": "<div class=c1>{menu}</div><div class='c2 post-{no}'>{title}{body}</div><div class=c3><p>{teaser}",
+    "grid": "<div class=row><div class=col-md-8>{title}{body}</div><div class=col-md-4><p>{teaser}</p></div></div>",
+    "generated": "<div class=e1f7>{menu}</div><div class=b9c2>{title}<div class='c3ad91 kAdQ'>{body}</div></div>",
+    "camel": "<div class=topNav>{menu}</div><div class=mainText>{title}{opening}<div class=adSlot>{teaser}</div>"
+    "{remainder}<div class=shareBar>{name}</div><div id=userComments>{remarks}</div></div>",
+    "states": "<article class='post comments-open'>{title}<div class='entry-content ad-free'>{body}</div></article>",
+    "wrapped": "<div class=content-sidebar-wrap><div class=t><h2>{headline}</h2>{body}</div><aside>{teaser}</aside>",
+    "attributes": "<article>{title}{opening}<div aria-hidden=true>{name}</div><ins class=adsbygoogle>{name}</ins>"
+    "<div aria-label=Advertisement>{teaser}</div><div data-ad-slot=3>{teaser}</div>{remainder}</article>",
+    "captioned": "<article>{title}{opening}<div class=j><span>Advertisement</span><p>{teaser}</p></div>{remainder}"
+    "<div class=k><h2>Read next</h2><p>{teaser}</p></div><section><h3>Comments</h3>{remarks}</section></article>",
+    "listed": "<main>{title}{body}<h2>Comments</h2><ol><li><b>{name}</b><p>{teaser}</p></ol></main>",
+    "thread": "<div>{menu}</div><div>{title}{body}<h3>{no} comments</h3>{remarks}</div>",
 }
 
 
@@ -49,6 +62,7 @@ def page(layout, no):
     blocks = [(random.choice(tags) if place else tags[0]).format(text) for place, text in enumerate(texts)]
     remarks, title = [words(random.randrange(5, 50)) for _ in range(random.randrange(12))], words(5)
     parts = {
+        "headline": title,
         "title": f"<h1>{title}</h1>",
         "body": "".join(blocks),
         "opening": blocks[0],
@@ -122,6 +136,8 @@ def test_odd_pages(spark):
         f"&#{'9' * 5000};": "\ufffd",
         "<p title='a>b'> a&amp;lt;\n&nbsp;b<i>c</i>&#x1F600;<br>d<span hidden>e</span><script>'</p>'": "a&lt; bc😀\nd",
         "<div>" * 3000 + "deep": "deep",
+        "<article><h1>a</h1><h4>2 comments</h4><p>b<p>Comments<p>c": "a\n2 comments\nb\nComments\nc",
+        "<article><h1>a</h1><p>b<aside><h3>Comments</h3></aside><p>c<h2>Comments</h2><p>x<h2>d</h2>": "a\nb\nc\nd",
         "<article>" + "".join(f"<p>{text}" for text in long) + "<a href='": "\n".join(long),
     }
     rows = [(no, f"//host{no}", html) for no, html in enumerate(cases)] + [(None, None, "<p>copy</p>")] * 9
