@@ -5,11 +5,14 @@ that word, as in Brants et al., "Large Language Models in Machine Translation" (
 each n-gram of the corpus goes to one shard, which derives the lower orders from its own counts. Only the unigram
 distribution and the discounts are global, and the vocabulary bounds their size.
 
+The vocabulary is open. A rare word takes part in n-grams by its shape, and the same join asks further shards, those of
+the ``lexicon``, how likely the word is among all of that shape.
+
 An n-gram is one integer. From its top bits down it holds the context, nearest word first, and then the predicted word.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import mix, offsets_of, owners_of, row_sums, rows_by, run_offsets, text_slices
 from clickflow.llm.dataflow import or_empty, over_all_cores, stored
+from clickflow.llm.lexicon import Lexicon, learn_lexicon, word_probabilities
 from clickflow.llm.packets import add_sums, join_sign, pack, pack_sums, split_sign, unpack
-from clickflow.llm.vocabulary import BOUNDARY, UNKNOWN, Vocabulary, learn_vocabulary
+from clickflow.llm.vocabulary import BOUNDARY, UNKNOWN, Vocabulary, choose_vocabulary, count_entries
 
 _TEXT_BITS = 15
 _PROBED_SHARE = 0.02
@@ -75,19 +79,20 @@ class _Grams(NamedTuple):
 
 
 class NgramModel(NamedTuple):
-    """``counts`` is a stored table of (shard, packet); the rest is small and travels with the tasks."""
+    """``counts`` holds stored rows (shard, packet), the lexicon's shards last. The rest travels with the tasks."""
 
     grams: _Grams
     shard_of: np.ndarray
     discounts: np.ndarray
     unigrams: np.ndarray
+    lexicon: Lexicon
     counts: DataFrame
 
 
 def train_ngrams(
     texts: DataFrame, order: int = 3, vocabulary_size: int = 4096, task_tokens: int = 2_000_000
 ) -> NgramModel:
-    """Count every n-gram in the whole column ``text``. Null and empty texts add nothing; repeated ones count again.
+    """Count every word and n-gram in the whole column ``text``. Null and empty texts add nothing; copies count again.
 
     Words without a known shape are passed over, so that they keep the least probability. A shard gets the context
     words of about ``task_tokens`` tokens. One word alone may have more, but its distinct n-grams never exceed
@@ -96,7 +101,9 @@ def train_ngrams(
     if order < 2 or order * (vocabulary_size - 1).bit_length() > 63 - _TEXT_BITS:
         raise ValueError("the order must be at least 2, and vocabulary_size ** order at most 2 ** 48")
     texts = over_all_cores(texts.select(or_empty("text")))
-    grams = _Grams(learn_vocabulary(texts, vocabulary_size), order)
+    entries = stored(count_entries(texts))
+    grams = _Grams(choose_vocabulary(entries, vocabulary_size), order)
+    lexicon, words = learn_lexicon(entries.where(~F.col("entry").startswith(" ")), grams.vocabulary, task_tokens)
     load = _tokens_after_each_word(texts, grams)
     shard_of = np.unique(offsets_of(load)[:-1] // task_tokens, return_inverse=True)[1]
     parts = _tasks_per_shard(shard_of, load, task_tokens)
@@ -115,42 +122,58 @@ def train_ngrams(
 
     partial = texts.mapInArrow(count, _ROUTED).repartition("shard", "part").sortWithinPartitions("shard", "part")
     counts = stored(partial.mapInArrow(add_up, _ROUTED).drop("part"))
-    return NgramModel(grams, shard_of, *_global_parameters(counts, grams), counts)
+    words = words.withColumn("shard", F.col("shard") + int(shard_of.max()) + 1)
+    return NgramModel(grams, shard_of, *_global_parameters(counts, grams), lexicon, counts.union(words))
 
 
 def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_000_000) -> DataFrame:
     """doc_id, ``n_tokens`` (the words and the end) and ``perplexity`` of each document that has words.
 
+    ``ngram_perplexity`` leaves out which rare word stands behind a shape, and so measures word order alone.
+
     Ids must be distinct and not null. A shard that more than ``task_tokens`` tokens ask for is copied to several
     tasks, and their questions stream past it, so neither time nor memory gathers on a common word.
     """
-    grams, shard_of, discounts, unigrams, counts = model
+    grams, shard_of, discounts, unigrams, lexicon, counts = model
     documents = over_all_cores(documents.select(F.col("doc_id").cast("long"), or_empty("text")))
-    tasks = _tasks_per_shard(shard_of, _tokens_after_each_word(documents, grams), task_tokens)
-    copies = F.lit(tasks)[F.col("shard")]
+    load = _tokens_after_each_word(documents, grams)
+    tasks = _tasks_per_shard(shard_of, load, task_tokens)
+    first_word_shard, word_tasks = len(tasks), int(load.sum()) // lexicon.shards // task_tokens + 1
+    copies = F.coalesce(F.get(F.lit(tasks), F.col("shard").cast("int")), F.lit(word_tasks))
+    subjects = (
+        (grams.of, lambda asked: shard_of[grams.previous(asked)]),
+        (lexicon.of, lambda asked: first_word_shard + lexicon.shard_of(asked)),
+    )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for start in range(0, batch.num_rows, 1 << _TEXT_BITS):
                 texts = batch.slice(start, 1 << _TEXT_BITS).sort_by("doc_id")
-                yield _routed((shard, 0, packet) for shard, packet in _questions(texts, grams, shard_of))
+                for keys_of, route in subjects:
+                    yield _routed(_questions(texts["doc_id"].to_numpy(), *keys_of(texts["text"]), route))
+
+    def open_shard(number: int, *table: np.ndarray) -> _GramShard | _WordShard:
+        if number >= first_word_shard:
+            return _WordShard(table)
+        return _GramShard(grams.levels(*table)[1:] if table else [], grams, discounts, unigrams)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in rows_by(batches, ["shard", "part"]):
-            shard = _Shard([], grams, discounts, unigrams)
+        for (number, _), rows in rows_by(batches, ["shard", "part"]):
+            shard = open_shard(number)
             for origin, of_origin in itertools.groupby(rows, lambda row: row["origin"]):
                 packets = (row["packet"] for row in of_origin)
                 if origin is None:
-                    shard = _Shard(grams.levels(*add_sums(packets))[1:], grams, discounts, unigrams)
+                    shard = open_shard(number, *add_sums(packets))
                 else:
-                    sums = pack_sums(*add_sums(map(shard.answer, packets)))
+                    sums = pack_sums(*add_sums(_answer(shard, packet) for packet in packets))
                     yield pa.record_batch({"origin": [origin], "packet": [sums]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in rows_by(batches, ["origin"]):
-            doc_ids, n_tokens, costs = add_sums(row["packet"] for row in rows)
-            perplexity = np.exp(costs * _COST_UNIT / n_tokens)
-            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, "perplexity": perplexity})
+            doc_ids, n_tokens, *costs = add_sums(row["packet"] for row in rows)
+            overall, of_grams = np.exp(np.array(costs) * _COST_UNIT / n_tokens)
+            scores = {"perplexity": overall, "ngram_perplexity": of_grams}
+            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, **scores})
 
     # Answers meet again by the input partition that their documents came from, whose size Spark has bounded.
     questions = documents.mapInArrow(ask, _ROUTED).withColumn("origin", F.spark_partition_id())
@@ -160,10 +183,10 @@ def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_0
     counts_first = joined.sortWithinPartitions("shard", "part", F.asc_nulls_first("origin"))
     answers = counts_first.mapInArrow(answer, "origin long, packet binary")
     by_origin = answers.repartition("origin").sortWithinPartitions("origin")
-    return by_origin.mapInArrow(add_up, "doc_id long, n_tokens long, perplexity double")
+    return by_origin.mapInArrow(add_up, "doc_id long, n_tokens long, perplexity double, ngram_perplexity double")
 
 
-class _Shard:
+class _GramShard:
     """The probabilities of the n-grams that follow one shard's context words."""
 
     def __init__(self, levels: list[tuple], grams: _Grams, discounts: np.ndarray, unigrams: np.ndarray):
@@ -183,25 +206,37 @@ class _Shard:
             probability = _values_at(seen, discounted, grams, 0.0) + lower_weight * probability
         return probability
 
-    def answer(self, question: bytes) -> bytes:
-        """For each document in the packet, the number and the summed cost of its n-grams there."""
-        gaps, uses, readers, *id_gaps = unpack(question)
-        costs = np.repeat(np.rint(-np.log(self.probabilities(gaps.cumsum())) / _COST_UNIT), uses)
-        doc_ids = join_sign(*id_gaps).cumsum()
-        return pack_sums(doc_ids, np.bincount(readers), np.bincount(readers, costs).astype(np.int64))
+
+class _WordShard:
+    """The probabilities of one shard's rare words, given their shapes."""
+
+    def __init__(self, table: tuple[np.ndarray, ...]):
+        self.table = table
+
+    def probabilities(self, asked: np.ndarray) -> np.ndarray:
+        return word_probabilities(asked, _values_at(*self.table, asked, 0) if self.table else np.zeros(len(asked)))
+
+
+def _answer(shard: _GramShard | _WordShard, question: bytes) -> bytes:
+    """For each document in the packet, its number of n-grams there, its cost, and the part of that due to n-grams."""
+    gaps, uses, readers, *id_gaps = unpack(question)
+    costs = np.repeat(np.rint(-np.log(shard.probabilities(gaps.cumsum())) / _COST_UNIT), uses)
+    totals, are_grams = np.bincount(readers, costs).astype(np.int64), isinstance(shard, _GramShard)
+    return pack_sums(join_sign(*id_gaps).cumsum(), np.bincount(readers) * are_grams, totals, totals * are_grams)
 
 
-def _questions(texts: pa.RecordBatch, grams: _Grams, shard_of: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """For each shard, a packet of its distinct n-grams in ``texts``, with the documents that use each."""
-    asked, lengths = grams.of(texts["text"])
-    postings = np.sort(asked << _TEXT_BITS | owners_of(lengths))
-    shards, doc_ids = shard_of[grams.previous(postings >> _TEXT_BITS)], texts["doc_id"].to_numpy()
+def _questions(
+    doc_ids: np.ndarray, keys: np.ndarray, lengths: np.ndarray, route: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, int, bytes]]:
+    """For each shard, a packet of its distinct keys with the documents that use each. Shards rise with the keys."""
+    postings = np.sort(keys << _TEXT_BITS | owners_of(lengths))
+    shards = route(postings >> _TEXT_BITS)
     for start, end in itertools.pairwise(run_offsets(shards)):
         asked, readers = postings[start:end] >> _TEXT_BITS, postings[start:end] & (1 << _TEXT_BITS) - 1
         runs, reads = run_offsets(asked), np.bincount(readers, minlength=len(doc_ids)) > 0
         id_gaps = split_sign(np.diff(doc_ids[reads], prepend=0))
         gaps = np.diff(asked[runs[:-1]], prepend=0)
-        yield shards[start], pack(gaps, np.diff(runs), offsets_of(reads)[readers], *id_gaps)
+        yield shards[start], 0, pack(gaps, np.diff(runs), offsets_of(reads)[readers], *id_gaps)
 
 
 def _global_parameters(counts: DataFrame, grams: _Grams) -> tuple[np.ndarray, np.ndarray]:

@@ -11,8 +11,12 @@ from clickflow.operators.quantiles import histogram_quantiles
 _HELD_OUT_ONE_IN = 5
 _MIN_HELD_OUT = 10
 
-# Three standard deviations of one token's cost in nats. A mean over n tokens may stray by this over the root of n.
-_TOKEN_NOISE = 6.0
+# Three standard deviations of one token's cost in nats, without and with the choice among rare words. A mean over n
+# tokens may stray by this over the root of n.
+_NGRAM_NOISE = 6.0
+_WORD_NOISE = 40.0
+
+_MEASURES = ("perplexity", "ngram_perplexity")
 
 
 def classify_quality(
@@ -27,13 +31,16 @@ def classify_quality(
 
     A Kneser-Ney model learns from four fifths of the trusted documents, however many they are. The other fifth shows
     what perplexity unseen good text has: its ``quantile`` in each language is that language's baseline, with copies
-    counting once. A language with under ten such documents takes the quantile over all languages. A document's
-    ``cutoff`` is ``tolerance`` times the baseline, widened for short texts, whose perplexity is noisy.
+    counting once. A language with under ten such documents takes the quantile over all languages.
+
+    A document must pass two cutoffs, both widened for short texts, whose perplexity is noisy. Its ``ngram_perplexity``,
+    which shows loops, lists and symbols, may be ``tolerance`` times that baseline. Its whole ``perplexity`` also shows
+    unheard-of words, but varies far more with the topic, so it may be its baseline to the power of ``tolerance``.
 
-    Returns doc_id, lang, ``n_tokens``, ``perplexity``, ``cutoff`` and ``kept``; a tie with the cutoff is kept. A text
-    that is null or has no word has no perplexity and is not kept. Without trusted text there is no cutoff, and every
-    other document is kept. A null language is the language "". Rows without an id are left out, and of rows that share
-    one the greatest counts. No rows give no rows. Other columns are ignored.
+    Returns doc_id, lang, ``n_tokens``, the two perplexities, ``cutoff``, ``ngram_cutoff`` and ``kept``; a tie with a
+    cutoff is kept. A text that is null or has no word has no perplexity and is not kept. Without trusted text there is
+    no cutoff, and every other document is kept. A null language is the language "". Rows without an id are left out,
+    and of rows that share one the greatest counts. No rows give no rows. Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long"), or_empty("text"), or_empty("lang"))
     documents = one_row_per_id(documents, "doc_id")
@@ -47,24 +54,29 @@ def classify_quality(
 
     held_out = scores.join(trusted_ids.where(is_held_out), "doc_id", "left_semi")
     baselines = stored(_baseline_costs(held_out, quantile))
-    overall = baselines.where("pooled").agg(F.max("baseline")).first()[0]
-    by_language = baselines.where(~F.col("pooled") & (F.col("count") >= _MIN_HELD_OUT)).select("lang", "baseline")
-    baseline = F.coalesce("baseline", F.lit(overall).cast("double"))
-    cutoff = tolerance * F.exp(baseline + _TOKEN_NOISE / F.sqrt("n_tokens"))
+    overall = baselines.where("pooled").agg(*map(F.max, _MEASURES)).first()
+    by_language = baselines.where(~F.col("pooled") & (F.col("count") >= _MIN_HELD_OUT))
+    by_language = by_language.select("lang", F.struct(*_MEASURES).alias("baseline"))
+    baseline, ngram_baseline = (F.coalesce(F.col("baseline")[it], F.lit(cost)) for it, cost in zip(_MEASURES, overall))
+    cutoff = F.exp(tolerance * baseline + _WORD_NOISE / F.sqrt("n_tokens"))
+    ngram_cutoff = tolerance * F.exp(ngram_baseline + _NGRAM_NOISE / F.sqrt("n_tokens"))
+    passes = (F.col("perplexity") <= cutoff) & (F.col("ngram_perplexity") <= ngram_cutoff)
     return look_up(scores, by_language, ["lang"], "doc_id", "left").select(
         "doc_id",
         "lang",
         F.zeroifnull("n_tokens").alias("n_tokens"),
-        "perplexity",
+        *_MEASURES,
         cutoff.alias("cutoff"),
-        F.coalesce(F.col("perplexity") <= cutoff, F.col("perplexity").isNotNull()).alias("kept"),
+        ngram_cutoff.alias("ngram_cutoff"),
+        F.coalesce(passes, F.col("perplexity").isNotNull()).alias("kept"),
     )
 
 
 def _baseline_costs(scores: DataFrame, quantile: float) -> DataFrame:
-    """The quantile of the log perplexities, to a hundredth, for each language and ``pooled`` over all."""
-    distinct = scores.select("lang", "perplexity").dropna().distinct()
+    """The quantile of each measure's logarithm, to a hundredth, for each language and ``pooled`` over all."""
+    distinct = scores.select("lang", *_MEASURES).dropna().distinct().unpivot("lang", _MEASURES, "measure", "value")
     groups = F.stack(F.lit(2), "lang", F.lit(False), F.lit(""), F.lit(True)).alias("lang", "pooled")
-    costs = distinct.select(groups, F.round(F.log("perplexity"), 2).alias("cost"))
-    histogram = costs.groupBy("lang", "pooled", "cost").count()
-    return histogram_quantiles(histogram, ["lang", "pooled"], "cost", "count", {"baseline": quantile})
+    costs = distinct.select(groups, "measure", F.round(F.log("value"), 2).alias("cost"))
+    histogram = costs.groupBy("lang", "pooled", "measure", "cost").count()
+    baselines = histogram_quantiles(histogram, ["lang", "pooled", "measure"], "cost", "count", {"baseline": quantile})
+    return baselines.groupBy("lang", "pooled", "count").pivot("measure", list(_MEASURES)).max("baseline")

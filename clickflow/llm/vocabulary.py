@@ -1,7 +1,8 @@
-"""The closed vocabulary of the n-gram model.
+"""The tokens of the n-gram model.
 
 A common word stands for itself. Any other word stands for its shape, which keeps capitals, digits, punctuation and
-the length: "Quixotic," is "Xx,9". So the model knows how rare words look in trusted text, and where they occur.
+the length: "Quixotic," is "Xx,9". So the model knows how rare words look in trusted text, and where they occur. Which
+word stands behind a shape is the concern of ``lexicon``.
 """
 
 from collections.abc import Iterator
@@ -37,6 +38,13 @@ class Vocabulary(NamedTuple):
     def size(self) -> int:
         return len(self.entries) + _FIRST_ENTRY
 
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token of each word, and whether the word is too rare to have one of its own."""
+        entries = pa.array(self.entries, pa.string())
+        own = pc.index_in(words, entries)
+        places = pc.coalesce(own, pc.index_in(_shapes(words), entries)).fill_null(UNKNOWN - _FIRST_ENTRY)
+        return places.to_numpy() + _FIRST_ENTRY, own.is_null().to_numpy(zero_copy_only=False)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token of every word, and the offsets of each text's tokens.
 
@@ -44,19 +52,22 @@ class Vocabulary(NamedTuple):
         an n-gram model cannot see a loop, and would find it fluent.
         """
         distinct, codes, offsets = split_words(texts)
-        entries = pa.array(self.entries, pa.string())
-        places = pc.coalesce(pc.index_in(distinct, entries), pc.index_in(_shapes(distinct), entries))
-        tokens = (places.fill_null(UNKNOWN - _FIRST_ENTRY).to_numpy() + _FIRST_ENTRY)[codes]
+        tokens = self.look_up(distinct)[0][codes]
         text_of = owners_of(np.diff(offsets))
         tokens[2:][(codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (text_of[2:] == text_of[:-2])] = UNKNOWN
         return tokens, offsets
 
 
-def learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """The commonest words and shapes of the whole column ``text``, which holds no null. Ties go by the alphabet."""
+def count_entries(texts: DataFrame) -> DataFrame:
+    """The ``uses`` of every word and shape, each an ``entry``, in the whole column ``text``, which holds no null."""
     uses = texts.select("text").mapInArrow(_count_entries, "entry string, uses long")
-    totals = uses.groupBy("entry").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= _MIN_USES)
-    commonest = totals.orderBy(F.desc("uses"), "entry").limit(size - _FIRST_ENTRY)
+    return uses.groupBy("entry").agg(F.sum("uses").alias("uses"))
+
+
+def choose_vocabulary(entries: DataFrame, size: int) -> Vocabulary:
+    """The commonest of the counted ``entries``. Ties go by the alphabet."""
+    eligible = entries.where((F.col("uses") >= _MIN_USES) & (F.octet_length("entry") <= _LONGEST_ENTRY_BYTES))
+    commonest = eligible.orderBy(F.desc("uses"), "entry").limit(size - _FIRST_ENTRY)
     return Vocabulary([row.entry for row in commonest.collect()])
 
 
@@ -68,8 +79,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         shapes = _shapes(words.combine_chunks()).dictionary_encode()
         shape_uses = np.bincount(shapes.indices.to_numpy(), uses.to_numpy()).astype(np.int64)
         for entries, counts in ((words, uses), (shapes.dictionary, shape_uses)):
-            short = pc.less_equal(pc.binary_length(entries), _LONGEST_ENTRY_BYTES)
-            yield from pa.table({"entry": entries.cast(pa.string()), "uses": counts}).filter(short).to_batches()
+            yield from pa.table({"entry": entries.cast(pa.string()), "uses": counts}).to_batches()
 
 
 def _shapes(words: pa.Array) -> pa.Array:

@@ -2,6 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,34 @@ class PlainKneserNey:
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(sentence)]))
 
 
+class PlainLexicon:
+    def __init__(self, words, vocabulary):
+        self.vocabulary, self.behind, self.followers = vocabulary, defaultdict(Counter), defaultdict(Counter)
+        for word, token in self.rare(words):
+            self.behind[token][word] += 1
+        for word in dict(self.rare(words)):
+            for before, byte in pairwise(f" {word}".encode()):
+                self.followers[before][byte] += 1
+        self.continuations = Counter(byte for followers in self.followers.values() for byte in followers)
+
+    def rare(self, words):
+        tokens, common = self.vocabulary.look_up(pa.array(words))[0], set(self.vocabulary.entries)
+        return [(word, token) for word, token in zip(words, tokens) if word not in common]
+
+    def byte_probability(self, before, byte):
+        lower = (self.continuations[byte] + 0.75) / (self.continuations.total() + 0.75 * 256)
+        seen = self.followers[before]
+        return (max(seen[byte] - 0.75, 0) + 0.75 * len(seen) * lower) / seen.total() if seen else lower
+
+    def probability(self, word, token):
+        seen, new = self.behind[token], math.prod(self.byte_probability(*it) for it in pairwise(f" {word}".encode()))
+        new *= 0.75 * len(seen) / seen.total() if seen else 1
+        return max(seen[word] - 0.75, 0) / max(seen.total(), 1) + math.exp(round(4 * math.log(new)) / 4)
+
+    def perplexity(self, words):
+        return math.exp(-sum(math.log(self.probability(*it)) for it in self.rare(words)) / (len(words) + 1))
+
+
 @settings(deadline=None)
 @given(st.lists(st.dictionaries(st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**40)), min_size=1))
 def test_packed_tables_add_up_exactly(tables):
@@ -57,7 +88,7 @@ def test_packed_tables_add_up_exactly(tables):
 @pytest.mark.parametrize("order", [2, 3, 5])
 def test_sharded_perplexities_equal_those_of_a_plain_model(spark, order):
     trusted = [prose(no, 150) for no in range(200)] + [None, "", prose(0, 150)]
-    model = train_ngrams(documents(spark, list(enumerate(trusted))), order, vocabulary_size=120, task_tokens=700)
+    model = train_ngrams(documents(spark, list(enumerate(trusted))), order, vocabulary_size=120, task_tokens=200)
 
     def tokens(text):
         return model.grams.vocabulary.encode(pa.array([text or ""]))[0].tolist()
@@ -65,12 +96,16 @@ def test_sharded_perplexities_equal_those_of_a_plain_model(spark, order):
     known = [[token for token in tokens(text) if token != UNKNOWN] for text in trusted]
     plain = PlainKneserNey(known, order, model.grams.vocabulary.size)
     texts = {(no - 100) * 2**55: prose(no * 3, 40) for no in range(200)} | {1: "ka", 2: "$$$ ka ka ka ka", 3: " "}
-    scored = perplexities(documents(spark, list(texts.items())), model, task_tokens=50)
+    texts[4] = "ka qwértz kakatatama"
+    scored = perplexities(documents(spark, list(texts.items())), model, task_tokens=50).collect()
 
-    assert model.shard_of.max() > 3
+    assert model.shard_of.max() > 3 and model.lexicon.shards > 1
     assert sum(plain.probability((5,) * (order - 1) + (word,)) for word in range(plain.size)) == pytest.approx(1)
     expected = {doc_id: plain.perplexity(tokens(text)) for doc_id, text in texts.items() if text.strip()}
-    assert dict(rows_of(scored, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-5)
+    assert {row.doc_id: row.ngram_perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
+    lexicon = PlainLexicon(" ".join(filter(None, trusted)).split(), model.grams.vocabulary)
+    expected = {doc_id: of_grams * lexicon.perplexity(texts[doc_id].split()) for doc_id, of_grams in expected.items()}
+    assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
 
 
 def test_junk_goes_and_unseen_clean_text_stays_under_each_language_s_own_cutoff(at_scale):
@@ -78,6 +113,7 @@ def test_junk_goes_and_unseen_clean_text_stays_under_each_language_s_own_cutoff(
     clean += [(500, prose(1, 5), "aa"), (501, prose(2, 50_000), "aa"), (502, prose(3), None), clean[0]]
     words = prose(9).split()
     junk = ["### ".join(words), "!! ".join(words).upper(), " | ".join(words), "kata " * 200, None, "", " \n"]
+    junk += [" ".join("".join(Random(no).choices(ascii_lowercase, k=6)) for no in range(200)), "z" * 1_000_000]
     spark = at_scale()
     trusted = local_rows(spark, [[no] for no in range(420) if no % 4] + [[None], [1], [9999]], "doc_id long")
     rows = [*clean, *enumerate(junk, 600), (None, "no id")]
