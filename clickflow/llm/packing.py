@@ -65,7 +65,7 @@ def pack_examples(
     ``sequence_id`` and the gapless ``offset`` there; ``token_ids`` as little-endian 32-bit numbers, and ``loss_mask``
     with a byte per token. Sequence ids are distinct but not consecutive.
 
-    Rows are dealt by a hash of their key to shards of about ``shard_rows``, which stream through the packer in
+    Rows are dealt by a hash of key and text to shards of about ``shard_rows``, which stream through the packer in
     bounded pools. Ties go to the earlier row in the order of that hash, so the result does not depend on the
     partitioning of the input. A null or empty text is the end id alone. A null key is a key like any other, and a
     repeated row is packed as often as it occurs. No rows give no rows. Other columns are ignored.
@@ -84,14 +84,15 @@ def pack_examples(
             while pool := list(itertools.islice(of_shard, _POOL_PIECES)):
                 yield pa.record_batch(list(zip(*_placed(pool, limits, sequence_ids))), arrow_schema)
 
-    draw = F.xxhash64(*key)
+    draw = F.xxhash64(*key, "text")
     dealt = examples.select(
         *key,
         or_empty("text").alias("_text"),
         (F.col(loss_spans) if loss_spans else F.lit(None)).cast(_SPANS).alias("_spans"),
+        draw.alias("_draw"),
         F.pmod(draw, F.lit(examples.count() // shard_rows + 1)).alias("_shard"),
     )
-    in_order = dealt.repartition("_shard").sortWithinPartitions("_shard", draw, *key, "_text", "_spans")
+    in_order = dealt.repartition("_shard").sortWithinPartitions("_shard", "_draw", *key, "_text", "_spans")
     return in_order.mapInArrow(pack, schema)
 
 

@@ -69,6 +69,12 @@ def test_a_repeated_row_is_packed_each_time(spark):
     assert rows_of(pack_examples(documents(spark, [(1, "")] * 3)), "offset", "length") == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_rows_that_share_a_key_are_dealt_to_all_shards(spark):
+    packed = pack_examples(documents(spark, [(None, prose(no, 9)) for no in range(400)]), shard_rows=50)
+    sizes = [row["count"] for row in packed.selectExpr("sequence_id >> 32 AS shard").groupBy("shard").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 80
+
+
 def test_chats_keep_all_three_limits_and_bear_loss_on_the_assistant_alone(spark):
     # The turns are made up for the test.
     turns = [(no, 0, "user", prose(no, no % 9)) for no in range(60)]
