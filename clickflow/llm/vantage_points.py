@@ -52,14 +52,14 @@ def build_index(vectors: DataFrame, shard_rows: int = 32_768, leaf_rows: int = 2
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.2, block_rows: int = 16_384
+    index: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.0, block_rows: int = 16_384
 ) -> DataFrame:
     """The ``count`` nearest indexed rows for each of ``queries`` (vec_id, embedding), other than the query's own id.
 
     Returns query_id, ``rank`` from 1, vec_id and ``score``, the inner product in double precision; ties go to the
     smaller vec_id. A subtree is passed over when ``factor`` times its least possible distance exceeds the distance
-    of the worst neighbour so far. Factor 1 is exact; with a larger one, no result is farther than that many times
-    the true neighbour of its rank.
+    of the worst neighbour so far. Factor 1 is exact. A larger one bounds only distances on the sphere, not products:
+    beside one long vector all others are about equally far, and most neighbours are missed. See ``measure_recall``.
 
     Each task searches one shard for one block of queries, so ``index`` is read twice and should be stored. A query
     meets only vectors of its own length. Odd queries are treated as ``build_index`` treats odd rows, and without

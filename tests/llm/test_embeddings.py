@@ -51,6 +51,18 @@ def test_a_larger_factor_trades_recall_for_pruning(searched):
     assert recalls[0] >= 0.95 and recalls[1] < recalls[0]
 
 
+@pytest.mark.parametrize("scale", [10, 100])
+def test_a_few_long_vectors_cost_no_neighbours(spark, scale):
+    matrix = np.random.default_rng(0).normal(size=(2000, 32))
+    matrix[[7, 507, 1007]] *= scale
+    rows = vectors(spark, matrix, [0] * 2000)
+    nearest = np.argsort(np.where(np.eye(2000), np.inf, -matrix @ matrix.T), axis=1)[:, :20]
+    found = search_index(stored(build_index(rows)), rows.where("vec_id % 20 = 0")).collect()
+
+    assert sum(it.vec_id in nearest[it.query_id] for it in found) / 2000 == 1
+    assert all(it.vec_id == nearest[it.query_id, it.rank - 1] for it in found)
+
+
 def test_measured_recall_equals_that_against_a_whole_matrix_product(spark):
     matrix = np.random.default_rng(0).normal(size=(400, 6))
     rows = vectors(spark, matrix, [0] * 500, UNUSABLE)
