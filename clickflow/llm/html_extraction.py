@@ -5,7 +5,8 @@ long text that changes from page to page, and which hold the template's own word
 """
 
 import re
-from collections.abc import Container, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from clickflow.llm.markup import Block, parse_page
 from clickflow.llm.wrappers import (
     PROSE_TAGS,
     SLOT,
+    Site,
     Term,
     expression,
     from_json,
     generalize,
-    match,
+    page_hash,
     pattern_of,
     text_hash,
     to_json,
@@ -57,7 +59,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A row per ``host`` of ``pages``: ``n_pages``, the ``wrapper`` as JSON, and its regular ``expression``.
 
     Every page counts. Each task folds its own pages first; these partial wrappers are merged in salted groups, and
-    then at most 256 of them per host. So a large host is never gathered, and no HTML is shuffled.
+    then at most 256 of them per host. So a large host is never gathered, and no HTML is shuffled. A second reading of
+    all pages counts each slot's distinct texts and pages.
     """
 
     def fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -68,10 +71,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (host, _), rows in rows_by(batches, ["host", "salt"]):
-            yield _merged(host, ((row["first_page"], row["n_pages"], from_json(row["wrapper"])) for row in rows))
+            yield _merged(host, ((row["first_page"], row["n_pages"], from_json(row["wrapper"])[0]) for row in rows))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((*row, expression(from_json(row[-1]))) for row in fold_wrappers(batches))
+        for (host, n_pages), (row,) in rows_by(batches, ["host", "n_pages"]):
+            tallies = [list(tally.values()) for tally in row["tallies"] or ()]
+            wrapper = Site(from_json(row["wrapper"])[0], tallies).wrapper
+            yield host, n_pages, to_json(wrapper, tallies), expression(wrapper)
 
     def grouped(partial: DataFrame, salts: int) -> DataFrame:
         salted = partial.withColumn("salt", F.pmod(F.xxhash64("first_page"), F.lit(salts)))
@@ -79,7 +85,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     partial = map_to_rows(over_all_cores(_with_hosts(pages).drop("url")), fold_pages, _PARTIAL)
     partial = map_to_rows(grouped(partial, _SALTS), fold_wrappers, _PARTIAL)
-    return map_to_rows(grouped(partial, 1), finish, f"{_PARTIAL}, expression string").drop("first_page")
+    wrappers = stored(map_to_rows(grouped(partial, 1), fold_wrappers, _PARTIAL))
+    tallied = wrappers.join(_tallies(pages, wrappers), "host", "left")
+    return map_to_rows(tallied, finish, "host string, n_pages long, wrapper string, expression string")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -95,18 +103,56 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        by_host = (batch.sort_by("host") for batch in text_slices(batches, "html"))
-        for (host, wrapper), rows in rows_by(by_host, ["host", "wrapper"]):
-            wrapper = wrapper and from_json(wrapper)
+        for site, rows in _by_site(text_slices(batches, "html")):
             for row in rows:
                 pattern = pattern_of(parse_page(row["html"]))
-                yield row["page_id"], row["url"], host, _Reading(pattern, wrapper or pattern).main_text()
+                yield row["page_id"], row["url"], row["host"], _Reading(pattern, site or Site(pattern)).main_text()
 
-    wrappers = (stored(infer_wrappers(pages)) if wrappers is None else wrappers).select("host", "wrapper")
-    wrapped = look_up(over_all_cores(_with_hosts(pages)), wrappers, ["host"], "page_id", "left")
+    wrapped = _with_wrappers(pages, stored(infer_wrappers(pages)) if wrappers is None else wrappers)
     return map_to_rows(wrapped, extract, "page_id long, url string, host string, text string")
 
 
+def _tallies(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Per host, the ``tallies`` of the slots that several distinct pages fill. Values are dealt out by their hashes."""
+
+    def list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in text_slices(batches, "html"):
+            uses = Counter()
+            for site, rows in _by_site([batch]):
+                for row in rows:
+                    pattern = pattern_of(parse_page(row["html"]))
+                    host, page = row["host"], page_hash(pattern)
+                    for slot, path in site.locate(pattern)[1].items():
+                        if slot.blocks:
+                            uses[host, path, True, page] += 1
+                            for text in {block.text for block in slot.blocks}:
+                                uses[host, path, False, text_hash(text)] += 1
+            yield from ((*value, count) for value, count in uses.items())
+
+    slot, is_page = ["host", "path"], F.col("is_page")
+    columns = "host string, path long, is_page boolean, value long, uses long"
+    values = map_to_rows(_with_wrappers(pages, wrappers).drop("url"), list_values, columns)
+    values = stored(values.groupBy(*slot, "is_page", "value").agg(F.sum("uses").alias("uses")))
+    distinct = F.count_if(~is_page).alias("texts"), F.count_if(is_page).alias("pages")
+    slots = values.groupBy(*slot).agg(*distinct, F.sum(F.when(is_page, F.col("uses"))).alias("uses"))
+    slots = stored(slots.where(F.col("pages") > 1))
+
+    # A literal is used as often as its slot is filled.
+    literals = look_up(values.where(~is_page & (F.col("uses") > 1)), slots, [*slot, "uses"], "value")
+    literals = literals.groupBy(*slot).agg(F.sort_array(F.collect_list("value")).alias("literals"))
+    tally = F.struct("path", "texts", "pages", F.coalesce("literals", F.array()).alias("literals"))
+    return slots.join(literals, slot, "left").groupBy("host").agg(F.collect_list(tally).alias("tallies"))
+
+
+def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    return look_up(over_all_cores(_with_hosts(pages)), wrappers.select("host", "wrapper"), ["host"], "page_id", "left")
+
+
+def _by_site(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Site | None, Iterator[dict]]]:
+    for (_, wrapper), rows in rows_by((batch.sort_by("host") for batch in batches), ["host", "wrapper"]):
+        yield wrapper and Site(*from_json(wrapper)), rows
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host")
     return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, or_empty("html"))
@@ -122,8 +168,8 @@ def _merged(host: str, wrappers: Iterator[tuple[int, int, Term]]) -> tuple:
 class _Reading:
     """One page's pattern, seen through what the wrapper knows about each of its terms."""
 
-    def __init__(self, pattern: Term, wrapper: Term):
-        self.page, self.known = pattern, match(wrapper, pattern)
+    def __init__(self, pattern: Term, site: Site):
+        self.page, self.known = pattern, site.locate(pattern)[0]
         self.parent = {part: term for term in self.known for part in term.parts}
 
     def main_text(self) -> str:
@@ -204,11 +250,12 @@ class _Reading:
     def _slot_blocks(self, slot: Term, tag: str, is_enclosed: bool) -> Iterator[Block]:
         """A block that is only a link stays in running text, but a list of links only in an enclosed article."""
         known = self.known[slot]
+        texts, pages, literals = known.tally
         # A heading that every page has says nothing against the article's own beside it.
-        is_fixed = _is_template(known) and not (tag in _SUBHEADINGS and known.texts > known.literals > set())
+        is_fixed = _is_template(known) and not (tag in _SUBHEADINGS and texts > len(literals) > 0)
         if is_fixed or 2 * known.link_chars > known.chars and tag not in ("h1", "h2"):
             return
-        literals = known.literals if len(known.pages) > _PAGES_PER_TEMPLATE_TEXT else ()
+        literals = literals if pages > _PAGES_PER_TEMPLATE_TEXT else ()
         may_link = is_enclosed if tag == "li" else tag in PROSE_TAGS or tag in ("td", "th")
         for block in slot.blocks:
             is_link = not may_link and 4 * block.link_chars > 3 * len(block.text)
@@ -244,12 +291,13 @@ def _without_remarks(blocks: list[Block], places: list[Term]) -> list[Block]:
 
 
 def _is_template(slot: Term) -> bool:
-    return len(slot.texts) * _PAGES_PER_TEMPLATE_TEXT <= len(slot.pages)
+    return slot.tally.texts * _PAGES_PER_TEMPLATE_TEXT <= slot.tally.pages
 
 
 def _own_chars(term: Term) -> int:
     """The characters in a slot that are neither links nor the template's."""
-    is_fixed = _is_template(term) or len(term.pages) > _PAGES_PER_TEMPLATE_TEXT and term.texts <= term.literals
+    texts, pages, literals = term.tally
+    is_fixed = _is_template(term) or pages > _PAGES_PER_TEMPLATE_TEXT and texts <= len(literals)
     return 0 if is_fixed else term.chars - term.link_chars
 
 

@@ -3,15 +3,18 @@
 After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). One page is the first wrapper. Aligning it with the next one
 shows mismatches: differing texts make a slot, a part that recurs makes a repeated group, and a part that one side
 lacks becomes optional. Two wrappers align in the same way, so a host's pages can be folded together in any grouping.
+Distinct values do not add up like that, so each slot's are counted afterwards, by its path in the finished wrapper.
 """
 
 from __future__ import annotations
 
 import json
-import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from hashlib import blake2b
+from typing import NamedTuple
 
 from clickflow.llm.markup import Block, Element
 
@@ -22,19 +25,24 @@ PROSE_TAGS = frozenset(
     "#text blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody thead ul".split()
 )
 
-# Distinct values are counted up to this many, which is enough to tell a template's text from an author's.
-_COUNTED_VALUES = 48
 _POSITIONAL_PARTS = 32
 _MAX_TERMS = 2000
 
 
+class Tally(NamedTuple):
+    """A slot's distinct ``texts`` and ``pages``, and hashes of the ``literals`` that it had wherever it was filled."""
+
+    texts: int = 1
+    pages: int = 1
+    literals: frozenset[int] = frozenset()
+
+
 @dataclass(slots=True, eq=False)
 class Term:
     """An element or a text slot, with what the pages showed there.
 
     ``joined`` puts the term in one repeated group with the term before it. A slot has its characters in all and inside
-    links, hashes of its distinct ``texts`` and of the distinct ``pages`` that filled it, and the ``literals`` that
-    every one of them had. ``blocks`` are set only in the pattern of a single page.
+    links, and once its page is complete a ``tally``. ``blocks`` are set only in the pattern of a single page.
     """
 
     label: str
@@ -45,9 +53,7 @@ class Term:
     count: int = 1
     chars: int = 0
     link_chars: int = 0
-    texts: frozenset[int] = frozenset()
-    pages: frozenset[int] = frozenset()
-    literals: frozenset[int] = frozenset()
+    tally: Tally | None = None
     blocks: list[Block] = field(default_factory=list)
 
     @property
@@ -68,23 +74,52 @@ class Term:
         return terms
 
 
+class Site:
+    """A host's wrapper with the tallies (path, texts, pages, literals) of all slots, also those that it forgot."""
+
+    def __init__(self, wrapper: Term, tallies: Iterable[list] = ()):
+        self.wrapper, self.paths = wrapper, {term: path for path, term in enumerate(wrapper.walk())}
+        self.tallies = {path: Tally(texts, pages, frozenset(literals)) for path, texts, pages, literals in tallies}
+        for term, path in self.paths.items():
+            term.tally = self.tallies.get(path, Tally())
+
+    def locate(self, pattern: Term) -> tuple[dict[Term, Term], dict[Term, int]]:
+        """For each term of a page, the term that tells what is known about it, and its path.
+
+        The path of a term that the wrapper lacks follows from its parent's, so it is the same on every page.
+        """
+        known = match(self.wrapper, pattern)
+        paths, earlier = {pattern: 0}, Counter()
+        for term in known:
+            for part in term.parts:
+                if known[part] in self.paths:
+                    paths[part] = self.paths[known[part]]
+                    continue
+                earlier[term, kind := part.kind] += 1
+                shape = [] if isinstance(kind, str) else sorted(kind[1])
+                paths[part] = text_hash(json.dumps([paths[term], part.label, shape, earlier[term, kind]]))
+                part.tally = self.tallies.get(paths[part], Tally())
+        return known, paths
+
+
 def text_hash(text: str) -> int:
-    return zlib.crc32(text.encode())
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def pattern_of(page: Element) -> Term:
-    """The wrapper of a single page. Pages with one title and headline, or else longest block, count as copies."""
-    pattern = _term(page)
+    """The wrapper of a single page."""
+    pattern, alone = _term(page), Tally()
+    for term in pattern.walk():
+        term.tally = alone
+    return pattern
+
+
+def page_hash(pattern: Term) -> int:
+    """Pages with one title and headline, or else longest block, count as copies."""
     terms = pattern.walk()
     headings = (slot for term in terms if term.tag in ("title", "h1") for slot in term.parts)
     headlines = [block.text for slot in headings for block in slot.blocks]
-    identity = "".join(headlines) or max((it.text for term in terms for it in term.blocks), key=len, default="")
-    pages = frozenset([text_hash(identity)])
-    for slot in terms:
-        if slot.blocks:
-            slot.literals = frozenset(text_hash(block.text) for block in slot.blocks)
-            slot.texts, slot.pages = _counted(slot.literals), pages
-    return pattern
+    return text_hash("".join(headlines) or max((it.text for term in terms for it in term.blocks), key=len, default=""))
 
 
 def generalize(wrapper: Term, other: Term) -> Term:
@@ -95,13 +130,8 @@ def generalize(wrapper: Term, other: Term) -> Term:
     if wrapper.label == SLOT:
         wrapper.chars += other.chars
         wrapper.link_chars += other.link_chars
-        if not other.pages:
+        if not other.tally:
             wrapper.blocks += other.blocks
-        if len(wrapper.texts) < _COUNTED_VALUES:
-            wrapper.texts = _counted(wrapper.texts | other.texts)
-        if len(wrapper.pages) < _COUNTED_VALUES:
-            wrapper.pages = _counted(wrapper.pages | other.pages)
-        wrapper.literals &= other.literals
         return wrapper
 
     # Going backwards shows which terms fall inside a repeated group of the other side, and so must join it.
@@ -144,7 +174,7 @@ def match(wrapper: Term, pattern: Term) -> dict[Term, Term]:
 
 
 def trimmed(wrapper: Term) -> Term:
-    """Bound a wrapper's size by forgetting its rarest terms. Pages that have them are judged on their own there."""
+    """Bound a wrapper's size by forgetting its rarest terms. Their slots are tallied all the same; see ``Site``."""
     terms = wrapper.walk()
     if len(terms) > _MAX_TERMS:
         common = set(sorted(terms, key=lambda term: -term.count)[: _MAX_TERMS // 2])
@@ -156,7 +186,7 @@ def trimmed(wrapper: Term) -> Term:
 def expression(term: Term) -> str:
     """The wrapper as a regular expression over tags, in which #const is a text that several pages agree on."""
     if term.label == SLOT:
-        return "#const" if len(term.pages) > 1 and term.texts <= term.literals else SLOT
+        return "#const" if term.tally.pages > 1 and term.tally.texts <= len(term.tally.literals) else SLOT
     groups = []
     for part in term.parts:
         groups += [] if part.joined and groups else [[]]
@@ -172,20 +202,20 @@ def expression(term: Term) -> str:
     return f"<{term.label.lstrip('!')}>{''.join(written)}</{term.tag}>"
 
 
-def to_json(wrapper: Term) -> str:
+def to_json(wrapper: Term, tallies: Iterable[list] = ()) -> str:
     def fields(term: Term) -> list:
         numbers = [term.optional, term.repeated, term.joined, term.count, term.chars, term.link_chars]
-        hashes = [sorted(_counted(values)) for values in (term.texts, term.pages, term.literals)]
-        return [term.label, list(map(fields, term.parts)), numbers, hashes]
+        return [term.label, list(map(fields, term.parts)), numbers]
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    return json.dumps([fields(wrapper), sorted(tallies)], separators=(",", ":"))
 
 
-def from_json(text: str) -> Term:
-    def term(label: str, parts: list, numbers: list, hashes: list) -> Term:
-        return Term(label, [term(*part) for part in parts], *numbers, *map(frozenset, hashes))
+def from_json(text: str) -> tuple[Term, list[list]]:
+    def term(label: str, parts: list, numbers: list) -> Term:
+        return Term(label, [term(*part) for part in parts], *numbers)
 
-    return term(*json.loads(text))
+    wrapper, tallies = json.loads(text)
+    return term(*wrapper), tallies
 
 
 def _term(node: Element | Block) -> Term:
@@ -215,7 +245,3 @@ def _fold(parts: list[Term]) -> list[Term]:
         part.joined |= 0 < place <= reach
         reach = max(reach, loops.get(place, 0))
     return folded
-
-
-def _counted(values: frozenset[int]) -> frozenset[int]:
-    return values if len(values) <= _COUNTED_VALUES else frozenset(sorted(values)[:_COUNTED_VALUES])

@@ -96,6 +96,31 @@ def test_exactly_the_article_is_extracted(extracted, layout):
         assert extracted[f"{layout}.example", no] == page(layout, no)[1]
 
 
+def story(no, more):
+    """The HTML of an article that ends with ``more``, and its text without that."""
+    return f"<article><h1>Story {no}</h1><p>{prose(no, 30)}</p>{more}</article>", f"Story {no}\n{prose(no, 30)}"
+
+
+def test_rotating_notices_go_exactly_when_three_pages_stand_behind_each(spark):
+    rows, expected = [], {}
+    for variants in (20, 200, 201):
+        for no in range(600):
+            html, text = story(no, f"<div class=k>Offer {no % variants}</div>")
+            rows.append((no, f"//host{variants}", html))
+            expected[f"host{variants}", no] = text if variants <= 200 else f"{text}\nOffer {no % variants}"
+    articles = extract_main_text(pages(spark, rows).repartition(5)).collect()
+    assert sum(row.text == expected[row.host, row.page_id] for row in articles) == len(rows)
+
+
+def test_fixed_text_goes_on_a_host_with_thousands_of_different_boxes(spark):
+    def boxes(section):
+        return "".join(f"<div class=s{section}x{it}>Note {it} of section {section}</div>" for it in range(30))
+
+    rows = [(no, "//host", story(no, boxes(no % 50))[0]) for no in range(200)]
+    articles = extract_main_text(pages(spark, rows)).collect()
+    assert sum(row.text == story(row.page_id, "")[1] for row in articles) == len(rows)
+
+
 def test_mismatches_become_slots_optional_parts_and_repeated_groups(spark):
     htmls = ["<nav>Home</nav><h1>A</h1><p>1<p>2", "<nav>Home</nav><h1>B</h1><figure>x</figure><p>3"]
     htmls = [f"{html}<dl><dt>a<dd>b<dt>c<dd>{no}</dl>" for no, html in enumerate(htmls)]
