@@ -3,12 +3,11 @@
 All n-grams of order two and up that bear on a word's probability share the word just before it. Counts are sharded by
 that word, as in Brants et al., "Large Language Models in Machine Translation" (2007), so scoring is a single join:
 each n-gram of the corpus goes to one shard, which derives the lower orders from its own counts. Only the unigram
-distribution and the discounts are global, and the vocabulary bounds their size.
+distribution over tokens and the discounts are global, and their size is fixed.
 
-The vocabulary is open. A rare word takes part in n-grams by its shape, and the same join asks further shards, those of
-the ``lexicon``, how likely the word is among all of that shape.
-
-An n-gram is one integer. From its top bits down it holds the context, nearest word first, and then the predicted word.
+The vocabulary is open, and every word takes part in n-grams as itself. A rare word's unigram probability is that of
+its shape times its share among all words of that shape, for which the same join asks the shards of the ``lexicon``.
+An n-gram shard answers with the probability divided by that share, so it needs the shares of its own words alone.
 """
 
 import itertools
@@ -20,16 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.arrays import mix, offsets_of, owners_of, row_sums, rows_by, run_offsets, text_slices
+from clickflow.llm.arrays import offsets_of, owners_of, row_sums, rows_by, run_offsets, text_slices
 from clickflow.llm.dataflow import or_empty, over_all_cores, stored
-from clickflow.llm.lexicon import Lexicon, learn_lexicon, word_probabilities
+from clickflow.llm.lexicon import KEY_BITS, Lexicon, learn_lexicon, word_probabilities
+from clickflow.llm.ngrams import Grams, add_counts, grams_of, keys_of, pack_grams, shards_of, tokens_of, unpack_grams
 from clickflow.llm.packets import add_sums, join_sign, pack, pack_sums, split_sign, unpack
-from clickflow.llm.vocabulary import BOUNDARY, UNKNOWN, Vocabulary, choose_vocabulary, count_entries
+from clickflow.llm.vocabulary import UNKNOWN, choose_vocabulary, count_entries
 
 _TEXT_BITS = 15
 _PROBED_SHARE = 0.02
 _ROUTED = "shard long, part long, packet binary"
 
+# The origins of a model's own packets. They sort ahead of the questions, whose origin is a partition's number.
+_MASSES, _COUNTS = -2, -1
+
 # Costs are added as whole multiples of this, so that sums do not depend on the order of their terms.
 _COST_UNIT = 2.0**-20
 
@@ -37,51 +40,10 @@ _COST_UNIT = 2.0**-20
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-class _Grams(NamedTuple):
-    """How texts become n-grams."""
-
-    vocabulary: Vocabulary
-    order: int
-
-    @property
-    def bits(self) -> int:
-        return (self.vocabulary.size - 1).bit_length()
-
-    def of(self, texts: pa.Array, known_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """An n-gram for each word and for the end of each text that has words; and each text's number of them."""
-        tokens, offsets = self.vocabulary.encode(texts)
-        if known_only:
-            tokens, offsets = tokens[tokens != UNKNOWN], offsets_of(tokens != UNKNOWN)[offsets]
-        lengths = np.diff(offsets)
-        tokens = np.insert(tokens, offsets[1:][lengths > 0], BOUNDARY).astype(np.int64)
-        grams, earlier = tokens.copy(), np.roll(tokens, 1)
-        for back in range(1, self.order):
-            grams |= earlier << self.bits * (self.order - back)
-            earlier = np.where(earlier == BOUNDARY, earlier, np.roll(tokens, back + 1))
-        return grams, lengths + (lengths > 0)
-
-    def predicted(self, grams: np.ndarray) -> np.ndarray:
-        return grams & (1 << self.bits) - 1
-
-    def previous(self, grams: np.ndarray) -> np.ndarray:
-        return grams >> self.bits * (self.order - 1)
-
-    def shortened(self, grams: np.ndarray, words: int = 1) -> np.ndarray:
-        """The n-grams without their farthest context words."""
-        return grams >> self.bits * (words + 1) << self.bits | self.predicted(grams)
-
-    def levels(self, grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Sorted n-grams and counts of each order, from 1. A lower order counts the distinct words seen before it."""
-        levels = [(grams, counts)]
-        while len(levels) < self.order:
-            levels.insert(0, np.unique(self.shortened(levels[0][0]), return_counts=True))
-        return levels
-
-
 class NgramModel(NamedTuple):
-    """``counts`` holds stored rows (shard, packet), the lexicon's shards last. The rest travels with the tasks."""
+    """``counts`` holds stored rows (shard, origin, packet), the lexicon's shards last. The rest travels with tasks."""
 
-    grams: _Grams
+    order: int
     shard_of: np.ndarray
     discounts: np.ndarray
     unigrams: np.ndarray
@@ -94,166 +56,237 @@ def train_ngrams(
 ) -> NgramModel:
     """Count every word and n-gram in the whole column ``text``. Null and empty texts add nothing; copies count again.
 
-    Words without a known shape are passed over, so that they keep the least probability. A shard gets the context
-    words of about ``task_tokens`` tokens. One word alone may have more, but its distinct n-grams never exceed
-    ``vocabulary_size ** (order - 1)``, and they are counted by several tasks.
+    The unigrams of ``vocabulary_size`` words and shapes travel with the tasks, and all others lie in the lexicon.
+    A shard gets the context words of about ``task_tokens`` tokens. One word alone may have more, and its distinct
+    n-grams must fit in one task.
     """
-    if order < 2 or order * (vocabulary_size - 1).bit_length() > 63 - _TEXT_BITS:
-        raise ValueError("the order must be at least 2, and vocabulary_size ** order at most 2 ** 48")
+    if order < 2 or (vocabulary_size - 1).bit_length() > 63 - KEY_BITS:
+        raise ValueError("the order must be at least 2, and vocabulary_size at most 2 ** 15")
     texts = over_all_cores(texts.select(or_empty("text")))
     entries = stored(count_entries(texts))
-    grams = _Grams(choose_vocabulary(entries, vocabulary_size), order)
-    lexicon, words = learn_lexicon(entries.where(~F.col("entry").startswith(" ")), grams.vocabulary, task_tokens)
-    load = _tokens_after_each_word(texts, grams)
-    shard_of = np.unique(offsets_of(load)[:-1] // task_tokens, return_inverse=True)[1]
-    parts = _tasks_per_shard(shard_of, load, task_tokens)
+    vocabulary = choose_vocabulary(entries, vocabulary_size)
+    lexicon, words = learn_lexicon(entries.where(~F.col("entry").startswith(" ")), vocabulary, task_tokens)
+    shard_of = offsets_of(_load(texts, lexicon, tokens_of, vocabulary.size)) / task_tokens
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            seen, counts = np.unique(grams.of(batch["text"], known_only=True)[0], return_counts=True)
-            shard = shard_of[grams.previous(seen)]
-            part = mix(seen.view(np.uint64)).view(np.int64) % parts[shard]
-            routes = np.split(by_route := np.lexsort((part, shard)), run_offsets(shard[by_route], part[by_route]))
-            yield _routed((shard[at[0]], part[at[0]], pack_sums(seen[at], counts[at])) for at in routes if len(at))
+            seen, _, runs = grams_of(batch["text"], lexicon, order, skip_loops=True)[0].distinct()
+            counts, shares = np.diff(runs), seen.by_shard(shard_of)
+            yield _routed((shard, 0, pack_grams(grams, counts[start:end])) for shard, grams, start, end in shares)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for route, rows in rows_by(batches, ["shard", "part"]):
-            yield _routed([(*route, pack_sums(*add_sums(row["packet"] for row in rows)))])
+        for (shard,), rows in rows_by(batches, ["shard"]):
+            yield _routed([(shard, 0, pack_grams(*add_counts((row["packet"] for row in rows), order)))])
 
-    partial = texts.mapInArrow(count, _ROUTED).repartition("shard", "part").sortWithinPartitions("shard", "part")
+    partial = texts.mapInArrow(count, _ROUTED).repartition("shard").sortWithinPartitions("shard")
     counts = stored(partial.mapInArrow(add_up, _ROUTED).drop("part"))
-    words = words.withColumn("shard", F.col("shard") + int(shard_of.max()) + 1)
-    return NgramModel(grams, shard_of, *_global_parameters(counts, grams), lexicon, counts.union(words))
+    masses = stored(_masses_by_shard(counts, words, lexicon, order))
+    masses = masses.union(words.withColumn("shard", F.col("shard") + int(shard_of.max()) + 1))
+    tables = counts.withColumn("origin", F.lit(_COUNTS)).union(masses.withColumn("origin", F.lit(_MASSES)))
+    return NgramModel(order, shard_of, *_global_parameters(counts, order, vocabulary.size), lexicon, tables)
 
 
 def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_000_000) -> DataFrame:
     """doc_id, ``n_tokens`` (the words and the end) and ``perplexity`` of each document that has words.
 
-    ``ngram_perplexity`` leaves out which rare word stands behind a shape, and so measures word order alone.
+    ``ngram_perplexity`` has the same words as context, but asks only for a rare word's shape, not for which word it
+    is, and so depends less on the topic.
 
     Ids must be distinct and not null. A shard that more than ``task_tokens`` tokens ask for is copied to several
-    tasks, and their questions stream past it, so neither time nor memory gathers on a common word.
+    tasks, and their questions stream past it, so that these do not gather on a common word.
     """
-    grams, shard_of, discounts, unigrams, lexicon, counts = model
+    order, shard_of, discounts, unigrams, lexicon, counts = model
     documents = over_all_cores(documents.select(F.col("doc_id").cast("long"), or_empty("text")))
-    load = _tokens_after_each_word(documents, grams)
-    tasks = _tasks_per_shard(shard_of, load, task_tokens)
-    first_word_shard, word_tasks = len(tasks), int(load.sum()) // lexicon.shards // task_tokens + 1
+    first_word_shard = int(shard_of.max()) + 1
+    load = _load(documents, lexicon, lambda ids: shards_of(ids, shard_of), first_word_shard)
+    tasks, word_tasks = load // task_tokens + 1, int(load.sum()) // lexicon.shards // task_tokens + 1
     copies = F.coalesce(F.get(F.lit(tasks), F.col("shard").cast("int")), F.lit(word_tasks))
-    subjects = (
-        (grams.of, lambda asked: shard_of[grams.previous(asked)]),
-        (lexicon.of, lambda asked: first_word_shard + lexicon.shard_of(asked)),
-    )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for start in range(0, batch.num_rows, 1 << _TEXT_BITS):
-                texts = batch.slice(start, 1 << _TEXT_BITS).sort_by("doc_id")
-                for keys_of, route in subjects:
-                    yield _routed(_questions(texts["doc_id"].to_numpy(), *keys_of(texts["text"]), route))
-
-    def open_shard(number: int, *table: np.ndarray) -> _GramShard | _WordShard:
-        if number >= first_word_shard:
-            return _WordShard(table)
-        return _GramShard(grams.levels(*table)[1:] if table else [], grams, discounts, unigrams)
+                doc_ids, texts = batch.slice(start, 1 << _TEXT_BITS).sort_by("doc_id").columns
+                yield _routed(_gram_questions(doc_ids.to_numpy(), *grams_of(texts, lexicon, order), shard_of))
+                yield _routed(_word_questions(doc_ids.to_numpy(), texts, lexicon, first_word_shard))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (number, _), rows in rows_by(batches, ["shard", "part"]):
-            shard = open_shard(number)
+            words, grams = _WordShard(), _GramShard(discounts, unigrams)
             for origin, of_origin in itertools.groupby(rows, lambda row: row["origin"]):
                 packets = (row["packet"] for row in of_origin)
-                if origin is None:
-                    shard = open_shard(number, *add_sums(packets))
+                if origin == _MASSES:
+                    words = _WordShard(*add_sums(packets))
+                elif origin == _COUNTS:
+                    grams.learn(*unpack_grams(next(packets), order), words)
                 else:
-                    sums = pack_sums(*add_sums(_answer(shard, packet) for packet in packets))
-                    yield pa.record_batch({"origin": [origin], "packet": [sums]})
+                    sums = add_sums(map(words.answer if number >= first_word_shard else grams.answer, packets))
+                    yield pa.record_batch({"origin": [origin], "packet": [pack_sums(*sums)]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in rows_by(batches, ["origin"]):
-            doc_ids, n_tokens, *costs = add_sums(row["packet"] for row in rows)
-            overall, of_grams = np.exp(np.array(costs) * _COST_UNIT / n_tokens)
-            scores = {"perplexity": overall, "ngram_perplexity": of_grams}
+            doc_ids, n_tokens, costs, gains, token_costs = add_sums(row["packet"] for row in rows)
+            overall, of_tokens = np.exp(np.array([costs - gains, token_costs]) * _COST_UNIT / n_tokens)
+            scores = {"perplexity": overall, "ngram_perplexity": of_tokens}
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, **scores})
 
     # Answers meet again by the input partition that their documents came from, whose size Spark has bounded.
     questions = documents.mapInArrow(ask, _ROUTED).withColumn("origin", F.spark_partition_id())
     questions = questions.withColumn("part", F.col("origin") % copies)
     copied = counts.withColumn("part", F.explode(F.sequence(F.lit(0), copies - 1)))
-    joined = questions.unionByName(copied, allowMissingColumns=True).repartition("shard", "part")
-    counts_first = joined.sortWithinPartitions("shard", "part", F.asc_nulls_first("origin"))
+    joined = questions.unionByName(copied).repartition("shard", "part")
+    counts_first = joined.sortWithinPartitions("shard", "part", "origin")
     answers = counts_first.mapInArrow(answer, "origin long, packet binary")
     by_origin = answers.repartition("origin").sortWithinPartitions("origin")
     return by_origin.mapInArrow(add_up, "doc_id long, n_tokens long, perplexity double, ngram_perplexity double")
 
 
-class _GramShard:
-    """The probabilities of the n-grams that follow one shard's context words."""
-
-    def __init__(self, levels: list[tuple], grams: _Grams, discounts: np.ndarray, unigrams: np.ndarray):
-        self.grams, self.unigrams, self.tables = grams, unigrams, []
-        for (seen, counts), discount in zip(levels, discounts[1:]):
-            contexts = run_offsets(seen >> grams.bits)
-            held_back, totals = discount[np.minimum(counts, 3) - 1], row_sums(counts, contexts)
-            discounted = (counts - held_back) / np.repeat(totals, np.diff(contexts))
-            left_over = row_sums(held_back, contexts) / totals
-            self.tables.append((seen, discounted, seen[contexts[:-1]] >> grams.bits, left_over))
-
-    def probabilities(self, asked: np.ndarray) -> np.ndarray:
-        probability = self.unigrams[self.grams.predicted(asked)]
-        for order, (seen, discounted, contexts, left_over) in enumerate(self.tables, 2):
-            grams = self.grams.shortened(asked, self.grams.order - order)
-            lower_weight = _values_at(contexts, left_over, grams >> self.grams.bits, 1.0)
-            probability = _values_at(seen, discounted, grams, 0.0) + lower_weight * probability
-        return probability
-
-
 class _WordShard:
     """The probabilities of one shard's rare words, given their shapes."""
 
-    def __init__(self, table: tuple[np.ndarray, ...]):
+    def __init__(self, *table: np.ndarray):
         self.table = table
 
-    def probabilities(self, asked: np.ndarray) -> np.ndarray:
-        return word_probabilities(asked, _values_at(*self.table, asked, 0) if self.table else np.zeros(len(asked)))
+    def masses(self, keys: np.ndarray) -> np.ndarray:
+        return _values_at(*self.table, keys, 0) if self.table else np.zeros_like(keys)
+
+    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+        return word_probabilities(keys, self.masses(keys))
+
+    def answer(self, question: bytes) -> bytes:
+        gaps, *postings = unpack(question)
+        return _answer(postings, 0, self.probabilities(gaps.cumsum()), np.ones(len(gaps)))
+
 
+class _GramShard:
+    """The probabilities of the n-grams that follow one shard's context words."""
 
-def _answer(shard: _GramShard | _WordShard, question: bytes) -> bytes:
-    """For each document in the packet, its number of n-grams there, its cost, and the part of that due to n-grams."""
-    gaps, uses, readers, *id_gaps = unpack(question)
-    costs = np.repeat(np.rint(-np.log(shard.probabilities(gaps.cumsum())) / _COST_UNIT), uses)
-    totals, are_grams = np.bincount(readers, costs).astype(np.int64), isinstance(shard, _GramShard)
-    return pack_sums(join_sign(*id_gaps).cumsum(), np.bincount(readers) * are_grams, totals, totals * are_grams)
+    def __init__(self, discounts: np.ndarray, unigrams: np.ndarray):
+        self.discounts, self.unigrams, self.words, self.tables = discounts, unigrams, np.zeros(0, np.int64), []
+
+    def learn(self, grams: Grams, counts: np.ndarray, lexicon: _WordShard) -> None:
+        self.words, shares = grams.words, lexicon.probabilities(keys_of(grams.words))
+        for (contexts, seen, uses), discount in zip(_levels(grams, counts), self.discounts[1:]):
+            context, word = np.divmod(seen, len(self.words))
+            held_back, totals = discount[np.minimum(uses, 3) - 1], np.bincount(context, uses)
+            discounted, left_over = (uses - held_back) / totals[context], np.bincount(context, held_back) / totals
+            runs = run_offsets(tokens := context * len(self.unigrams) + tokens_of(self.words)[word])
+            of_tokens = tokens[runs[:-1]], row_sums(discounted, runs)
+            self.tables.append((contexts, left_over, (seen, discounted / shares[word]), of_tokens))
+
+    def answer(self, question: bytes) -> bytes:
+        asked, *postings = unpack_grams(question, len(self.discounts))
+        *earlier, word = _places(self.words, asked.words)[asked.codes]
+        token, context = tokens_of(asked.words)[asked.codes[-1]], 0
+        of_word = of_token = self.unigrams[token]
+        for further, (contexts, left_over, of_words, of_tokens) in zip(earlier, self.tables):
+            context = _places(contexts, self._keys(context, further))
+            lower_weight = np.where(context < 0, 1.0, left_over[context])
+            of_word = _values_at(*of_words, self._keys(context, word), 0.0) + lower_weight * of_word
+            of_token = _values_at(*of_tokens, context * len(self.unigrams) + token, 0.0) + lower_weight * of_token
+        return _answer(postings, 1, of_word, of_token)
+
+    def _keys(self, context: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+        """Negative where the shard lacks the context or the word."""
+        return np.where(word < 0, -1, context * len(self.words) + word)
+
+
+def _levels(grams: Grams, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted contexts, n-grams and counts of each order, from 2. A lower order counts the distinct words before it.
+
+    A key joins the place of a context with a word: the predicted one, or for a longer context the one that it adds.
+    """
+    size, places, contexts, levels = len(grams.words), np.zeros(len(counts), np.int64), [], []
+    for further in grams.codes[:-1]:
+        runs = run_offsets(keys := places * size + further)
+        contexts.append(keys[runs[:-1]])
+        places = owners_of(np.diff(runs))
+    seen = places * size + grams.codes[-1]
+    while contexts:
+        levels.insert(0, (longest := contexts.pop(), seen, counts))
+        if contexts:
+            seen, counts = np.unique(longest[seen // size] // size * size + seen % size, return_counts=True)
+    return levels
+
+
+def _answer(postings: list[np.ndarray], tokens: int, of_words: np.ndarray, of_tokens: np.ndarray) -> bytes:
+    """For each document that asks: its tokens there, its cost or else its gain, and the cost of its tokens alone."""
+    uses, readers, *id_gaps = postings
+    costs = (np.repeat(np.rint(-np.log(it) / _COST_UNIT), uses) for it in (of_words, of_tokens))
+    totals, token_totals = (np.bincount(readers, it).astype(np.int64) for it in costs)
+    sums = np.bincount(readers) * tokens, np.maximum(totals, 0), np.maximum(-totals, 0), token_totals
+    return pack_sums(join_sign(*id_gaps).cumsum(), *sums)
+
+
+def _gram_questions(
+    doc_ids: np.ndarray, grams: Grams, lengths: np.ndarray, shard_of: np.ndarray
+) -> Iterator[tuple[int, int, bytes]]:
+    """For each shard, a packet of its distinct n-grams with the documents that use each."""
+    distinct, order, runs = grams.distinct()
+    uses, readers = np.diff(runs), owners_of(lengths)[order]
+    for shard, asked, start, end in distinct.by_shard(shard_of):
+        yield shard, 0, pack_grams(asked, uses[start:end], *_named(readers[runs[start] : runs[end]], doc_ids))
 
 
-def _questions(
-    doc_ids: np.ndarray, keys: np.ndarray, lengths: np.ndarray, route: Callable[[np.ndarray], np.ndarray]
+def _word_questions(
+    doc_ids: np.ndarray, texts: pa.Array, lexicon: Lexicon, first_shard: int
 ) -> Iterator[tuple[int, int, bytes]]:
-    """For each shard, a packet of its distinct keys with the documents that use each. Shards rise with the keys."""
+    """For each shard of the lexicon, a packet of its distinct keys with the documents that use each."""
+    keys, lengths = lexicon.of(texts)
     postings = np.sort(keys << _TEXT_BITS | owners_of(lengths))
-    shards = route(postings >> _TEXT_BITS)
+    shards = first_shard + lexicon.shard_of(postings >> _TEXT_BITS)
     for start, end in itertools.pairwise(run_offsets(shards)):
         asked, readers = postings[start:end] >> _TEXT_BITS, postings[start:end] & (1 << _TEXT_BITS) - 1
-        runs, reads = run_offsets(asked), np.bincount(readers, minlength=len(doc_ids)) > 0
-        id_gaps = split_sign(np.diff(doc_ids[reads], prepend=0))
-        gaps = np.diff(asked[runs[:-1]], prepend=0)
-        yield shards[start], 0, pack(gaps, np.diff(runs), offsets_of(reads)[readers], *id_gaps)
+        runs = run_offsets(asked)
+        yield shards[start], 0, pack(np.diff(asked[runs[:-1]], prepend=0), np.diff(runs), *_named(readers, doc_ids))
+
+
+def _named(readers: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The readers numbered among themselves, and the gaps between their ids."""
+    reads = np.bincount(readers, minlength=len(doc_ids)) > 0
+    return offsets_of(reads)[readers], *split_sign(np.diff(doc_ids[reads], prepend=0))
+
+
+def _masses_by_shard(counts: DataFrame, words: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
+    """Rows (shard, packet): what the lexicon's table ``words`` holds for the rare words that each shard predicts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (asker,), rows in rows_by(batches, ["shard"]):
+            grams = unpack_grams(next(rows)["packet"], order)[0]
+            keys = np.setdiff1d(keys_of(grams.words[np.flatnonzero(np.bincount(grams.codes[-1]))]), [0])
+            runs = itertools.pairwise(run_offsets(shards := lexicon.shard_of(keys)))
+            yield _routed((shards[start], asker, pack_sums(keys[start:end])) for start, end in runs)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in rows_by(batches, ["shard"]):
+            shard = _WordShard()
+            for asker, of_asker in itertools.groupby(rows, lambda row: row["part"]):
+                table = add_sums(row["packet"] for row in of_asker)
+                if asker == _MASSES:
+                    shard = _WordShard(*table)
+                else:
+                    yield _routed([(asker, 0, pack_sums(*table, shard.masses(*table)))])
 
+    joined = counts.mapInArrow(ask, _ROUTED).unionByName(words.withColumn("part", F.lit(_MASSES)))
+    return joined.repartition("shard").sortWithinPartitions("shard", "part").mapInArrow(answer, _ROUTED).drop("part")
 
-def _global_parameters(counts: DataFrame, grams: _Grams) -> tuple[np.ndarray, np.ndarray]:
-    """Every order's three discounts and the unigram distribution, from tallies over all shards."""
+
+def _global_parameters(counts: DataFrame, order: int, n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every order's three discounts and the unigram distribution, in which unknown shapes keep the least share."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in rows_by(batches, ["shard"]):
-            unigrams, *higher = grams.levels(*add_sums(row["packet"] for row in rows))
-            tallies = [unigrams, *((np.arange(4), _counts_of_counts(counts)) for _, counts in higher)]
+            grams, uses = unpack_grams(next(rows)["packet"], order)
+            levels = _levels(grams, uses)
+            unigrams = np.unique(tokens_of(grams.words)[levels[0][1] % len(grams.words)], return_counts=True)
+            tallies = [unigrams, *((np.arange(4), _counts_of_counts(counts)) for *_, counts in levels)]
             for level, (items, totals) in enumerate(tallies):
                 yield pa.record_batch({"level": np.full(len(items), level), "item": items, "n": totals})
 
-    by_shard = counts.repartition("shard").sortWithinPartitions("shard")
-    tallies = by_shard.mapInArrow(tally, "level long, item long, n long")
-    continuations, rare = np.zeros(grams.vocabulary.size, np.int64), np.zeros((grams.order, 4))
+    tallies = counts.mapInArrow(tally, "level long, item long, n long")
+    continuations, rare = np.zeros(n_tokens, np.int64), np.zeros((order, 4))
     for level, item, total in tallies.groupBy("level", "item").sum("n").collect():
         (rare[level] if level else continuations)[item] = total
+    continuations[UNKNOWN] = 0
     rare[0] = _counts_of_counts(continuations)
     discounts = np.array([_discounts(of_order) for of_order in rare])
     held_back = np.where(continuations > 0, discounts[0][np.minimum(continuations, 3) - 1], 0)
@@ -275,28 +308,33 @@ def _discounts(rare: np.ndarray) -> np.ndarray:
     return np.array(_DEFAULT_DISCOUNTS)
 
 
-def _tokens_after_each_word(texts: DataFrame, grams: _Grams) -> np.ndarray:
-    """Estimated from a thin probe. It decides only which task does the work, and changes no count or score."""
+def _load(texts: DataFrame, lexicon: Lexicon, group_of: Callable[[np.ndarray], np.ndarray], groups: int) -> np.ndarray:
+    """The tokens after each group of words, from a thin probe. It only deals out work, and changes no score."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, uses = np.unique(grams.previous(grams.of(batch["text"])[0]), return_counts=True)
-            yield pa.record_batch({"word": words, "uses": uses})
-
-    probe = texts.select("text").sample(fraction=_PROBED_SHARE, seed=0).mapInArrow(count, "word long, uses long")
-    load = np.zeros(grams.vocabulary.size, np.int64)
-    for word, uses in probe.groupBy("word").sum("uses").collect():
-        load[word] = uses / _PROBED_SHARE
+            words, (previous, _) = grams_of(batch["text"], lexicon, 2)[0]
+            group, uses = np.unique(group_of(words)[previous], return_counts=True)
+            yield pa.record_batch({"group": group, "uses": uses})
+
+    probe = texts.select("text").sample(fraction=_PROBED_SHARE, seed=0).mapInArrow(count, "group long, uses long")
+    load = np.zeros(groups, np.int64)
+    for group, uses in probe.groupBy("group").sum("uses").collect():
+        load[group] = uses / _PROBED_SHARE
     return load
 
 
-def _tasks_per_shard(shard_of: np.ndarray, load: np.ndarray, task_tokens: int) -> np.ndarray:
-    return np.bincount(shard_of, load).astype(np.int64) // task_tokens + 1
+def _places(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where each of ``asked`` is among the sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(asked), -1)
+    places = np.minimum(keys.searchsorted(asked), len(keys) - 1)
+    return np.where(keys[places] == asked, places, -1)
 
 
 def _values_at(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float) -> np.ndarray:
-    places = np.minimum(keys.searchsorted(asked), len(keys) - 1)
-    return np.where(keys[places] == asked, values[places], default)
+    places = _places(keys, asked)
+    return np.where(places < 0, default, values[places])
 
 
 def _routed(packets: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:

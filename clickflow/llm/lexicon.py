@@ -21,7 +21,7 @@ from clickflow.llm.packets import pack_sums
 from clickflow.llm.vocabulary import Vocabulary
 from clickflow.llm.words import split_words
 
-_KEY_BITS = 48
+KEY_BITS = 48
 _COST_BITS = 10
 _STEPS_PER_NAT = 4
 _BYTE_PAIRS = 256 * 256
@@ -54,11 +54,11 @@ class Lexicon(NamedTuple):
         places = np.arange(len(pairs)) - np.repeat(offsets[:-1], np.diff(offsets))
         hashes = row_sums(mix((places * _BYTE_PAIRS + pairs).view(np.uint64)), offsets)
         costs = np.rint((self.novelty[tokens] + row_sums(self.spelling[pairs], offsets)) * _STEPS_PER_NAT)
-        hashes = (hashes >> np.uint64(64 - _KEY_BITS + _COST_BITS)).view(np.int64)
+        hashes = (hashes >> np.uint64(64 - KEY_BITS + _COST_BITS)).view(np.int64)
         return hashes << _COST_BITS | np.minimum(costs, (1 << _COST_BITS) - 1).astype(np.int64)
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return keys // ((1 << _KEY_BITS) // self.shards + 1)
+        return keys // ((1 << KEY_BITS) // self.shards + 1)
 
 
 def learn_lexicon(words: DataFrame, vocabulary: Vocabulary, shard_words: int) -> tuple[Lexicon, DataFrame]:

@@ -31,7 +31,8 @@ def classify_quality(
 
     A Kneser-Ney model learns from four fifths of the trusted documents, however many they are. The other fifth shows
     what perplexity unseen good text has: its ``quantile`` in each language is that language's baseline, with copies
-    counting once. A language with under ten such documents takes the quantile over all languages.
+    counting once. A language with under ten such documents takes the quantile over all languages. N-grams are counted
+    over all words; ``vocabulary_size`` tells how many words and shapes have a unigram outside the sharded lexicon.
 
     A document must pass two cutoffs, both widened for short texts, whose perplexity is noisy. Its ``ngram_perplexity``,
     which shows loops, lists and symbols, may be ``tolerance`` times that baseline. Its whole ``perplexity`` also shows

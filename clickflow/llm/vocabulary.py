@@ -1,8 +1,8 @@
 """The tokens of the n-gram model.
 
-A common word stands for itself. Any other word stands for its shape, which keeps capitals, digits, punctuation and
-the length: "Quixotic," is "Xx,9". So the model knows how rare words look in trusted text, and where they occur. Which
-word stands behind a shape is the concern of ``lexicon``.
+A common word has a token of its own. Any other word has that of its shape, which keeps capitals, digits, punctuation
+and the length: "Quixotic," is "Xx,9". N-grams tell all words apart; tokens serve the lowest order, to which a word
+falls back where it was never seen. Which word stands behind a shape there is the concern of ``lexicon``.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import binary_rows, bytes_of, offsets_of, owners_of, text_slices
-from clickflow.llm.words import split_words
+from clickflow.llm.words import Words, split_words
 
 UNKNOWN, BOUNDARY, _FIRST_ENTRY = range(3)
 
@@ -45,17 +45,12 @@ class Vocabulary(NamedTuple):
         places = pc.coalesce(own, pc.index_in(_shapes(words), entries)).fill_null(UNKNOWN - _FIRST_ENTRY)
         return places.to_numpy() + _FIRST_ENTRY, own.is_null().to_numpy(zero_copy_only=False)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token of every word, and the offsets of each text's tokens.
-
-        A word whose shape is not known either is ``UNKNOWN``. So is one that only repeats the two words before it:
-        an n-gram model cannot see a loop, and would find it fluent.
-        """
-        distinct, codes, offsets = split_words(texts)
-        tokens = self.look_up(distinct)[0][codes]
-        text_of = owners_of(np.diff(offsets))
-        tokens[2:][(codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (text_of[2:] == text_of[:-2])] = UNKNOWN
-        return tokens, offsets
+
+def in_loops(words: Words) -> np.ndarray:
+    """Whether each word only repeats the two before it in its text."""
+    codes, text_of, loops = words.codes, owners_of(np.diff(words.offsets)), np.zeros(len(words.codes), bool)
+    loops[2:] = (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & (text_of[2:] == text_of[:-2])
+    return loops
 
 
 def count_entries(texts: DataFrame) -> DataFrame:

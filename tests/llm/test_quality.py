@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 from random import Random
 from string import ascii_lowercase
 
@@ -22,10 +22,14 @@ from tests.support import rows_of
 
 
 class PlainKneserNey:
+    """A word is a pair of its token and its spelling. Only the lowest order goes by tokens."""
+
     def __init__(self, sentences, order, size):
         self.order, self.size, self.followers, self.discounts = order, size, defaultdict(Counter), {}
         counts = Counter(gram for sentence in sentences if sentence for gram in self.grams(sentence))
         for length in range(order, 0, -1):
+            if length == 1:
+                counts = Counter((token,) for ((token, _),) in counts.elements() if token != UNKNOWN)
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             n, estimated = Counter(counts.values()), [0]
@@ -35,18 +39,23 @@ class PlainKneserNey:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, sentence):
-        padded = [BOUNDARY] * (self.order - 1) + sentence + [BOUNDARY]
+        padded = [(BOUNDARY, "")] * (self.order - 1) + sentence + [(BOUNDARY, "")]
         return list(zip(*(padded[start:] for start in range(self.order))))
 
-    def probability(self, gram):
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / self.size
-        if not (followers := self.followers.get(gram[:-1])):
-            return lower
-        held_back = {word: self.discounts[len(gram)][min(count, 3)] for word, count in followers.items()}
-        return (followers[gram[-1]] - held_back.get(gram[-1], 0) + sum(held_back.values()) * lower) / followers.total()
+    def probability(self, gram, share=None):
+        """Of the last word, which has this ``share`` of its token; without one, of all words of that token."""
+        context, word = gram[:-1], gram[-1]
+        followers = self.followers.get(context, Counter())
+        probability = self.probability(gram[1:], share) if context else 1 / self.size
+        if followers:
+            held_back = {it: self.discounts[len(gram)][min(count, 3)] for it, count in followers.items()}
+            meant = [word[0]] if not context else [word] if share else [it for it in followers if it[0] == word[0]]
+            own = sum(followers[it] - held_back.get(it, 0) for it in meant)
+            probability = (own + sum(held_back.values()) * probability) / followers.total()
+        return probability * share if share and not context else probability
 
-    def perplexity(self, sentence):
-        return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(sentence)]))
+    def perplexity(self, sentence, shares=()):
+        return math.exp(-np.mean([math.log(self.probability(*it)) for it in zip_longest(self.grams(sentence), shares)]))
 
 
 class PlainLexicon:
@@ -73,8 +82,9 @@ class PlainLexicon:
         new *= 0.75 * len(seen) / seen.total() if seen else 1
         return max(seen[word] - 0.75, 0) / max(seen.total(), 1) + math.exp(round(4 * math.log(new)) / 4)
 
-    def perplexity(self, words):
-        return math.exp(-sum(math.log(self.probability(*it)) for it in self.rare(words)) / (len(words) + 1))
+    def shares(self, words):
+        rare = dict(self.rare(words))
+        return [self.probability(word, rare[word]) if word in rare else 1 for word in words]
 
 
 @settings(deadline=None)
@@ -89,25 +99,39 @@ def test_packed_tables_add_up_exactly(tables):
 def test_sharded_perplexities_equal_those_of_a_plain_model(spark, order):
     trusted = [prose(no, 150) for no in range(200)] + [None, "", prose(0, 150)]
     model = train_ngrams(documents(spark, list(enumerate(trusted))), order, vocabulary_size=120, task_tokens=200)
+    vocabulary, loop = model.lexicon.vocabulary, (UNKNOWN, "")
 
-    def tokens(text):
-        return model.grams.vocabulary.encode(pa.array([text or ""]))[0].tolist()
+    def sentence(text):
+        words = (text or "").split()
+        pairs = zip(vocabulary.look_up(pa.array(words, pa.string()))[0].tolist(), words)
+        return [loop if no > 1 and len(set(words[no - 2 : no + 1])) == 1 else it for no, it in enumerate(pairs)]
 
-    known = [[token for token in tokens(text) if token != UNKNOWN] for text in trusted]
-    plain = PlainKneserNey(known, order, model.grams.vocabulary.size)
+    plain = PlainKneserNey([[it for it in sentence(text) if it != loop] for text in trusted], order, vocabulary.size)
     texts = {(no - 100) * 2**55: prose(no * 3, 40) for no in range(200)} | {1: "ka", 2: "$$$ ka ka ka ka", 3: " "}
     texts[4] = "ka qwértz kakatatama"
     scored = perplexities(documents(spark, list(texts.items())), model, task_tokens=50).collect()
 
     assert model.shard_of.max() > 3 and model.lexicon.shards > 1
-    assert sum(plain.probability((5,) * (order - 1) + (word,)) for word in range(plain.size)) == pytest.approx(1)
-    expected = {doc_id: plain.perplexity(tokens(text)) for doc_id, text in texts.items() if text.strip()}
+    context = plain.grams(sentence(trusted[0]))[9][:-1]
+    assert sum(plain.probability((*context, (token, ""))) for token in range(plain.size)) == pytest.approx(1)
+    expected = {doc_id: plain.perplexity(sentence(text)) for doc_id, text in texts.items() if text.strip()}
     assert {row.doc_id: row.ngram_perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
-    lexicon = PlainLexicon(" ".join(filter(None, trusted)).split(), model.grams.vocabulary)
-    expected = {doc_id: of_grams * lexicon.perplexity(texts[doc_id].split()) for doc_id, of_grams in expected.items()}
+    lexicon = PlainLexicon(" ".join(filter(None, trusted)).split(), vocabulary)
+    expected = {it: plain.perplexity(sentence(texts[it]), lexicon.shares(texts[it].split())) for it in expected}
     assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_order_of_rare_words_of_one_shape_counts(spark):
+    # Made up for the test: more words than have a token of their own, and a passage with its words shuffled.
+    words = sorted({"".join(Random(no).choices(ascii_lowercase, k=7)) for no in range(70_000)})
+    model = train_ngrams(documents(spark, [(no, " ".join(words)) for no in range(3)]))
+    texts = [(0, " ".join(words[-200:])), (1, " ".join(Random(0).sample(words[-200:], 200)))]
+    in_order, shuffled = sorted(perplexities(documents(spark, texts), model).collect())
+
+    assert shuffled.perplexity > 100 * in_order.perplexity
+    assert shuffled.ngram_perplexity > in_order.ngram_perplexity
+
+
 def test_junk_goes_and_unseen_clean_text_stays_under_each_language_s_own_cutoff(at_scale):
     clean = [(no, prose(no, 200, lang), lang) for no, lang in enumerate(["aa"] * 300 + ["bb"] * 120)]
     clean += [(500, prose(1, 5), "aa"), (501, prose(2, 50_000), "aa"), (502, prose(3), None), clean[0]]
