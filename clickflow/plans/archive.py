@@ -1,7 +1,8 @@
 """The event archive: Parquet folders by date, with loads, merges, compaction, audits and backfills."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from clickflow.operators.ranking import top_per_group
 from clickflow.operators.sizing import as_lookup, spread
 from clickflow.plans.products import product_counts, product_counts_table
 from clickflow.schemas import ESSENTIAL_FIELDS, EVENT, MESSAGE
-from clickflow.session import cut_lineage, work_dir
+from clickflow.session import cut_lineage, using_settings, work_dir
 from clickflow.sinks.keyed import Span, TotalsTable
 from clickflow.sinks.snapshots import NO_DATE, Folder, SnapshotTable, Token
 from clickflow.sources.tables import local_rows, read_events, read_rows, read_table
@@ -27,6 +28,16 @@ DEFAULT_FIRST_DATE, DEFAULT_LAST_DATE = date(2025, 3, 4), date(2025, 3, 5)
 _LOAD_WRITER = "load of day "
 _LOG_POSITION = ["topic_partition", "message_offset"]
 
+_DATES_PER_WRITE = 128
+_SPLITS_PER_FILE = 8
+_SMALLEST_SPLIT_BYTES = 1024
+_REWRITING = {
+    # Splits are dealt to the new files by number, so they must be alike in bytes.
+    "spark.sql.files.openCostInBytes": "0",
+    # Spark would otherwise run a union of single partitions as one task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 def archive_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, dated_by=F.col("event_date"))
@@ -96,14 +107,8 @@ def compact(archive: SnapshotTable, folders: Sequence[Folder], file_bytes: int =
     rows = archive.read_folders(folders)
     before = as_lookup(_inventory(rows).toDF("day", "bytes", "files_before", "content_before"))
     file_count = F.least("files_before", F.ceil(F.col("bytes") / file_bytes))
-    # A row's place in its old file spreads even a flood of equal rows, and is the same when a task is retried.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    packed = (
-        placed.join(before, F.col("event_date").eqNullSafe(F.col("day")))
-        .select(*rows.columns, F.pmod("_place", file_count).alias("_file_no"))
-        .repartition(before.agg(F.sum(file_count)).first()[0] or 1, "event_date", "_file_no")
-    )
-    written = archive.stage(packed.drop("_file_no"))
+    day = F.coalesce(F.col("day").cast("string"), F.lit(NO_DATE))
+    written = _rewrite(archive, folders, dict(before.select(day, file_count).collect()), file_bytes)
 
     after = _inventory(archive.read_folders(written)).toDF("event_date", "new_bytes", "files_after", "content_after")
     report = cut_lineage(after.join(before, F.col("event_date").eqNullSafe(F.col("day"))))
@@ -113,6 +118,23 @@ def compact(archive: SnapshotTable, folders: Sequence[Folder], file_bytes: int =
     return report.select("event_date", "files_before", "files_after")
 
 
+def _rewrite(
+    archive: SnapshotTable, folders: Sequence[Folder], file_counts: Mapping[str, int], file_bytes: int
+) -> list[Folder]:
+    """Stage each date in its number of files. A task reads only what goes into its own file; no row is shuffled."""
+    by_date: dict[str, list[Folder]] = {}
+    for folder in folders:
+        by_date.setdefault(folder.date, []).append(folder)
+    days, written = sorted(file_counts), []
+    split_bytes = max(file_bytes // _SPLITS_PER_FILE, _SMALLEST_SPLIT_BYTES)
+    with using_settings(archive.spark, {**_REWRITING, "spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        for start in range(0, len(days), _DATES_PER_WRITE):
+            together = days[start : start + _DATES_PER_WRITE]
+            packed = (archive.read_folders(by_date[day]).coalesce(file_counts[day]) for day in together)
+            written += archive.stage(reduce(DataFrame.union, packed))
+    return written
+
+
 def _inventory(rows: DataFrame) -> DataFrame:
     """Per date: bytes, files, and a fingerprint of the rows that does not depend on their order."""
     values = [F.map_entries(name) if kind.startswith("map") else F.col(name) for name, kind in rows.dtypes]

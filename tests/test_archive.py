@@ -14,7 +14,7 @@ from clickflow.serving.operations import archive_audit, archive_history
 from clickflow.sinks.snapshots import SnapshotTable
 from clickflow.sources.tables import table_path
 from clickflow.streaming.archive import archive_messages
-from tests.support import DAY, MINUTE, START, Feed, event, frame, message, rows_of, write_tables
+from tests.support import DAY, MINUTE, START, Feed, event, frame, message, plan_of, rows_of, write_tables
 
 MARCH_3, MARCH_4, MARCH_5 = (date(2025, 3, day) for day in (3, 4, 5))
 
@@ -49,6 +49,22 @@ def test_compaction_never_makes_more_files_and_spares_other_dates(spark, fragmen
     assert sorted(fragmented.read_dates(MARCH_5, MARCH_5).inputFiles()) == sorted(spared)
 
 
+@pytest.mark.parametrize("files_per_date", [1, 3])
+def test_compaction_gives_each_new_file_its_own_task_without_a_shuffle(spark, fragmented, monkeypatch, files_per_date):
+    def watched(table, rows):
+        plans.append(plan_of(rows))
+        tasks.extend(set(rows_of(rows, F.spark_partition_id(), "event_date")))
+        return stage(table, rows)
+
+    plans, tasks, before, stage = [], [], contents(fragmented), SnapshotTable.stage
+    monkeypatch.setattr(SnapshotTable, "stage", watched)
+    report = archive.compact_archive(spark, fragmented.path, file_bytes=1 if files_per_date > 1 else 1 << 20)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert len(dict(tasks)) == len(tasks) == len(fragmented.read().inputFiles())
+    assert all(min(files_per_date, 2) <= row.files_after <= files_per_date for row in report.collect())
+    assert contents(fragmented) == before
+
+
 def test_compaction_that_would_change_a_row_replaces_nothing(spark, fragmented, monkeypatch):
     before, stage = contents(fragmented), SnapshotTable.stage
     monkeypatch.setattr(SnapshotTable, "stage", lambda table, rows: stage(table, rows.fillna({"page_url": ""})))
