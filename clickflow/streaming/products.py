@@ -95,15 +95,19 @@ def _window_counts(minutes: GroupedData) -> DataFrame:
 def _beside_dead_letters(
     run: StreamRun, name: str, windows: DataFrame, output_mode: str, handle: BatchHandler, dead_letters: str | None
 ) -> None:
-    """Start a windowed query. Spark has no output for the rows that it drops, so the events pass by its windows too."""
+    """Start a windowed query. Spark has no output for the rows that it drops, so the events pass by its windows too.
+
+    Only those that missed their window are kept beside the counts.
+    """
 
     def handle_both(batch: DataFrame, token: Token) -> None:
-        with cached(batch):
-            is_closed = minute_of("client_timestamp") <= run.late_before_ms(name, token) - MINUTE_MS
-            missed = batch.select("event.*").where(is_closed)
+        is_count = F.col("counts").isNotNull()
+        is_missed = minute_of("event.client_timestamp") <= run.late_before_ms(name, token) - MINUTE_MS
+        with cached(batch.where(is_count | is_missed)) as needed:
+            missed = needed.where(is_missed).select("event.*")
             if missed.count():
                 forward(missed, dead_letters or f"{home}/dead_letters", token)
-            handle(batch.where(F.col("counts").isNotNull()).select("counts.*"), token)
+            handle(needed.where(is_count).select("counts.*"), token)
 
     home = run.target if is_folder(run.target) else run.checkpoint
     events = live_events(run).select(F.struct("*").alias("event"))

@@ -1,5 +1,7 @@
 """When the live jobs publish what, batch by batch."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -179,6 +181,28 @@ def test_updates_show_a_minute_at_once_and_closed_minutes_wait_for_the_watermark
     assert views() == [[(2,)], [(2,)]]
 
 
+def rows_cached_by(job, feed, monkeypatch):
+    """The most rows that ``job`` caches in a batch, for 500 views of one product and minute and one that misses it."""
+
+    @contextmanager
+    def counting(rows):
+        with cached(rows):
+            sizes.append(rows.count())
+            yield rows
+
+    sizes, cached, straggler = [], products.cached, event(-HOUR, sku="a")
+    monkeypatch.setattr(products, "cached", counting)
+    feed.deliver([event(sku="a") for _ in range(500)]).run(job)
+    feed.deliver([straggler]).run(job, final=True)
+    assert rows_of(forwarded(feed, f"{feed.target}/dead_letters"), "event_id") == [(straggler["event_id"],)]
+    return max(sizes)
+
+
+def test_closing_minutes_caches_only_counts_and_dead_letters(feed, monkeypatch):
+    assert rows_cached_by(products.publish_product_minutes, feed, monkeypatch) == 1
+    assert rows_of(products.read_closed_minutes(feed.spark, feed.target), "page_views_count") == [(500,)]
+
+
 def test_the_audit_passes_only_once_the_dead_letters_are_merged(feed, tmp_path):
     dead_letters = str(tmp_path / "dead_letters")
     feed.deliver([event(sku="a"), event(delay=HOUR, sku="a"), event(delay=HOUR, sku="b")])
