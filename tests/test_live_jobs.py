@@ -203,6 +203,11 @@ def test_closing_minutes_caches_only_counts_and_dead_letters(feed, monkeypatch):
     assert rows_of(products.read_closed_minutes(feed.spark, feed.target), "page_views_count") == [(500,)]
 
 
+def test_updating_minutes_caches_only_counts_and_dead_letters(feed, monkeypatch):
+    assert rows_cached_by(products.follow_product_minutes, feed, monkeypatch) == 1
+    assert rows_of(products.open_minutes_table(feed.spark, feed.target).current(), "page_views_count") == [(500,)]
+
+
 def test_the_audit_passes_only_once_the_dead_letters_are_merged(feed, tmp_path):
     dead_letters = str(tmp_path / "dead_letters")
     feed.deliver([event(sku="a"), event(delay=HOUR, sku="a"), event(delay=HOUR, sku="b")])
