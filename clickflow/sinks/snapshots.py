@@ -31,7 +31,8 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "16"}
 
 # Opening many small files takes longer than filling them, so even a few rows are written by all cores.
-_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+# A stream with state turns adaptive execution off, and without that Spark ignores the hint to rebalance.
+_WRITING = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 class Token(NamedTuple):
@@ -151,9 +152,9 @@ class SnapshotTable:
         staging = f"{self.path}/_staging/{write}"
         day = F.coalesce(F.lit(self.dated_by).cast("string"), F.lit(NO_DATE))
         rows = rows.withColumn("folder", F.concat_ws(".", day, F.lit(write), F.lit(part).cast("string")))
-        if sorted_by:
-            rows = rows.hint("rebalance", "folder").sortWithinPartitions("folder", *sorted_by)
         with using_settings(rows.sparkSession, _WRITING if sorted_by else {}):
+            if sorted_by:
+                rows = rows.hint("rebalance", "folder").sortWithinPartitions("folder", *sorted_by)
             rows.write.partitionBy("folder").parquet(staging)
         folders = []
         for staged in self._files.names(staging):

@@ -110,6 +110,18 @@ class StreamRun:
         offsets = Files(self.spark, self.checkpoint).read_text(f"{self.checkpoint}/{name}/offsets/{token.sequence - 1}")
         return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
 
+    def last_batch_id(self, name: str) -> int | None:
+        """In a final run, the batch that brings the query ``name`` the rest of its input. Ask before starting it.
+
+        That is the first batch not yet planned. It is recorded, so that a replay after a stop gets the same answer.
+        """
+        if not self.final:
+            return None
+        files, record = Files(self.spark, self.checkpoint), f"{self.checkpoint}/last_batches/{name}"
+        planned = (int(it) for it in files.names(f"{self.checkpoint}/{name}/offsets") if it.isdigit())
+        files.create_text(record, str(max(planned, default=-1) + 1))
+        return int(files.read_text(record))
+
     def end_marks(self) -> DataFrame:
         """A stream that stays empty until a final run has read all input, and then gives one row."""
         Files(self.spark, self.checkpoint).make_folder(self._end_folder)

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +34,7 @@ class Folding(NamedTuple):
     measures: dict[str, str]
     times_out: bool
     forgets_closed: bool
+    last_batch_id: int | None = None
 
     def summarize(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Total each batch by key and time slice before the shuffle, so that a hot key crosses it as a single row."""
@@ -62,13 +63,13 @@ class Folding(NamedTuple):
         """Merge new pieces into a key's runs and close the idle ones; gives the runs before and after."""
         before = [tuple(run) for run in state.get[0]] if state.exists else []
         arrived = [piece for frame in frames for packed in frame["pieces"].values for piece in pickle.loads(packed)]
-        after = kept = self.merge(before + arrived, state.getCurrentWatermarkMs() if self.times_out else None)
+        after = kept = self.merge(before + arrived, self._watermark_ms(state) if self.times_out else None)
         still_open = [run for run in after if not run[2]]
         if self.forgets_closed:
             before, after, kept = [], [run for run in after if run[2]], still_open
         if kept:
             state.update((kept,))
-        else:
+        elif state.exists:
             state.remove()
         if self.times_out and still_open:
             state.setTimeoutTimestamp(max(self._end_of(still_open[0][1]) - 1, 1))
@@ -92,6 +93,13 @@ class Folding(NamedTuple):
             for split, measures in totals.items()
         ]
 
+    def _watermark_ms(self, state: GroupState) -> int:
+        """Spark's watermark shows the end of the input one batch late, which would take every key here once more."""
+        if self.last_batch_id is not None:
+            if int(TaskContext.get().getLocalProperty("streaming.sql.batchId")) >= self.last_batch_id:
+                return FARTHEST_EVENT_MS
+        return state.getCurrentWatermarkMs()
+
     def _end_of(self, last_ts: int) -> int:
         return min(last_ts + self.gap_ms, FARTHEST_EVENT_MS)
 

@@ -84,7 +84,8 @@ def sessionize(run: StreamRun, forward_to: str | None = None, pages_to: str | No
                 table.commit(finished.schema, [])
 
     events = live_events(run).select(*_SESSION_FIELDS)
-    closed = live_runs(first_copies(with_clock(run, events)), _session_rule(), forgets_closed=True)
+    unique = first_copies(with_clock(run, events))
+    closed = live_runs(unique, _session_rule(), forgets_closed=True, last_batch_id=run.last_batch_id("sessionize"))
     pages = events.dropna(subset="page_url").select(F.struct("user_id", *EVENT_ORDER, "page_url").alias("page"))
     sessions = closed.select("user_id", F.inline("after")).select(F.struct("*").alias("session"))
     run.each_batch("sessionize", sessions.unionByName(pages, allowMissingColumns=True), store)

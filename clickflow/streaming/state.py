@@ -45,17 +45,22 @@ def with_earlier_rows(rows: DataFrame, key: Sequence[str], moment: str, width_ms
 
 
 def live_runs(
-    events: DataFrame, rule: RunRule, forgets_closed: bool = False, since: str = "client_timestamp"
+    events: DataFrame,
+    rule: RunRule,
+    forgets_closed: bool = False,
+    since: str = "client_timestamp",
+    last_batch_id: int | None = None,
 ) -> DataFrame:
     """A row for each key whose runs change: the key, and the arrays of its runs ``before`` and ``after``, in order.
 
     If the events come from ``with_clock``, a run's ``is_closed`` turns true when the watermark has passed its gap.
     A straggler still extends or bridges closed runs, unless the state ``forgets_closed`` ones: then each is given
     just once, in ``after``, and a straggler forms a run of its own. Rows that span time begin at the column ``since``.
+    No input follows the batch ``last_batch_id``, so the runs of its keys close in that very batch.
     """
     times_out = CLOCK in events.columns
     aggregates = {name: measure.combine.__name__ for name, measure in rule.measures.items()}
-    folding = Folding(rule.gap_ms, tuple(rule.split_by), aggregates, times_out, forgets_closed)
+    folding = Folding(rule.gap_ms, tuple(rule.split_by), aggregates, times_out, forgets_closed, last_batch_id)
     bounds = F.col(since).alias("first_ts"), F.col("client_timestamp").alias("last_ts")
     values = (measure.value.alias(name) for name, measure in rule.measures.items())
     narrow = events.select(F.col(rule.key).alias("key"), "event_id", *bounds, *rule.split_by, *values)
