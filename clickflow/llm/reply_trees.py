@@ -59,22 +59,23 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     # In a forest, every step brings some message to its root. Those that remain after a step without any lie on or
     # below a cycle. A tree whose messages have all arrived takes no part in further steps.
-    levels, done, active, climbing = [], [], nodes, None
-    while (still := (on_the_way := active.where(F.col("ancestor").isNotNull())).count()) not in (0, climbing):
-        open_trees = on_the_way.select("conv_id", F.lit(True).alias("is_open")).distinct()
-        marked = look_up(active, open_trees, ["conv_id"], "message_id", "left")
+    at_root = F.col("ancestor").isNull()
+    levels, arrived, active, climbing = [], [nodes.where(at_root)], nodes, None
+    while (still := (on_the_way := active.where(~at_root)).count()) not in (0, climbing):
+        waiting = look_up(active.where(at_root), on_the_way.select("conv_id").distinct(), ["conv_id"], "message_id")
+        stepped = stored(_double_reach(on_the_way, waiting))
         levels.append(on_the_way.select(*_MESSAGE, "ancestor"))
-        done.append(marked.where(F.col("is_open").isNull()).drop("is_open"))
-        active, climbing = stored(_double_reach(marked.where("is_open").drop("is_open"))), still
-    climbed = reduce(DataFrame.unionByName, done, active)
+        arrived.append(stepped.where(F.col("has_moved") & at_root).drop("has_moved"))
+        active, climbing = stepped.drop("has_moved"), still
 
-    parents = nodes.select("conv_id", F.col("ancestor").alias("message_id")).distinct()
-    leaves = climbed.where(F.col("ancestor").isNull()).join(parents, _MESSAGE, "left_anti")
+    # Spark would repeat an anti-join for every table of the union; it leaves an outer join where it is.
+    parents = nodes.select("conv_id", F.col("ancestor").alias("message_id"), F.lit(True).alias("has_reply")).distinct()
+    leaves = reduce(DataFrame.unionByName, arrived).join(parents, _MESSAGE, "left").where(F.col("has_reply").isNull())
     leaves = leaves.withColumn("score", F.col("total") / F.col("depth"))
     chosen = top_per_group(leaves, ["conv_id"], [F.desc("score"), F.desc("depth"), "message_id"], branches, "branch")
 
     path = [*_BRANCH, "score", "length"]
-    paths = chosen.withColumn("length", F.col("depth")).select(*path, "message_id", "depth")
+    paths = stored(chosen.withColumn("length", F.col("depth")).select(*path, "message_id", "depth"))
     for power, jumps in reversed(list(enumerate(levels))):
         ends = F.stack(F.lit(2), "message_id", "depth", "ancestor", F.col("depth") - 2**power)
         paths = paths.join(jumps, _MESSAGE, "left").select(*path, ends.alias("message_id", "depth"))
@@ -150,14 +151,17 @@ def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
     return n_turns, turns.hexdigest(), loss_chars, losses.hexdigest(), chars
 
 
-def _double_reach(nodes: DataFrame) -> DataFrame:
-    """Let each message take over the depth, the score total and the ancestor of its ancestor."""
+def _double_reach(climbing: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Let each ``climbing`` message take over the depth, the score total and the ancestor of its ancestor.
+
+    Such a message ``has_moved``. The ``waiting`` ones have reached their root, and pass through unchanged.
+    """
     reach = F.struct("ancestor", "total", "depth").alias("above")
-    ancestors = nodes.select("conv_id", F.col("message_id").alias("ancestor"), reach)
-    climbing = nodes.where(F.col("ancestor").isNotNull())
+    ancestors = climbing.unionByName(waiting).select("conv_id", F.col("message_id").alias("ancestor"), reach)
     joined = salted_join(climbing, ancestors, ["conv_id", "ancestor"], "message_id", "left")
     sums = ((F.col(name) + F.zeroifnull(F.col("above")[name])).alias(name) for name in ("total", "depth"))
-    return joined.select(*_MESSAGE, "above.ancestor", *sums).unionByName(nodes.where(F.col("ancestor").isNull()))
+    moved = joined.select(*_MESSAGE, "above.ancestor", *sums, F.lit(True).alias("has_moved"))
+    return moved.unionByName(waiting.withColumn("has_moved", F.lit(False)))
 
 
 def _parts(turns: Iterable[dict], begin: str, part_chars: int) -> Iterator[tuple[float, str, list[tuple[int, int]]]]:

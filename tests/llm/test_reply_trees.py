@@ -7,11 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clickflow.llm import reply_trees
 from clickflow.llm.chat_template import BEGIN, escape, parse_turns, render_turn
 from clickflow.llm.reply_trees import as_reply_chains, format_branches, read_back
 from clickflow.sources.tables import local_rows
 from tests.llm.support import with_clashes
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 MESSAGE = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 FRAGMENTS = ["<", "[", "\\", "/", "s>", "INST]", "</s>", "[/INST]", "[ROLE]", "[TEXT]", "[/ROLE]", "\n", "é"]
@@ -42,6 +43,19 @@ def test_the_best_branches_equal_those_of_enumerating_all_paths(at_scale):
     assert sorted(found) == expected
 
 
+def test_no_plan_holds_more_joins_than_a_thread_takes_doublings(spark, monkeypatch):
+    def counting(rows):
+        joins.append(plan_of(rows).count("Join "))
+        return stored(rows)
+
+    joins, stored = [], reply_trees.stored
+    monkeypatch.setattr(reply_trees, "stored", counting)
+    rows = [(1, no, no - 1 if no else None, "user", str(no), 0.0) for no in range(16)]
+    (formatted,) = format_branches(local_rows(spark, rows, MESSAGE)).collect()
+    assert [int(text) for _, text in parse_turns(formatted.text)] == list(range(16))
+    assert max(joins) == 4
+
+
 def test_orphans_are_roots_and_cycles_and_rows_without_ids_are_left_out(spark):
     links = [(1, 5, 99), (1, 6, 5), (2, 1, 2), (2, 2, 1), (2, 3, 1), (3, 1, 1), (None, 1, None), (4, None, None)]
     rows = [(*link, "assistant", f"m{link[1]}", score) for link, score in zip(links, [None, float("nan")] * 4)]
