@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 _PYTHON_ROW_BYTES = 1 << 20
+_SEARCH_STRIDE = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,6 +55,20 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def search(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the sorted keys are smaller than each of ``asked``, and whether it is among them.
+
+    A thinned copy of the keys fits the cache. From there all searches step together, and so wait for memory together.
+    """
+    if not len(keys):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    step = _SEARCH_STRIDE
+    places = keys[step - 1 :: step].copy().searchsorted(asked) * step
+    while step := step // 2:
+        places += (keys.take(places + (step - 1), mode="clip") < asked) * step
+    return np.minimum(places, len(keys)), keys.take(places, mode="clip") == asked
+
+
 def merge_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Union-find over many pairs at once. An element's label is the smallest index in its set."""
     labels = labels.copy()

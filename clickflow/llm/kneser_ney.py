@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.arrays import offsets_of, owners_of, row_sums, rows_by, run_offsets, text_slices
+from clickflow.llm.arrays import offsets_of, owners_of, row_sums, rows_by, run_offsets, search, text_slices
 from clickflow.llm.dataflow import or_empty, over_all_cores, stored
 from clickflow.llm.lexicon import KEY_BITS, Lexicon, learn_lexicon, word_probabilities
 from clickflow.llm.ngrams import Grams, add_counts, grams_of, keys_of, pack_grams, shards_of, tokens_of, unpack_grams
@@ -27,6 +27,7 @@ from clickflow.llm.packets import add_sums, join_sign, pack, pack_sums, split_si
 from clickflow.llm.vocabulary import UNKNOWN, choose_vocabulary, count_entries
 
 _TEXT_BITS = 15
+_BLOCK_GRAMS = 1 << 15
 _PROBED_SHARE = 0.02
 _ROUTED = "shard long, part long, packet binary"
 
@@ -117,7 +118,7 @@ def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_0
                 if origin == _MASSES:
                     words = _WordShard(*add_sums(packets))
                 elif origin == _COUNTS:
-                    grams.learn(*unpack_grams(next(packets), order), words)
+                    grams.learn(next(packets), words)
                 else:
                     sums = add_sums(map(words.answer if number >= first_word_shard else grams.answer, packets))
                     yield pa.record_batch({"origin": [origin], "packet": [pack_sums(*sums)]})
@@ -147,7 +148,7 @@ class _WordShard:
         self.table = table
 
     def masses(self, keys: np.ndarray) -> np.ndarray:
-        return _values_at(*self.table, keys, 0) if self.table else np.zeros_like(keys)
+        return _values_at(*self.table, keys) if self.table else np.zeros_like(keys)
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         return word_probabilities(keys, self.masses(keys))
@@ -157,55 +158,93 @@ class _WordShard:
         return _answer(postings, 0, self.probabilities(gaps.cumsum()), np.ones(len(gaps)))
 
 
+class _Table(NamedTuple):
+    """One order's ``contexts`` with the weight that each leaves to the order below, and its ``seen`` n-grams.
+
+    Each n-gram has the discounted probability of its word, and that of all words of the same token together.
+    """
+
+    contexts: np.ndarray
+    left_over: np.ndarray
+    seen: np.ndarray
+    of_word: np.ndarray
+    of_token: np.ndarray
+
+
 class _GramShard:
     """The probabilities of the n-grams that follow one shard's context words."""
 
     def __init__(self, discounts: np.ndarray, unigrams: np.ndarray):
-        self.discounts, self.unigrams, self.words, self.tables = discounts, unigrams, np.zeros(0, np.int64), []
-
-    def learn(self, grams: Grams, counts: np.ndarray, lexicon: _WordShard) -> None:
-        self.words, shares = grams.words, lexicon.probabilities(keys_of(grams.words))
-        for (contexts, seen, uses), discount in zip(_levels(grams, counts), self.discounts[1:]):
-            context, word = np.divmod(seen, len(self.words))
+        self.discounts, self.unigrams, self.tables = discounts, unigrams, []
+        self.words = self.token_offsets = np.zeros(0, np.int64)
+
+    def learn(self, packet: bytes, lexicon: _WordShard) -> None:
+        self.words, levels = _levels(packet, len(self.discounts))
+        self.token_offsets = offsets_of(np.bincount(tokens_of(self.words), minlength=len(self.unigrams)))
+        shares = lexicon.probabilities(keys_of(self.words))
+        self.tables = [self._table(*levels.pop(0), discount, shares) for discount in self.discounts[1:]]
+
+    def _table(
+        self, contexts: np.ndarray, seen: np.ndarray, counts: np.ndarray, discount: np.ndarray, shares: np.ndarray
+    ) -> _Table:
+        """Filled a block of whole contexts at a time, so that a task needs little memory beside the table itself."""
+        table = _Table(contexts, np.empty(len(contexts)), seen, np.empty(len(seen)), np.empty(len(seen)))
+        size = len(self.words)
+        for first, last in itertools.pairwise([*np.unique(seen[::_BLOCK_GRAMS] // size), len(contexts)]):
+            block = slice(*seen.searchsorted([first * size, last * size]))
+            (context, word), uses = np.divmod(seen[block] - first * size, size), counts[block]
             held_back, totals = discount[np.minimum(uses, 3) - 1], np.bincount(context, uses)
-            discounted, left_over = (uses - held_back) / totals[context], np.bincount(context, held_back) / totals
-            runs = run_offsets(tokens := context * len(self.unigrams) + tokens_of(self.words)[word])
-            of_tokens = tokens[runs[:-1]], row_sums(discounted, runs)
-            self.tables.append((contexts, left_over, (seen, discounted / shares[word]), of_tokens))
+            discounted, runs = (uses - held_back) / totals[context], run_offsets(context, tokens_of(self.words[word]))
+            table.left_over[first:last] = np.bincount(context, held_back) / totals
+            table.of_word[block] = discounted / shares[word]
+            table.of_token[block] = np.repeat(row_sums(discounted, runs), np.diff(runs))
+        return table
 
     def answer(self, question: bytes) -> bytes:
         asked, *postings = unpack_grams(question, len(self.discounts))
-        *earlier, word = _places(self.words, asked.words)[asked.codes]
-        token, context = tokens_of(asked.words)[asked.codes[-1]], 0
-        of_word = of_token = self.unigrams[token]
-        for further, (contexts, left_over, of_words, of_tokens) in zip(earlier, self.tables):
-            context = _places(contexts, self._keys(context, further))
-            lower_weight = np.where(context < 0, 1.0, left_over[context])
-            of_word = _values_at(*of_words, self._keys(context, word), 0.0) + lower_weight * of_word
-            of_token = _values_at(*of_tokens, context * len(self.unigrams) + token, 0.0) + lower_weight * of_token
+        (places, is_known), tokens, size = search(self.words, asked.words), tokens_of(asked.words), len(self.words)
+        *earlier, predicted = asked.codes.astype(np.int64)
+        of_word, of_token = np.tile(self.unigrams[tokens[predicted]], (2, 1))
+        rows, context = np.arange(len(predicted)), np.zeros_like(predicted)
+        for further, table in zip(earlier, self.tables):
+            # Where a context was never seen, no longer one was, and the lower order's probability stands.
+            rows, context = (it[is_known[further[rows]]] for it in (rows, context))
+            context, is_seen = search(table.contexts, context * size + places[further[rows]])
+            rows, context = rows[is_seen], context[is_seen]
+            word, start, lower_weight = predicted[rows], context * size, table.left_over[context]
+            at, is_seen = search(table.seen, start + places[word])
+            at = np.minimum(at, len(table.seen) - 1)
+            of_word[rows] = table.of_word[at] * (is_seen & is_known[word]) + lower_weight * of_word[rows]
+            # A token's words lie side by side, so if any follows the context, one is at that place or just before it.
+            low, high = (start + self.token_offsets[tokens[word] + it] for it in (0, 1))
+            nearest = table.seen[at := at - (table.seen[at] >= high)]
+            of_token[rows] = table.of_token[at] * ((low <= nearest) & (nearest < high)) + lower_weight * of_token[rows]
         return _answer(postings, 1, of_word, of_token)
 
-    def _keys(self, context: np.ndarray | int, word: np.ndarray) -> np.ndarray:
-        """Negative where the shard lacks the context or the word."""
-        return np.where(word < 0, -1, context * len(self.words) + word)
-
 
-def _levels(grams: Grams, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sorted contexts, n-grams and counts of each order, from 2. A lower order counts the distinct words before it.
+def _levels(packet: bytes, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """A shard's words, and the sorted contexts, n-grams and counts of each order, from 2.
 
-    A key joins the place of a context with a word: the predicted one, or for a longer context the one that it adds.
+    A lower order counts the distinct words before it. A key joins the place of a context with a word: the predicted
+    one, or for a longer context the one that it adds. The arrays are large, so they are reused or dropped early.
     """
-    size, places, contexts, levels = len(grams.words), np.zeros(len(counts), np.int64), [], []
-    for further in grams.codes[:-1]:
-        runs = run_offsets(keys := places * size + further)
-        contexts.append(keys[runs[:-1]])
-        places = owners_of(np.diff(runs))
-    seen = places * size + grams.codes[-1]
+    (words, codes), counts = unpack_grams(packet, order)
+    size, seen, contexts, levels = len(words), codes[0].astype(np.int64), [], []
+    for place in range(1, order):
+        is_new = np.append(True, seen[1:] != seen[:-1])
+        contexts.append(seen[is_new])
+        seen = (is_new.cumsum() - 1) * size
+        seen += codes[place]
+    del codes
     while contexts:
         levels.insert(0, (longest := contexts.pop(), seen, counts))
         if contexts:
-            seen, counts = np.unique(longest[seen // size] // size * size + seen % size, return_counts=True)
-    return levels
+            shorter = longest[seen // size] // size * size
+            shorter += seen % size
+            shorter.sort()
+            runs = run_offsets(shorter)
+            seen, counts = shorter[runs[:-1]], np.diff(runs)
+    return words, levels
 
 
 def _answer(postings: list[np.ndarray], tokens: int, of_words: np.ndarray, of_tokens: np.ndarray) -> bytes:
@@ -275,9 +314,8 @@ def _global_parameters(counts: DataFrame, order: int, n_tokens: int) -> tuple[np
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in rows_by(batches, ["shard"]):
-            grams, uses = unpack_grams(next(rows)["packet"], order)
-            levels = _levels(grams, uses)
-            unigrams = np.unique(tokens_of(grams.words)[levels[0][1] % len(grams.words)], return_counts=True)
+            words, levels = _levels(next(rows)["packet"], order)
+            unigrams = np.unique(tokens_of(words)[levels[0][1] % len(words)], return_counts=True)
             tallies = [unigrams, *((np.arange(4), _counts_of_counts(counts)) for *_, counts in levels)]
             for level, (items, totals) in enumerate(tallies):
                 yield pa.record_batch({"level": np.full(len(items), level), "item": items, "n": totals})
@@ -324,17 +362,10 @@ def _load(texts: DataFrame, lexicon: Lexicon, group_of: Callable[[np.ndarray], n
     return load
 
 
-def _places(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """Where each of ``asked`` is among the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(asked), -1)
-    places = np.minimum(keys.searchsorted(asked), len(keys) - 1)
-    return np.where(keys[places] == asked, places, -1)
-
-
-def _values_at(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float) -> np.ndarray:
-    places = _places(keys, asked)
-    return np.where(places < 0, default, values[places])
+def _values_at(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Zero for those that are not among the sorted keys."""
+    places, is_found = search(keys, asked)
+    return values.take(places, mode="clip") * is_found
 
 
 def _routed(packets: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:

@@ -96,11 +96,13 @@ def unpack_grams(packet: bytes, order: int) -> tuple:
     """The n-grams, followed by the columns that were packed with them."""
     gaps, *columns = unpack(packet)
     codes, restarts = np.zeros((order, len(columns[0])), np.int32), False
-    for place, steps in enumerate(columns[:order]):
-        totals = steps.cumsum()
-        codes[place] = totals - np.maximum.accumulate(np.where(restarts, totals - steps, 0))
-        restarts = restarts | (steps != 0)
-    return Grams(gaps.cumsum(), codes), *columns[order:]
+    for place in range(order):
+        totals = (steps := columns.pop(0)).cumsum()
+        moved, before = steps != 0, np.subtract(totals, steps, out=steps)
+        before *= restarts
+        totals -= np.maximum.accumulate(before, out=before)
+        codes[place], restarts = totals, restarts | moved
+    return Grams(gaps.cumsum(), codes), *columns
 
 
 def add_counts(packets: Iterable[bytes], order: int) -> tuple[Grams, np.ndarray]:

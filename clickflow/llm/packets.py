@@ -24,7 +24,7 @@ def pack(*columns: np.ndarray) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     blocks = [stream.compress(shapes.tobytes())]
     for like_bytes in (row for plane in planes for row in plane):
-        blocks += stream.compress(like_bytes.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        blocks += stream.compress(like_bytes.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*blocks, stream.flush()])
 
 
@@ -34,7 +34,8 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     columns, at = [], 4 + shapes.nbytes
     for width, length in shapes.reshape(-1, 2).tolist():
         column = np.zeros((length, 8), np.uint8)
-        column[:, :width] = np.frombuffer(data, np.uint8, width * length, at).reshape(width, length).T
+        for byte in range(width):
+            column[:, byte] = np.frombuffer(data, np.uint8, length, at + byte * length)
         columns.append(column.view("<i8").ravel())
         at += width * length
     return columns

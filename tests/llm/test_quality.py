@@ -1,6 +1,7 @@
 """The sharded Kneser-Ney model against the textbook formulas, and the decisions drawn from it."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise, zip_longest
 from random import Random
@@ -12,7 +13,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickflow.llm import kneser_ney
+from clickflow.llm.arrays import search
 from clickflow.llm.kneser_ney import perplexities, train_ngrams
+from clickflow.llm.lexicon import KEY_BITS
+from clickflow.llm.ngrams import Grams, pack_grams
 from clickflow.llm.packets import add_sums, pack_sums
 from clickflow.llm.quality import classify_quality
 from clickflow.llm.vocabulary import BOUNDARY, UNKNOWN
@@ -95,6 +100,35 @@ def test_packed_tables_add_up_exactly(tables):
     assert list(zip(*add_sums(packets))) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("length", [0, 1, 63, 64, 65, 128, 1000])
+def test_a_search_finds_every_key_and_every_gap(length):
+    keys, asked = np.arange(length) * 2, np.random.default_rng(0).permutation(np.arange(-2, 2 * length + 2))
+    places, is_found = search(keys, asked)
+    assert np.array_equal(places, keys.searchsorted(asked)) and np.array_equal(is_found, np.isin(asked, keys))
+
+
+def test_a_shard_is_learned_in_little_more_memory_than_its_tables_take(monkeypatch):
+    random = np.random.default_rng(0)
+    words = np.unique(random.integers(0, 100 << KEY_BITS, 20_000))
+    grams = Grams(words, (random.random((3, 500_000)) ** 4 * len(words)).astype(np.int32)).distinct()[0]
+    packet = pack_grams(grams, random.integers(1, 6, grams.codes.shape[1]))
+
+    def learned():
+        shard = kneser_ney._GramShard(np.tile([0.5, 1, 1.5], (3, 1)), np.full(100, 0.01))
+        shard.learn(packet, kneser_ney._WordShard())
+        return [column for table in shard.tables for column in table]
+
+    tracemalloc.start()
+    try:
+        in_blocks, (_, peak) = learned(), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    monkeypatch.setattr(kneser_ney, "_BLOCK_GRAMS", grams.codes.shape[1])
+
+    assert peak < 90 * grams.codes.shape[1]
+    assert all(map(np.array_equal, in_blocks, learned()))
+
+
 @pytest.mark.parametrize("order", [2, 3, 5])
 def test_sharded_perplexities_equal_those_of_a_plain_model(spark, order):
     trusted = [prose(no, 150) for no in range(200)] + [None, "", prose(0, 150)]
