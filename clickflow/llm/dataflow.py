@@ -28,16 +28,22 @@ _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parque
 # A batch on its way to Python lies in memory several times over, all of it outside the JVM's heap.
 _SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
+_RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def or_empty(name: str) -> Column:
     """A string column in which null reads as the empty string, and bytes that are no UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
+def stored(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Spark keeps the shuffle files behind them until some later garbage collection. With ``release_shuffles`` it frees
+    that disk as soon as the table is written.
+    """
     path = work_dir(rows.sparkSession, "table")
-    with using_settings(rows.sparkSession, _SMALL_ARROW_BATCHES):
+    with using_settings(rows.sparkSession, _SMALL_ARROW_BATCHES | (_RELEASED_SHUFFLES if release_shuffles else {})):
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1999) whose counts stay sharded over the cluster.
 
 All n-grams of order two and up that bear on a word's probability share the word just before it. Counts are sharded by
-that word, as in Brants et al., "Large Language Models in Machine Translation" (2007), so scoring is a single join:
+that word, as in Brants et al., "Large Language Models in Machine Translation" (2007), so scoring a text is one join:
 each n-gram of the corpus goes to one shard, which derives the lower orders from its own counts. Only the unigram
 distribution over tokens and the discounts are global, and their size is fixed.
 
@@ -12,6 +12,7 @@ An n-gram shard answers with the probability divided by that share, so it needs
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +23,31 @@ from pyspark.sql import functions as F
 from clickflow.llm.arrays import offsets_of, owners_of, row_sums, rows_by, run_offsets, search, text_slices
 from clickflow.llm.dataflow import or_empty, over_all_cores, stored
 from clickflow.llm.lexicon import KEY_BITS, Lexicon, learn_lexicon, word_probabilities
-from clickflow.llm.ngrams import Grams, add_counts, grams_of, keys_of, pack_grams, shards_of, tokens_of, unpack_grams
+from clickflow.llm.ngrams import (
+    Grams,
+    add_counts,
+    grams_of,
+    keys_of,
+    pack_grams,
+    shards_of,
+    tokens_of,
+    unpack_grams,
+    word_ids,
+)
 from clickflow.llm.packets import add_sums, join_sign, pack, pack_sums, split_sign, unpack
 from clickflow.llm.vocabulary import UNKNOWN, choose_vocabulary, count_entries
+from clickflow.llm.words import Words
 
 _TEXT_BITS = 15
 _BLOCK_GRAMS = 1 << 15
 _PROBED_SHARE = 0.02
 _ROUTED = "shard long, part long, packet binary"
 
+# A text's questions are about three times as large as the compressed text, so only a sixth of them is on disk at once.
+# Every pass reads the texts and the model again, which fewer tokens than these are not worth.
+_MOST_PASSES = 6
+_TOKENS_WORTH_A_PASS = 4_000_000
+
 # The origins of a model's own packets. They sort ahead of the questions, whose origin is a partition's number.
 _MASSES, _COUNTS = -2, -1
 
@@ -64,14 +81,14 @@ def train_ngrams(
     if order < 2 or (vocabulary_size - 1).bit_length() > 63 - KEY_BITS:
         raise ValueError("the order must be at least 2, and vocabulary_size at most 2 ** 15")
     texts = over_all_cores(texts.select(or_empty("text")))
-    entries = stored(count_entries(texts))
+    entries = stored(count_entries(texts), release_shuffles=True)
     vocabulary = choose_vocabulary(entries, vocabulary_size)
     lexicon, words = learn_lexicon(entries.where(~F.col("entry").startswith(" ")), vocabulary, task_tokens)
     shard_of = offsets_of(_load(texts, lexicon, tokens_of, vocabulary.size)) / task_tokens
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            seen, _, runs = grams_of(batch["text"], lexicon, order, skip_loops=True)[0].distinct()
+            seen, _, runs = grams_of(word_ids(batch["text"], lexicon), order, skip_loops=True)[0].distinct()
             counts, shares = np.diff(runs), seen.by_shard(shard_of)
             yield _routed((shard, 0, pack_grams(grams, counts[start:end])) for shard, grams, start, end in shares)
 
@@ -80,8 +97,8 @@ def train_ngrams(
             yield _routed([(shard, 0, pack_grams(*add_counts((row["packet"] for row in rows), order)))])
 
     partial = texts.mapInArrow(count, _ROUTED).repartition("shard").sortWithinPartitions("shard")
-    counts = stored(partial.mapInArrow(add_up, _ROUTED).drop("part"))
-    masses = stored(_masses_by_shard(counts, words, lexicon, order))
+    counts = stored(partial.mapInArrow(add_up, _ROUTED).drop("part"), release_shuffles=True)
+    masses = stored(_masses_by_shard(counts, words, lexicon, order), release_shuffles=True)
     masses = masses.union(words.withColumn("shard", F.col("shard") + int(shard_of.max()) + 1))
     tables = counts.withColumn("origin", F.lit(_COUNTS)).union(masses.withColumn("origin", F.lit(_MASSES)))
     return NgramModel(order, shard_of, *_global_parameters(counts, order, vocabulary.size), lexicon, tables)
@@ -95,11 +112,16 @@ def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_0
 
     Ids must be distinct and not null. A shard that more than ``task_tokens`` tokens ask for is copied to several
     tasks, and their questions stream past it, so that these do not gather on a common word.
+
+    The scores are computed at once and stored. A large corpus is dealt by id into several passes, each of which meets
+    the whole model and frees its shuffle before the next begins. No score depends on the number of passes.
     """
     order, shard_of, discounts, unigrams, lexicon, counts = model
     documents = over_all_cores(documents.select(F.col("doc_id").cast("long"), or_empty("text")))
     first_word_shard = int(shard_of.max()) + 1
     load = _load(documents, lexicon, lambda ids: shards_of(ids, shard_of), first_word_shard)
+    passes = min(int(load.sum()) // _TOKENS_WORTH_A_PASS + 1, _MOST_PASSES)
+    load //= passes
     tasks, word_tasks = load // task_tokens + 1, int(load.sum()) // lexicon.shards // task_tokens + 1
     copies = F.coalesce(F.get(F.lit(tasks), F.col("shard").cast("int")), F.lit(word_tasks))
 
@@ -107,8 +129,9 @@ def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_0
         for batch in text_slices(batches):
             for start in range(0, batch.num_rows, 1 << _TEXT_BITS):
                 doc_ids, texts = batch.slice(start, 1 << _TEXT_BITS).sort_by("doc_id").columns
-                yield _routed(_gram_questions(doc_ids.to_numpy(), *grams_of(texts, lexicon, order), shard_of))
-                yield _routed(_word_questions(doc_ids.to_numpy(), texts, lexicon, first_word_shard))
+                doc_ids, texts = doc_ids.to_numpy(), word_ids(texts, lexicon)
+                yield _routed(_gram_questions(doc_ids, *grams_of(texts, order), shard_of))
+                yield _routed(_word_questions(doc_ids, texts, lexicon, first_word_shard))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (number, _), rows in rows_by(batches, ["shard", "part"]):
@@ -130,15 +153,20 @@ def perplexities(documents: DataFrame, model: NgramModel, task_tokens: int = 8_0
             scores = {"perplexity": overall, "ngram_perplexity": of_tokens}
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, **scores})
 
-    # Answers meet again by the input partition that their documents came from, whose size Spark has bounded.
-    questions = documents.mapInArrow(ask, _ROUTED).withColumn("origin", F.spark_partition_id())
-    questions = questions.withColumn("part", F.col("origin") % copies)
-    copied = counts.withColumn("part", F.explode(F.sequence(F.lit(0), copies - 1)))
-    joined = questions.unionByName(copied).repartition("shard", "part")
-    counts_first = joined.sortWithinPartitions("shard", "part", "origin")
-    answers = counts_first.mapInArrow(answer, "origin long, packet binary")
-    by_origin = answers.repartition("origin").sortWithinPartitions("origin")
-    return by_origin.mapInArrow(add_up, "doc_id long, n_tokens long, perplexity double, ngram_perplexity double")
+    def score(share: DataFrame) -> DataFrame:
+        # Answers meet again by the input partition that their documents came from, whose size Spark has bounded.
+        questions = share.mapInArrow(ask, _ROUTED).withColumn("origin", F.spark_partition_id())
+        questions = questions.withColumn("part", F.col("origin") % copies)
+        copied = counts.withColumn("part", F.explode(F.sequence(F.lit(0), copies - 1)))
+        joined = questions.unionByName(copied).repartition("shard", "part")
+        counts_first = joined.sortWithinPartitions("shard", "part", "origin")
+        answers = counts_first.mapInArrow(answer, "origin long, packet binary")
+        by_origin = answers.repartition("origin").sortWithinPartitions("origin")
+        scores = by_origin.mapInArrow(add_up, "doc_id long, n_tokens long, perplexity double, ngram_perplexity double")
+        return stored(scores, release_shuffles=True)
+
+    pass_no = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+    return reduce(DataFrame.union, (score(documents.where(pass_no == no)) for no in range(passes)))
 
 
 class _WordShard:
@@ -267,11 +295,11 @@ def _gram_questions(
 
 
 def _word_questions(
-    doc_ids: np.ndarray, texts: pa.Array, lexicon: Lexicon, first_shard: int
+    doc_ids: np.ndarray, texts: Words, lexicon: Lexicon, first_shard: int
 ) -> Iterator[tuple[int, int, bytes]]:
     """For each shard of the lexicon, a packet of its distinct keys with the documents that use each."""
-    keys, lengths = lexicon.of(texts)
-    postings = np.sort(keys << _TEXT_BITS | owners_of(lengths))
+    keys = keys_of(texts.distinct.to_numpy())[texts.codes]
+    postings = np.sort((keys << _TEXT_BITS | owners_of(np.diff(texts.offsets)))[keys > 0])
     shards = first_shard + lexicon.shard_of(postings >> _TEXT_BITS)
     for start, end in itertools.pairwise(run_offsets(shards)):
         asked, readers = postings[start:end] >> _TEXT_BITS, postings[start:end] & (1 << _TEXT_BITS) - 1
@@ -351,7 +379,7 @@ def _load(texts: DataFrame, lexicon: Lexicon, group_of: Callable[[np.ndarray], n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, (previous, _) = grams_of(batch["text"], lexicon, 2)[0]
+            words, (previous, _) = grams_of(word_ids(batch["text"], lexicon), 2)[0]
             group, uses = np.unique(group_of(words)[previous], return_counts=True)
             yield pa.record_batch({"group": group, "uses": uses})
 

@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickflow.llm.arrays import bytes_of, mix, offsets_of, row_sums, run_offsets
+from clickflow.llm.arrays import bytes_of, mix, row_sums, run_offsets
 from clickflow.llm.dataflow import stored
 from clickflow.llm.packets import pack_sums
 from clickflow.llm.vocabulary import Vocabulary
-from clickflow.llm.words import split_words
 
 KEY_BITS = 48
 _COST_BITS = 10
@@ -42,11 +41,10 @@ class Lexicon(NamedTuple):
     novelty: np.ndarray
     shards: int
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every rare word in the texts, and each text's number of them."""
-        distinct, codes, offsets = split_words(texts)
-        tokens, is_rare = self.vocabulary.look_up(distinct)
-        return self.keys(distinct, tokens)[codes[is_rare[codes]]], np.diff(offsets_of(is_rare[codes])[offsets])
+    def ids(self, words: pa.Array) -> np.ndarray:
+        """Each word's token and below that, if the word is rare, its key."""
+        tokens, is_rare = self.vocabulary.look_up(words)
+        return tokens.astype(np.int64) << KEY_BITS | np.where(is_rare, self.keys(words, tokens), 0)
 
     def keys(self, words: pa.Array, tokens: np.ndarray) -> np.ndarray:
         """A cost of 256 nats is as good as impossible, and a word costs no more than that."""

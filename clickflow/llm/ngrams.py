@@ -15,7 +15,7 @@ from clickflow.llm.arrays import offsets_of, row_sums, run_offsets
 from clickflow.llm.lexicon import KEY_BITS, Lexicon
 from clickflow.llm.packets import pack, unpack
 from clickflow.llm.vocabulary import BOUNDARY, UNKNOWN, in_loops
-from clickflow.llm.words import split_words
+from clickflow.llm.words import Words, split_words
 
 _PENDING_GRAMS = 1 << 19
 
@@ -38,7 +38,7 @@ class Grams(NamedTuple):
             keys, span = keys * len(self.words) + codes, span * len(self.words)
         order = keys.argsort()
         runs = run_offsets(keys[order])
-        return Grams(self.words, self.codes[:, order[runs[:-1]]]), order, runs
+        return Grams(self.words, self.codes.take(order[runs[:-1]], axis=1)), order, runs
 
     def by_shard(self, shard_of: np.ndarray) -> Iterator[tuple[int, "Grams", int, int]]:
         """Of sorted n-grams, each shard's number and share, and where that starts and ends."""
@@ -62,18 +62,22 @@ def shards_of(ids: np.ndarray, shard_of: np.ndarray) -> np.ndarray:
     return np.minimum(start + (end - start) * (keys_of(ids) / (1 << KEY_BITS)), end).astype(np.int64)
 
 
-def grams_of(texts: pa.Array, lexicon: Lexicon, order: int, skip_loops: bool = False) -> tuple[Grams, np.ndarray]:
+def word_ids(texts: pa.Array, lexicon: Lexicon) -> Words:
+    """The words of the texts, with its id in place of each distinct word."""
+    split = split_words(texts)
+    return split._replace(distinct=pa.array(lexicon.ids(split.distinct)))
+
+
+def grams_of(texts: Words, order: int, skip_loops: bool = False) -> tuple[Grams, np.ndarray]:
     """An n-gram for each word and for the end of each text that has words; and each text's number of them.
 
-    A word that only repeats the two before it is ``UNKNOWN``: an n-gram model cannot see a loop, and would find it
-    fluent.
+    The texts come from ``word_ids``. A word that only repeats the two before it is ``UNKNOWN``: an n-gram model cannot
+    see a loop, and would find it fluent.
     """
-    distinct, codes, offsets = split = split_words(texts)
-    tokens, is_rare = lexicon.vocabulary.look_up(distinct)
-    ids = tokens.astype(np.int64) << KEY_BITS | np.where(is_rare, lexicon.keys(distinct, tokens), 0)
+    ids, codes, offsets = texts
     words, places = np.unique(np.append(ids, [UNKNOWN << KEY_BITS, BOUNDARY << KEY_BITS]), return_inverse=True)
     unknown, boundary = (places := places.astype(np.int32))[-2:]
-    codes = np.where(loops := in_loops(split), unknown, places[codes])
+    codes = np.where(loops := in_loops(texts), unknown, places[codes])
     if skip_loops:
         codes, offsets = codes[~loops], offsets_of(~loops)[offsets]
     lengths = np.diff(offsets)
@@ -86,8 +90,11 @@ def grams_of(texts: pa.Array, lexicon: Lexicon, order: int, skip_loops: bool = F
 
 def pack_grams(grams: Grams, *columns: np.ndarray) -> bytes:
     """Pack sorted n-grams. A code is stored as the gap from the n-gram before while the codes in front of it stay."""
-    used, codes = np.unique(grams.codes, return_inverse=True)
-    steps = np.diff(codes := codes.reshape(grams.codes.shape), prepend=0)
+    is_used, ranks = np.zeros(len(grams.words), bool), np.empty(len(grams.words), np.int32)
+    is_used[grams.codes] = True
+    used = np.flatnonzero(is_used)
+    ranks[used] = np.arange(len(used))
+    steps = np.diff(codes := ranks.take(grams.codes), prepend=0)
     restarts = np.logical_or.accumulate(steps[:-1] != 0)
     return pack(np.diff(grams.words[used], prepend=0), steps[0], *np.where(restarts, codes[1:], steps[1:]), *columns)
 

@@ -1,7 +1,7 @@
 """Columns of integers packed into one binary value.
 
-As a Spark row, an n-gram costs about twenty shuffled bytes. Sorted and packed together with the others that go to the
-same shard it costs two or three, which keeps a join on n-grams smaller than the text it is made from.
+As a Spark row, an n-gram would carry the whole ids of its words and its document. Sorted and packed together with the
+others that go to the same shard, it shares those with them and costs about ten shuffled bytes.
 """
 
 from collections.abc import Iterable

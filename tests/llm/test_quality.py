@@ -1,9 +1,11 @@
 """The sharded Kneser-Ney model against the textbook formulas, and the decisions drawn from it."""
 
 import math
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise, zip_longest
+from pathlib import Path
 from random import Random
 from string import ascii_lowercase
 
@@ -15,6 +17,7 @@ from hypothesis import strategies as st
 
 from clickflow.llm import kneser_ney
 from clickflow.llm.arrays import search
+from clickflow.llm.dataflow import stored
 from clickflow.llm.kneser_ney import perplexities, train_ngrams
 from clickflow.llm.lexicon import KEY_BITS
 from clickflow.llm.ngrams import Grams, pack_grams
@@ -155,6 +158,31 @@ def test_sharded_perplexities_equal_those_of_a_plain_model(spark, order):
     assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=1e-5)
 
 
+def test_passes_give_the_same_scores_and_each_frees_its_shuffle_before_the_next(spark, monkeypatch):
+    corpus = documents(spark, [(no, prose(no, 40)) for no in range(600)])
+    model = train_ngrams(corpus.where("doc_id < 100"), vocabulary_size=120, task_tokens=500)
+    at_once, passes = rows_of(perplexities(corpus, model)), []
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def watched(rows, **options):
+        before, table = shuffle_files(), stored(rows, **options)
+        deadline = time.monotonic() + 5
+        while (left := shuffle_files() - before) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        passes.append((table.count(), left))
+        return table
+
+    monkeypatch.setattr(kneser_ney, "_TOKENS_WORTH_A_PASS", 100)
+    monkeypatch.setattr(kneser_ney, "stored", watched)
+
+    assert rows_of(perplexities(corpus, model)) == at_once
+    assert sum(scored for scored, _ in passes) == 600
+    assert all(scored < 150 and not left for scored, left in passes)
+
+
 def test_the_order_of_rare_words_of_one_shape_counts(spark):
     # Made up for the test: more words than have a token of their own, and a passage with its words shuffled.
     words = sorted({"".join(Random(no).choices(ascii_lowercase, k=7)) for no in range(70_000)})
