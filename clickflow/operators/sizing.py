@@ -20,13 +20,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
 
 
-def partitions_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+def partitions_sized_for(rows: DataFrame, batches: int = 1) -> AbstractContextManager[None]:
     """Within a ``with`` block, use no more shuffle partitions than there are cores or splits of ``rows``.
 
-    Spark coalesces the partitions of a batch query by itself, but not those of a stream's state.
+    Spark coalesces the partitions of a batch query by itself, but not those of a stream's state. Every batch pays for
+    each of them anew, so if ``rows`` arrive in several ``batches``, only the splits of one count.
     """
     spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    enough = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_SPLIT_BYTES)
+    enough = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // batches // _SMALLEST_SPLIT_BYTES)
     return using_settings(spark, {setting: str(min(int(spark.conf.get(setting)), enough))})
 
 

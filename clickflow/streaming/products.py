@@ -62,8 +62,9 @@ def follow_product_minutes(run: StreamRun, dead_letters: str | None = None) -> N
         forward(as_messages(counts, encode(PRODUCT_KEY)) if Topic.at(run.target) else counts, run.target, token)
 
     table = open_minutes_table(run.spark, run.target) if is_folder(run.target) else None
-    changes = _window_counts(with_event_time(run, live_events(run)).groupBy(*_product_window()))
-    _beside_dead_letters(run, "follow_product_minutes", changes, "update", store if table else send, dead_letters)
+    events, handle = live_events(run), store if table else send
+    changes = _window_counts(with_event_time(run, events).groupBy(*_product_window()))
+    _beside_dead_letters(run, "follow_product_minutes", events, changes, "update", handle, dead_letters)
 
 
 @stream_job
@@ -74,13 +75,14 @@ def publish_product_minutes(run: StreamRun, forward_to: str | None = None, dead_
     closed_product_minutes and dead_letters of the target. Each event counts once. Copies are removed by a first
     aggregation, which unlike ``dropDuplicates`` collapses them before the shuffle.
     """
-    by_event = with_event_time(run, live_events(run), ends=True).groupBy(*_product_window(), "event_type", "event_id")
+    events = live_events(run)
+    by_event = with_event_time(run, events, ends=True).groupBy(*_product_window(), "event_type", "event_id")
     closed = _window_counts(by_event.count().groupBy(*PRODUCT_KEY, "window"))
 
     def publish(counts: DataFrame, token: Token) -> None:
         forward(counts, forward_to or f"{run.target}/closed_product_minutes", token)
 
-    _beside_dead_letters(run, "publish_product_minutes", closed, "append", publish, dead_letters)
+    _beside_dead_letters(run, "publish_product_minutes", events, closed, "append", publish, dead_letters)
 
 
 def _product_window() -> list[Column]:
@@ -93,11 +95,18 @@ def _window_counts(minutes: GroupedData) -> DataFrame:
 
 
 def _beside_dead_letters(
-    run: StreamRun, name: str, windows: DataFrame, output_mode: str, handle: BatchHandler, dead_letters: str | None
+    run: StreamRun,
+    name: str,
+    events: DataFrame,
+    windows: DataFrame,
+    output_mode: str,
+    handle: BatchHandler,
+    dead_letters: str | None,
 ) -> None:
     """Start a windowed query. Spark has no output for the rows that it drops, so the events pass by its windows too.
 
-    Only those that missed their window are kept beside the counts.
+    Only those that missed their window are kept beside the counts. ``windows`` must be built on these very ``events``:
+    a source that is opened twice can hand the same rows to the two sides in different batches.
     """
 
     def handle_both(batch: DataFrame, token: Token) -> None:
@@ -110,8 +119,8 @@ def _beside_dead_letters(
             handle(needed.where(is_count).select("counts.*"), token)
 
     home = run.target if is_folder(run.target) else run.checkpoint
-    events = live_events(run).select(F.struct("*").alias("event"))
-    both = windows.select(F.struct("*").alias("counts")).unionByName(events, allowMissingColumns=True)
+    passing = events.select(F.struct("*").alias("event"))
+    both = windows.select(F.struct("*").alias("counts")).unionByName(passing, allowMissingColumns=True)
     run.each_batch(name, both, handle_both, output_mode)
 
 

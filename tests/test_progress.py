@@ -9,7 +9,12 @@ from clickflow.functions.clock import wall_clock_ms
 from clickflow.plans.products import product_counts_table
 from clickflow.serving.operations import count_freshness, stream_alerts, stream_batches
 from clickflow.streaming import progress
-from clickflow.streaming.products import count_products, follow_product_minutes, open_minutes_table
+from clickflow.streaming.products import (
+    count_products,
+    follow_product_minutes,
+    open_minutes_table,
+    publish_product_minutes,
+)
 from clickflow.streaming.progress import ProgressLog, count_products_timed, logging_progress
 from clickflow.streaming.runtime import StreamRun
 from tests.support import DAY, HOUR, MINUTE, SECOND, START, Feed, event, rows_of
@@ -42,6 +47,13 @@ def test_a_redelivery_behind_the_watermark_is_dead_lettered_logged_and_warned_of
     assert "1 rows fell behind the watermark" in caplog.text
 
 
+@pytest.mark.parametrize("job", [follow_product_minutes, publish_product_minutes])
+def test_windows_and_dead_letters_share_one_position_in_the_source(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path).deliver([event(sku="a")])
+    (query,) = StreamRun(spark, feed.source, feed.target, feed.checkpoint).execute(job).queries
+    assert sum(feed.source in source.description for source in query.lastProgress.sources) == 1
+
+
 def test_a_log_that_may_be_incomplete_raises(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(progress, "_LISTENER_WAIT_SECONDS", 0)
     with pytest.raises(TimeoutError, match="may lack the last batches"):
