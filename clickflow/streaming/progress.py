@@ -132,8 +132,9 @@ def count_and_time(run: StreamRun, entered_ms: Callable[[], Column]) -> None:
     def merge_and_time(batch: DataFrame, token: Token) -> None:
         run.upsert(table, product_counts(batch), token)
         visible_ms = wall_clock_ms()
-        age = F.greatest(arrival_delay(), F.lit(0)) + (visible_ms - entered_ms())
-        histogram = batch.groupBy(age.alias("age_ms")).agg(F.count("*").alias("event_count"))
+        # The clock is added after counting. As a constant in the scan, it would have Spark compile that in every batch.
+        offsets = batch.groupBy((F.greatest(arrival_delay(), F.lit(0)) - entered_ms()).alias("offset_ms")).count()
+        histogram = offsets.select(F.col("offset_ms") + visible_ms, "count").toDF("age_ms", "event_count")
         forward(histogram.withColumn("batch_id", F.lit(token.sequence).cast("long")), f"{run.target}/event_ages", token)
 
     events = live_events(run).select("event_type", "payload", "client_timestamp", "server_timestamp")
