profile_change_feed: publish in the batch that ends the input

Symptom: A final run over 122,361 profile writes took 186 CPU seconds, 174 of them in Python.
Evidence: Every key went through pandas twice: 72 task seconds to park its writes in the state, then 113 to read them back once the watermark showed the end.
Fix: The last batch publishes its keys' changes at once and stores no state for them, as sessionize does. Earlier batches work as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1761 -> 719 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 89 -> 54 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10634 -> 3573 s, shuffle 0.33 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 189 -> 97 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1580 -> 680 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 80 -> 51 s, peak JVM execution memory of a task 75 -> 109 MB.

@@ -15,7 +15,7 @@ from clickflow.streaming.session_state import FARTHEST_EVENT_MS
 EVENT_TIME = "event_time"
 CLOCK = "_clock"
 
-_END_OF_INPUT_MS = FARTHEST_EVENT_MS + 10**14
+END_OF_INPUT_MS = FARTHEST_EVENT_MS + 10**14
 
 
 def as_timestamp(moment: Column | str) -> Column:
@@ -47,7 +47,7 @@ def with_event_time(run: StreamRun, events: DataFrame, ends: bool = False) -> Da
     """
     marked = _watermarked(run, events.withColumn(CLOCK, _trusted_time(run)), ends)
     event_time = as_timestamp("client_timestamp").alias(EVENT_TIME, metadata=marked.schema[CLOCK].metadata)
-    return marked.where(F.col(CLOCK) < F.timestamp_millis(F.lit(_END_OF_INPUT_MS))).select(*events.columns, event_time)
+    return marked.where(F.col(CLOCK) < F.timestamp_millis(F.lit(END_OF_INPUT_MS))).select(*events.columns, event_time)
 
 
 def _trusted_time(run: StreamRun) -> Column:
@@ -58,6 +58,6 @@ def _trusted_time(run: StreamRun) -> Column:
 def _watermarked(run: StreamRun, clocked: DataFrame, ends: bool) -> DataFrame:
     if ends:
         # Were the time a constant, Spark would see that a later filter drops the row, and never read it.
-        end = F.when(F.col("value").isNotNull(), F.timestamp_millis(F.lit(_END_OF_INPUT_MS)))
+        end = F.when(F.col("value").isNotNull(), F.timestamp_millis(F.lit(END_OF_INPUT_MS)))
         clocked = clocked.unionByName(run.end_marks().select(end.alias(CLOCK)), allowMissingColumns=True)
     return clocked.withWatermark(CLOCK, "0 seconds")

@@ -13,8 +13,9 @@ from clickflow.plans.features import expiry
 from clickflow.rules import MINUTE_MS, PROFILE_TTL_MS
 from clickflow.schemas import PROFILE_CHANGE, PROFILE_WRITE
 from clickflow.sources.tables import read_rows, read_table
-from clickflow.streaming.event_time import with_clock
+from clickflow.streaming.event_time import END_OF_INPUT_MS, with_clock
 from clickflow.streaming.runtime import StreamRun, run_over
+from clickflow.streaming.session_state import is_last_batch
 
 _WRITE = "struct<written_ms: long, write_id: long, profile: string>"
 _STATE = f"current {_WRITE}, is_served boolean, waiting array<struct<sync_ms: long, write: {_WRITE}>>"
@@ -28,6 +29,7 @@ def feed_profile_changes(run: StreamRun, sync_every_ms: int = MINUTE_MS, until_m
     A sync is published once the log has passed it. A write that comes after that counts from the next open sync on.
     The last sync is the first at or after ``until_ms``; without that, a final run goes on until all have expired.
     """
+    last_batch_id = run.last_batch_id("feed_profile_changes")
 
     def sync_from(moment_ms: int) -> int:
         return -(-moment_ms // sync_every_ms) * sync_every_ms
@@ -40,12 +42,15 @@ def feed_profile_changes(run: StreamRun, sync_every_ms: int = MINUTE_MS, until_m
                 sync = sync_from(max(write[0], watermark) if watermark else write[0])
                 waiting[sync] = max(write, waiting.get(sync, write), key=lambda it: it[:2])
 
+        # Spark's watermark shows the end of the input one batch late, which would take every key here once more.
+        is_last = is_last_batch(last_batch_id)
+        reached_ms = END_OF_INPUT_MS if is_last else watermark
         syncs = sorted(waiting, reverse=True)
         while due := syncs[-1:] + ([sync_from(current[0] + PROFILE_TTL_MS + 1)] if is_served else []):
             sync, before, was_served = min(due), current, is_served
             if until_ms is not None and sync > sync_from(until_ms):
                 break
-            if sync >= watermark:
+            if sync >= reached_ms:
                 state.setTimeoutTimestamp(max(sync, 1))
                 break
             if sync in waiting and ((write := waiting.pop(syncs.pop()))[:2] > (current or ())[:2]):
@@ -55,7 +60,10 @@ def feed_profile_changes(run: StreamRun, sync_every_ms: int = MINUTE_MS, until_m
                 changes.append((sync, key[0], "update" if was_served else "insert", current))
             elif was_served and not is_served:
                 changes.append((sync, key[0], "delete" if current[2] is None else "expire", current))
-        state.update((current, is_served, list(waiting.items())))
+        if is_last:
+            state.remove()
+        else:
+            state.update((current, is_served, list(waiting.items())))
         if changes:
             yield pd.DataFrame({"change": changes})
 

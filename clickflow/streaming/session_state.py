@@ -95,15 +95,19 @@ class Folding(NamedTuple):
 
     def _watermark_ms(self, state: GroupState) -> int:
         """Spark's watermark shows the end of the input one batch late, which would take every key here once more."""
-        if self.last_batch_id is not None:
-            if int(TaskContext.get().getLocalProperty("streaming.sql.batchId")) >= self.last_batch_id:
-                return FARTHEST_EVENT_MS
-        return state.getCurrentWatermarkMs()
+        return FARTHEST_EVENT_MS if is_last_batch(self.last_batch_id) else state.getCurrentWatermarkMs()
 
     def _end_of(self, last_ts: int) -> int:
         return min(last_ts + self.gap_ms, FARTHEST_EVENT_MS)
 
 
+def is_last_batch(last_batch_id: int | None) -> bool:
+    """Whether no input follows the batch of the running task. The id comes from ``StreamRun.last_batch_id``."""
+    if last_batch_id is None:
+        return False
+    return int(TaskContext.get().getLocalProperty("streaming.sql.batchId")) >= last_batch_id
+
+
 def _combined(aggregate: str, one: object, other: object) -> object:
     return other if one is None else one if other is None else _COMBINE[aggregate](one, other)
 
