profile_change_feed: hand pandas fewer and cheaper columns

Symptom: With one visit per key, 122,361 profile writes still took 89 CPU seconds in Python.
Evidence: The stateful stage took 93 task seconds for 34,456 keys. Spark converts each of five columns to pandas anew for every key, among them a null timestamp that goes through a time zone conversion.
Fix: A write travels as one column and the clock as a number, in live batches as well as in the last one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1761 -> 719 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 89 -> 54 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10634 -> 3573 s, shuffle 0.33 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 189 -> 97 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1580 -> 680 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 80 -> 51 s, peak JVM execution memory of a task 75 -> 109 MB.

@@ -13,7 +13,7 @@ from clickflow.plans.features import expiry
 from clickflow.rules import MINUTE_MS, PROFILE_TTL_MS
 from clickflow.schemas import PROFILE_CHANGE, PROFILE_WRITE
 from clickflow.sources.tables import read_rows, read_table
-from clickflow.streaming.event_time import END_OF_INPUT_MS, with_clock
+from clickflow.streaming.event_time import CLOCK, END_OF_INPUT_MS, with_clock
 from clickflow.streaming.runtime import StreamRun, run_over
 from clickflow.streaming.session_state import is_last_batch
 
@@ -38,9 +38,9 @@ def feed_profile_changes(run: StreamRun, sync_every_ms: int = MINUTE_MS, until_m
         current, is_served, waiting = state.get if state.exists else (None, False, [])
         waiting, watermark, changes = dict(map(tuple, waiting)), state.getCurrentWatermarkMs(), []
         for frame in frames:
-            for write in zip(*(frame[name].tolist() for name in ("written_ms", "write_id", "profile"))):
+            for write in (tuple(fields.values()) for fields in frame["write"].values):
                 sync = sync_from(max(write[0], watermark) if watermark else write[0])
-                waiting[sync] = max(write, waiting.get(sync, write), key=lambda it: it[:2])
+                waiting[sync] = max(write, waiting.get(sync, write), key=lambda it: (it[0], it[1] or 0))
 
         # Spark's watermark shows the end of the input one batch late, which would take every key here once more.
         is_last = is_last_batch(last_batch_id)
@@ -69,7 +69,12 @@ def feed_profile_changes(run: StreamRun, sync_every_ms: int = MINUTE_MS, until_m
 
     profile = F.when(entry_count("hash_fields") > 0, F.to_json("hash_fields")).alias("profile")
     writes = run.rows(PROFILE_WRITE).select("store_key", "written_ms", "write_id", profile)
-    by_key = with_clock(run, writes, clock=F.col("written_ms")).groupBy("store_key")
+    timed = with_clock(run, writes, kept=F.col("written_ms").isNotNull(), clock=F.col("written_ms"))
+    # Spark converts every column to pandas anew for each key, and timestamps cost by far the most.
+    # The clock only carries the mark by which Spark finds the watermark for timeouts, so a number will do.
+    clock = F.unix_micros(CLOCK).alias(CLOCK, metadata=timed.schema[CLOCK].metadata)
+    narrow = timed.select("store_key", F.struct("written_ms", "write_id", "profile").alias("write"), clock)
+    by_key = narrow.groupBy("store_key")
     changes = by_key.applyInPandasWithState(advance, _CHANGE, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     is_served = F.col("change_type").isin("insert", "update")
     served = {

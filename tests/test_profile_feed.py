@@ -1,6 +1,7 @@
 """What the feed of profile changes publishes, and how much work that takes. All writes are made up for the tests."""
 
 import pytest
+from pyspark.sql import GroupedData
 
 from clickflow.schemas import PROFILE_WRITE
 from clickflow.streaming.profile_feed import feed_profile_changes, read_profile_changes
@@ -33,6 +34,23 @@ def test_the_last_batch_publishes_its_changes_without_storing_state(feed):
     assert published(feed) == [("a", 0, "insert", 1), ("a", EXPIRY, "expire", 1)]
 
 
+def test_a_key_reaches_pandas_in_three_columns_without_a_timestamp(feed, monkeypatch):
+    def recording(groups, *arguments):
+        types.extend(data_type for _, data_type in groups._df.dtypes)
+        return apply_with_state(groups, *arguments)
+
+    types, apply_with_state = [], GroupedData.applyInPandasWithState
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", recording)
+    feed.run(feed_profile_changes)
+    assert len(types) == 3 and "timestamp" not in types
+
+
+def test_the_greater_id_wins_among_the_writes_of_one_millisecond(feed):
+    feed.deliver([write(2**62 + no, "a") for no in (1, 3, 2)] + [write(None, "b", 0, {}), write(1, "b", 0, {})])
+    feed.run(feed_profile_changes, final=True, until_ms=START)
+    assert published(feed) == [("a", 0, "insert", 2**62 + 3)]
+
+
 def test_the_last_batch_takes_in_waiting_writes_and_stragglers_once(feed):
     feed.deliver([write(1, "a"), write(2, "a", 10 * MINUTE + 1), write(3, "idle")]).run(feed_profile_changes)
     assert published(feed) == [("a", 0, "insert", 1), ("idle", 0, "insert", 3)]
