session_feed_to_user_totals: shuffle only tallies by event id

Symptom: 48 MB of events caused 110 MB of shuffle.
Evidence: Removing copies shuffled every event with its page and type (67 MB) and scattered each user over all tasks, so the partial sessions, each with an event id and a page, took another 40 MB.
Fix: Only the event count needs copies removed, so follow_sessions sends just id, user and time that way. Pages and purchases are totalled where they are read. That takes a second scan, so the job needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2307 -> 2254 s, shuffle 1.37 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 11668 -> 11647 s, shuffle 8.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 4.60 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 109 -> 75 MB; with hot keys, at 1 GB of input CPU 2175 -> 2181 s, shuffle 1.26 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.77 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.catalog import query, stream_job
-from clickflow.functions.fields import stamped
+from clickflow.functions.fields import EVENT_ORDER, stamped
 from clickflow.operators.events import last_arrival
 from clickflow.operators.ranking import top_per_group
 from clickflow.operators.runs import Measure, RunRule
@@ -15,7 +15,7 @@ from clickflow.schemas import ESSENTIAL_FIELDS, SESSION_UPDATE, USER_TOTALS
 from clickflow.sources.tables import read_events, read_rows
 from clickflow.streaming.event_time import live_events, with_clock
 from clickflow.streaming.runtime import StreamRun, new_run, run_over_events
-from clickflow.streaming.state import array_total, first_copies, live_runs
+from clickflow.streaming.state import TALLY, array_total, live_runs, with_tallies
 
 
 @stream_job
@@ -25,10 +25,11 @@ def follow_sessions(run: StreamRun) -> None:
     Sessions only grow, so an update supersedes all earlier ones of its user that it covers in time. That also holds
     when an event comes after the closing row, and extends or bridges closed sessions.
     """
-    page = Measure(stamped(F.col("page_url")), F.max)
-    rule = RunRule("user_id", SESSION_GAP_MS, {**activity_measures(), "page": page})
-    events = first_copies(with_clock(run, live_events(run).select(*ESSENTIAL_FIELDS, "page_url")))
-    changed = live_runs(events, rule).select("user_id", F.inline(F.array_except("after", "before")))
+    page, event_count = Measure(stamped(F.col("page_url")), F.max), Measure(F.col(TALLY), F.sum)
+    rule = RunRule("user_id", SESSION_GAP_MS, {**activity_measures(), "event_count": event_count, "page": page})
+    events = live_events(run).select(*ESSENTIAL_FIELDS, "page_url")
+    tallied = with_tallies(with_clock(run, events), counted=events.select("user_id", *EVENT_ORDER))
+    changed = live_runs(tallied, rule).select("user_id", F.inline(F.array_except("after", "before")))
     updates = changed.select("user_id", "first_ts", "last_ts", "event_count", "is_purchased", "page.value", "is_closed")
     run.publish("follow_sessions", updates.toDF(*SESSION_UPDATE.names))
 

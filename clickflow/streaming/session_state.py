@@ -121,8 +121,13 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def _totals(values: pa.Array, aggregate: str, starts: np.ndarray) -> list:
-    """The aggregate of each stretch of ``values``, which are in the order of their events. Only structs can be null."""
+    """The aggregate of each stretch of ``values``, which are in the order of their events.
+
+    Only structs can be null in places. Other values can be null throughout, as in a batch of tallies that lack them.
+    """
     if not pa.types.is_struct(values.type):
+        if values.null_count == len(values):
+            return [None] * len(starts)
         reduction = {"sum": np.add, "min": np.minimum, "max": np.maximum}[aggregate]
         return reduction.reduceat(values.to_numpy(zero_copy_only=False), starts).tolist()
     present = np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))

@@ -17,6 +17,7 @@ from clickflow.streaming.event_time import CLOCK
 from clickflow.streaming.session_state import Folding
 
 SLICE = "slice_no"
+TALLY = "tally"
 
 
 def first_copies(events: DataFrame) -> DataFrame:
@@ -24,6 +25,17 @@ def first_copies(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def with_tallies(events: DataFrame, counted: DataFrame) -> DataFrame:
+    """``events``, copies included, with a ``TALLY`` of 0, and each event of the narrower ``counted`` once, with 1.
+
+    Removing copies shuffles events by id, and scatters those of a key too widely to be totalled before the next
+    shuffle. But rows with equal ids are equal, so a copy changes no minimum, maximum or set, and only the tallies need
+    to go that way. The price is a second scan of the source.
+    """
+    tallies = first_copies(counted).withColumn(TALLY, F.lit(1))
+    return events.withColumn(TALLY, F.lit(0)).unionByName(tallies, allowMissingColumns=True)
+
+
 def slice_of(moment: str, width_ms: int) -> Column:
     """The number of the time slice that holds a moment."""
     return whole_units(F.col(moment), width_ms) - (F.col(moment) % width_ms < 0).cast("int")
