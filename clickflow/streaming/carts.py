session_features_stream: shuffle only searches by event id

Symptom: 48 MB of events caused 126 MB of shuffle.
Evidence: Removing copies shuffled all 1,012,530 live events (69 MB) and scattered each session over all tasks, so 102,827 sessions then travelled as 529,540 rows (52 MB).
Fix: Cart additions are kept as a set, which leaves the search count as the only feature that a copy can change. Only a tally per search is shuffled by id and remembered; the rest is totalled where it is read. That takes a second scan, so the job needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2283 -> 2103 s, shuffle 1.51 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.84 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 12004 -> 9811 s, shuffle 9.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 5.02 GB, longest task 62 -> 59 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 2284 -> 1957 s, shuffle 1.51 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.84 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -23,7 +23,7 @@ RECOVERY_MS = DAY_MS
 def cart_measures() -> dict[str, Measure]:
     """No summary of fixed size can count a cart's lines when events come out of order, so additions are listed."""
     return {
-        "additions": Measure(F.when(is_type(ADD_TO_CART), F.struct(*EVENT_ORDER)), F.collect_list),
+        "additions": Measure(F.when(is_type(ADD_TO_CART), F.struct(*EVENT_ORDER)), F.collect_set),
         "last_checkout": Measure(F.when(is_type(CHECKOUT), F.struct(*EVENT_ORDER)), F.max),
     }
 

@@ -22,7 +22,7 @@ from clickflow.sources.tables import read_events
 from clickflow.streaming.carts import cart_lines, cart_measures
 from clickflow.streaming.event_time import live_events
 from clickflow.streaming.runtime import StreamRun, run_over, run_over_events
-from clickflow.streaming.state import array_total, first_copies, live_runs
+from clickflow.streaming.state import TALLY, array_total, first_copies, live_runs, with_tallies
 
 
 @stream_job
@@ -40,7 +40,7 @@ def keep_session_profiles(run: StreamRun) -> None:
             "affinity_category": F.array_min(ranked)["name"],
         }
 
-    changes = _last_run_changes(profile_events(live_events(run)), profile_rule(), profile)
+    changes = _last_run_changes(first_copies(profile_events(live_events(run))), profile_rule(), profile)
     run.keep("keep_session_profiles", changes, profiles_table(run.spark, run.target))
 
 
@@ -53,21 +53,22 @@ def keep_session_features(run: StreamRun) -> None:
         return {"searches": parts[0]["searches"], **latest, "cart_lines": cart_lines(parts[0])}
 
     measures = {
-        "searches": Measure(is_type(SEARCH).cast("int"), F.sum),
+        "searches": Measure(is_type(SEARCH).cast("int") * F.col(TALLY), F.sum),
         "last_query": Measure(stamped(F.col("query")), F.max),
         "last_sku": Measure(stamped(F.col("sku")), F.max),
         **cart_measures(),
     }
     searched_for = F.when(is_type(SEARCH), search_query()).alias("query")
     events = live_events(run).select("session_id", *EVENT_ORDER, "event_type", searched_for, sku().alias("sku"))
-    changes = _last_run_changes(events, RunRule("session_id", EXPIRING_GAP_MS, measures), features)
+    tallied = with_tallies(events, counted=events.where(is_type(SEARCH)).drop("query", "sku"))
+    changes = _last_run_changes(tallied, RunRule("session_id", EXPIRING_GAP_MS, measures), features)
     run.keep("keep_session_features", changes, features_table(run.spark, run.target))
 
 
 def _last_run_changes(events: DataFrame, rule: RunRule, describe: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Each changed session's old row, to be deleted, and its new one. ``describe`` gets the rows of the last run."""
     sides = F.stack(F.lit(2), "before", F.lit(True), "after", F.lit(False)).alias("runs", IS_DELETED)
-    rows = live_runs(first_copies(events), rule).select("session_id", sides).where(F.size("runs") > 0)
+    rows = live_runs(events, rule).select("session_id", sides).where(F.size("runs") > 0)
     rows = rows.withColumn("runs", F.filter("runs", lambda it: it["first_ts"] == F.element_at("runs", -1)["first_ts"]))
     columns = {**describe(F.col("runs")), "expires_at": expiry(F.col("runs")[0]["last_ts"])}
     return rows.withColumns(columns).select("session_id", *columns, IS_DELETED)

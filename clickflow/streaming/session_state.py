@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Just inside the range of Spark's timestamps, about 290,000 years from now. Nothing times out later than this.
 FARTHEST_EVENT_MS = 9_000_000_000_000_000
 
-_COMBINE = {"sum": operator.add, "collect_list": operator.add, "min": min, "max": max}
+_COMBINE = {"sum": operator.add, "collect_list": operator.add, "collect_set": operator.add, "min": min, "max": max}
 
 
 class Folding(NamedTuple):
@@ -90,9 +90,14 @@ class Folding(NamedTuple):
         return [
             (first_ts, last_ts, watermark_ms is not None and self._end_of(last_ts) <= watermark_ms, *split, *measures)
             for first_ts, last_ts, totals in spans
-            for split, measures in totals.items()
+            for split, measures in zip(totals, map(self._without_copies, totals.values()))
         ]
 
+    def _without_copies(self, measures: tuple) -> Iterator:
+        """Sets are gathered like lists. Keeping the first of equal entries leaves a run as it was when a copy comes."""
+        for aggregate, total in zip(self.measures.values(), measures):
+            yield list(dict.fromkeys(total)) if aggregate == "collect_set" else total
+
     def _watermark_ms(self, state: GroupState) -> int:
         """Spark's watermark shows the end of the input one batch late, which would take every key here once more."""
         return FARTHEST_EVENT_MS if is_last_batch(self.last_batch_id) else state.getCurrentWatermarkMs()
@@ -132,9 +137,10 @@ def _totals(values: pa.Array, aggregate: str, starts: np.ndarray) -> list:
         return reduction.reduceat(values.to_numpy(zero_copy_only=False), starts).tolist()
     present = np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))
     edges = np.searchsorted(present, np.r_[starts, len(values)])
-    if aggregate == "collect_list":
+    if aggregate in ("collect_list", "collect_set"):
         rows = _tuples(values.take(present))
-        return [rows[start:end] for start, end in itertools.pairwise(edges)]
+        lists = [rows[start:end] for start, end in itertools.pairwise(edges)]
+        return [list(dict.fromkeys(entries)) for entries in lists] if aggregate == "collect_set" else lists
     has_any = edges[:-1] < edges[1:]
     chosen = iter(_tuples(values.take(present[(edges[:-1] if aggregate == "min" else edges[1:] - 1)[has_any]])))
     return [next(chosen) if is_there else None for is_there in has_any]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from clickflow.streaming.live_sessions import follow_sessions, read_user_totals, total_users
+from clickflow.streaming.profiles import features_table, keep_session_features
 from clickflow.streaming.runtime import StreamRun
 from tests.support import HOUR, MINUTE, START, Feed, event, rows_of
 
@@ -55,3 +56,44 @@ def test_user_totals_keep_null_and_empty_users_apart_and_leave_out_bots_and_late
 def test_a_lone_event_without_a_type_leaves_the_purchase_unknown(feed):
     feed.deliver([event(0, None)]).run(follow_sessions)
     assert rows_of(feed.spark.read.parquet(feed.target), "event_count", "is_purchased") == [(1, None)]
+
+
+def test_session_features_shuffle_and_remember_only_searches_by_event_id(feed):
+    visit = [event(0, kind) for kind in ("page_view", "search", "add_to_cart", "checkout")]
+    run = feed.deliver(visit).run(keep_session_features)
+
+    assert columns_shuffled_by_id(run) == {"event_id", "session_id", "client_timestamp", "event_type"}
+    operators = run.queries[0].lastProgress.stateOperators
+    assert [it.numRowsUpdated for it in operators if it.operatorName == "dedupe"] == [1]
+
+
+def test_copies_in_any_batch_neither_count_nor_upsert_features_again(feed, tmp_path):
+    searches = [event(0, "search", search_query=text) for text in ("tent", "stove", None)]
+    cart = [event(MINUTE, "add_to_cart", sku="b"), event(MINUTE, "checkout"), event(MINUTE, "add_to_cart", sku="a")]
+    visit, changes = [*searches, *cart, event(2 * HOUR, "add_to_cart")], f"{tmp_path}/changes"
+    for files in [(visit * 2, cart), (visit[::-1], cart[2:])]:
+        for rows in files:
+            feed.deliver(rows)
+        run = StreamRun(feed.spark, feed.source, feed.target, feed.checkpoint, changes_to=changes)
+        run.execute(keep_session_features)
+
+    assert rows_of(features_table(feed.spark, feed.target).current()) == [("s1", 3, "stove", "a", 2, START + 4 * HOUR)]
+    assert feed.spark.read.parquet(changes, recursiveFileLookup=True).count() == 1
+
+
+def test_session_features_take_null_and_empty_values_and_leave_out_bots_and_late_events(feed):
+    nameless = [event(0, kind, session_id=None, payload=None) for kind in ("search", "add_to_cart")]
+    expired = event(-2 * HOUR - 1, "search", session_id="", search_query="tent")
+    left_out = [event(0, "search", user_agent="SomeBot"), event(0, "search", delay=HOUR)]
+    feed.deliver([]).run(keep_session_features)
+    feed.deliver([*nameless, expired, event(0, "", session_id="", sku=""), *left_out] * 2).run(keep_session_features)
+
+    assert rows_of(features_table(feed.spark, feed.target).current()) == [
+        ("", 0, None, "", 0, START + 2 * HOUR),
+        (None, 1, None, None, 1, START + 2 * HOUR),
+    ]
+
+
+def test_an_event_without_a_type_leaves_the_number_of_searches_unknown(feed):
+    feed.deliver([event(0, None), event(1, "search")]).run(keep_session_features)
+    assert rows_of(features_table(feed.spark, feed.target).current(), "searches") == [(None,)]
